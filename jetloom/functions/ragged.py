@@ -23,14 +23,15 @@ def longest(features: Sequence[str]) -> str:
 def is_sound(config: LoaderConfig = DEFAULT_CONFIG) -> str:
     """True if the row has none of the ``defects``.
 
-    Almost every job runs this on every row, so it uses no lambdas, which Spark interprets, and
-    only one loop over all values, which keeps the generated code small enough to be compiled.
+    Almost every job runs this on every row. Spark interprets lambdas, so there is one per list and
+    none per value. That lambda also gives the test a method of its own: fused into its stage, it
+    can make the stage too large for the JVM to compile, and several times slower.
     """
     lists = [sql.name(feature) for feature in config.columns]
     conditions = (
         labels.is_class(config.n_classes),
         f"{MULTIPLICITY} <= {config.max_constituents}",
-        f"{_of_lengths('least', config.columns)} = {longest(config.columns)}",
+        f"forall({sql.array(lists)}, list -> array_size(list) = {MULTIPLICITY})",
         f"coalesce(array_min({PT}) > 0, true)",
         sql.all_finite(f"concat({', '.join(lists)})"),
     )

@@ -36,6 +36,10 @@ def columns(names: Iterable[str]) -> str:
     return array(map(name, names))
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {name(alias)}" for alias, expression in expressions.items()]
+
+
 def is_finite(value: str) -> str:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return f"coalesce(abs({value}) < float('Infinity'), false)"
@@ -44,9 +48,12 @@ def is_finite(value: str) -> str:
 def all_finite(values: str) -> str:
     """True if an array is not null and holds only finite values.
 
-    Where it finds no overlap, ``arrays_overlap`` is null if the array holds a null.
+    A search that finds nothing is null, not false, if the array holds a null.
     """
-    return f"(arrays_overlap({values}, {NOT_FINITE}) IS FALSE)"
+    return (
+        f"(array_contains({values}, float('-Infinity')) IS FALSE"
+        f" AND coalesce(array_max({values}) < float('Infinity'), true))"
+    )
 
 
 def has_no_nulls(numbers: str) -> str:

@@ -29,10 +29,8 @@ class _Standardised(NamedTuple):
     """``points`` has the array ``point`` and the same as the vector ``features``."""
 
     points: DataFrame
-    jets: int
-    labels: set[int]
-    centers: list[float]
-    spreads: list[float]
+    centers: tuple[float, ...]
+    spreads: tuple[float, ...]
 
 
 def one_versus_rest(jets: DataFrame, signal: int, penalty: float = 0.005) -> DataFrame:
@@ -41,12 +39,14 @@ def one_versus_rest(jets: DataFrame, signal: int, penalty: float = 0.005) -> Dat
     It minimises the mean logistic loss plus ``penalty`` times the sum of squared weights.
     """
     with _standardised(jets) as data:
-        if signal not in data.labels or len(data.labels) < 2:
-            raise MissingDataError("the fit needs complete jets both of the class and of others")
-        regression = LogisticRegression(
+        if data is None:
+            raise MissingDataError("no jets in which all observables are finite")
+        examples = data.points.withColumn("target", F.expr(f"int(label = {signal})"))
+        if not examples.selectExpr("min(target) < max(target)").first()[0]:
+            raise MissingDataError("the fit needs jets both of the class and of others")
+        model = LogisticRegression(
             labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
-        )
-        model = regression.fit(data.points.withColumn("target", F.expr(f"int(label = {signal})")))
+        ).fit(examples)
     terms = zip(OBSERVABLES, data.centers, data.spreads, model.coefficients.toArray().tolist())
     return small_frame(
         jets.sparkSession,
@@ -58,7 +58,7 @@ def one_versus_rest(jets: DataFrame, signal: int, penalty: float = 0.005) -> Dat
 def cluster(jets: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Each jet's k-means cluster and its distance to that cluster's mean."""
     with _standardised(jets) as data:
-        if not data.jets:
+        if data is None:
             return small_frame(jets.sparkSession, [], _CLUSTERED)
         kmeans = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=300, predictionCol="cluster_id")
         assigned = checkpoint(kmeans.fit(data.points).transform(data.points).drop("features"))
@@ -96,32 +96,20 @@ def _complete(jets: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _standardised(jets: DataFrame) -> Iterator[_Standardised]:
-    """Standardise by mean and population deviation, reading the record only once."""
+def _standardised(jets: DataFrame) -> Iterator[_Standardised | None]:
+    """Standardise by mean and population deviation, reading the record once; None without jets."""
     values = f"{sql.columns(OBSERVABLES)} AS values"
     kept = _complete(jets).selectExpr(*ROW_KEY, "label", values).persist(StorageLevel.DISK_ONLY)
     try:
-        columns = aggregate(
-            kept.selectExpr("label", "posexplode(values) AS (place, value)"),
-            ["place"],
-            "count(*) AS jets",
-            "bit_or(shiftleft(1L, label)) AS labels",
-            "avg(value) AS center",
-            "stddev_pop(value) AS spread",
-        )
-        columns = sorted(columns.collect())
-        point = sql.array(
-            f"(values[{at}] - {sql.double(center)}) / {sql.double(spread)}" if spread else "0D"
-            for at, _, _, center, spread in columns
-        )
-        points = kept.selectExpr(*ROW_KEY, "label", f"CAST({point} AS array<double>) AS point")
-        count, labels = columns[0][1:3] if columns else (0, 0)
-        yield _Standardised(
-            points.withColumn("features", array_to_vector("point")),
-            count,
-            {label for label in range(labels.bit_length()) if labels >> label & 1},
-            [column.center for column in columns],
-            [column.spread for column in columns],
-        )
+        entries = kept.selectExpr("posexplode(values) AS (place, value)")
+        moments = sorted(aggregate(entries, ["place"], "avg(value)", "stddev_pop(value)").collect())
+        if not moments:
+            yield None
+            return
+        _, centers, spreads = zip(*moments)
+        standard = f"try_divide(value - {sql.doubles(centers)}[at], {sql.doubles(spreads)}[at])"
+        point = f"transform(values, (value, at) -> coalesce({standard}, 0))"
+        points = kept.selectExpr(*ROW_KEY, "label", f"{point} AS point")
+        yield _Standardised(points.withColumn("features", array_to_vector("point")), centers, spreads)
     finally:
         kept.unpersist()

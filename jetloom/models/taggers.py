@@ -10,17 +10,12 @@ from pyspark.sql import DataFrame
 
 from jetloom.frames import aggregate, small_frame
 from jetloom.functions import ragged, sql
-from jetloom.models.discriminant import Discriminant, fit_discriminants, score
+from jetloom.models.discriminant import Describer, Discriminant, fit_discriminants, score
 from jetloom.operators import scales as scaling
 from jetloom.operators.constituents import with_leading
 from jetloom.schema import FEATURES, N_CLASSES, OBSERVABLES, PT, ROW_KEY, LoaderConfig
 from jetloom.storage.paths import SharedPath
-from jetloom.storage.versions import (
-    commit_version,
-    current_version,
-    latest_version,
-    new_version_folder,
-)
+from jetloom.storage.versions import load_document, save_document
 
 _HARDEST = 4
 
@@ -38,7 +33,7 @@ def train_on_constituents(train: DataFrame, folder: str, nconstituents: int = 32
 
 def tag(jets: DataFrame, folder: str) -> DataFrame:
     """Class probabilities and the predicted class of sound jets, by the tagger in ``folder``."""
-    saved = current_version(SharedPath(jets.sparkSession, folder)).manifest
+    saved = load_document(SharedPath(jets.sparkSession, folder))
     inputs, describe = _inputs(jets, saved["input"])
     return score(inputs, [describe], [Discriminant.from_json(saved["model"])]).drop("model")
 
@@ -82,12 +77,11 @@ def jet_shapes(x: np.ndarray, count: int | None = None) -> np.ndarray:
 def _train(train: DataFrame, recipe: dict, folder: str) -> None:
     inputs, describe = _inputs(train, recipe)
     (model,) = fit_discriminants(inputs, [describe])
-    root = SharedPath(train.sparkSession, folder)
-    version = new_version_folder(root, latest_version(root))
-    commit_version(version, {"input": recipe, "model": model.to_json()})
+    tagger = {"input": recipe, "model": model.to_json()}
+    save_document(SharedPath(train.sparkSession, folder), tagger)
 
 
-def _inputs(jets: DataFrame, recipe: dict):
+def _inputs(jets: DataFrame, recipe: dict) -> tuple[DataFrame, Describer]:
     """The jets with the column ``x`` that a saved recipe calls for, and its describer."""
     if "observables" in recipe:
         x = f"CAST({sql.columns(recipe['observables'])} AS array<double>)"

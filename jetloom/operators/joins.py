@@ -1,4 +1,4 @@
-"""Attach facts about files to the rows of those files, however large one file is."""
+"""Join a narrow table to wide rows, choosing the strategy by its measured size."""
 
 from __future__ import annotations
 
@@ -13,6 +13,12 @@ _ROW_OVERHEAD_BYTES = 64
 _PIECE_BITS = 16
 
 
+def lookup_side(narrow: DataFrame, size_bytes: int) -> DataFrame:
+    """Broadcast a join's narrow side if it fits, or else hash it; the wide side is never sorted."""
+    fits = fits_broadcast(narrow.sparkSession, size_bytes)
+    return F.broadcast(narrow) if fits else narrow.hint("shuffle_hash")
+
+
 def join_by_file(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_number: str, how: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetloom.frames import aggregate
+from jetloom.operators.joins import lookup_side
 from jetloom.session import fits_broadcast, fits_one_task, tasks_for
 from jetloom.storage.workspace import checkpoint
 
@@ -135,8 +136,11 @@ class RowIndex:
 
     def addresses(self, name: str) -> DataFrame:
         """Each indexed row's address, once, with its position; the rows are not read again."""
+        entries, rows = self._starts, sum(self.sizes.values())
+        if not fits_one_task(self._spark, rows):
+            entries = entries.repartition(tasks_for(self._spark, rows), self._file, "_run")
         return (
-            self._starts.selectExpr("*", "explode(sequence(0, 63)) AS _bit")
+            entries.selectExpr("*", "explode(sequence(0, 63)) AS _bit")
             .where("getbit(_mask, _bit) = 1")
             .selectExpr(
                 self._group,
@@ -152,20 +156,17 @@ class RowIndex:
         The rows stay where they are if the index, or else one entry per file, can be broadcast.
         Otherwise they are shuffled once, by run.
         """
-        entries = self._starts
-        if fits_broadcast(self._spark, sum(total.index_bytes for total in self.totals.values())):
-            entries = F.broadcast(entries)
-        elif (files := self._gapless_files()) is not None:
+        size = sum(total.index_bytes for total in self.totals.values())
+        files = None if fits_broadcast(self._spark, size) else self._gapless_files()
+        if files is not None:
             inside = f"{self._row} >= _first AND {self._row} <= _last"
             position = f"if({inside}, _start + ({self._row} - _first), NULL)"
             joined = rows.join(F.broadcast(files), [self._group, self._file], "left")
             return joined.withColumn(name, F.expr(position)).drop("_start", "_first", "_last")
-        else:
-            entries = entries.hint("shuffle_hash")
         position = f"if(getbit(_mask, {self._bit}) = 1, {_position(self._bit)}, NULL)"
         return (
             rows.withColumn("_run", F.expr(self._run))
-            .join(entries, [self._group, self._file, "_run"], "left")
+            .join(lookup_side(self._starts, size), [self._group, self._file, "_run"], "left")
             .withColumn(name, F.expr(position))
             .drop("_run", "_mask", "_start")
         )

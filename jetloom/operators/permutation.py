@@ -29,12 +29,12 @@ _SEGMENT = "first_step bigint, steps bigint, words binary, next_word bigint"
 
 def seeded_permutation(spark: SparkSession, n: int, seed: int) -> DataFrame:
     """Rows ``(place, row_id)`` with ``RandomState(seed).permutation(n)[place] == row_id``."""
-    one_task = spark.range(1, numPartitions=1)
+    size = spark.range(n, n + 1, numPartitions=1)
     if fits_one_task(spark, n):
-        return map_batches(one_task, partial(_shuffle, n, seed), "place bigint, row_id bigint")
+        return map_batches(size, partial(_shuffle, seed), "place bigint, row_id bigint")
 
     tasks = tasks_for(spark, n)
-    segments = map_batches(one_task, partial(_segment_states, n, seed, -(-n // tasks)), _SEGMENT)
+    segments = map_batches(size, partial(_segment_states, seed, -(-n // tasks)), _SEGMENT)
     swaps = map_batches(segments.repartition(tasks), _swaps, "step bigint, partner bigint")
     same_partner = "PARTITION BY partner ORDER BY step DESC"
     swaps = checkpoint(swaps.selectExpr("*", f"lag(step) OVER ({same_partner}) AS previous"))
@@ -59,7 +59,13 @@ def _follow_to_end(links: DataFrame) -> DataFrame:
             return links.drop("moved")
 
 
-def _shuffle(n: int, seed: int, _: Batches) -> Batches:
+def _only_value(batches: Batches) -> int:
+    (batch,) = batches
+    return batch[0][0].as_py()
+
+
+def _shuffle(seed: int, size: Batches) -> Batches:
+    n = _only_value(size)
     row_ids = np.random.RandomState(seed).permutation(n)
     yield pa.record_batch({"place": np.arange(n), "row_id": row_ids})
 
@@ -69,10 +75,10 @@ def _draw(generator: np.random.RandomState, first_step: int, steps: int) -> pa.R
     return pa.record_batch({"step": step, "partner": generator.randint(step + 1)})
 
 
-def _segment_states(n: int, seed: int, length: int, _: Batches) -> Batches:
+def _segment_states(seed: int, length: int, size: Batches) -> Batches:
     """Run the generator through all draws, keeping only its state at the start of each segment."""
     generator = np.random.RandomState(seed)
-    for first_step in range(n - 1, -1, -length):
+    for first_step in range(_only_value(size) - 1, -1, -length):
         steps = min(length, first_step + 1)
         words, next_word = generator.get_state()[1:3]
         segment = dict(first_step=first_step, steps=steps, words=bytes(words), next_word=next_word)

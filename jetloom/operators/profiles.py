@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 
 from jetloom.frames import aggregate
 from jetloom.functions import sql
-from jetloom.schema import ROW_KEY, STANDARD_LAYOUT, Layout
+from jetloom.schema import N_CLASSES, ROW_KEY, SPLITS, STANDARD_LAYOUT, Layout
 
 
 def feature_profile(jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Count, range, mean and spread of every feature and observable, per split and label."""
+    names = [*layout.features, *layout.observables]
     lists = sql.array(
         [*map(sql.name, layout.features), *(sql.columns([name]) for name in layout.observables)]
     )
+    # The group is looked up once per value, which is twice as fast by one number as by three keys.
+    group = f"int(array_position({sql.strings(SPLITS)}, split) - 1) * {N_CLASSES} + label"
     # An empty list gives a row with a null entry, so that its column still appears.
     values = (
-        jets.selectExpr("split", "label", f"posexplode({lists}) AS (place, list)")
-        .selectExpr("split", "label", "place", "posexplode_outer(list) AS (entry, value)")
+        jets.selectExpr(f"{group} AS group", f"{lists} AS lists")
+        .selectExpr("group", "posexplode_outer(lists) AS (place, list)")
+        .selectExpr(f"group * {len(names)} + place AS cell", "list")
+        .selectExpr("cell", "posexplode_outer(list) AS (entry, value)")
         .selectExpr("*", f"if({sql.is_finite('value')}, double(value), NULL) AS finite")
     )
     statistics = {
@@ -28,13 +33,13 @@ def feature_profile(jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFr
         "mean": "avg(finite)",
         "spread": "stddev_pop(finite)",
     }
-    profile = aggregate(
-        values,
-        ["split", "label", "place"],
-        *(f"{statistic} AS {name}" for name, statistic in statistics.items()),
+    profile = aggregate(values, ["cell"], *sql.aliased(statistics))
+    return profile.selectExpr(
+        f"{sql.strings(SPLITS)}[cell DIV {len(names) * N_CLASSES}] AS split",
+        f"tinyint(cell DIV {len(names)} % {N_CLASSES}) AS label",
+        f"{sql.strings(names)}[cell % {len(names)}] AS column_name",
+        *statistics,
     )
-    names = sql.strings([*layout.features, *layout.observables])
-    return profile.selectExpr("split", "label", f"{names}[place] AS column_name", *statistics)
 
 
 def mass_spectrum(jets: DataFrame, bin_width: float = 5.0, bins: int = 60) -> DataFrame:

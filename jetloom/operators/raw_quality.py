@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from jetloom.errors import QualityError
 from jetloom.frames import aggregate
 from jetloom.functions import labels, padded, sql
-from jetloom.operators.source_files import resolve_names
+from jetloom.operators.source_files import FILE_REFUSALS, resolve_names
 from jetloom.operators.unpadding import compact_jets, with_slots
 from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.workspace import checkpoint
@@ -34,7 +34,7 @@ def rule_report(
     verdicts = with_slots(raw_jets, layout).selectExpr(
         *JET_KEY,
         f"{padded.jet_is_shaped(layout)} AS shaped",
-        *(f"{broken} AS {rule}" for rule, broken in rules.items()),
+        *sql.aliased(rules),
     )
     counts = {
         "shape": ("count(*)", "count_if(NOT shaped)"),
@@ -72,8 +72,7 @@ def file_verdicts(
         *(f"bool_or(reason = '{reason}') AS has_{reason}" for reason in reasons),
     )
     verdicts = {
-        "unlisted": "layout IS NULL",
-        "names": "layout <> 'standard'",
+        **FILE_REFUSALS,
         **{reason: f"has_{reason}" for reason in reasons},
         "ok": "true",
     }
@@ -112,7 +111,7 @@ def narrowing_loss(raw_jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Dat
             f"max(abs(stored - value) / abs(value)) FILTER (WHERE {sql.is_finite('stored')})"
         ),
     }
-    losses = aggregate(values, ["place"], *(f"{count} AS {name}" for name, count in counts.items()))
+    losses = aggregate(values, ["place"], *sql.aliased(counts))
     names = sql.strings([*layout.observables, *layout.features])
     columns = raw_jets.sparkSession.sql(f"SELECT posexplode({names}) AS (place, column_name)")
     return columns.join(losses, "place", "left").selectExpr(

@@ -21,7 +21,6 @@ from jetloom.functions import labels, ragged, sql
 from jetloom.operators.constituents import with_leading
 from jetloom.operators.ordering import Measure
 from jetloom.schema import DEFAULT_CONFIG, ROW_KEY, LoaderConfig, scale_kind
-from jetloom.storage.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -118,20 +117,13 @@ def model_input(
     )
 
 
-def save_scales(path: SharedPath, scales: Scales) -> None:
-    """Write names, kinds and scales, rounded to float, in feature order."""
-    path.write_json(
-        {
-            "feature_names": list(scales),
-            "kinds": [scale.kind for scale in scales.values()],
-            "scales": [float(np.float32(scale.value)) for scale in scales.values()],
-        }
-    )
-
-
-def load_scales(path: SharedPath) -> dict[str, Scale]:
-    saved = path.read_json()
-    return parse_scales(saved, saved["feature_names"])
+def saved_form(scales: Scales) -> dict[str, list]:
+    """The lists in which scales are saved: names, kinds and values rounded to float."""
+    return {
+        "feature_names": list(scales),
+        "kinds": [scale.kind for scale in scales.values()],
+        "scales": [float(np.float32(scale.value)) for scale in scales.values()],
+    }
 
 
 def parse_scales(saved: Mapping[str, Sequence] | Row, features: Sequence[str]) -> dict[str, Scale]:

@@ -53,8 +53,9 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
     every_column = rows.sparkSession.sql(
         f"SELECT explode({sql.strings(field.name for field in fields)}), 0L, binary(NULL)"
     )
+    filled = rows.selectExpr(*(f"coalesce({name}, array()) AS {name}" for name in map(sql.name, lists)))
     sketches = (
-        _sketch_columns(rows.selectExpr(f"inline({ragged.in_stored_order(lists)})"), sketch)
+        _sketch_columns(filled.selectExpr(f"inline({ragged.in_stored_order(lists)})"), sketch)
         .union(_sketch_columns(rows.selectExpr(*scalars), sketch))
         .union(every_column)
     )

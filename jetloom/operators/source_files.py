@@ -21,6 +21,9 @@ from jetloom.schema import (
 )
 from jetloom.storage.workspace import checkpoint
 
+# Why all jets of a file are refused, given its column ``layout`` from ``resolve_names``.
+FILE_REFUSALS = {"unlisted": "layout IS NULL", "names": "layout <> 'standard'"}
+
 
 def _column_names(raw_files: DataFrame) -> DataFrame:
     decoded = "transform({}, name -> try_validate_utf8(string(name)))".format

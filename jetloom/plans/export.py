@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jetloom.errors import QualityError, require_present
 from jetloom.frames import aggregate
 from jetloom.functions import file_names, sql
-from jetloom.operators.joins import join_by_file
+from jetloom.operators.joins import join_by_file, lookup_side
 from jetloom.operators.ordering import Measure, RowIndex
 from jetloom.operators.sharding import SHARD_BYTES, ShardPlan, jet_bytes
-from jetloom.operators.source_files import resolve_names
+from jetloom.operators.source_files import FILE_REFUSALS, resolve_names
 from jetloom.operators.splitting import DRAWS, SPLIT_SEED
 from jetloom.operators.unpadding import compact_jets, record_columns
 from jetloom.schema import (
@@ -34,10 +35,11 @@ from jetloom.storage.versions import (
     latest_version,
     new_version_folder,
 )
-from jetloom.storage.workspace import checkpoint, shared_folder
+from jetloom.storage.workspace import checkpoint, shared_folder, stage
 
 EXPORTS = "_exports"
 
+_PLACE_BYTES = 64
 _QUARANTINE_SCHEMA = "archive_dir string, file_name string, source_row bigint, reason string"
 
 
@@ -89,20 +91,17 @@ def export_record(
     if resume and previous and previous.manifest["receipt"] == _receipt(request, record):
         return [ShardPlan(*plan) for plan in previous.manifest["plans"]]
 
-    archives = {HELD_OUT_ARCHIVE if split == "test" else TRAIN_ARCHIVE for split in settings.splits}
-    compact = compact_jets(raw_jets.where(raw_jets.archive_dir.isin(archives)), settings.layout)
     version = new_version_folder(record / EXPORTS, previous)
     with shared_folder(spark).temporary_folder() as staging:
-        compact.write.parquet(str(staging / "jets"))
-        staged = spark.read.schema(compact.schema).parquet(str(staging / "jets"))
-        verdicts = _verdicts(staged, raw_files, settings.layout)
+        deliveries = stage(_deliveries(raw_jets, settings), staging / "deliveries")
+        verdicts = _verdicts(deliveries, raw_files, settings.layout)
         places = _places(verdicts, settings)
         plans = _plans(places, settings)
 
         refused = verdicts.where("reason IS NOT NULL").select(*JET_KEY, "reason")
-        refused.hint("rebalance").write.parquet(str(version / "quarantine"))
-        jets = staged.select(*JET_KEY, "slots", "observables", "label").dropDuplicates(list(JET_KEY))
-        placed = jets.join(places, list(JET_KEY))
+        refused.write.parquet(str(version / "quarantine"))
+        places = lookup_side(places.drop("size_bytes"), _PLACE_BYTES * sum(p.jets for p in plans))
+        placed = deliveries.join(places, "delivery")
         publish_splits(placed, record_columns(settings.layout), plans, record_dir)
     commit_version(version, {"receipt": _receipt(request, record), "plans": plans})
     return plans
@@ -118,22 +117,29 @@ def _receipt(request: dict, record: SharedPath) -> dict:
     return {**request, "files": [list(file) for file in (record / DATA).files()]}
 
 
-def _verdicts(staged: DataFrame, raw_files: DataFrame, layout: Layout) -> DataFrame:
-    """One narrow row per jet, with its size and the reason to refuse it or its whole file."""
-    jets = staged.select(*JET_KEY, "reason", "multiplicity").distinct()
+def _deliveries(raw_jets: DataFrame, settings: ExportSettings) -> DataFrame:
+    """The compact rows of the archives that the splits come from, each with a unique number."""
+    archives = {HELD_OUT_ARCHIVE if split == "test" else TRAIN_ARCHIVE for split in settings.splits}
+    compact = compact_jets(raw_jets.where(F.col("archive_dir").isin(archives)), settings.layout)
+    return compact.withColumn("delivery", F.monotonically_increasing_id())
+
+
+def _verdicts(deliveries: DataFrame, raw_files: DataFrame, layout: Layout) -> DataFrame:
+    """One narrow row per jet: the delivery to use, its size, and any reason to refuse it."""
+    jets = aggregate(deliveries, [*JET_KEY, "reason", "multiplicity"], "min(delivery) AS delivery")
     files = resolve_names(raw_files, layout).select(*FILE_KEY, "layout")
-    file_reasons = {"unlisted": "layout IS NULL", "names": "layout <> 'standard'"}
     return checkpoint(
         join_by_file(jets, files, FILE_KEY, "source_row", "left").selectExpr(
             *JET_KEY,
-            f"coalesce({sql.first_that_applies(file_reasons)}, reason) AS reason",
+            "delivery",
+            f"coalesce({sql.first_that_applies(FILE_REFUSALS)}, reason) AS reason",
             f"{jet_bytes(layout, 'multiplicity', file_names.SOURCE_FILE)} AS size_bytes",
         )
     )
 
 
 def _places(verdicts: DataFrame, settings: ExportSettings) -> DataFrame:
-    """The split and position of each accepted jet."""
+    """The split and position of each accepted delivery."""
     refused = {"refused": Measure("sum", "int(reason IS NOT NULL)")}
     index = RowIndex(verdicts, JET_KEY, keep="reason IS NULL", measures=refused)
     if settings.strict and (count := sum(total.refused for total in index.totals.values())):
@@ -144,7 +150,8 @@ def _places(verdicts: DataFrame, settings: ExportSettings) -> DataFrame:
         )
     accepted = index.number(verdicts.where("reason IS NULL").drop("reason"), "row_id")
     drawn = DRAWS[settings.draw](accepted, index.sizes.get(TRAIN_ARCHIVE, 0), settings.seed)
-    return checkpoint(drawn.where(drawn["split"].isin(*settings.splits)).drop("row_id"))
+    wanted = drawn.where(F.col("split").isin(*settings.splits))
+    return checkpoint(wanted.select("delivery", "split", "pos", "size_bytes"))
 
 
 def _plans(places: DataFrame, settings: ExportSettings) -> list[ShardPlan]:

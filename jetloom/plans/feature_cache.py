@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.errors import MissingDataError, QualityError, require_present
-from jetloom.frames import aggregate
+from jetloom.frames import aggregate, spread_small_input
 from jetloom.functions import ragged, sql
 from jetloom.operators import scales as scaling
 from jetloom.operators.ordering import Measure, RowIndex
@@ -79,9 +79,10 @@ class FeatureCache:
         scales = scaling.scales_from(scaling.ranges_from(index.totals["train"], config.columns))
 
         folder = new_version_folder(self.folder, latest_version(self.folder))
-        cached = scaling.model_input(index.number(rows), scales, config, ["pos", *ROW_KEY, *carry])
+        numbered = index.number(spread_small_input(rows, ROW_KEY))
+        cached = scaling.model_input(numbered, scales, config, ["pos", *ROW_KEY, *carry])
         cached.write.partitionBy("split").parquet(str(folder / _ROWS))
-        scaling.save_scales(folder / _SCALES, scales)
+        (folder / _SCALES).write_json(scaling.saved_form(scales))
         manifest = {
             "config": repr(config),
             "input": stamp,
@@ -109,7 +110,7 @@ class FeatureCache:
 
     def quarantine(self) -> DataFrame:
         """Where in the record the rows are that the cache left out, and why."""
-        return self._read(self.version, [scaling.QUARANTINE]).select(*ROW_KEY, "reason")
+        return self._read(self.version, [scaling.QUARANTINE]).drop("split", "pos", "x", "y")
 
     def summary(self) -> DataFrame:
         """Per split: jets, the sum of ``|x|`` for each feature and that of ``y`` for each class."""
@@ -135,7 +136,9 @@ class FeatureCache:
     def saved_scales(self) -> dict[str, scaling.Scale] | None:
         """The scales as saved for other studies, rounded to float; None before a build."""
         version = self._complete_version()
-        return scaling.load_scales(version.folder / _SCALES) if version else None
+        if version is None:
+            return None
+        return scaling.parse_scales((version.folder / _SCALES).read_json(), self.config.columns)
 
     @property
     def applied_scales(self) -> dict[str, scaling.Scale]:

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from jetloom.errors import MissingDataError
-from jetloom.frames import collect_settings, small_frame
+from jetloom.frames import collect_settings, small_frame, spread_small_input
 from jetloom.functions import sql
 from jetloom.operators.record import sound_rows
 from jetloom.plans.feature_cache import FeatureCache
 from jetloom.schema import FEATURES, ROW_KEY, LoaderConfig
 from jetloom.storage.paths import SharedPath, input_stamp
-from jetloom.storage.workspace import shared_folder
+from jetloom.storage.versions import save_document
+from jetloom.storage.workspace import shared_folder, stage
 
 log = logging.getLogger(__name__)
 
+REPORTS = "_reports"
+
 _CONCURRENT_BUILDS = 8
 _SUMMARY = (
     "config_name string, split string, feature_idx int, feature string, cache_folder string,"
@@ -52,7 +55,11 @@ class Sweep:
 
 
 def prepare_caches(record: DataFrame, configs: DataFrame, root: str) -> Sweep:
-    """Prepare ``<root>/<config_name>`` from the sound rows for each usable configuration."""
+    """Prepare ``<root>/<config_name>`` from the sound rows for each usable configuration.
+
+    Complete caches are left alone. A report of what was built, refused and left out is saved
+    under ``<root>/_reports``.
+    """
     spark = record.sparkSession
     caches, refused = {}, {}
     for row in sorted(collect_settings(configs), key=lambda row: row.config_name):
@@ -69,9 +76,12 @@ def prepare_caches(record: DataFrame, configs: DataFrame, root: str) -> Sweep:
     caches = {name: cache for name, cache in caches.items() if name not in refused}
     for name, reason in refused.items():
         log.warning("configuration %s refused: %s", name, reason)
-    for name, cache in caches.items():
-        log.info("configuration %s left out %d jets", name, cache.left_out)
-    return Sweep(spark, caches, [name for name in pending if name in caches], refused)
+    built = [name for name in pending if name in caches]
+    left_out = {name: cache.left_out for name, cache in caches.items()}
+    log.info("jets left out by configuration: %s", left_out)
+    report = {"built": built, "refused": refused, "left_out": left_out}
+    save_document(SharedPath(spark, root) / REPORTS, report)
+    return Sweep(spark, caches, built, refused)
 
 
 def _parse_config(row: Row) -> LoaderConfig:
@@ -96,8 +106,7 @@ def _build_all(record: DataFrame, stamp: str, caches: dict[str, FeatureCache]) -
     used = {feature for cache in caches.values() for feature in cache.config.columns}
     sound = sound_rows(record).select(*ROW_KEY, "label", *sorted(used))
     with shared_folder(spark).temporary_folder() as staging:
-        sound.write.parquet(str(staging / "rows"))
-        staged = spark.read.schema(sound.schema).parquet(str(staging / "rows"))
+        staged = stage(spread_small_input(sound, ROW_KEY), staging / "rows")
 
         def build(cache: FeatureCache) -> str | None:
             try:

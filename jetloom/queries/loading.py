@@ -14,7 +14,7 @@ from jetloom.plans.sweep import prepare_caches
 from jetloom.schema import DEFAULT_CONFIG, LoaderConfig, check_splits
 from jetloom.sources.tables import read_table
 from jetloom.storage.paths import SharedPath
-from jetloom.storage.versions import commit_version, latest_version, new_version_folder
+from jetloom.storage.versions import load_document, save_document
 from jetloom.storage.workspace import output_folder
 
 
@@ -66,11 +66,9 @@ def fit_scales(spark: SparkSession, tables: str, output: str | None = None) -> D
     """Fit and save the scales, and show each with its range and as it reads back."""
     ranges = scales.fit_ranges(sound_rows(_record(spark, tables), ["train"]))
     fitted = scales.scales_from(ranges)
-    root = SharedPath(spark, output_folder(spark, output, "scales"))
-    folder = new_version_folder(root, latest_version(root))
-    scales.save_scales(folder / "scales.json", fitted)
-    commit_version(folder, {})
-    saved = scales.load_scales(folder / "scales.json")
+    folder = SharedPath(spark, output_folder(spark, output, "scales"))
+    save_document(folder, scales.saved_form(fitted))
+    saved = scales.parse_scales(load_document(folder), list(fitted))
     return small_frame(
         spark,
         [

@@ -51,6 +51,12 @@ def file_digests(spark: SparkSession, folder: str, pattern: str = "*.tar.gz") ->
     return map_batches(names, partial(_hash_files, SharedPath(spark, folder).uri), _DIGESTS)
 
 
+def read_checksum_list(spark: SparkSession, path: str) -> DataFrame:
+    """The published checksums from a file as ``md5sum`` writes it: 32 digits, a gap, a name."""
+    lines = spark.read.text(path).where("value <> ''")
+    return lines.selectExpr("substr(value, 35) AS archive_file", "left(value, 32) AS published_md5")
+
+
 def verify_volumes(digests: DataFrame, checksums: DataFrame, strict: bool = False) -> DataFrame:
     """Each volume's status: ``missing``, ``unlisted``, ``ok`` or ``mismatch``.
 

@@ -133,15 +133,19 @@ def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def input_stamp(*frames: DataFrame) -> str:
-    """A digest of the names, sizes and times of the files behind some frames; reads no data."""
+def input_files(frame: DataFrame) -> Iterator[tuple[str, FileInfo]]:
+    """The folder and the details of each file that a frame reads, in order."""
     names_by_folder = defaultdict(set)
-    for frame in frames:
-        for uri in frame.inputFiles():
-            folder, _, name = unquote(uri).rpartition("/")
-            names_by_folder[folder].add(name)
-    digest = hashlib.sha256()
+    for uri in frame.inputFiles():
+        folder, _, name = unquote(uri).rpartition("/")
+        names_by_folder[folder].add(name)
     for folder, names in sorted(names_by_folder.items()):
-        files = SharedPath(frames[0].sparkSession, folder).files()
-        digest.update(json.dumps([folder, [file for file in files if file.name in names]]).encode())
-    return digest.hexdigest()
+        for file in SharedPath(frame.sparkSession, folder).files():
+            if file.name in names:
+                yield folder, file
+
+
+def input_stamp(*frames: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files behind some frames; reads no data."""
+    listing = json.dumps([list(input_files(frame)) for frame in frames])
+    return hashlib.sha256(listing.encode()).hexdigest()

@@ -54,3 +54,12 @@ def commit_version(folder: SharedPath, manifest: dict[str, Any]) -> Version:
     """Make a fully written folder the current version."""
     (folder / MANIFEST).write_json(manifest)
     return Version(folder, manifest)
+
+
+def save_document(root: SharedPath, document: dict[str, Any]) -> None:
+    """Commit a version that consists of its manifest alone, such as a model or a report."""
+    commit_version(new_version_folder(root, latest_version(root)), document)
+
+
+def load_document(root: SharedPath) -> dict[str, Any]:
+    return current_version(root).manifest

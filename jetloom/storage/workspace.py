@@ -34,3 +34,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stage(frame: DataFrame, folder: SharedPath) -> DataFrame:
+    """Compute a frame once into Parquet, for later steps that each read only some columns."""
+    frame.write.parquet(str(folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))

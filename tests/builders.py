@@ -135,11 +135,12 @@ def small_archives() -> dict[str, list[dict]]:
 
 
 def add_rows(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one Parquet file to a table."""
+    """Add one Parquet file to a table; a running stream never sees it half written."""
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, pa.schema(_COLUMNS[table]))
-    pq.write_table(content, parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(content, parts / "_draft")
+    (parts / "_draft").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,23 @@ def _assert_same_column(name: str, actual: pa.Array, expected: pa.Array, exact=F
         np.testing.assert_allclose(actual, expected, tolerance, tolerance / 10, err_msg=name)
     else:
         assert actual.to_pylist() == expected.to_pylist(), name
+
+
+def rows_of(frame: DataFrame, *order: str) -> list[dict]:
+    table = frame.toArrow()
+    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def folder_state(folder: Path) -> dict[str, tuple[int, int]]:
+    """The size and time of every file under a folder, to show that nothing was touched."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {
+        str(path.relative_to(folder)): (path.stat().st_size, path.stat().st_mtime_ns)
+        for path in files
+    }

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from jetloom.session import BROADCAST_BYTES, SINGLE_TASK_ROWS, build_session
+from jetloom.sources.tables import read_table
 from tests.awkward import write_awkward_tables
-from tests.builders import write_tables
+from tests.builders import add_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,18 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def table(spark, tmp_path_factory):
+    """Write rows as one of the landing tables, and read that."""
+
+    def write_and_read(name: str, rows: list[dict]):
+        folder = tmp_path_factory.mktemp("table")
+        add_rows(folder, name, rows[::-1])
+        return read_table(spark, str(folder), name)
+
+    return write_and_read
+
+
 @pytest.fixture
 def limits(spark):
     """Set the size limits for one test, so that small data takes the paths meant for large data."""

@@ -5,16 +5,10 @@ from __future__ import annotations
 import pytest
 
 from jetloom import MissingDataError
-from jetloom.queries import archives, loading, publishing, record, streams, studies
+from jetloom.queries.catalog import QUERIES
 from jetloom.queries.sql import stated_queries, statement
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
-QUERIES = {
-    name: function
-    for module in (archives, loading, publishing, record, streams, studies)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__
-}
 NEED_ROWS = {
     "fit_scales",
     "heldout_range_check",
@@ -39,12 +33,9 @@ def test_on_sample_tables(spark, sample_tables, name):
     check(spark, name, sample_tables)
 
 
-def test_on_awkward_tables_with_the_strategies_for_large_data(
-    spark, awkward_tables, limits, capsys, name
-):
+def test_on_awkward_tables_with_the_strategies_for_large_data(spark, awkward_tables, limits, name):
     limits()
-    check(spark, name, awkward_tables).explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(check(spark, name, awkward_tables))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
