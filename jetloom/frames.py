@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,6 +24,18 @@ def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFr
     return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
+class Measure(NamedTuple):
+    """A per-row value with its aggregate: sum, min or max, which also merge partial results."""
+
+    combine: str
+    value: str
+
+
+def measured(measures: Mapping[str, Measure]) -> list[str]:
+    """The named aggregate expressions of some measures."""
+    return [f"{combine}({value}) AS {name}" for name, (combine, value) in measures.items()]
+
+
 def evaluate_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column such that later filters use its value.
 

@@ -74,14 +74,15 @@ def fit_discriminants(jets: DataFrame, describers: Sequence[Describer]) -> list[
 def score(
     jets: DataFrame, describers: Sequence[Describer], models: Sequence[Discriminant]
 ) -> DataFrame:
-    """One row per jet and ``model`` number, with the class probabilities and the likeliest class."""
+    """One row per jet and ``model`` number, with the probabilities and the likeliest class."""
     scored = map_batches(
         jets.selectExpr(*ROW_KEY, "tinyint(label) AS label", "x"),
         partial(_score_batches, describers, models),
-        "shard_file string, shard_row bigint, label tinyint, model int, probabilities array<double>",
+        "shard_file string, shard_row bigint, label tinyint,"
+        " model int, probabilities array<double>",
     )
-    predicted = "tinyint(array_position(probabilities, array_max(probabilities)) - 1)"
-    return scored.selectExpr("model", *ROW_KEY, "label", f"{predicted} AS predicted", "probabilities")
+    predicted = "tinyint(array_position(probabilities, array_max(probabilities)) - 1) AS predicted"
+    return scored.selectExpr("model", *ROW_KEY, "label", predicted, "probabilities")
 
 
 def _class_products(describers: Sequence[Describer], batches: Batches) -> Batches:
@@ -98,8 +99,8 @@ def _class_products(describers: Sequence[Describer], batches: Batches) -> Batche
                 sums[model, label] += members.T @ members
     for (model, label), products in sums.items():
         row, column = np.nonzero(np.triu(products != 0) | np.eye(len(products), dtype=bool))
-        keys = {"model": np.full(len(row), model), "label": np.full(len(row), label)}
-        yield pa.record_batch({**keys, "row": row, "column": column, "total": products[row, column]})
+        keys = dict(model=np.full(len(row), model), label=np.full(len(row), label))
+        yield pa.record_batch(dict(**keys, row=row, column=column, total=products[row, column]))
 
 
 def _solve(sums: np.ndarray) -> Discriminant:

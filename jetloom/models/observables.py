@@ -110,6 +110,7 @@ def _standardised(jets: DataFrame) -> Iterator[_Standardised | None]:
         standard = f"try_divide(value - {sql.doubles(centers)}[at], {sql.doubles(spreads)}[at])"
         point = f"transform(values, (value, at) -> coalesce({standard}, 0))"
         points = kept.selectExpr(*ROW_KEY, "label", f"{point} AS point")
-        yield _Standardised(points.withColumn("features", array_to_vector("point")), centers, spreads)
+        points = points.withColumn("features", array_to_vector("point"))
+        yield _Standardised(points, centers, spreads)
     finally:
         kept.unpersist()

@@ -7,16 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetloom.session import fits_broadcast
+from jetloom.session import JETS_PER_TASK, fits_broadcast, tasks_for
 
 _ROW_OVERHEAD_BYTES = 64
 _PIECE_BITS = 16
 
 
-def lookup_side(narrow: DataFrame, size_bytes: int) -> DataFrame:
-    """Broadcast a join's narrow side if it fits, or else hash it; the wide side is never sorted."""
-    fits = fits_broadcast(narrow.sparkSession, size_bytes)
-    return F.broadcast(narrow) if fits else narrow.hint("shuffle_hash")
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    lookup_bytes: int,
+    n_rows: int,
+) -> DataFrame:
+    """Join a narrow table to about ``n_rows`` rows, few of which share a key, without a sort.
+
+    A table too large to broadcast is hashed in as many parts as the rows need tasks, so that each
+    part fits in memory whatever the session's number of shuffle partitions is.
+    """
+    spark = rows.sparkSession
+    if fits_broadcast(spark, lookup_bytes):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    tasks = tasks_for(spark, n_rows, JETS_PER_TASK)
+    parts = lookup.repartition(tasks, *keys).hint("shuffle_hash")
+    return rows.repartition(tasks, *keys).join(parts, list(keys), how)
 
 
 def join_by_file(

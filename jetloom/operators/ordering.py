@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetloom.frames import aggregate
-from jetloom.operators.joins import lookup_side
+from jetloom.frames import Measure, aggregate, measured
+from jetloom.functions import runs
+from jetloom.operators.joins import look_up
 from jetloom.session import fits_broadcast, fits_one_task, tasks_for
 from jetloom.storage.workspace import checkpoint
 
@@ -48,7 +48,7 @@ def bucketed_running_totals(
     order: Sequence[str],
     totals: Mapping[str, str],
 ) -> DataFrame:
-    """``running_totals`` given a column that never falls along ``order`` and has one value per task.
+    """``running_totals``, given a column that numbers task-sized buckets along ``order``.
 
     Each bucket is summed by itself. Only one row per bucket goes through the window that finds
     where the buckets start.
@@ -75,13 +75,6 @@ def _earlier_sums(group: Sequence[str], order: Sequence[str], totals: Mapping[st
     }
 
 
-class Measure(NamedTuple):
-    """A per-row value and the aggregate (sum, min or max) that combines it."""
-
-    combine: str
-    value: str
-
-
 class RowIndex:
     """Gap-free positions of rows, by file name and then by row number within each group.
 
@@ -108,15 +101,13 @@ class RowIndex:
     ):
         self._spark = rows.sparkSession
         self._group, self._file, self._row = address
-        self._run = f"shiftright(bigint({self._row}), 6)"
-        self._bit = f"int({self._row} & 63)"
         measures = measures or {}
         self._runs = checkpoint(
             aggregate(
                 rows,
-                [self._group, self._file, f"{self._run} AS _run"],
-                f"bit_or(if({keep}, shiftleft(1L, {self._bit}), 0L)) AS _mask",
-                *(f"{combine}({value}) AS {name}" for name, (combine, value) in measures.items()),
+                [self._group, self._file, f"{runs.run_of(self._row)} AS _run"],
+                f"{runs.mask_of(self._row, keep)} AS _mask",
+                *measured(measures),
             )
         )
         totals = aggregate(
@@ -125,7 +116,7 @@ class RowIndex:
             "sum(bit_count(_mask)) AS rows",
             "count(*) AS entries",
             f"sum({self._entry_bytes}) AS index_bytes",
-            *(f"{combine}({name}) AS {name}" for name, (combine, _) in measures.items()),
+            *measured({name: measure._replace(value=name) for name, measure in measures.items()}),
         )
         self.totals = {row[self._group]: row for row in totals.collect()}
 
@@ -134,73 +125,73 @@ class RowIndex:
         """The number of positions in each group that has any."""
         return {group: total.rows for group, total in self.totals.items() if total.rows}
 
+    def grand_total(self, name: str) -> int:
+        """One of the ``totals``, added up over all groups."""
+        return sum(total[name] for total in self.totals.values())
+
     def addresses(self, name: str) -> DataFrame:
         """Each indexed row's address, once, with its position; the rows are not read again."""
-        entries, rows = self._starts, sum(self.sizes.values())
+        entries, rows = self._entries, self.grand_total("rows")
         if not fits_one_task(self._spark, rows):
             entries = entries.repartition(tasks_for(self._spark, rows), self._file, "_run")
         return (
-            entries.selectExpr("*", "explode(sequence(0, 63)) AS _bit")
-            .where("getbit(_mask, _bit) = 1")
+            entries.selectExpr("*", f"explode(sequence(0, {runs.LENGTH - 1})) AS _bit")
+            .where(runs.is_set("_mask", "_bit"))
             .selectExpr(
                 self._group,
                 self._file,
-                f"shiftleft(_run, 6) + _bit AS {self._row}",
-                f"{_position('_bit')} AS {name}",
+                f"{runs.row_at('_run', '_bit')} AS {self._row}",
+                f"_start + {runs.set_before('_mask', '_bit')} AS {name}",
             )
         )
 
     def number(self, rows: DataFrame, name: str = "pos") -> DataFrame:
         """Add each row's position, which is null if the index does not hold the row.
 
-        The rows stay where they are if the index, or else one entry per file, can be broadcast.
-        Otherwise they are shuffled once, by run.
+        The rows stay where they are if the index can be broadcast, or if no file has gaps and one
+        entry per file can be. Otherwise they are shuffled once, by run.
         """
-        size = sum(total.index_bytes for total in self.totals.values())
+        file_key, size = [self._group, self._file], self.grand_total("index_bytes")
         files = None if fits_broadcast(self._spark, size) else self._gapless_files()
         if files is not None:
-            inside = f"{self._row} >= _first AND {self._row} <= _last"
-            position = f"if({inside}, _start + ({self._row} - _first), NULL)"
-            joined = rows.join(F.broadcast(files), [self._group, self._file], "left")
-            return joined.withColumn(name, F.expr(position)).drop("_start", "_first", "_last")
-        position = f"if(getbit(_mask, {self._bit}) = 1, {_position(self._bit)}, NULL)"
-        return (
-            rows.withColumn("_run", F.expr(self._run))
-            .join(lookup_side(self._starts, size), [self._group, self._file, "_run"], "left")
-            .withColumn(name, F.expr(position))
-            .drop("_run", "_mask", "_start")
-        )
+            joined = rows.join(F.broadcast(files), file_key, "left")
+            indexed = f"{self._row} >= _first AND {self._row} <= _last"
+            offset = f"{self._row} - _first"
+        else:
+            by_run = rows.withColumn("_run", F.expr(runs.run_of(self._row)))
+            most_rows = self.grand_total("entries") * runs.LENGTH
+            joined = look_up(by_run, self._entries, [*file_key, "_run"], "left", size, most_rows)
+            indexed = runs.is_set("_mask", runs.bit_of(self._row))
+            offset = runs.set_before("_mask", runs.bit_of(self._row))
+        numbered = joined.withColumn(name, F.expr(f"if({indexed}, _start + ({offset}), NULL)"))
+        return numbered.drop("_run", "_mask", "_start", "_first", "_last")
 
     @property
     def _entry_bytes(self) -> str:
         return f"octet_length({self._file}) + {_ENTRY_BYTES}"
 
     @cached_property
-    def _starts(self) -> DataFrame:
+    def _entries(self) -> DataFrame:
+        """The runs, each with the position ``_start`` of its first row."""
         return running_totals(
             self._runs.select(self._group, self._file, "_run", "_mask"),
             [self._group],
             [self._file, "_run"],
             {"_start": "bit_count(_mask)"},
-            rows=sum(total.entries for total in self.totals.values()),
+            rows=self.grand_total("entries"),
         )
 
     def _gapless_files(self) -> DataFrame | None:
         """One entry per file, if no file skips a row number and the entries can be broadcast."""
-        digits = "lpad(bin(_mask), 64, '0')"
         files = aggregate(
-            self._starts.where("_mask <> 0"),
+            self._entries.where("_mask <> 0"),
             [self._group, self._file],
             "min(_start) AS _start",
-            f"min(shiftleft(_run, 6) + (instr(reverse({digits}), '1') - 1)) AS _first",
-            f"max(shiftleft(_run, 6) + (64 - instr({digits}, '1'))) AS _last",
+            f"min({runs.row_at('_run', runs.first_set('_mask'))}) AS _first",
+            f"max({runs.row_at('_run', runs.last_set('_mask'))}) AS _last",
             "sum(bit_count(_mask)) AS _rows",
         )
         gapless, size = files.selectExpr(
             "every(_first + (_rows - 1) = _last)", f"sum({self._entry_bytes})"
         ).first()
         return files.drop("_rows") if gapless and fits_broadcast(self._spark, size) else None
-
-
-def _position(bit: str) -> str:
-    return f"_start + bit_count(_mask & ~shiftleft(-1L, {bit}))"

@@ -53,7 +53,8 @@ def efficiency_thresholds(
 ) -> dict[int, float]:
     """For each percentage, the highest cut that at least so many of the signal jets pass."""
     finite = signal.where(sql.is_finite(observable))
-    ties = checkpoint(aggregate(finite, ["'all' AS whole", f"-{observable} AS key"], "count(*) AS n"))
+    keys = ["'all' AS whole", f"-{observable} AS key"]
+    ties = checkpoint(aggregate(finite, keys, "count(*) AS n"))
     values, jets = ties.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     rank = f"(percentage * {jets}L + 99) DIV 100"
     cuts = (

@@ -5,16 +5,21 @@ Jets are judged as they are read, so mostly only the verdicts are shuffled to dr
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 
 from jetloom.errors import QualityError
-from jetloom.frames import aggregate
+from jetloom.frames import aggregate, small_frame
 from jetloom.functions import labels, padded, sql
 from jetloom.operators.source_files import FILE_REFUSALS, resolve_names
 from jetloom.operators.unpadding import compact_jets, with_slots
 from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.workspace import checkpoint
 
+_LOSSES = itemgetter("inexact", "overflowed", "vanished", "max_rel_error")
+
 
 def rule_report(
     raw_jets: DataFrame, layout: Layout = STANDARD_LAYOUT, strict: bool = False
@@ -86,34 +91,48 @@ def file_verdicts(
 
 
 def narrowing_loss(raw_jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Per column, how many finite, non-zero doubles change when stored as floats, and how much."""
+    """Per column, how many finite, non-zero doubles change when stored as floats, and how much.
+
+    Nearly all values are such doubles and don't change. Each jet is therefore reduced to its size
+    and its few other values, and a column's checked values are all it has less those skipped.
+    """
     n_features, n_observables = len(layout.features), len(layout.observables)
-    feature_place = f"{n_observables} + (offset - {n_observables}) % {n_features}"
-    values = (
+    numbers = f"concat(slice(jets, 1, {n_observables}), flatten(slots))"
+    checked = f"value <> 0 AND {sql.is_finite('value')}"
+    if_unusual = f"if({checked} AND float(value) = value, NULL, struct(at, value))"
+    place = f"if(at < {n_observables}, at, {n_observables} + (at - {n_observables}) % {n_features})"
+    unusual = (
         with_slots(raw_jets, layout)
         .where(padded.jet_is_shaped(layout))
-        .selectExpr(*JET_KEY, f"concat(slice(jets, 1, {n_observables}), flatten(slots)) AS numbers")
-        .dropDuplicates(list(JET_KEY))
-        .selectExpr("posexplode(numbers) AS (offset, value)")
-        .where(f"value <> 0 AND {sql.is_finite('value')}")
         .selectExpr(
-            f"if(offset < {n_observables}, offset, {feature_place}) AS place",
-            "value",
-            "double(float(value)) AS stored",
+            *JET_KEY,
+            "size(slots) AS multiplicity",
+            f"array_compact(transform({numbers}, (value, at) -> {if_unusual})) AS unusual",
         )
+        .dropDuplicates(list(JET_KEY))
+        .selectExpr("multiplicity", "inline(array_append(unusual, NULL))")
+        .selectExpr("*", f"if({checked}, double(float(value)), NULL) AS stored")
     )
-    counts = {
-        "checked": "count(*)",
-        "inexact": "count_if(stored <> value)",
-        "overflowed": f"count_if(NOT {sql.is_finite('stored')})",
-        "vanished": "count_if(stored = 0)",
-        "max_rel_error": (
-            f"max(abs(stored - value) / abs(value)) FILTER (WHERE {sql.is_finite('stored')})"
-        ),
-    }
-    losses = aggregate(values, ["place"], *sql.aliased(counts))
-    names = sql.strings([*layout.observables, *layout.features])
-    columns = raw_jets.sparkSession.sql(f"SELECT posexplode({names}) AS (place, column_name)")
-    return columns.join(losses, "place", "left").selectExpr(
-        "column_name", *(f"coalesce({name}, 0) AS {name}" for name in counts)
+    losses = aggregate(
+        unusual,
+        [f"{place} AS place"],
+        "count(*) - count(stored) AS skipped",
+        "sum(multiplicity) AS constituents",
+        "count(stored) AS inexact",
+        "count_if(abs(stored) = double('Infinity')) AS overflowed",
+        "count_if(stored = 0) AS vanished",
+        f"max(if({sql.is_finite('stored')}, abs(stored - value) / abs(value), 0)) AS max_rel_error",
+    )
+    found = defaultdict(Counter, {row.place: row.asDict() for row in losses.collect()})
+    # The null entry that every jet ends with has no place, so that group adds up the jets' sizes.
+    jets, constituents = found[None]["skipped"], found[None]["constituents"]
+    sizes = dict.fromkeys(layout.observables, jets) | dict.fromkeys(layout.features, constituents)
+    return small_frame(
+        raw_jets.sparkSession,
+        [
+            (name, size - found[place]["skipped"], *_LOSSES(found[place]))
+            for place, (name, size) in enumerate(sizes.items())
+        ],
+        "column_name string, checked bigint, inexact bigint, overflowed bigint, vanished bigint,"
+        " max_rel_error double",
     )

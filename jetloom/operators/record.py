@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from jetloom.errors import require_present
-from jetloom.functions import file_names, labels, ragged, sql
+from jetloom.frames import aggregate
+from jetloom.functions import file_names, labels, ragged, runs, sql
 from jetloom.operators.ordering import RowIndex, running_totals
 from jetloom.schema import (
     DEFAULT_CONFIG,
@@ -24,6 +25,7 @@ from jetloom.schema import (
     Layout,
     LoaderConfig,
 )
+from jetloom.storage.workspace import checkpoint
 
 ROW_ADDRESS = ("split", *ROW_KEY)
 
@@ -50,10 +52,31 @@ def scan_splits(record: DataFrame, splits: Sequence[str], columns: Sequence[str]
 
 
 def constituent_offsets(jets: DataFrame) -> DataFrame:
-    """Where each sound jet's constituents begin if those of its split are laid end to end."""
-    sized = jets.selectExpr(*ROW_ADDRESS, f"{ragged.MULTIPLICITY} AS multiplicity")
-    totals = running_totals(sized, ["split"], ROW_KEY, {"pos": "1", "first_offset": "multiplicity"})
-    return totals.select("split", "pos", *ROW_KEY, "multiplicity", "first_offset")
+    """Where each sound jet's constituents begin if those of its split are laid end to end.
+
+    Running totals are taken over runs of at most 64 jets, and then continued within each run.
+    """
+    by_run = checkpoint(
+        aggregate(
+            jets.selectExpr(*ROW_ADDRESS, f"{ragged.MULTIPLICITY} AS multiplicity"),
+            ["split", "shard_file", f"{runs.run_of('shard_row')} AS run"],
+            "count(*) AS jets",
+            "sum(multiplicity) AS constituents",
+            "sort_array(collect_list(struct(shard_row, multiplicity))) AS members",
+        )
+    )
+    starts = running_totals(
+        by_run,
+        ["split"],
+        ["shard_file", "run"],
+        {"run_pos": "jets", "run_offset": "constituents"},
+        rows=by_run.selectExpr("coalesce(sum(jets), 0)").first()[0],
+    )
+    offset = "aggregate(slice(members, 1, place), run_offset, (at, past) -> at + past.multiplicity)"
+    placed = f"struct(run_pos + place AS pos, jet, {offset} AS first_offset)"
+    return starts.selectExpr("*", f"inline(transform(members, (jet, place) -> {placed}))").select(
+        "split", "pos", "shard_file", "jet.shard_row", "jet.multiplicity", "first_offset"
+    )
 
 
 def one_hot_labels(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:

@@ -125,8 +125,8 @@ def partition_check(record: DataFrame) -> DataFrame:
         f"count_if(copies > greatest({', '.join(SPLITS)})) AS shared_jets",
         "max(source_row) - (count(*) - 1) - min(source_row) AS skipped_jets",
     )
-    one_side = "test_rows = 0 OR train_rows + validation_rows = 0"
-    return files.selectExpr("*", f"repeated_jets = 0 AND skipped_jets = 0 AND ({one_side}) AS clean")
+    one_side = "(test_rows = 0 OR train_rows + validation_rows = 0)"
+    return files.selectExpr("*", f"repeated_jets = 0 AND skipped_jets = 0 AND {one_side} AS clean")
 
 
 def reconcile(

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jetloom.errors import MissingDataError, QualityError
-from jetloom.frames import collect_settings
+from jetloom.frames import Measure, collect_settings, measured
 from jetloom.functions import labels, ragged, sql
 from jetloom.operators.constituents import with_leading
-from jetloom.operators.ordering import Measure
 from jetloom.schema import DEFAULT_CONFIG, ROW_KEY, LoaderConfig, scale_kind
 
 log = logging.getLogger(__name__)
@@ -57,14 +56,15 @@ def range_measures(features: Sequence[str], leading: str, slots: int | str) -> d
     return measures
 
 
-def ranges_from(measured: Row, features: Sequence[str]) -> dict[str, Range]:
+def ranges_from(totals: Row, features: Sequence[str]) -> dict[str, Range]:
     """Each feature's range over all slots, from aggregated ``range_measures``."""
-    if measured.padded is None:
+    if totals.padded is None:
         raise MissingDataError("no jets to fit scales on")
+    padding = [0.0] if totals.padded else []
     ranges = {}
     for feature in features:
-        extremes = [measured[f"low_{feature}"], measured[f"high_{feature}"]]
-        values = [value for value in extremes if value is not None] + [0.0] * measured.padded
+        extremes = totals[f"low_{feature}"], totals[f"high_{feature}"]
+        values = [value for value in extremes if value is not None] + padding
         ranges[feature] = Range(min(values), max(values))
     return ranges
 
@@ -72,10 +72,8 @@ def ranges_from(measured: Row, features: Sequence[str]) -> dict[str, Range]:
 def fit_ranges(train: DataFrame, config: LoaderConfig = DEFAULT_CONFIG) -> dict[str, Range]:
     """Each feature's range over the leading, padded slots of sound jets, in one pass."""
     measures = range_measures(config.columns, "leading", config.slots)
-    measured = with_leading(train, config).selectExpr(
-        *(f"{combine}({value}) AS {name}" for name, (combine, value) in measures.items())
-    )
-    return ranges_from(measured.first(), config.columns)
+    totals = with_leading(train, config).selectExpr(*measured(measures)).first()
+    return ranges_from(totals, config.columns)
 
 
 def scales_from(ranges: Mapping[str, Range]) -> dict[str, Scale]:

@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from jetloom.frames import aggregate
+from jetloom.frames import Measure, aggregate
 from jetloom.functions import ragged, sql
 from jetloom.functions.file_names import SHARD_NAME_FORMAT
-from jetloom.operators.ordering import Measure, RowIndex
+from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, sound_rows, split_rows
 from jetloom.schema import STANDARD_LAYOUT, Layout, LoaderConfig
 
@@ -34,7 +34,7 @@ class ShardPlan(NamedTuple):
 
     @property
     def names(self) -> list[str]:
-        return [SHARD_NAME_FORMAT % (self.split, shard, self.shards) for shard in range(self.shards)]
+        return [SHARD_NAME_FORMAT % (self.split, at, self.shards) for at in range(self.shards)]
 
 
 def jet_bytes(layout: Layout, multiplicity: str, source_file: str) -> str:
@@ -43,7 +43,8 @@ def jet_bytes(layout: Layout, multiplicity: str, source_file: str) -> str:
     Each float, each offset of a list or string and the row number take four bytes, the label one.
     """
     fixed = 4 * (len(layout.features) + len(layout.observables) + 2) + 1
-    return f"({fixed}L + {4 * len(layout.features)}L * {multiplicity} + octet_length({source_file}))"
+    per_constituent = 4 * len(layout.features)
+    return f"({fixed}L + {per_constituent}L * {multiplicity} + octet_length({source_file}))"
 
 
 def index_with_sizes(record: DataFrame, layout: Layout = STANDARD_LAYOUT) -> RowIndex:

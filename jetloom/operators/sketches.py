@@ -53,9 +53,10 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
     every_column = rows.sparkSession.sql(
         f"SELECT explode({sql.strings(field.name for field in fields)}), 0L, binary(NULL)"
     )
-    filled = rows.selectExpr(*(f"coalesce({name}, array()) AS {name}" for name in map(sql.name, lists)))
+    never_null = sql.aliased({name: f"coalesce({sql.name(name)}, array())" for name in lists})
+    entries = rows.selectExpr(*never_null).selectExpr(f"inline({ragged.in_stored_order(lists)})")
     sketches = (
-        _sketch_columns(filled.selectExpr(f"inline({ragged.in_stored_order(lists)})"), sketch)
+        _sketch_columns(entries, sketch)
         .union(_sketch_columns(rows.selectExpr(*scalars), sketch))
         .union(every_column)
     )
@@ -75,4 +76,5 @@ def _sketch_columns(values: DataFrame, sketch: str) -> DataFrame:
         for column in values.columns
     )
     grouped = values.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS _group")
-    return aggregate(grouped, ["_group"], f"{summaries} AS summaries").selectExpr("inline(summaries)")
+    sketched = aggregate(grouped, ["_group"], f"{summaries} AS summaries")
+    return sketched.selectExpr("inline(summaries)")

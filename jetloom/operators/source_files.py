@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from jetloom.errors import MissingDataError, QualityError, require_present
 from jetloom.frames import aggregate
-from jetloom.functions import file_names, labels, padded, sql
+from jetloom.functions import file_names, labels, padded, runs, sql
 from jetloom.operators.ordering import running_totals
 from jetloom.schema import (
     ARCHIVES,
@@ -78,9 +78,12 @@ def infer_layout(raw_files: DataFrame, width: int = WIDTH) -> Layout:
 
 def file_catalog(raw_files: DataFrame, raw_jets: DataFrame) -> DataFrame:
     """The listed source files with their rank by name, their jets and their first row number."""
-    jets = aggregate(
-        raw_jets.where(file_names.IS_SOURCE_FILE), FILE_KEY, "count(DISTINCT source_row) AS jets"
+    masks = aggregate(
+        raw_jets.where(file_names.IS_SOURCE_FILE),
+        [*FILE_KEY, runs.run_of("source_row")],
+        f"{runs.mask_of('source_row')} AS mask",
     )
+    jets = aggregate(masks, FILE_KEY, "sum(bit_count(mask)) AS jets")
     files = checkpoint(
         raw_files.where(file_names.IS_SOURCE_FILE)
         .join(jets, list(FILE_KEY), "left")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetloom.errors import QualityError, require_present
-from jetloom.frames import aggregate
+from jetloom.frames import Measure, aggregate
 from jetloom.functions import file_names, sql
-from jetloom.operators.joins import join_by_file, lookup_side
-from jetloom.operators.ordering import Measure, RowIndex
+from jetloom.operators.joins import join_by_file, look_up
+from jetloom.operators.ordering import RowIndex
 from jetloom.operators.sharding import SHARD_BYTES, ShardPlan, jet_bytes
 from jetloom.operators.source_files import FILE_REFUSALS, resolve_names
 from jetloom.operators.splitting import DRAWS, SPLIT_SEED
@@ -100,8 +100,8 @@ def export_record(
 
         refused = verdicts.where("reason IS NOT NULL").select(*JET_KEY, "reason")
         refused.write.parquet(str(version / "quarantine"))
-        places = lookup_side(places.drop("size_bytes"), _PLACE_BYTES * sum(p.jets for p in plans))
-        placed = deliveries.join(places, "delivery")
+        jets = sum(plan.jets for plan in plans)
+        placed = look_up(deliveries, places, ["delivery"], "inner", jets * _PLACE_BYTES, jets)
         publish_splits(placed, record_columns(settings.layout), plans, record_dir)
     commit_version(version, {"receipt": _receipt(request, record), "plans": plans})
     return plans
@@ -142,7 +142,7 @@ def _places(verdicts: DataFrame, settings: ExportSettings) -> DataFrame:
     """The split and position of each accepted delivery."""
     refused = {"refused": Measure("sum", "int(reason IS NOT NULL)")}
     index = RowIndex(verdicts, JET_KEY, keep="reason IS NULL", measures=refused)
-    if settings.strict and (count := sum(total.refused for total in index.totals.values())):
+    if settings.strict and (count := index.grand_total("refused")):
         first = verdicts.where("reason IS NOT NULL").orderBy(*JET_KEY).first()
         raise QualityError(
             f"{count} jets can't be exported; the first is row {first.source_row}"

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.errors import MissingDataError, QualityError, require_present
-from jetloom.frames import aggregate, spread_small_input
+from jetloom.frames import Measure, aggregate, spread_small_input
 from jetloom.functions import ragged, sql
 from jetloom.operators import scales as scaling
-from jetloom.operators.ordering import Measure, RowIndex
+from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, split_rows
 from jetloom.schema import DEFAULT_CONFIG, ROW_KEY, SPLITS, LoaderConfig, check_splits
 from jetloom.storage.paths import SharedPath, input_stamp
@@ -71,7 +71,7 @@ class FeatureCache:
         columns = dict.fromkeys([*ROW_ADDRESS, *config.columns, "label", *carry])
         rows = split_rows(record).selectExpr(*map(sql.name, columns))
         index = self._index_and_measure(rows)
-        left_out = sum(total.all_rows - total.rows for total in index.totals.values())
+        left_out = index.grand_total("unsound")
         if strict and left_out:
             widest = max(total.widest or 0 for total in index.totals.values())
             raise QualityError(f"{left_out} unsound rows; the widest has {widest} constituents")
@@ -113,15 +113,16 @@ class FeatureCache:
         return self._read(self.version, [scaling.QUARANTINE]).drop("split", "pos", "x", "y")
 
     def summary(self) -> DataFrame:
-        """Per split: jets, the sum of ``|x|`` for each feature and that of ``y`` for each class."""
-        features, classes = range(len(self.config.features)), range(self.config.n_classes)
+        """Per split: the jets, the sum of ``|x|`` for each feature, and the jets of each class."""
+        x_sums = (f"sum(abs(slot[{feature}]))" for feature in range(len(self.config.features)))
+        y_sums = (f"count_if(first AND y[{label}] = 1)" for label in range(self.config.n_classes))
         slots = self.load_all().selectExpr("split", "y", "posexplode(x) AS (place, slot)")
         return aggregate(
-            slots,
+            slots.selectExpr("*", "place = 0 AS first"),
             ["split"],
-            "count_if(place = 0) AS jets",
-            f"{sql.array(f'sum(abs(slot[{at}]))' for at in features)} AS x_abs_sums",
-            f"{sql.array(f'sum(if(place = 0, bigint(y[{at}]), 0))' for at in classes)} AS class_jets",
+            "count_if(first) AS jets",
+            f"{sql.array(x_sums)} AS x_abs_sums",
+            f"{sql.array(y_sums)} AS class_jets",
         )
 
     @property
@@ -158,7 +159,7 @@ class FeatureCache:
             "*", f"if(sound AND split = 'train', {leading}, NULL) AS leading"
         )
         measures = {
-            "all_rows": Measure("sum", "1"),
+            "unsound": Measure("sum", "int(NOT sound)"),
             "widest": Measure("max", ragged.MULTIPLICITY),
             **scaling.range_measures(config.columns, "leading", config.slots),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from jetloom.frames import aggregate
 from jetloom.functions import sql
-from jetloom.schema import HELD_OUT_ARCHIVE, PROVENANCE, STANDARD_LAYOUT, Layout
+from jetloom.schema import HELD_OUT_ARCHIVE, PROVENANCE, ROW_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.tables import SnapshotTable
 
 
@@ -24,19 +24,28 @@ def merge_jets(
     """
     stored = [sql.name(column) for column in layout.record_columns if column not in PROVENANCE]
     content = f"struct({', '.join(stored)}) AS content"
-    address = ("shard_file", "shard_row") if "shard_file" in published.columns else ("''", "0L")
+    file, row = ROW_KEY if "shard_file" in published.columns else ("''", "0L")
     old = published.selectExpr(
-        *PROVENANCE, "true AS published", f"{address[0]} AS file", f"{address[1]} AS row", "split", content
+        *PROVENANCE,
+        "true AS published",
+        f"struct({file} AS name, {row} AS number) AS precedence",
+        "split",
+        content,
+    )
+    new = offered.selectExpr(
+        *PROVENANCE,
+        "false AS published",
+        "struct(archive_dir AS name, 0L AS number) AS precedence",
+        f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train') AS split",
+        content,
     )
-    new_split = f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train')"
-    new = offered.selectExpr(*PROVENANCE, "false", "archive_dir", "0L", new_split, content)
     outcomes = {"kept": "every(published)", "updated": "some(published)", "inserted": "true"}
     merged = aggregate(
-        old.union(new),
+        old.unionByName(new),
         PROVENANCE,
-        "min_by(split, struct(NOT published, file, row)) AS split",
+        "min_by(split, struct(NOT published, precedence)) AS split",
         f"{sql.first_that_applies(outcomes)} AS outcome",
-        "min_by(content, struct(published, file, row)) AS content",
+        "min_by(content, struct(published, precedence)) AS content",
     )
     return merged.select("split", "outcome", "content.*", *PROVENANCE)
 

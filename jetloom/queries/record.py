@@ -52,7 +52,8 @@ def record_quality_report(spark: SparkSession, tables: str, strict: bool = False
 
 def pt_order_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Test per shard whether constituents are stored by falling pT."""
-    return record_quality.pt_order_audit(record.sound_rows(read_table(spark, tables, "record_jets")))
+    jets = record.sound_rows(read_table(spark, tables, "record_jets"))
+    return record_quality.pt_order_audit(jets)
 
 
 def split_partition_check(spark: SparkSession, tables: str) -> DataFrame:

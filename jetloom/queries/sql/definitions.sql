@@ -128,11 +128,13 @@ normalised AS (
 usable_scale_sets AS (
     SELECT scale_set, list(scales[entry]::DOUBLE ORDER BY f) AS scales
     FROM (
-        SELECT *, len(feature_names) + 1 - list_position(list_reverse(feature_names), feature) AS entry
+        SELECT *,
+            len(feature_names) + 1 - list_position(list_reverse(feature_names), feature) AS entry
         FROM saved_scales, known_features
         WHERE len(feature_names) = len(kinds) AND len(kinds) = len(scales)
     )
-    WHERE kinds[entry] IN ('centered', 'positive') AND isfinite(scales[entry]) AND scales[entry] >= 0
+    WHERE kinds[entry] IN ('centered', 'positive')
+        AND isfinite(scales[entry]) AND scales[entry] >= 0
     GROUP BY scale_set
     HAVING count(*) = 16
 ),

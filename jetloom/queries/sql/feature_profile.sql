@@ -5,7 +5,7 @@ WITH entries AS (
 ),
 gathered AS (
     SELECT *, [v::DOUBLE FOR v IN everything IF isfinite(v)] AS finite
-    FROM (SELECT split, label, column_name, flatten(list(found)) AS everything FROM entries GROUP BY ALL)
+    FROM (SELECT * EXCLUDE (found), flatten(list(found)) AS everything FROM entries GROUP BY ALL)
 )
 SELECT split, label, column_name, len(finite) AS n_finite, len(everything) - len(finite) AS n_bad,
     list_min(finite) AS low, list_max(finite) AS high, list_avg(finite) AS mean,

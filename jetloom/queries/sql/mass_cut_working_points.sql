@@ -1,5 +1,6 @@
 WITH tops AS (
-    SELECT j_mass AS threshold, row_number() OVER (ORDER BY j_mass DESC) AS place, count(*) OVER () AS n
+    SELECT j_mass AS threshold, row_number() OVER (ORDER BY j_mass DESC) AS place,
+        count(*) OVER () AS n
     FROM sound WHERE split = 'train' AND label = 4 AND isfinite(j_mass)
 )
 SELECT efficiency_pct, label, threshold, count(*) AS jets,

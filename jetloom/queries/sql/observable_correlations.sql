@@ -1,7 +1,7 @@
 WITH measured AS (
     SELECT a.o AS first, b.o AS second, count(*) AS jets,
-        if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL)
-            AS correlation
+        if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),
+           corr(a.value, b.value), NULL) AS correlation
     FROM train_observables a JOIN train_observables b ON a.pos = b.pos AND a.o < b.o
     GROUP BY ALL
 )

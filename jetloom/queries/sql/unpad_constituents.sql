@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT archive_dir, file_name, source_row, unnest(constituents) AS s, unnest(range(150)) AS place
+    SELECT archive_dir, file_name, source_row,
+        unnest(constituents) AS s, unnest(range(150)) AS place
     FROM source_jets
     WHERE block_shaped
 )

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.jetloom.broadcastBytes"
 SINGLE_TASK_ROWS = "spark.jetloom.singleTaskRows"
 
-_NARROW_ROWS_PER_TASK = 4_000_000
+# About 200 MB per task, of whole jets or of rows that hold only keys and counts.
+JETS_PER_TASK = 100_000
+NARROW_ROWS_PER_TASK = 4_000_000
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM never compiles longer methods, and rows with 16 lists can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The intake streams remember every jet's key, which would outgrow a store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -42,6 +49,6 @@ def fits_one_task(spark: SparkSession, rows: int) -> bool:
     return rows <= int(spark.conf.get(SINGLE_TASK_ROWS, "100000"))
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """The number of tasks over which to spread this many narrow rows."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // _NARROW_ROWS_PER_TASK))
+def tasks_for(spark: SparkSession, rows: int, per_task: int = NARROW_ROWS_PER_TASK) -> int:
+    """Enough tasks to use all cores and to give none more than ``per_task`` rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // per_task))

@@ -15,7 +15,6 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jetloom.batches import Batches, map_batches
 from jetloom.errors import QualityError
@@ -102,12 +101,16 @@ def resume_plan(checksums: DataFrame, blocks: DataFrame, raw_files: DataFrame) -
     blocks = join_by_file(
         blocks, undecided.select("archive_file"), ["archive_file"], "block_no", "left_semi"
     )
-    steps = {"skip": "unpacked_files > 0", "unpack": "actual_md5 = published_md5", "download": "true"}
-    return volumes.join(block_digests(blocks), "archive_file", "left").select(
+    steps = {
+        "skip": "unpacked_files > 0",
+        "unpack": "actual_md5 = published_md5",
+        "download": "true",
+    }
+    return volumes.join(block_digests(blocks), "archive_file", "left").selectExpr(
         "archive_file",
         "archive_dir",
-        F.expr("coalesce(unpacked_files, 0) AS unpacked_files"),
-        F.expr(f"{sql.first_that_applies(steps)} AS next_step"),
+        "coalesce(unpacked_files, 0) AS unpacked_files",
+        f"{sql.first_that_applies(steps)} AS next_step",
     )
 
 

@@ -1,7 +1,7 @@
 """Watch raw jets land.
 
 A jet can be delivered again after any length of time, so no watermark applies and the state keeps
-every jet's key. On a cluster, use the RocksDB state store.
+every jet's key. The recommended session settings put that state in RocksDB.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jetloom.frames import aggregate
+from jetloom.frames import aggregate, measured
 from jetloom.functions import labels, ragged, sql
 from jetloom.operators.record import sound_rows, split_rows
 from jetloom.operators.scales import QUARANTINE, Scales, model_input, range_measures
@@ -51,18 +51,13 @@ def track_scales(
         .selectExpr("k", "slice(ordered, 1, k) AS leading")
     )
     measures = range_measures(config.columns, "leading", "k")
-    extremes = aggregate(
-        cuts,
-        ["k"],
-        "count(*) AS jets",
-        *(f"{combine}({value}) AS {name}" for name, (combine, value) in measures.items()),
-    )
+    extremes = aggregate(cuts, ["k"], "count(*) AS jets", *measured(measures))
     scales = sql.array(
         f"struct({sql.string(feature)} AS feature, {_scale(feature)} AS scale)"
         for feature in config.columns
     )
-    table = extremes.selectExpr("k", "jets", f"inline({scales})")
-    return keep_current(table.select("k", "feature", "jets", "scale"), ["k", "feature"], folder, every)
+    table = extremes.selectExpr("*", f"inline({scales})").select("k", "feature", "jets", "scale")
+    return keep_current(table, ["k", "feature"], folder, every)
 
 
 def _scale(feature: str) -> str:

@@ -217,7 +217,7 @@ def _scale_sets() -> list[dict]:
     clean = [(feature, scale_kind(feature), 1.1 + place) for place, feature in enumerate(FEATURES)]
     sets = {
         "frozen": clean,
-        "it's ${patched}": [(PT, "odd", None), *clean[::-1], (None, None, NAN), (PT, "centered", 0.0)],
+        "it's ${new}": [(PT, "odd", None), *clean[::-1], (None, None, NAN), (PT, "centered", 0.0)],
         "incomplete": clean[1:],
         "odd_kind": [*clean, (PT, "Positive", 1.0)],
         **{f"scale_{bad}": [*clean, (PT, "positive", bad)] for bad in (None, NAN, INF, -1.0)},

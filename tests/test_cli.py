@@ -36,7 +36,8 @@ def test_downloads_are_checked_against_an_md5sum_list(tmp_path, capsys):
     # The volumes' bytes are made up.
     volumes = {"train é.tar.gz": bytes(range(256)) * 5000, "val.tar.gz": b"held out"}
     sums = tmp_path / "sums.txt"
-    sums.write_text("".join(f"{hashlib.md5(v).hexdigest()}  {name}\n" for name, v in volumes.items()))
+    lines = (f"{hashlib.md5(content).hexdigest()}  {name}\n" for name, content in volumes.items())
+    sums.write_text("".join(lines))
     verify = ("verify", "--downloads", tmp_path, "--checksums", sums)
 
     (tmp_path / "train é.tar.gz").write_bytes(volumes["train é.tar.gz"])

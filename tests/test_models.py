@@ -74,7 +74,8 @@ def test_the_discriminant_equals_one_computed_from_all_rows_at_once(table, limit
     taggers.train_on_observables(jets, str(tmp_path))
     tagged = rows_of(taggers.tag(jets, str(tmp_path)), "shard_row")
 
-    values = np.ma.masked_invalid(np.array([[r[name] for name in OBSERVABLES] for r in rows], float))
+    values = np.array([[row[name] for name in OBSERVABLES] for row in rows], float)
+    values = np.ma.masked_invalid(values)
     points = (values - values.mean(axis=0)).filled(0)
     points /= points.std(axis=0)
     labels = np.arange(150) % 4
@@ -136,7 +137,8 @@ def test_a_few_distinct_jets_get_a_cluster_each(table, distinct):
 
 def test_principal_axes_are_the_leading_eigenvectors(spark, tables):
     covariance = np.cov(standardised(tables)[0].T, bias=True)
-    components, values, shares, axes = zip(*studies.observable_principal_axes(spark, tables).collect())
+    result = studies.observable_principal_axes(spark, tables)
+    components, values, shares, axes = zip(*result.collect())
     axes = np.array(axes)
 
     assert components == (1, 2, 3, 4, 5)

@@ -10,7 +10,7 @@ from jetloom.operators.sharding import ShardPlan
 from jetloom.plans.quarantine import separate_rows
 from jetloom.plans.reshard import reshard
 from jetloom.queries import publishing
-from jetloom.schema import PROVENANCE, ROW_KEY, STANDARD_LAYOUT
+from jetloom.schema import ROW_KEY, STANDARD_LAYOUT
 from jetloom.sources.shards import publish_splits, shard_inventory
 from jetloom.sources.tables import read_table
 from jetloom.storage import tables

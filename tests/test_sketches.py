@@ -59,7 +59,7 @@ def test_estimates_hold_for_far_more_values_than_a_sketch_keeps(spark):
 
     quantiles = sketches.feature_quantiles(jets, [1, 250, 500, 999], [PT])
     assert_close_in_rank(rows_of(quantiles, "permille"), np.arange(3_000_000))
-    counts = {row.column_name: row.approx_distinct for row in sketches.column_cardinality(jets).collect()}
+    counts = dict(sketches.column_cardinality(jets).drop("n_values").collect())
     assert counts == {PT: pytest.approx(3_000_000, rel=0.05), "label": 1}
 
 

@@ -44,7 +44,8 @@ def test_the_published_draw_of_137_jets(spark):
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_both_draws_place_every_jet_once(spark, request, tables):
     tables = request.getfixturevalue(tables)
-    jets = run_sql(tables, with_definitions(f"SELECT {', '.join(JET_KEY)}, row_id FROM judged_jets"))
+    select = f"SELECT {', '.join(JET_KEY)}, row_id FROM judged_jets"
+    jets = run_sql(tables, with_definitions(select))
     expected = [
         {**jet, "split": split, "pos": pos}
         for split, members in sorted(brute_force.draw(jets.to_pylist()).items())
