@@ -45,7 +45,7 @@ def one_versus_rest(jets: DataFrame, signal: int, penalty: float = 0.005) -> Dat
         if not examples.selectExpr("min(target) < max(target)").first()[0]:
             raise MissingDataError("the fit needs jets both of the class and of others")
         model = LogisticRegression(
-            labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+            labelCol="target", regParam=2 * penalty, standardization=False, maxIter=500
         ).fit(examples)
     terms = zip(OBSERVABLES, data.centers, data.spreads, model.coefficients.toArray().tolist())
     return small_frame(

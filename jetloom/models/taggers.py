@@ -13,7 +13,7 @@ from jetloom.functions import ragged, sql
 from jetloom.models.discriminant import Describer, Discriminant, fit_discriminants, score
 from jetloom.operators import scales as scaling
 from jetloom.operators.constituents import with_leading
-from jetloom.schema import FEATURES, N_CLASSES, OBSERVABLES, PT, ROW_KEY, LoaderConfig
+from jetloom.schema import DEFAULT_CONFIG, FEATURES, N_CLASSES, OBSERVABLES, ROW_KEY, LoaderConfig
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import load_document, save_document
 
@@ -65,7 +65,7 @@ def jet_shapes(x: np.ndarray, count: int | None = None) -> np.ndarray:
     """Summarise the first ``count`` slots of ``x``: how many are filled, how the pT is shared
     among them, and the pT-weighted mean and width of each feature."""
     x = x[:, :count].astype(np.float64)
-    pt = x[:, :, FEATURES.index(PT)]
+    pt = x[:, :, DEFAULT_CONFIG.pt_index]
     filled = np.count_nonzero(pt, axis=1)
     shares = pt / np.maximum(pt.sum(axis=1, keepdims=True), np.finfo(float).tiny)
     means, squares = ((shares[:, None] @ power)[:, 0] for power in (x, x * x))

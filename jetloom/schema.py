@@ -107,6 +107,11 @@ class LoaderConfig:
         """The list columns to read: the features, each once."""
         return tuple(dict.fromkeys(self.features))
 
+    @property
+    def pt_index(self) -> int:
+        """The place of pT on the last axis of ``x``; a slot is padding where it is zero."""
+        return self.features.index(PT)
+
     @property
     def cache_name(self) -> str:
         return "full" if self.keeps_all else f"nconst_{self.nconstituents}"

@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A padded jet takes 19 KB, so the usual 4,096 rows per batch would take 80 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Padded blocks compress twentyfold, so even a small file is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # One export or sweep generates more classes than the usual 100, and many of them recur.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM never compiles longer methods, and rows with 16 lists can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The intake streams remember every jet's key, which would outgrow a store on the heap.

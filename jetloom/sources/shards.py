@@ -8,11 +8,11 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jetloom.batches import Batches, map_batches
 from jetloom.errors import require_present
@@ -70,22 +70,10 @@ def publish_splits(
     are. If the exchange is cut short, running it again completes it.
     """
     record = SharedPath(rows.sparkSession, record_dir)
-    names, cases = [], []
-    for plan in plans:
-        cases.append(f"WHEN '{plan.split}' THEN {len(names)} + pos DIV {plan.per_shard}")
-        names += plan.names
-    shard = F.expr(f"int(CASE split {' '.join(cases)} END)")
-    ordered = rows.repartitionById(len(names), shard).sortWithinPartitions("pos")
-
+    names = [name for plan in plans for name in plan.names]
     with record.temporary_folder() as staging:
-        writer = ordered.selectExpr(*columns).write.options(**SHARD_FORMAT, maxRecordsPerFile=0)
-        writer.parquet(str(staging / DATA))
-        parts = filter(None, map(_PART_FILE.fullmatch, (staging / DATA).names()))
-        parts = sorted(parts, key=lambda part: int(part[1]))
-        arrivals = [
-            (staging / DATA / part[0], record / DATA / name)
-            for part, name in zip(parts, names, strict=True)
-        ]
+        written = _write_shards(rows, columns, plans, staging / DATA)
+        arrivals = list(zip(written, (record / DATA / name for name in names), strict=True))
         earlier = _shards_of([plan.split for plan in plans], (record / DATA).names())
         supersede(record, [f"{DATA}/{name}" for name in earlier])
         _move_all(arrivals)
@@ -93,6 +81,26 @@ def publish_splits(
         log.info("split %s: %d jets in %d shards", plan.split, plan.jets, plan.shards)
 
 
+def _write_shards(
+    rows: DataFrame, columns: Sequence[str], plans: Sequence[ShardPlan], folder: SharedPath
+) -> list[SharedPath]:
+    """Write one file per planned shard, and return them in the order of the plans."""
+    *firsts, count = accumulate((plan.shards for plan in plans), initial=0)
+    cases = " ".join(
+        f"WHEN '{plan.split}' THEN {first} + pos DIV {plan.per_shard}"
+        for plan, first in zip(plans, firsts)
+    )
+    ordered = (
+        rows.selectExpr(f"int(CASE split {cases} END) AS _shard", "pos AS _pos", *columns)
+        .repartitionById(count, "_shard")
+        .sortWithinPartitions("_pos")
+        .drop("_shard", "_pos")
+    )
+    ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder))
+    parts = filter(None, map(_PART_FILE.fullmatch, folder.names()))
+    return [folder / part[0] for part in sorted(parts, key=lambda part: int(part[1]))]
+
+
 def supersede(record: SharedPath, files: Iterable[str]) -> None:
     """Set files of a record aside, in a new folder under ``_superseded`` where they are kept."""
     kept = record / SUPERSEDED / unique_token()
