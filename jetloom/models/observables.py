@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -60,8 +60,8 @@ def cluster(jets: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     with _standardised(jets) as data:
         if data is None:
             return small_frame(jets.sparkSession, [], _CLUSTERED)
-        kmeans = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=300, predictionCol="cluster_id")
-        assigned = checkpoint(kmeans.fit(data.points).transform(data.points).drop("features"))
+        model = _fit_kmeans(data.points, clusters, seed)
+        assigned = checkpoint(model.transform(data.points).drop("features"))
     means = assigned.groupBy("cluster_id").agg(Summarizer.mean(array_to_vector("point"))).collect()
     by_cluster = ", ".join(f"{number}, {sql.doubles(mean.toArray())}" for number, mean in means)
     squares = f"zip_with(point, map({by_cluster})[cluster_id], (at, mean) -> pow(at - mean, 2))"
@@ -91,6 +91,18 @@ def principal_axes(jets: DataFrame, components: int = 5) -> DataFrame:
     return small_frame(jets.sparkSession, axes, schema)
 
 
+def _fit_kmeans(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Fit until no center moves by 0.01 deviations; seed more thoroughly if a cluster is empty.
+
+    Only the row solver copes with fewer distinct points than clusters.
+    """
+    kmeans = KMeans(
+        k=clusters, seed=seed, tol=0.01, maxIter=300, solver="row", predictionCol="cluster_id"
+    )
+    model = kmeans.fit(points)
+    return model if all(model.summary.clusterSizes) else kmeans.setInitSteps(clusters).fit(points)
+
+
 def _complete(jets: DataFrame) -> DataFrame:
     return jets.where(sql.all_finite(sql.columns(OBSERVABLES)))
 

@@ -19,16 +19,13 @@ from jetloom.errors import MissingDataError, QualityError
 from jetloom.frames import Measure, collect_settings, measured
 from jetloom.functions import labels, ragged, sql
 from jetloom.operators.constituents import with_leading
-from jetloom.schema import DEFAULT_CONFIG, ROW_KEY, LoaderConfig, scale_kind
+from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, LoaderConfig, scale_kind
 
 log = logging.getLogger(__name__)
 
 # Added to every scale before dividing, so that a constant feature divides by no zero.
 EPSILON = 1e-8
 
-# Stands in the column ``split`` of the rows that ``model_input`` refuses.
-QUARANTINE = "quarantine"
-
 
 class Scale(NamedTuple):
     kind: str

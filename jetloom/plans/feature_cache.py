@@ -13,7 +13,7 @@ from jetloom.functions import ragged, sql
 from jetloom.operators import scales as scaling
 from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, split_rows
-from jetloom.schema import DEFAULT_CONFIG, ROW_KEY, SPLITS, LoaderConfig, check_splits
+from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, SPLITS, LoaderConfig, check_splits
 from jetloom.storage.paths import SharedPath, input_stamp
 from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
 
@@ -110,7 +110,7 @@ class FeatureCache:
 
     def quarantine(self) -> DataFrame:
         """Where in the record the rows are that the cache left out, and why."""
-        return self._read(self.version, [scaling.QUARANTINE]).drop("split", "pos", "x", "y")
+        return self._read(self.version, [QUARANTINE]).drop("split", "pos", "x", "y")
 
     def summary(self) -> DataFrame:
         """Per split: the jets, the sum of ``|x|`` for each feature, and the jets of each class."""

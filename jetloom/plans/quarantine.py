@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from jetloom.functions import file_names, ragged
-from jetloom.operators.scales import QUARANTINE
-from jetloom.schema import DEFAULT_CONFIG, LoaderConfig
+from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, LoaderConfig
 from jetloom.storage.tables import SnapshotTable
 
 

@@ -121,8 +121,9 @@ fitted AS (
 ),
 normalised AS (
     SELECT k, split, pos, label, y,
-        [[(coalesce(lists[f][pt_order[s]], 0)::DOUBLE / (scales[f] + 1e-8))::FLOAT
-          FOR f IN range(1, 17)] FOR s IN range(1, k + 1)] AS x
+        [[coalesce(try_cast(v AS FLOAT), (v * 'inf'::DOUBLE)::FLOAT) FOR v IN
+          [coalesce(lists[f][pt_order[s]], 0)::DOUBLE / (scales[f] + 1e-8) FOR f IN range(1, 17)]]
+         FOR s IN range(1, k + 1)] AS x
     FROM sound, (SELECT k, list(scale ORDER BY f) AS scales FROM fitted GROUP BY k)
 ),
 usable_scale_sets AS (

@@ -20,6 +20,7 @@ scaled AS (
     GROUP BY config_name, feature_idx, positive
 )
 SELECT config_name, split, feature_idx, feature, cache_folder, slots, count(*) AS jets, scale,
-    sum(list_sum([abs((v / (scale + 1e-8))::FLOAT)::DOUBLE FOR v IN padded])) AS x_abs_sum
+    sum(list_sum([coalesce(try_cast(abs(v / (scale + 1e-8)) AS FLOAT), 'inf')::DOUBLE
+                  FOR v IN padded])) AS x_abs_sum
 FROM taken JOIN scaled USING (config_name, feature_idx)
 GROUP BY ALL

@@ -48,6 +48,9 @@ TRAIN_ARCHIVE, HELD_OUT_ARCHIVE = ARCHIVES = ("train", "val")
 SPLITS = ("train", "validation", "test")
 SOURCE_FILE_GLOB = "jetImage_*_150p_*.h5"
 
+# In a table partitioned by split, the partition of the refused rows.
+QUARANTINE = "quarantine"
+
 FILE_KEY = ("archive_dir", "file_name")
 JET_KEY = (*FILE_KEY, "source_row")
 ROW_KEY = ("shard_file", "shard_row")

@@ -74,8 +74,7 @@ def publish_splits(
     with record.temporary_folder() as staging:
         written = _write_shards(rows, columns, plans, staging / DATA)
         arrivals = list(zip(written, (record / DATA / name for name in names), strict=True))
-        earlier = _shards_of([plan.split for plan in plans], (record / DATA).names())
-        supersede(record, [f"{DATA}/{name}" for name in earlier])
+        supersede(record, _files_of([plan.split for plan in plans], record))
         _move_all(arrivals)
     for plan in plans:
         log.info("split %s: %d jets in %d shards", plan.split, plan.jets, plan.shards)
@@ -142,6 +141,14 @@ def _shards_of(splits: Sequence[str], names: Iterable[str]) -> list[str]:
     return [name for name in names if any(fnmatchcase(name, shard_glob(split)) for split in splits)]
 
 
+def _files_of(splits: Sequence[str], record: SharedPath) -> list[str]:
+    """The splits' shards, with any checksum files that Hadoop tools have left beside them."""
+    shards = _shards_of(splits, (record / DATA).names())
+    checksums = (f"{DATA}/.{name}.crc" for name in shards)
+    present = [file for file in checksums if (record / file).exists()]
+    return [f"{DATA}/{name}" for name in shards] + present
+
+
 def _move_all(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(lambda move: SharedPath.move_to(*move), moves))

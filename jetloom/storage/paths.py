@@ -18,6 +18,7 @@ from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow.fs
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,6 +45,9 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    def with_name(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self._text.removesuffix(self.name) + name)
+
     @property
     def uri(self) -> str:
         """The absolute form with its scheme, which ``task_filesystem`` can open."""
@@ -54,9 +58,17 @@ class SharedPath:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
-    def _filesystem(self):
+    def _checked_filesystem(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _filesystem(self):
+        """On a local disk, the plain file system. Hadoop's usual one would litter a record with
+        ``.crc`` files and refuse to read a card that was edited by hand."""
+        checked, gateway = self._checked_filesystem, self.spark.sparkContext._gateway
+        is_local = is_instance_of(gateway, checked, "org.apache.hadoop.fs.LocalFileSystem")
+        return checked.getRawFileSystem() if is_local else checked
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
@@ -76,7 +88,7 @@ class SharedPath:
         """The number of files and of bytes at or under this path."""
         if not self.exists():
             return [0, 0]
-        summary = self._filesystem.getContentSummary(self._path)
+        summary = self._checked_filesystem.getContentSummary(self._path)
         return [summary.getFileCount(), summary.getLength()]
 
     def read_text(self) -> str:
@@ -88,7 +100,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file, which gets its name only once it is whole."""
-        draft = SharedPath(self.spark, self._path.getParent().toString()) / f"_{unique_token()}"
+        draft = self.with_name(f"_{unique_token()}")
         stream = self._filesystem.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -121,7 +133,7 @@ class SharedPath:
             self._filesystem.delete(folder._path, True)
 
     def _entries(self) -> list:
-        return list(self._filesystem.listStatus(self._path)) if self.exists() else []
+        return list(self._checked_filesystem.listStatus(self._path)) if self.exists() else []
 
 
 def unique_token() -> str:

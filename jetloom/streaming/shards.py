@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from jetloom.frames import aggregate, measured
 from jetloom.functions import labels, ragged, sql
 from jetloom.operators.record import sound_rows, split_rows
-from jetloom.operators.scales import QUARANTINE, Scales, model_input, range_measures
-from jetloom.schema import DEFAULT_CONFIG, ROW_KEY, LoaderConfig, scale_kind
+from jetloom.operators.scales import Scales, model_input, range_measures
+from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, LoaderConfig, scale_kind
 from jetloom.streaming.sinks import append_by_split, keep_current, table_folder
 
 _MODEL_INPUT = (

@@ -125,10 +125,12 @@ def test_clusters_have_settled_around_their_means(spark, tables, sample_tables):
     assert tables != sample_tables or np.sum(own**2) <= 0.78 * np.sum(points**2)
 
 
-@pytest.mark.parametrize("distinct", [0, 1, 3, 5])
-def test_a_few_distinct_jets_get_a_cluster_each(table, distinct):
+@pytest.mark.parametrize(
+    ("distinct", "copies"), [(0, 0), (1, 0), (1, 300), (3, 0), (3, 300), (5, 300)]
+)
+def test_a_few_distinct_jets_get_a_cluster_each(table, distinct, copies):
     kinds = [record_row(SHARD, row) for row in range(distinct)]
-    rows = [{**row, "shard_row": place} for place, row in enumerate(kinds + kinds[:1] * 300)]
+    rows = [{**row, "shard_row": place} for place, row in enumerate(kinds + kinds[:1] * copies)]
     result = observables.cluster(table("record_jets", rows)).collect()
 
     assert len(result) == len(rows) and len({row.cluster_id for row in result}) == distinct

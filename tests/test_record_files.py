@@ -60,6 +60,15 @@ def test_resharding_in_place_keeps_every_row_and_the_order(spark, table, tmp_pat
     assert sum(plan.shards for plan in large) < sum(plan.shards for plan in small)
 
 
+def test_a_checksum_file_of_an_earlier_shard_leaves_with_it(spark, table, tmp_path):
+    (tmp_path / "data").mkdir()
+    for name in ("test-00000-of-00001.parquet", ".test-00000-of-00001.parquet.crc"):
+        (tmp_path / "data" / name).write_text("from another tool")
+    plans = reshard(table("record_jets", small_record()), str(tmp_path))
+
+    assert sorted(folder_state(tmp_path / "data")) == [plan.names[0] for plan in plans]
+
+
 def test_a_record_is_found_by_its_file_names(spark, table, tmp_path):
     reshard(table("record_jets", small_record()), str(tmp_path))
     data = tmp_path / "data"
@@ -77,6 +86,7 @@ def test_a_record_is_found_by_its_file_names(spark, table, tmp_path):
 
 def test_a_rerun_replaces_the_card_and_no_data(spark, table, tmp_path):
     reshard(table("record_jets", small_record(train=1250)), str(tmp_path))
+    write_card(read_record(spark, str(tmp_path)), str(tmp_path))
     (tmp_path / "README.md").write_text("an earlier card")
     shards = folder_state(tmp_path / "data")
     record = read_record(spark, str(tmp_path)).withColumnRenamed("j_feat03", "j_tau1")
