@@ -18,20 +18,27 @@ def look_up(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
+    *,
     lookup_bytes: int,
     n_rows: int,
+    stretch: Sequence[str],
 ) -> DataFrame:
-    """Join a narrow table to about ``n_rows`` rows, few of which share a key, without a sort.
+    """Join a narrow table to about ``n_rows`` wide rows, without sorting them.
 
     A table too large to broadcast is hashed in as many parts as the rows need tasks, so that each
-    part fits in memory whatever the session's number of shuffle partitions is.
+    part fits in memory. ``stretch`` are expressions of the keys that some thousands of consecutive
+    rows share. These travel together, which makes a few large shuffle blocks and not countless
+    small ones.
     """
     spark = rows.sparkSession
     if fits_broadcast(spark, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     tasks = tasks_for(spark, n_rows, JETS_PER_TASK)
-    parts = lookup.repartition(tasks, *keys).hint("shuffle_hash")
-    return rows.repartition(tasks, *keys).join(parts, list(keys), how)
+    task = F.expr(f"pmod(hash({', '.join(stretch)}), {tasks})")
+    rows, lookup = (
+        side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (rows, lookup)
+    )
+    return rows.join(lookup.hint("shuffle_hash"), ["_task", *keys], how).drop("_task")
 
 
 def join_by_file(

@@ -149,7 +149,7 @@ class RowIndex:
         """Add each row's position, which is null if the index does not hold the row.
 
         The rows stay where they are if the index can be broadcast, or if no file has gaps and one
-        entry per file can be. Otherwise they are shuffled once, by run.
+        entry per file can be. Otherwise they are shuffled once.
         """
         file_key, size = [self._group, self._file], self.grand_total("index_bytes")
         files = None if fits_broadcast(self._spark, size) else self._gapless_files()
@@ -158,9 +158,15 @@ class RowIndex:
             indexed = f"{self._row} >= _first AND {self._row} <= _last"
             offset = f"{self._row} - _first"
         else:
-            by_run = rows.withColumn("_run", F.expr(runs.run_of(self._row)))
-            most_rows = self.grand_total("entries") * runs.LENGTH
-            joined = look_up(by_run, self._entries, [*file_key, "_run"], "left", size, most_rows)
+            joined = look_up(
+                rows.withColumn("_run", F.expr(runs.run_of(self._row))),
+                self._entries,
+                [*file_key, "_run"],
+                "left",
+                lookup_bytes=size,
+                n_rows=self.grand_total("entries") * runs.LENGTH,
+                stretch=[self._file, "_run DIV 128"],
+            )
             indexed = runs.is_set("_mask", runs.bit_of(self._row))
             offset = runs.set_before("_mask", runs.bit_of(self._row))
         numbered = joined.withColumn(name, F.expr(f"if({indexed}, _start + ({offset}), NULL)"))

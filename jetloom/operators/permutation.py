@@ -24,13 +24,15 @@ from jetloom.frames import aggregate
 from jetloom.session import fits_one_task, tasks_for
 from jetloom.storage.workspace import checkpoint
 
+# NumPy shuffles about this many numbers in the time that Spark takes to sort one narrow row.
+_SHUFFLED_PER_SORTED = 40
 _SEGMENT = "first_step bigint, steps bigint, words binary, next_word bigint"
 
 
 def seeded_permutation(spark: SparkSession, n: int, seed: int) -> DataFrame:
     """Rows ``(place, row_id)`` with ``RandomState(seed).permutation(n)[place] == row_id``."""
     size = spark.range(n, n + 1, numPartitions=1)
-    if fits_one_task(spark, n):
+    if fits_one_task(spark, -(-n // _SHUFFLED_PER_SORTED)):
         return map_batches(size, partial(_shuffle, seed), "place bigint, row_id bigint")
 
     tasks = tasks_for(spark, n)

@@ -100,8 +100,7 @@ def export_record(
 
         refused = verdicts.where("reason IS NOT NULL").select(*JET_KEY, "reason")
         refused.write.parquet(str(version / "quarantine"))
-        jets = sum(plan.jets for plan in plans)
-        placed = look_up(deliveries, places, ["delivery"], "inner", jets * _PLACE_BYTES, jets)
+        placed = _with_places(deliveries, places, sum(plan.jets for plan in plans))
         publish_splits(placed, record_columns(settings.layout), plans, record_dir)
     commit_version(version, {"receipt": _receipt(request, record), "plans": plans})
     return plans
@@ -159,3 +158,16 @@ def _plans(places: DataFrame, settings: ExportSettings) -> list[ShardPlan]:
     plans = {total.split: ShardPlan.for_target(*total, settings.shard_bytes) for total in totals}
     require_present(settings.splits, plans, "exportable jets for split")
     return [plans[split] for split in SPLITS if split in plans]
+
+
+def _with_places(deliveries: DataFrame, places: DataFrame, jets: int) -> DataFrame:
+    """The accepted deliveries, each with its split and position."""
+    return look_up(
+        deliveries,
+        places,
+        ["delivery"],
+        "inner",
+        lookup_bytes=jets * _PLACE_BYTES,
+        n_rows=jets,
+        stretch=["delivery DIV 8192"],
+    )

@@ -43,7 +43,8 @@ class FeatureCache:
 
         Unsound rows go to the ``quarantine``; with ``strict`` they raise ``QualityError`` before
         anything is written. ``carry`` names record columns to keep beside ``x`` and ``y``.
-        Returns whether the cache was built.
+        Returns whether the cache was built. A record is recognised by its files alone, so give
+        a filtered or altered DataFrame a cache root of its own.
         """
         stamp = input_stamp(record)
         if self.is_current(stamp, carry) and not (strict and self.left_out):
