@@ -51,9 +51,12 @@ def defects(config: LoaderConfig = DEFAULT_CONFIG) -> dict[str, str]:
     }
 
 
-def first_defect(config: LoaderConfig = DEFAULT_CONFIG) -> str:
-    """The name of the row's gravest defect; null for a sound row."""
-    return f"if({is_sound(config)}, NULL, {sql.first_that_applies(defects(config))})"
+def first_defect(config: LoaderConfig = DEFAULT_CONFIG, sound: str | None = None) -> str:
+    """The name of the row's gravest defect; null for a sound row.
+
+    If an earlier pass has judged the rows, ``sound`` can stand in for ``is_sound``.
+    """
+    return f"if({sound or is_sound(config)}, NULL, {sql.first_that_applies(defects(config))})"
 
 
 def in_stored_order(features: Sequence[str]) -> str:

@@ -30,7 +30,11 @@ _SEGMENT = "first_step bigint, steps bigint, words binary, next_word bigint"
 
 
 def seeded_permutation(spark: SparkSession, n: int, seed: int) -> DataFrame:
-    """Rows ``(place, row_id)`` with ``RandomState(seed).permutation(n)[place] == row_id``."""
+    """Rows ``(place, row_id)`` with ``RandomState(seed).permutation(n)[place] == row_id``.
+
+    The rows grow out of a single one, so Catalyst takes them for tiny. Every join with them needs
+    a hint, or it would broadcast them however many there are.
+    """
     size = spark.range(n, n + 1, numPartitions=1)
     if fits_one_task(spark, -(-n // _SHUFFLED_PER_SORTED)):
         return map_batches(size, partial(_shuffle, seed), "place bigint, row_id bigint")
@@ -42,7 +46,7 @@ def seeded_permutation(spark: SparkSession, n: int, seed: int) -> DataFrame:
     swaps = checkpoint(swaps.selectExpr("*", f"lag(step) OVER ({same_partner}) AS previous"))
     fillers = aggregate(swaps.where("partner < step"), ["partner AS place"], "min(step) AS origin")
     origins = _follow_to_end(fillers).withColumnRenamed("place", "previous")
-    refilled = swaps.join(origins, "previous", "left").where("previous IS NOT NULL")
+    refilled = swaps.where("previous IS NOT NULL").join(origins.hint("merge"), "previous", "left")
     return refilled.selectExpr("step AS place", "coalesce(origin, previous) AS row_id").union(
         swaps.where("previous IS NULL").select("step", "partner")
     )
@@ -51,7 +55,7 @@ def seeded_permutation(spark: SparkSession, n: int, seed: int) -> DataFrame:
 def _follow_to_end(links: DataFrame) -> DataFrame:
     """Point each ``place`` at the end of its chain of ``origin`` links, by pointer doubling."""
     while True:
-        onward = links.selectExpr("place AS origin", "origin AS onward")
+        onward = links.selectExpr("place AS origin", "origin AS onward").hint("merge")
         links = checkpoint(
             links.join(onward, "origin", "left").selectExpr(
                 "place", "coalesce(onward, origin) AS origin", "onward IS NOT NULL AS moved"

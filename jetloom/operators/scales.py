@@ -90,17 +90,19 @@ def model_input(
     scales: Scales,
     config: LoaderConfig = DEFAULT_CONFIG,
     keep: Sequence[str] = ROW_KEY,
+    sound: str | None = None,
     epsilon: float = EPSILON,
 ) -> DataFrame:
     """``keep`` and ``split`` of every row, with normalised ``x`` and one-hot ``y``.
 
     An unsound row gets a ``reason`` in place of ``x`` and ``y``, and ``QUARANTINE`` as its split.
-    One write partitioned by split thus puts every row in exactly one place.
+    One write partitioned by split thus puts every row in exactly one place. ``sound`` is an
+    optional condition that already tells the sound rows, which saves testing them again.
     """
     by = [sql.double(divisor) for divisor in divisors(scales, config.features, epsilon)]
     leading = ragged.in_pt_order(config.columns, config.slots)
     return (
-        rows.withColumn("reason", F.expr(ragged.first_defect(config)))
+        rows.withColumn("reason", F.expr(ragged.first_defect(config, sound)))
         .withColumn("leading", F.expr(f"if(reason IS NULL, {leading}, NULL)"))
         .selectExpr(
             *keep,

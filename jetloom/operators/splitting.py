@@ -13,12 +13,14 @@ from jetloom.operators.ordering import RowIndex, bucketed_running_totals
 from jetloom.operators.permutation import seeded_permutation
 from jetloom.operators.unpadding import source_jets
 from jetloom.schema import HELD_OUT_ARCHIVE, JET_KEY, TRAIN_ARCHIVE
-from jetloom.session import tasks_for
+from jetloom.session import fits_broadcast, tasks_for
 
 # The published draw: its seed, and the one jet in five that goes to validation.
 SPLIT_SEED = 42
 VALIDATION_ONE_IN = 5
 
+_PLACE_BYTES = 64
+
 
 def index_archives(raw_jets: DataFrame) -> RowIndex:
     """Index the jets of each archive, its source files concatenated in name order."""
@@ -31,6 +33,8 @@ def legacy_split(jets: DataFrame, train_jets: int, seed: int = SPLIT_SEED) -> Da
     ``jets`` has one row per jet with its ``row_id``; ``train_jets`` is the train archive's size.
     """
     order = seeded_permutation(jets.sparkSession, train_jets, seed)
+    small = fits_broadcast(jets.sparkSession, train_jets * _PLACE_BYTES)
+    order = order.hint("broadcast" if small else "merge")
     return _cut(_archive(jets, TRAIN_ARCHIVE).join(order, "row_id"), jets, train_jets)
 
 

@@ -81,7 +81,9 @@ class FeatureCache:
 
         folder = new_version_folder(self.folder, latest_version(self.folder))
         numbered = index.number(spread_small_input(rows, ROW_KEY))
-        cached = scaling.model_input(numbered, scales, config, ["pos", *ROW_KEY, *carry])
+        cached = scaling.model_input(
+            numbered, scales, config, keep=["pos", *ROW_KEY, *carry], sound="pos IS NOT NULL"
+        )
         cached.write.partitionBy("split").parquet(str(folder / _ROWS))
         (folder / _SCALES).write_json(scaling.saved_form(scales))
         manifest = {

@@ -7,14 +7,13 @@ import numpy as np
 import pytest
 
 from jetloom.frames import small_frame
-from jetloom.operators import splitting
-from jetloom.operators.permutation import seeded_permutation
+from jetloom.operators import permutation, splitting
 from jetloom.queries import archives
 from jetloom.queries.sql import with_definitions
 from jetloom.schema import JET_KEY
 from tests import brute_force
 from tests.builders import source_name
-from tests.comparing import rows_of, run_sql
+from tests.comparing import plan_of, rows_of, run_sql
 
 KEYS = "archive_dir string, file_name string, source_row bigint"
 
@@ -27,12 +26,27 @@ def drawn(spark, draw, keys: list[tuple], **options) -> list[dict]:
 @pytest.mark.parametrize(("n", "seed"), [(0, 42), (1, 42), (2, 1), (137, 42), (70_001, 7)])
 def test_the_distributed_permutation_equals_the_sequential_one(spark, limits, n, seed):
     limits()
-    order = seeded_permutation(spark, n, seed).toArrow().sort_by("place")
+    order = permutation.seeded_permutation(spark, n, seed).toArrow().sort_by("place")
 
     assert order["place"].to_pylist() == list(range(n))
     assert order["row_id"].to_pylist() == np.random.RandomState(seed).permutation(n).tolist()
 
 
+def test_no_step_of_a_large_draw_broadcasts_the_permutation(spark, limits, monkeypatch):
+    limits()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plans = []
+
+    def note_and_checkpoint(frame):
+        plans.append(plan_of(frame))
+        return frame.checkpoint()
+
+    monkeypatch.setattr(permutation, "checkpoint", note_and_checkpoint)
+    jets = spark.range(500).selectExpr("'train' AS archive_dir", "id AS row_id")
+    plans.append(plan_of(splitting.legacy_split(jets, 500)))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_published_draw_of_137_jets(spark):
     keys = [("train", source_name(0), row) for row in range(137)]
     row_ids = [row["row_id"] for row in drawn(spark, splitting.legacy_split, keys)]
