@@ -50,8 +50,8 @@ def bucketed_running_totals(
 ) -> DataFrame:
     """``running_totals``, given a column that numbers task-sized buckets along ``order``.
 
-    Each bucket is summed by itself. Only one row per bucket goes through the window that finds
-    where the buckets start.
+    Each bucket is summed by itself. Only one row per bucket, and so about one per task, goes
+    through the window that finds where the buckets start, and is then broadcast.
     """
     keys = [*group, bucket]
     starts = {f"_start_{name}": value for name, value in totals.items()}
@@ -59,7 +59,7 @@ def bucketed_running_totals(
     buckets = buckets.withColumns(_earlier_sums(group, [bucket], {name: name for name in starts}))
     return (
         frame.withColumns(_earlier_sums(keys, order, totals))
-        .join(buckets, keys)
+        .join(F.broadcast(buckets), keys)
         .withColumns({name: F.expr(f"{name} + _start_{name}") for name in totals})
         .drop(*starts)
     )

@@ -5,9 +5,6 @@ Jets are judged as they are read, so mostly only the verdicts are shuffled to dr
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from operator import itemgetter
-
 from pyspark.sql import DataFrame
 
 from jetloom.errors import QualityError
@@ -18,7 +15,7 @@ from jetloom.operators.unpadding import compact_jets, with_slots
 from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.workspace import checkpoint
 
-_LOSSES = itemgetter("inexact", "overflowed", "vanished", "max_rel_error")
+_IS_CHECKED = f"(value <> 0 AND {sql.is_finite('value')})"
 
 
 def rule_report(
@@ -94,45 +91,51 @@ def narrowing_loss(raw_jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Dat
     """Per column, how many finite, non-zero doubles change when stored as floats, and how much.
 
     Nearly all values are such doubles and don't change. Each jet is therefore reduced to its size
-    and its few other values, and a column's checked values are all it has less those skipped.
+    and its few other values before repeats are dropped.
+    """
+    jets = checkpoint(_unusual_values(raw_jets, layout))
+    n_jets, n_constituents = jets.selectExpr("count(*)", "coalesce(sum(multiplicity), 0)").first()
+    sizes = [(name, n_jets) for name in layout.observables]
+    sizes += [(name, n_constituents) for name in layout.features]
+    columns = small_frame(
+        raw_jets.sparkSession,
+        [(place, *size) for place, size in enumerate(sizes)],
+        "place int, column_name string, size bigint",
+    )
+    values = jets.selectExpr("inline(unusual)").selectExpr(
+        "*", f"if({_IS_CHECKED}, double(float(value)), NULL) AS stored"
+    )
+    losses = {
+        "inexact": "count(stored)",
+        "overflowed": "count_if(abs(stored) = double('Infinity'))",
+        "vanished": "count_if(stored = 0)",
+        "max_rel_error": f"max(if({sql.is_finite('stored')}, abs((stored - value) / value), 0))",
+    }
+    found = aggregate(values, ["place"], "count(*) AS unusual", *sql.aliased(losses))
+    return columns.join(found, "place", "left").selectExpr(
+        "column_name",
+        "size - coalesce(unusual - inexact, 0) AS checked",
+        *(f"coalesce({loss}, 0) AS {loss}" for loss in losses),
+    )
+
+
+def _unusual_values(raw_jets: DataFrame, layout: Layout) -> DataFrame:
+    """Each well-shaped jet's size, and its values that are zero, not finite or no floats.
+
+    A value's ``place`` counts the observables first and then the features.
     """
     n_features, n_observables = len(layout.features), len(layout.observables)
     numbers = f"concat(slice(jets, 1, {n_observables}), flatten(slots))"
-    checked = f"value <> 0 AND {sql.is_finite('value')}"
-    if_unusual = f"if({checked} AND float(value) = value, NULL, struct(at, value))"
     place = f"if(at < {n_observables}, at, {n_observables} + (at - {n_observables}) % {n_features})"
-    unusual = (
+    entry = f"if({_IS_CHECKED} AND float(value) = value, NULL, struct({place} AS place, value))"
+    return (
         with_slots(raw_jets, layout)
         .where(padded.jet_is_shaped(layout))
         .selectExpr(
             *JET_KEY,
             "size(slots) AS multiplicity",
-            f"array_compact(transform({numbers}, (value, at) -> {if_unusual})) AS unusual",
+            f"array_compact(transform({numbers}, (value, at) -> {entry})) AS unusual",
         )
         .dropDuplicates(list(JET_KEY))
-        .selectExpr("multiplicity", "inline(array_append(unusual, NULL))")
-        .selectExpr("*", f"if({checked}, double(float(value)), NULL) AS stored")
-    )
-    losses = aggregate(
-        unusual,
-        [f"{place} AS place"],
-        "count(*) - count(stored) AS skipped",
-        "sum(multiplicity) AS constituents",
-        "count(stored) AS inexact",
-        "count_if(abs(stored) = double('Infinity')) AS overflowed",
-        "count_if(stored = 0) AS vanished",
-        f"max(if({sql.is_finite('stored')}, abs(stored - value) / abs(value), 0)) AS max_rel_error",
-    )
-    found = defaultdict(Counter, {row.place: row.asDict() for row in losses.collect()})
-    # The null entry that every jet ends with has no place, so that group adds up the jets' sizes.
-    jets, constituents = found[None]["skipped"], found[None]["constituents"]
-    sizes = dict.fromkeys(layout.observables, jets) | dict.fromkeys(layout.features, constituents)
-    return small_frame(
-        raw_jets.sparkSession,
-        [
-            (name, size - found[place]["skipped"], *_LOSSES(found[place]))
-            for place, (name, size) in enumerate(sizes.items())
-        ],
-        "column_name string, checked bigint, inexact bigint, overflowed bigint, vanished bigint,"
-        " max_rel_error double",
+        .drop(*JET_KEY)
     )

@@ -123,15 +123,16 @@ def saved_form(scales: Scales) -> dict[str, list]:
     }
 
 
-def parse_scales(saved: Mapping[str, Sequence] | Row, features: Sequence[str]) -> dict[str, Scale]:
-    """The scales of ``features`` from saved lists, where a name's last entry counts.
+def from_saved_form(saved: Mapping[str, Sequence] | Row) -> dict[str, Scale]:
+    """Saved lists as scales by feature. Of several entries with one name, the last counts."""
+    return dict(zip(saved["feature_names"], map(Scale, saved["kinds"], saved["scales"])))
 
-    Raises ``QualityError`` with the reason if the lists can't be used.
-    """
-    names, kinds, values = saved["feature_names"], saved["kinds"], saved["scales"]
-    if not len(names) == len(kinds) == len(values):
+
+def parse_scales(saved: Mapping[str, Sequence] | Row, features: Sequence[str]) -> dict[str, Scale]:
+    """The scales of ``features`` from lists saved elsewhere; ``QualityError`` says why not."""
+    if not len(saved["feature_names"]) == len(saved["kinds"]) == len(saved["scales"]):
         raise QualityError("the lists of names, kinds and scales differ in length")
-    entries = dict(zip(names, map(Scale, kinds, values)))
+    entries = from_saved_form(saved)
     for feature in features:
         if feature not in entries:
             raise QualityError(f"{feature} has no entry")

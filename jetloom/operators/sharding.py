@@ -11,7 +11,7 @@ from jetloom.frames import Measure, aggregate
 from jetloom.functions import ragged, sql
 from jetloom.functions.file_names import SHARD_NAME_FORMAT
 from jetloom.operators.ordering import RowIndex
-from jetloom.operators.record import ROW_ADDRESS, sound_rows, split_rows
+from jetloom.operators.record import ROW_ADDRESS, split_rows
 from jetloom.schema import STANDARD_LAYOUT, Layout, LoaderConfig
 
 SHARD_BYTES = 500 * 1024**2
@@ -48,17 +48,22 @@ def jet_bytes(layout: Layout, multiplicity: str, source_file: str) -> str:
 
 
 def index_with_sizes(record: DataFrame, layout: Layout = STANDARD_LAYOUT) -> RowIndex:
-    """Index the sound rows, adding up each split's ``size_bytes`` on the way."""
+    """Index the sound rows, adding up their ``size_bytes`` and counting the ``unsound`` ones."""
     config = LoaderConfig(layout.features, max_constituents=layout.width)
-    size = Measure("sum", jet_bytes(layout, ragged.MULTIPLICITY, "source_file"))
-    return RowIndex(sound_rows(record, config=config), ROW_ADDRESS, measures={"size_bytes": size})
+    rows = split_rows(record).selectExpr("*", f"{ragged.is_sound(config)} AS sound")
+    size = jet_bytes(layout, ragged.MULTIPLICITY, "source_file")
+    measures = {
+        "size_bytes": Measure("sum", f"if(sound, {size}, 0)"),
+        "unsound": Measure("sum", "int(NOT sound)"),
+    }
+    return RowIndex(rows, ROW_ADDRESS, keep="sound", measures=measures)
 
 
 def plans_for(index: RowIndex, target_bytes: int) -> list[ShardPlan]:
-    """The plan of each split of an ``index_with_sizes``."""
+    """The plan of each split that has rows in an ``index_with_sizes``."""
     return [
-        ShardPlan.for_target(split, total.rows, total.size_bytes, target_bytes)
-        for split, total in sorted(index.totals.items())
+        ShardPlan.for_target(split, jets, index.totals[split].size_bytes, target_bytes)
+        for split, jets in sorted(index.sizes.items())
     ]
 
 

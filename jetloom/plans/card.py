@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import textwrap
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
@@ -16,16 +18,21 @@ from jetloom.storage.paths import SharedPath
 
 CARD = "README.md"
 
+# An optional file in the record's folder, with what the shards cannot tell: a "title", a
+# "description", and "metadata" for the card's header, such as the licence and tags.
+ABOUT = "about.json"
 
-def write_card(record: DataFrame, record_dir: str, title: str = "Jet record") -> DataFrame:
+
+def write_card(record: DataFrame, record_dir: str) -> DataFrame:
     """Count a record, write its card into ``record_dir`` and return the class table.
 
     Only ``label`` is read, and no source file is needed. An earlier card is kept as superseded.
     """
     table = class_table(record)
     lines = sorted(table.collect(), key=lambda line: SPLITS.index(line.split))
-    text = render_card(title, lines, stored_layout(record.schema))
     folder = SharedPath(record.sparkSession, record_dir)
+    about = (folder / ABOUT).read_json() if (folder / ABOUT).exists() else {}
+    text = render_card(lines, stored_layout(record.schema), about)
     card = folder / CARD
     if card.exists() and card.read_text() != text:
         supersede(folder, [CARD])
@@ -34,15 +41,17 @@ def write_card(record: DataFrame, record_dir: str, title: str = "Jet record") ->
     return small_frame(record.sparkSession, lines, table.schema.toDDL())
 
 
-def render_card(title: str, table: Sequence[Row], layout: Layout) -> str:
+def render_card(table: Sequence[Row], layout: Layout, about: Mapping[str, Any]) -> str:
     """Markdown for the rows of a ``class_table``. Dataset hubs find the files by its header."""
-    header = ["---", "configs:", "- config_name: default", "  data_files:"]
+    metadata = [f"{key}: {json.dumps(value)}" for key, value in about.get("metadata", {}).items()]
+    header = ["---", *metadata, "configs:", "- config_name: default", "  data_files:"]
     for line in table:
         header += [f"  - split: {line.split}", f"    path: {line.file_pattern}"]
     classes = ", ".join(f"{label} = {name}" for label, name in enumerate(CLASS_NAMES))
     sections = [
         "\n".join([*header, "---"]),
-        f"# {title}",
+        f"# {about.get('title', 'Jet record')}",
+        about.get("description"),
         f"{sum(line.jets for line in table):,} jets, one per row.",
         "## Jets by split and class",
         "\n".join(
@@ -58,7 +67,7 @@ def render_card(title: str, table: Sequence[Row], layout: Layout) -> str:
         f"`label` is the class: {classes}.",
         "`source_file` and `source_row` trace a jet to the file that it was exported from.",
     ]
-    return "\n\n".join(sections) + "\n"
+    return "\n\n".join(filter(None, sections)) + "\n"
 
 
 def _name_list(kind: str, names: Sequence[str]) -> str:

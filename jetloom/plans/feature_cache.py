@@ -140,9 +140,7 @@ class FeatureCache:
     def saved_scales(self) -> dict[str, scaling.Scale] | None:
         """The scales as saved for other studies, rounded to float; None before a build."""
         version = self._complete_version()
-        if version is None:
-            return None
-        return scaling.parse_scales((version.folder / _SCALES).read_json(), self.config.columns)
+        return scaling.from_saved_form((version.folder / _SCALES).read_json()) if version else None
 
     @property
     def applied_scales(self) -> dict[str, scaling.Scale]:

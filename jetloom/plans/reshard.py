@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from jetloom.errors import require_present
@@ -11,6 +13,8 @@ from jetloom.operators.sharding import SHARD_BYTES, ShardPlan, index_with_sizes,
 from jetloom.schema import SPLITS
 from jetloom.sources.shards import publish_splits
 
+log = logging.getLogger(__name__)
+
 
 def reshard(record: DataFrame, record_dir: str, shard_bytes: int = SHARD_BYTES) -> list[ShardPlan]:
     """Write the sound rows as evenly sized shards, keeping each jet's split and order.
@@ -20,6 +24,8 @@ def reshard(record: DataFrame, record_dir: str, shard_bytes: int = SHARD_BYTES)
     layout = stored_layout(record.schema)
     index = index_with_sizes(record, layout)
     require_present(SPLITS, index.sizes, "sound rows in split")
+    if unsound := index.grand_total("unsound"):
+        log.warning("%d unsound rows are left out of the new shards", unsound)
     plans = plans_for(index, shard_bytes)
     rows = index.number(split_rows(record)).where("pos IS NOT NULL")
     publish_splits(rows, [sql.name(column) for column in layout.record_columns], plans, record_dir)

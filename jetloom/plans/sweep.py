@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 REPORTS = "_reports"
 
-_CONCURRENT_BUILDS = 8
+_CONCURRENT_BUILDS = 16
 _SUMMARY = (
     "config_name string, split string, feature_idx int, feature string, cache_folder string,"
     " slots int, jets bigint, scale double, x_abs_sum double"

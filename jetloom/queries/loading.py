@@ -68,7 +68,7 @@ def fit_scales(spark: SparkSession, tables: str, output: str | None = None) -> D
     fitted = scales.scales_from(ranges)
     folder = SharedPath(spark, output_folder(spark, output, "scales"))
     save_document(folder, scales.saved_form(fitted))
-    saved = scales.parse_scales(load_document(folder), list(fitted))
+    saved = scales.from_saved_form(load_document(folder))
     return small_frame(
         spark,
         [

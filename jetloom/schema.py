@@ -89,6 +89,8 @@ class LoaderConfig:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(self.features))
+        if self.nconstituents is not None and self.nconstituents <= 0:
+            object.__setattr__(self, "nconstituents", None)
         for feature in self.features:
             scale_kind(feature)
         if PT not in self.features:
@@ -96,14 +98,10 @@ class LoaderConfig:
         if self.max_constituents <= 0 or self.n_classes <= 0:
             raise ValueError("max_constituents and n_classes must be positive")
 
-    @property
-    def keeps_all(self) -> bool:
-        return (self.nconstituents or 0) <= 0
-
     @property
     def slots(self) -> int:
         """The number of slots in ``x``."""
-        return self.max_constituents if self.keeps_all else self.nconstituents
+        return self.nconstituents or self.max_constituents
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -117,7 +115,7 @@ class LoaderConfig:
 
     @property
     def cache_name(self) -> str:
-        return "full" if self.keeps_all else f"nconst_{self.nconstituents}"
+        return f"nconst_{self.nconstituents}" if self.nconstituents else "full"
 
 
 def scale_kind(feature: str) -> str:

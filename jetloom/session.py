@@ -13,16 +13,19 @@ SINGLE_TASK_ROWS = "spark.jetloom.singleTaskRows"
 JETS_PER_TASK = 100_000
 NARROW_ROWS_PER_TASK = 4_000_000
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One export or sweep generates more classes than the usual 100, and many of them recur.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # A padded jet takes 19 KB, so the usual 4,096 rows per batch would take 80 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Padded blocks compress twentyfold, so even a small file is worth splitting among tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # One export or sweep generates more classes than the usual 100, and many of them recur.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM never compiles longer methods, and rows with 16 lists can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The intake streams remember every jet's key, which would outgrow a store on the heap.
@@ -36,11 +39,19 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a session with the recommended settings.
+
+    ``settings`` override them all, and ``spark-submit`` overrides those that a session can change.
+    """
+    settings = settings or {}
     builder = SparkSession.builder.appName("jetloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **settings}).getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll()) | settings
+    for key in SESSION_SETTINGS.keys() - given.keys():
+        spark.conf.set(key, SESSION_SETTINGS[key])
+    return spark
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:

@@ -15,14 +15,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="jetloom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return SharedPath(spark, folder)
+    in_use = context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+    if not named and not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    folder = SharedPath(spark, named or tempfile.mkdtemp(prefix="jetloom-"))
+    if not in_use or not SharedPath(spark, in_use).uri.startswith(folder.uri):
+        context.setCheckpointDir(str(folder))
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:

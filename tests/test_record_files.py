@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -105,6 +107,16 @@ def test_a_rerun_replaces_the_card_and_no_data(spark, table, tmp_path):
     assert [kept.read_text() for kept in tmp_path.glob("_superseded/*/*.md")] == ["an earlier card"]
 
 
+def test_the_card_takes_title_and_metadata_from_the_record_folder(table, tmp_path):
+    about = {"title": "Run 7", "description": "Simulated.", "metadata": {"tags": ["physics"]}}
+    (tmp_path / "about.json").write_text(json.dumps(about))
+    write_card(table("record_jets", small_record(validation=0)), str(tmp_path))
+
+    card = (tmp_path / "README.md").read_text()
+    assert card.startswith('---\ntags: ["physics"]\nconfigs:') and "validation" not in card
+    assert "# Run 7\n\nSimulated.\n\n17 jets" in card
+
+
 def test_every_row_is_accepted_or_quarantined_once_also_after_a_rerun(
     spark, awkward_tables, tmp_path
 ):

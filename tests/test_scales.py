@@ -51,7 +51,7 @@ def test_saving_keeps_the_order_and_narrows_to_float():
     saved = scales.saved_form({PT: Scale("positive", 0.1), "j1_eta": Scale("centered", 2.0)})
 
     assert saved["feature_names"] == [PT, "j1_eta"]
-    assert scales.parse_scales(saved, [PT]) == {PT: Scale("positive", float(np.float32(0.1)))}
+    assert scales.from_saved_form(saved)[PT] == Scale("positive", float(np.float32(0.1)))
 
 
 def test_each_unusable_scale_set_is_reported_with_its_reason(spark, awkward_tables, caplog):
