@@ -24,7 +24,7 @@ from jetloom.schema import DEFAULT_CONFIG, SPLITS, LoaderConfig
 from jetloom.session import build_session
 from jetloom.sources import downloads
 from jetloom.sources.block_files import read_source_folder
-from jetloom.sources.shards import read_record
+from jetloom.sources.shards import finish_publication, read_record
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -77,6 +77,7 @@ def _card(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _reshard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite a record's sound rows for another shard size."""
     target = arguments.to or arguments.record
+    finish_publication(spark, target)
     reshard(read_record(spark, arguments.record, SPLITS), target, arguments.shard_bytes)
     write_card(read_record(spark, target), target)
 

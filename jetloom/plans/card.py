@@ -13,8 +13,8 @@ from jetloom.frames import small_frame
 from jetloom.operators.counts import class_table
 from jetloom.operators.record import stored_layout
 from jetloom.schema import CLASS_NAMES, SPLITS, Layout
-from jetloom.sources.shards import supersede
-from jetloom.storage.paths import SharedPath
+from jetloom.sources.shards import SUPERSEDED
+from jetloom.storage.paths import SharedPath, unique_token
 
 CARD = "README.md"
 
@@ -35,7 +35,7 @@ def write_card(record: DataFrame, record_dir: str) -> DataFrame:
     text = render_card(lines, stored_layout(record.schema), about)
     card = folder / CARD
     if card.exists() and card.read_text() != text:
-        supersede(folder, [CARD])
+        card.move_to(folder / SUPERSEDED / f"card-{unique_token()}" / CARD)
     if not card.exists():
         card.write_text(text)
     return small_frame(record.sparkSession, lines, table.schema.toDDL())

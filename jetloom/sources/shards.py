@@ -1,4 +1,9 @@
-"""A record on disk: ``<record>/data/<split>-<index>-of-<count>.parquet``."""
+"""A record on disk: ``<record>/data/<split>-<index>-of-<count>.parquet``.
+
+Many files cannot be exchanged at once. New shards are therefore written under ``_publications``,
+together with a list of the moves to make. From then on the exchange can always be completed, and
+until it is, ``read_record`` refuses the record rather than return a part of it.
+"""
 
 from __future__ import annotations
 
@@ -15,16 +20,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.batches import Batches, map_batches
-from jetloom.errors import require_present
+from jetloom.errors import MissingDataError, require_present
 from jetloom.frames import small_frame
 from jetloom.functions.file_names import shard_glob
 from jetloom.operators.sharding import ShardPlan
 from jetloom.schema import PROVENANCE, SPLITS, check_splits
-from jetloom.storage.paths import SharedPath, task_filesystem, unique_token
+from jetloom.storage.paths import SharedPath, task_filesystem
+from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
 
 log = logging.getLogger(__name__)
 
 DATA = "data"
+PUBLICATIONS = "_publications"
 SUPERSEDED = "_superseded"
 
 # Small row groups let a reader fetch a few rows cheaply, helped by the page index that Spark
@@ -36,6 +43,7 @@ SHARD_FORMAT = {
     "parquet.enable.dictionary#source_file": "true",
 }
 
+_FINISHED = "_finished"
 _PART_FILE = re.compile(r"part-(\d+)-.*\.parquet")
 _PARALLEL_MOVES = 16
 
@@ -45,7 +53,13 @@ def read_record(spark: SparkSession, record_dir: str, splits: Sequence[str] = ()
 
     Each of ``splits`` must have shards. Without ``splits``, those that are there are read.
     """
-    data = SharedPath(spark, record_dir) / DATA
+    record = SharedPath(spark, record_dir)
+    if _unfinished_publication(record):
+        raise MissingDataError(
+            f"the shards of {record} are being exchanged; if that job has stopped, run it again"
+            " or call finish_publication"
+        )
+    data = record / DATA
     names = data.names()
     found = [split for split in SPLITS if _shards_of([split], names)]
     splits = splits or found or SPLITS
@@ -66,24 +80,52 @@ def publish_splits(
 
     ``rows`` has ``split`` and ``pos``; ``columns`` are the expressions to store. One task writes
     each shard. The record is touched only once all are written, so ``rows`` may be read from it.
-    Earlier shards leave ``data`` but are kept under ``_superseded``; other splits stay as they
-    are. If the exchange is cut short, running it again completes it.
+    Earlier shards leave ``data`` but are kept under ``_superseded``; other splits stay as they are.
     """
     record = SharedPath(rows.sparkSession, record_dir)
-    names = [name for plan in plans for name in plan.names]
-    with record.temporary_folder() as staging:
-        written = _write_shards(rows, columns, plans, staging / DATA)
-        arrivals = list(zip(written, (record / DATA / name for name in names), strict=True))
-        supersede(record, _files_of([plan.split for plan in plans], record))
-        _move_all(arrivals)
+    finish_publication(record.spark, record_dir)
+    folder = new_version_folder(record / PUBLICATIONS, latest_version(record / PUBLICATIONS))
+    parts = _write_shards(rows, columns, plans, folder / DATA)
+    names = (name for plan in plans for name in plan.names)
+    exchange = {
+        "leaving": _files_of([plan.split for plan in plans], record),
+        "arriving": dict(zip(parts, names, strict=True)),
+    }
+    _exchange(record, commit_version(folder, exchange))
     for plan in plans:
         log.info("split %s: %d jets in %d shards", plan.split, plan.jets, plan.shards)
 
 
+def finish_publication(spark: SparkSession, record_dir: str) -> None:
+    """Complete the exchange of shards that a stopped job began, if there is one."""
+    record = SharedPath(spark, record_dir)
+    if publication := _unfinished_publication(record):
+        _exchange(record, publication)
+
+
+def _unfinished_publication(record: SharedPath) -> Version | None:
+    latest = latest_version(record / PUBLICATIONS)
+    return latest if latest and not (latest.folder / _FINISHED).exists() else None
+
+
+def _exchange(record: SharedPath, publication: Version) -> None:
+    """Make the moves that are still open. All old shards leave before any new one arrives."""
+    data, incoming = record / DATA, publication.folder / DATA
+    kept = record / SUPERSEDED / publication.folder.name / DATA
+    arriving, leaving = publication.manifest["arriving"], set(publication.manifest["leaving"])
+    waiting = arriving.keys() & incoming.names()
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        if len(waiting) == len(arriving):
+            leaving &= set(data.names())
+            list(pool.map(lambda name: (data / name).move_to(kept / name), leaving))
+        list(pool.map(lambda part: (incoming / part).move_to(data / arriving[part]), waiting))
+    (publication.folder / _FINISHED).write_text("")
+
+
 def _write_shards(
     rows: DataFrame, columns: Sequence[str], plans: Sequence[ShardPlan], folder: SharedPath
-) -> list[SharedPath]:
-    """Write one file per planned shard, and return them in the order of the plans."""
+) -> list[str]:
+    """Write one file per planned shard, and return their names in the order of the plans."""
     *firsts, count = accumulate((plan.shards for plan in plans), initial=0)
     cases = " ".join(
         f"WHEN '{plan.split}' THEN {first} + pos DIV {plan.per_shard}"
@@ -97,13 +139,7 @@ def _write_shards(
     )
     ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder))
     parts = filter(None, map(_PART_FILE.fullmatch, folder.names()))
-    return [folder / part[0] for part in sorted(parts, key=lambda part: int(part[1]))]
-
-
-def supersede(record: SharedPath, files: Iterable[str]) -> None:
-    """Set files of a record aside, in a new folder under ``_superseded`` where they are kept."""
-    kept = record / SUPERSEDED / unique_token()
-    _move_all([(record / file, kept / file) for file in files])
+    return [part[0] for part in sorted(parts, key=lambda part: int(part[1]))]
 
 
 def shard_inventory(spark: SparkSession, record_dir: str) -> DataFrame:
@@ -142,13 +178,6 @@ def _shards_of(splits: Sequence[str], names: Iterable[str]) -> list[str]:
 
 
 def _files_of(splits: Sequence[str], record: SharedPath) -> list[str]:
-    """The splits' shards, with any checksum files that Hadoop tools have left beside them."""
+    """The splits' shards, with the checksum files that Hadoop tools may have left beside them."""
     shards = _shards_of(splits, (record / DATA).names())
-    checksums = (f"{DATA}/.{name}.crc" for name in shards)
-    present = [file for file in checksums if (record / file).exists()]
-    return [f"{DATA}/{name}" for name in shards] + present
-
-
-def _move_all(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda move: SharedPath.move_to(*move), moves))
+    return shards + [f".{name}.crc" for name in shards]

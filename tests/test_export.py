@@ -109,7 +109,7 @@ def test_a_rerun_with_fewer_shards_sets_the_old_ones_aside(source, tmp_path):
     assert len(list(tmp_path.glob("data/*.parquet"))) == 3
     (kept,) = tmp_path.glob("_superseded/*/data")
     assert folder_state(kept) == earlier
-    assert not list(tmp_path.glob("_staging*"))
+    assert not list(tmp_path.glob("_publications/**/*.parquet"))
 
 
 def test_republishing_one_split_leaves_all_other_files_alone(source, table, tmp_path):
@@ -168,8 +168,8 @@ def test_a_rerun_after_a_stop_in_either_stage_gives_the_same_cache(source, tmp_p
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SharedPath, "move_to", move_all_but_test)
         export_and_prepare(*source, *folders)
-    with pytest.raises(MissingDataError):
-        read_record(source[0].sparkSession, folders[0], SPLITS)
+    with pytest.raises(MissingDataError, match="being exchanged"):
+        read_record(source[0].sparkSession, folders[0])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(feature_cache, "commit_version", stop)
         export_and_prepare(*source, *folders)

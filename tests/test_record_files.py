@@ -7,7 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from jetloom import MissingDataError, read_record, write_card
+from jetloom import MissingDataError, finish_publication, read_record, write_card
 from jetloom.operators.sharding import ShardPlan
 from jetloom.plans.quarantine import separate_rows
 from jetloom.plans.reshard import reshard
@@ -16,6 +16,7 @@ from jetloom.schema import ROW_KEY, STANDARD_LAYOUT
 from jetloom.sources.shards import publish_splits, shard_inventory
 from jetloom.sources.tables import read_table
 from jetloom.storage import tables
+from jetloom.storage.paths import SharedPath
 from tests import brute_force
 from tests.builders import small_record
 from tests.comparing import assert_same_rows, folder_state, rows_of
@@ -62,6 +63,28 @@ def test_resharding_in_place_keeps_every_row_and_the_order(spark, table, tmp_pat
     assert sum(plan.shards for plan in large) < sum(plan.shards for plan in small)
 
 
+@pytest.mark.parametrize("stopped_at", ["_superseded", "record/data"], ids=["leaving", "arriving"])
+def test_a_stopped_exchange_is_never_read_and_can_be_finished(
+    spark, table, tmp_path, monkeypatch, stopped_at
+):
+    rows, record_dir, move = small_record(), str(tmp_path / "record"), SharedPath.move_to
+    reshard(table("record_jets", rows), record_dir, shard_bytes=1500)
+
+    def move_all_but_one(path, target):
+        if stopped_at in str(target) and target.name.startswith("train-00001"):
+            raise InterruptedError
+        move(path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_to", move_all_but_one)
+        reshard(read_record(spark, record_dir), record_dir, shard_bytes=1500)
+    with pytest.raises(MissingDataError, match="being exchanged"):
+        read_record(spark, record_dir)
+
+    finish_publication(spark, record_dir)
+    assert without_address(rows_of(read_record(spark, record_dir))) == without_address(rows)
+
+
 def test_a_checksum_file_of_an_earlier_shard_leaves_with_it(spark, table, tmp_path):
     (tmp_path / "data").mkdir()
     for name in ("test-00000-of-00001.parquet", ".test-00000-of-00001.parquet.crc"):
