@@ -10,30 +10,36 @@ from jetloom.schema import DEFAULT_CONFIG, PT, LoaderConfig
 MULTIPLICITY = f"array_size({PT})"
 
 
-def _of_lengths(function: str, features: Sequence[str]) -> str:
-    lengths = [f"array_size({sql.name(feature)})" for feature in features]
-    return f"{function}({', '.join(lengths)})" if len(lengths) > 1 else lengths[0]
+def lengths(features: Sequence[str]) -> str:
+    """The length of each list, which is null for a null list."""
+    return sql.array(f"array_size({sql.name(feature)})" for feature in features)
 
 
 def longest(features: Sequence[str]) -> str:
     """The length of the longest list that is not null."""
-    return _of_lengths("greatest", features)
+    return f"array_max({lengths(features)})"
 
 
-def is_sound(config: LoaderConfig = DEFAULT_CONFIG) -> str:
-    """True if the row has none of the ``defects``.
+def flattened(features: Sequence[str]) -> str:
+    """All that ``is_sound`` needs of the lists: their ``lengths`` and, end to end, ``entries``."""
+    entries = f"concat({', '.join(map(sql.name, features))})"
+    return f"struct({lengths(features)} AS lengths, {entries} AS entries)"
+
+
+def is_sound(config: LoaderConfig = DEFAULT_CONFIG, lists: str | None = None) -> str:
+    """True if the row has none of the ``defects``. ``lists`` may name a ``flattened`` column.
 
     Almost every job runs this on every row. Spark interprets lambdas, so there is one per list and
     none per value. That lambda also gives the test a method of its own: fused into its stage, it
     can make the stage too large for the JVM to compile, and several times slower.
     """
-    lists = [sql.name(feature) for feature in config.columns]
+    lists = lists or flattened(config.columns)
     conditions = (
         labels.is_class(config.n_classes),
         f"{MULTIPLICITY} <= {config.max_constituents}",
-        f"forall({sql.array(lists)}, list -> array_size(list) = {MULTIPLICITY})",
+        f"forall({lists}.lengths, length -> length = {MULTIPLICITY})",
         f"coalesce(array_min({PT}) > 0, true)",
-        sql.all_finite(f"concat({', '.join(lists)})"),
+        sql.all_finite(f"{lists}.entries"),
     )
     return f"(({' AND '.join(conditions)}) IS TRUE)"
 
@@ -43,7 +49,7 @@ def defects(config: LoaderConfig = DEFAULT_CONFIG) -> dict[str, str]:
     lists = sql.columns(config.columns)
     return {
         "null_value": f"exists({lists}, list -> NOT {sql.has_no_nulls('list')})",
-        "uneven": f"{_of_lengths('least', config.columns)} < {longest(config.columns)}",
+        "uneven": f"array_min({lengths(config.columns)}) < {longest(config.columns)}",
         "too_wide": f"{longest(config.columns)} > {config.max_constituents}",
         "not_finite": f"exists({lists}, list -> arrays_overlap(list, {sql.NOT_FINITE}))",
         "bad_pt": f"array_min({PT}) <= 0",

@@ -10,24 +10,29 @@ from jetloom.schema import N_CLASSES, ROW_KEY, SPLITS, STANDARD_LAYOUT, Layout
 
 
 def feature_profile(jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Count, range, mean and spread of every feature and observable, per split and label."""
-    names = [*layout.features, *layout.observables]
-    lists = sql.array(
-        [*map(sql.name, layout.features), *(sql.columns([name]) for name in layout.observables)]
-    )
+    """Count, range, mean and spread of every observable and feature, per split and label.
+
+    ``jets`` are ``flat_sound_rows``.
+    """
+    names, scalars = [*layout.observables, *layout.features], len(layout.observables)
     # The group is looked up once per value, which is twice as fast by one number as by three keys.
     group = f"int(array_position({sql.strings(SPLITS)}, split) - 1) * {N_CLASSES} + label"
-    # An empty list gives a row with a null entry, so that its column still appears.
-    values = (
-        jets.selectExpr(f"{group} AS group", f"{lists} AS lists")
-        .selectExpr("group", "posexplode_outer(lists) AS (place, list)")
-        .selectExpr(f"group * {len(names)} + place AS cell", "list")
-        .selectExpr("cell", "posexplode_outer(list) AS (entry, value)")
-        .selectExpr("*", f"if({sql.is_finite('value')}, double(value), NULL) AS finite")
+    # An empty jet gets one uncounted null per feature, so that the feature still appears.
+    entries = f"if(size(entries) > 0, entries, array_repeat(NULL, {len(layout.features)}))"
+    place = f"if(at < {scalars}, at, {scalars} + (at - {scalars}) DIV greatest(multiplicity, 1))"
+    values = jets.selectExpr(
+        f"{group} AS group",
+        f"size(entries) DIV {len(layout.features)} AS multiplicity",
+        f"concat({sql.columns(layout.observables)}, {entries}) AS numbers",
+    )
+    values = values.selectExpr("*", "posexplode_outer(numbers) AS (at, value)").selectExpr(
+        f"int(group * {len(names)} + {place}) AS cell",
+        f"at < {scalars} OR multiplicity > 0 AS counted",
+        f"if({sql.is_finite('value')}, double(value), NULL) AS finite",
     )
     statistics = {
         "n_finite": "count(finite)",
-        "n_bad": "count(entry) - count(finite)",
+        "n_bad": "count_if(counted) - count(finite)",
         "low": "min(finite)",
         "high": "max(finite)",
         "mean": "avg(finite)",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from jetloom.errors import require_present
-from jetloom.frames import aggregate
+from jetloom.frames import aggregate, evaluate_once
 from jetloom.functions import file_names, labels, ragged, runs, sql
 from jetloom.operators.ordering import RowIndex, running_totals
 from jetloom.schema import (
@@ -43,6 +43,18 @@ def sound_rows(
     return split_rows(record, splits).where(ragged.is_sound(config))
 
 
+def flat_sound_rows(
+    record: DataFrame, splits: Sequence[str] = SPLITS, config: LoaderConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """``sound_rows`` with the lists laid end to end in the one column ``entries``.
+
+    For jobs on many observables, whose scan is up to four times slower with separate lists.
+    """
+    rows = evaluate_once(split_rows(record, splits), "_lists", ragged.flattened(config.columns))
+    sound = rows.where(ragged.is_sound(config, "_lists"))
+    return sound.selectExpr("*", "_lists.entries").drop("_lists", *config.columns)
+
+
 def scan_splits(record: DataFrame, splits: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Chosen columns of whole splits, with each row's ``pos`` in the concatenated shards."""
     rows = split_rows(record, splits)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from jetloom.errors import QualityError
 from jetloom.frames import aggregate, evaluate_once
 from jetloom.functions import file_names, padded, ragged, sql
-from jetloom.operators.record import split_rows
+from jetloom.operators.record import split_rows, stored_layout
 from jetloom.operators.unpadding import with_slots
 from jetloom.schema import (
     DEFAULT_CONFIG,
     FEATURES,
     HELD_OUT_ARCHIVE,
-    OBSERVABLES,
     PROVENANCE,
     PT,
     SPLITS,
@@ -31,18 +30,20 @@ def defect_report(
 ) -> DataFrame:
     """Per split, the rows with each defect. With ``strict``, any unsound row is an error."""
     defects = ragged.defects(config)
-    rows = split_rows(record).selectExpr("*", f"NOT {ragged.is_sound(config)} AS unsound")
-    verdicts = rows.selectExpr(
+    rows = split_rows(record)
+    lists = rows.selectExpr("*", f"NOT {ragged.is_sound(config)} AS unsound").selectExpr(
         "split",
         "unsound",
         *(f"unsound AND {condition} AS {defect}" for defect, condition in defects.items()),
-        f"NOT {sql.all_finite(sql.columns(OBSERVABLES))} AS bad_observable",
         f"{ragged.longest(config.columns)} AS longest",
     )
+    # The observables are other columns, and two narrow scans are much faster than one wide one.
+    finite = sql.all_finite(sql.columns(stored_layout(record.schema).observables))
+    observables = rows.selectExpr("split", f"NOT {finite} AS bad_observable")
     report = aggregate(
-        verdicts,
+        lists.unionByName(observables, allowMissingColumns=True),
         ["split"],
-        "count(*) AS jets",
+        "count(unsound) AS jets",
         *(f"count_if({name}) AS {name}" for name in (*defects, "unsound", "bad_observable")),
         "coalesce(max(longest), 0) AS widest",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.models import observables, taggers
 from jetloom.operators import correlation, loader_diagnostics, profiles, ranking, sketches
-from jetloom.operators.record import sound_rows, split_rows
+from jetloom.operators.record import flat_sound_rows, sound_rows, split_rows
 from jetloom.operators.scales import fit_ranges
 from jetloom.schema import SPLITS, TOP_QUARK
 from jetloom.sources.tables import read_table
@@ -19,6 +19,10 @@ def _jets(spark: SparkSession, tables: str, *splits: str) -> DataFrame:
     return sound_rows(read_table(spark, tables, "record_jets"), splits or SPLITS)
 
 
+def _flat_jets(spark: SparkSession, tables: str, *splits: str) -> DataFrame:
+    return flat_sound_rows(read_table(spark, tables, "record_jets"), splits or SPLITS)
+
+
 def truncation_loss(
     spark: SparkSession, tables: str, counts: Sequence[int] = (8, 16, 32, 64, 150)
 ) -> DataFrame:
@@ -44,12 +48,12 @@ def heldout_range_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Profile every feature and observable by split and class."""
-    return profiles.feature_profile(_jets(spark, tables))
+    return profiles.feature_profile(_flat_jets(spark, tables))
 
 
 def class_mass_spectrum(spark: SparkSession, tables: str) -> DataFrame:
     """Histogram jet mass per split and class; misplaced labels would wash out the peaks."""
-    return profiles.mass_spectrum(_jets(spark, tables))
+    return profiles.mass_spectrum(_flat_jets(spark, tables))
 
 
 def momentum_closure(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,36 +75,36 @@ def approx_column_cardinality(spark: SparkSession, tables: str) -> DataFrame:
 
 def observable_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Correlate every pair of observables, to find the redundant ones."""
-    return correlation.pair_correlations(_jets(spark, tables, "train"))
+    return correlation.pair_correlations(_flat_jets(spark, tables, "train"))
 
 
 def observable_principal_axes(spark: SparkSession, tables: str) -> DataFrame:
     """Find the five directions with most of the observables' variance."""
-    return observables.principal_axes(_jets(spark, tables, "train"))
+    return observables.principal_axes(_flat_jets(spark, tables, "train"))
 
 
 def observable_separation(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how well each observable alone tells each class from the rest."""
-    return ranking.separation(_jets(spark, tables, "train"))
+    return ranking.separation(_flat_jets(spark, tables, "train"))
 
 
 def mass_cut_working_points(
     spark: SparkSession, tables: str, percentages: Sequence[int] = (30, 50, 80)
 ) -> DataFrame:
     """Set mass cuts on train for given top-quark efficiencies, and try them on test."""
-    tops = _jets(spark, tables, "train").where(f"label = {TOP_QUARK}")
+    tops = _flat_jets(spark, tables, "train").where(f"label = {TOP_QUARK}")
     thresholds = ranking.efficiency_thresholds(tops, "j_mass", percentages)
-    return ranking.pass_rates(_jets(spark, tables, "test"), "j_mass", thresholds)
+    return ranking.pass_rates(_flat_jets(spark, tables, "test"), "j_mass", thresholds)
 
 
 def top_logistic_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Fit a readable model of top quarks against the rest, one weight per observable."""
-    return observables.one_versus_rest(_jets(spark, tables, "train"), TOP_QUARK)
+    return observables.one_versus_rest(_flat_jets(spark, tables, "train"), TOP_QUARK)
 
 
 def cluster_jets(spark: SparkSession, tables: str) -> DataFrame:
     """Group the training jets without their labels, to see which classes stand apart."""
-    return observables.cluster(_jets(spark, tables, "train"))
+    return observables.cluster(_flat_jets(spark, tables, "train"))
 
 
 def classify_by_observables(
@@ -108,8 +112,8 @@ def classify_by_observables(
 ) -> DataFrame:
     """Train and save a tagger on the observables, and score the test split with it."""
     folder = output_folder(spark, output, "tagger")
-    taggers.train_on_observables(_jets(spark, tables, "train"), folder)
-    return taggers.tag(_jets(spark, tables, "test"), folder)
+    taggers.train_on_observables(_flat_jets(spark, tables, "train"), folder)
+    return taggers.tag(_flat_jets(spark, tables, "test"), folder)
 
 
 def classify_by_constituents(

@@ -26,8 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Padded blocks compress twentyfold, so even a small file is worth splitting among tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # The JVM never compiles longer methods, and rows with 16 lists can generate them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Whole record rows generate methods longer than this, which the JVM optimises badly or never.
+    "spark.sql.codegen.hugeMethodLimit": "6000",
     # The intake streams remember every jet's key, which would outgrow a store on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
