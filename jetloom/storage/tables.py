@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import (
@@ -51,17 +52,23 @@ class KeyedTable:
         self._max_parts = max_parts
         self._written: Version | None = None
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def open(self, schema: StructType, keys: Sequence[str]) -> None:
+        """Become the table's writer, creating it empty if it does not exist."""
+        empty = {"keys": list(keys), "schema": f"{schema.toDDL()}, _part string", "parts": []}
+        existing = latest_version(self._root)
+        self._written = existing or commit_version(new_version_folder(self._root, None), empty)
+
+    def upsert(self, changes: DataFrame) -> None:
         """Make ``changes`` the current rows of their keys. Repeating this changes nothing."""
-        previous = self._written or latest_version(self._root)
-        parts = previous.manifest["parts"] if previous else []
+        previous = self._written or current_version(self._root)
+        keys, parts = previous.manifest["keys"], previous.manifest["parts"]
         folder = new_version_folder(self._root, previous)
         rows = changes.withColumn("_part", F.lit(folder.name))
         if len(parts) >= self._max_parts:
-            rows, parts = _newest(self._read_parts(previous).unionByName(rows), keys), []
+            rows, parts = _newest(rows.unionByName(self._read_parts(previous)), keys), []
         rows.write.parquet(str(folder / _ROWS))
-        manifest = {"keys": list(keys), "parts": [*parts, folder.name]}
-        self._written = commit_version(folder, {**manifest, "schema": rows.schema.toDDL()})
+        manifest = {**previous.manifest, "parts": [*parts, folder.name]}
+        self._written = commit_version(folder, manifest)
 
     def read(self) -> DataFrame:
         version = current_version(self._root)

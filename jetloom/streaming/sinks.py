@@ -15,8 +15,9 @@ def keep_current(
 ) -> StreamingQuery:
     """Keep one current row per key of a streaming aggregation; each batch writes what changed."""
     table = KeyedTable(aggregates.sparkSession, table_folder(folder))
+    table.open(aggregates.schema, keys)
     writer = aggregates.writeStream.outputMode("update")
-    return _start(writer.foreachBatch(lambda rows, _: table.upsert(rows, keys)), folder, every)
+    return _start(writer.foreachBatch(lambda rows, _: table.upsert(rows)), folder, every)
 
 
 def current_rows(spark: SparkSession, folder: str) -> DataFrame:

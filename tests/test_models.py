@@ -65,6 +65,29 @@ def test_every_awkward_jet_gets_proper_probabilities(spark, awkward_tables, limi
     assert [row["predicted"] for row in rows] == probabilities.argmax(axis=1).tolist()
 
 
+def test_plainly_different_classes_are_told_apart_whatever_else_is_held_out(spark, tmp_path):
+    def jets(split: str, count: int, **changes) -> list[dict]:
+        return [
+            record_row(f"{split}-0.parquet", row, row % 5, j_mass=row % 5 * 40.0) | changes
+            for row in range(count)
+        ]
+
+    rows = [*jets("train", 400), *jets("validation", 20), *jets("test", 20, j_eta=NAN)]
+    outliers = jets("test-outliers", 50, j_pt=1e30, label=0) + jets("test-unsound", 5, label=None)
+    tables = write_tables(tmp_path / "plain", record_jets=rows)
+    with_outliers = write_tables(tmp_path / "outliers", record_jets=rows + outliers)
+
+    for query in (studies.classify_by_observables, studies.classify_by_constituents):
+        tagged = rows_of(query(spark, tables), *ROW_KEY)
+        assert [row["predicted"] for row in tagged] == [0, 1, 2, 3, 4] * 4
+        among_outliers = rows_of(query(spark, with_outliers), *ROW_KEY)
+        assert len(among_outliers) == 70
+        for alone, beside in zip(tagged, among_outliers):
+            assert beside["probabilities"] == pytest.approx(alone["probabilities"], abs=0)
+    cells = studies.accuracy_by_constituent_count(spark, with_outliers).collect()
+    assert len(cells) == 75 and all(c.jets == 4 * (c.label == c.predicted) for c in cells)
+
+
 def test_the_discriminant_equals_one_computed_from_all_rows_at_once(table, limits, tmp_path):
     limits()
     rows = [record_row(SHARD, row, label=row % 4) for row in range(150)]

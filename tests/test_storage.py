@@ -44,7 +44,9 @@ def test_a_keyed_table_keeps_each_keys_newest_row_across_compactions(spark, tmp_
     for update, keys in enumerate(["abc", "a", "", "cd", "cd", "e"]):
         table = KeyedTable(spark, str(tmp_path), max_parts=2)
         changes = dict.fromkeys(keys, update if update % 3 else None)
-        table.upsert(small_frame(spark, changes.items(), "key string, value int"), ["key"])
+        rows = small_frame(spark, changes.items(), "key string, value int")
+        table.open(rows.schema, ["key"])
+        table.upsert(rows)
         expected |= changes
 
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())

@@ -11,9 +11,9 @@ from jetloom import QualityError
 from jetloom.queries import streams
 from jetloom.queries.sql import statement
 from jetloom.sources.tables import stream_table
-from jetloom.streaming import shards
+from jetloom.streaming import intake, shards
 from jetloom.streaming.sinks import current_rows
-from tests.builders import add_rows, record_row
+from tests.builders import add_rows, raw_jet, record_row, source_name
 from tests.comparing import assert_same_rows, run_sql
 
 SOURCES = {
@@ -47,6 +47,18 @@ def test_resuming_neither_loses_nor_doubles_rows(spark, awkward_tables, tmp_path
     assert_same_rows(result, run_sql(awkward_tables, statement(name)))
 
 
+def test_a_table_is_empty_at_first_and_right_after_many_batches(spark, tmp_path):
+    folder, file = str(tmp_path / "job"), ("train", source_name(1, 0, 9))
+    (tmp_path / "raw_jets.parquet").mkdir()
+    assert streams.stream_file_completion(spark, str(tmp_path), folder).collect() == []
+
+    for delivery in range(18):
+        add_rows(tmp_path, "raw_jets", [raw_jet(*file, delivery // 2)])
+    raw_jets = stream_table(spark, str(tmp_path), "raw_jets", files_per_batch=1)
+    intake.track_file_completion(raw_jets, folder).awaitTermination()
+    assert current_rows(spark, folder).collect() == [(*file, 9, 9, "complete", None)]
+
+
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
     folder = str(tmp_path / "job")
     add_rows(tmp_path, "record_jets", [])
