@@ -66,13 +66,15 @@ def standard_files(raw_files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
 
 
 def infer_layout(raw_files: DataFrame, width: int = WIDTH) -> Layout:
-    """The layout of the first source file, to which an export then holds all the others."""
-    first = _column_names(raw_files).orderBy(*FILE_KEY).first()
-    if first is None:
+    """The layout that most source files have, to which an export then holds all of them."""
+    names = ["constituent_columns", "jet_columns"]
+    layouts = aggregate(_column_names(raw_files), names, "count(*) AS files")
+    usual = layouts.orderBy("files", *names, ascending=False).first()
+    if usual is None:
         raise MissingDataError("no source files")
-    features, observables = first.constituent_columns or [], first.jet_columns or []
+    features, observables = usual.constituent_columns or [], usual.jet_columns or []
     if PT not in features or None in features + observables:
-        raise QualityError(f"{first.file_name} lacks {PT} or has unreadable names")
+        raise QualityError(f"the source files lack {PT} or have unreadable names")
     return Layout(tuple(features), tuple(observables), width)
 
 

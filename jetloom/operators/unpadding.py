@@ -92,8 +92,13 @@ def record_columns(layout: Layout = STANDARD_LAYOUT) -> list[str]:
 def exportable_jets(
     raw_jets: DataFrame, raw_files: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Each valid jet of a listed file with standard names, once: its archive and record columns."""
-    valid = compact_jets(raw_jets, layout).where("reason IS NULL").dropDuplicates(list(JET_KEY))
+    """Each valid jet of a listed file with standard names, once: its archive and record columns.
+
+    Files are matched to the jets' keys alone, so the values are shuffled only to drop repeats.
+    """
+    keys = source_jets(raw_jets).select(*JET_KEY).distinct()
     files = standard_files(raw_files, layout)
-    admitted = join_by_file(valid, files, FILE_KEY, "source_row", "left_semi")
-    return admitted.selectExpr("archive_dir", *record_columns(layout))
+    admitted = join_by_file(keys, files, FILE_KEY, "source_row", "left_semi")
+    valid = compact_jets(raw_jets, layout).where("reason IS NULL").dropDuplicates(list(JET_KEY))
+    exportable = valid.join(admitted.hint("merge"), list(JET_KEY), "left_semi")
+    return exportable.selectExpr("archive_dir", *record_columns(layout))

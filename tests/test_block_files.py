@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jetloom import MissingDataError, read_source_folder
+from jetloom import MissingDataError, QualityError, read_source_folder
 from jetloom.operators.source_files import describe_files, infer_layout
 from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT
 from jetloom.sources import containers
@@ -56,6 +56,15 @@ def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
     assert one_file.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_one_odd_file_does_not_decide_the_layout(table):
+    odd = raw_file("train", source_name(0), constituent_names=[b"j1_px"])
+    usual = [raw_file("val", source_name(run)) for run in (1, 2)]
+
+    assert infer_layout(table("raw_files", [odd, *usual])) == STANDARD_LAYOUT
+    with pytest.raises(QualityError, match="lack j1_pt"):
+        infer_layout(table("raw_files", [odd]))
+
+
 def test_an_archive_without_source_files_is_an_error(spark, tmp_path):
     write_source_files(tmp_path, [], [raw_file("train", source_name(1))])
     with pytest.raises(MissingDataError, match="archive val"):
