@@ -8,12 +8,12 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.errors import JetDataError, QualityError
 from jetloom.operators.record import stored_layout
 from jetloom.operators.sharding import SHARD_BYTES
-from jetloom.operators.source_files import infer_layout
+from jetloom.operators.source_files import describe_files, infer_layout
 from jetloom.operators.splitting import DRAWS, SPLIT_SEED
 from jetloom.plans.card import write_card
 from jetloom.plans.export import ExportSettings, export_record, refused_jets
@@ -24,7 +24,7 @@ from jetloom.schema import DEFAULT_CONFIG, SPLITS, LoaderConfig
 from jetloom.session import build_session
 from jetloom.sources import downloads
 from jetloom.sources.block_files import read_source_folder
-from jetloom.sources.shards import finish_publication, read_record
+from jetloom.sources.shards import finish_publication, read_record, shard_inventory
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,6 +51,12 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise QualityError(f"{statuses['missing']} listed volumes have not been downloaded")
 
 
+def _sources(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the source files with their column names, jets and classes."""
+    source = read_source_folder(spark, arguments.raw)
+    _show_or_save(describe_files(*source, infer_layout(source.raw_files)), arguments.save)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export unpacked source files as a record with its card."""
     source = read_source_folder(spark, arguments.raw)
@@ -74,6 +80,11 @@ def _card(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table.drop("file_pattern", "record_total", "card_line").show()
 
 
+def _shards(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the files in a record's data folder with their jets."""
+    _show_or_save(shard_inventory(spark, arguments.record), arguments.save)
+
+
 def _reshard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite a record's sound rows for another shard size."""
     target = arguments.to or arguments.record
@@ -100,13 +111,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on the landing tables."""
     query = QUERIES[arguments.name]
     options = {name: value for name in ("output", "strict") if (value := getattr(arguments, name))}
-    for name in options.keys() - inspect.signature(query).parameters.keys():
-        raise ValueError(f"{arguments.name} does not take --{name}")
-    result = query(spark, arguments.tables, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{arguments.name} does not take --{min(unknown)}")
+    _show_or_save(query(spark, arguments.tables, **options), arguments.save)
+
+
+def _show_or_save(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,13 +135,15 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
         return options
 
-    record = "the record's folder"
+    raw, record = "the folder that holds train/ and val/", "the record's folder"
     shard_bytes = dict(type=int, default=SHARD_BYTES, help="uncompressed bytes per shard")
     strict = dict(action="store_true", help="stop at bad data instead of setting it aside")
+    save = dict(metavar="PATH", help="write the result there as Parquet; else show its start")
 
     command(_verify, downloads="the folder of *.tar.gz volumes", checksums="output of md5sum")
+    command(_sources, raw=raw).add_argument("--save", **save)
 
-    export = command(_export, raw="the folder that holds train/ and val/", record=record)
+    export = command(_export, raw=raw, record=record)
     export.add_argument("--splits", nargs="+", choices=SPLITS, default=SPLITS)
     export.add_argument("--draw", choices=DRAWS, default="legacy")
     export.add_argument("--seed", type=int, default=SPLIT_SEED)
@@ -135,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--strict", **strict)
 
     command(_card, record=record)
+    command(_shards, record=record).add_argument("--save", **save)
 
     resharding = command(_reshard, record=record)
     resharding.add_argument("--to", metavar="PATH", help="another folder for the new record")
@@ -155,6 +172,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, tables="the folder of the landing tables")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--output", metavar="PATH", help="the folder for the job's own files")
-    query.add_argument("--save", metavar="PATH", help="write the result there; else show its start")
+    query.add_argument("--save", **save)
     query.add_argument("--strict", **strict)
     return parser

@@ -22,7 +22,10 @@ def test_source_files_with_their_own_names_become_a_record_and_a_cache(tmp_path,
         file["constituent_names"][13], file["jet_names"][3] = b"j1_deltaR", b"j_tau1.b1"
     raw, record = write_source_files(tmp_path / "raw", **archives), tmp_path / "record"
 
+    assert run("sources", "--raw", raw) == 0 and capsys.readouterr().out.count("standard") == 3
     assert run("export", "--raw", raw, "--record", record, "--strict") == 0
+    assert run("shards", "--record", record) == 0
+    assert "validation-00000-of-00001.parquet" in capsys.readouterr().out
     assert run("reshard", "--record", record, "--shard-bytes", 9000) == 0
     assert run("prepare", "--record", record, "--cache", tmp_path, "--nconstituents", 6) == 0
 
