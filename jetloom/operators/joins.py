@@ -13,6 +13,13 @@ _ROW_OVERHEAD_BYTES = 64
 _PIECE_BITS = 16
 
 
+def is_broadcastable(frame: DataFrame) -> bool:
+    """Measure a table of names and numbers, and tell whether it may go to every executor."""
+    text_bytes = f"octet_length(concat_ws('', {', '.join(frame.columns)}))"
+    size = frame.selectExpr(f"sum({text_bytes} + {_ROW_OVERHEAD_BYTES})").first()[0]
+    return fits_broadcast(frame.sparkSession, size or 0)
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
@@ -49,9 +56,7 @@ def join_by_file(
     Facts too large to broadcast are salted: a file's row is repeated for each piece of 65,536
     row numbers that the file has, and the join is by piece. Small files cost nothing extra.
     """
-    text_bytes = f"octet_length(concat_ws('', {', '.join(facts.columns)}))"
-    size = facts.selectExpr(f"sum({text_bytes} + {_ROW_OVERHEAD_BYTES})").first()[0]
-    if fits_broadcast(rows.sparkSession, size or 0):
+    if is_broadcastable(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     rows = rows.withColumn("_piece", F.expr(f"shiftright({row_number}, {_PIECE_BITS})"))
     salted = rows.select(*keys, "_piece").distinct().join(facts, list(keys))

@@ -1,63 +1,92 @@
-"""Merge new and reissued source jets into a published record."""
+"""Merge new and reissued source jets into a published record.
+
+The merged table has one row per provenance key, with its ``split`` and the last merge's
+``outcome``. An offered jet's values replace the published ones but the split stays (``updated``);
+a new key joins its archive's split (``inserted``); all other jets are ``kept``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jetloom.frames import aggregate
 from jetloom.functions import sql
+from jetloom.operators.joins import is_broadcastable
 from jetloom.schema import HELD_OUT_ARCHIVE, PROVENANCE, ROW_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.tables import SnapshotTable
+from jetloom.storage.workspace import checkpoint
+
+
+def upsert_jets(
+    published: DataFrame, offered: DataFrame, folder: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Merge ``exportable_jets`` into the table in ``folder``, which starts out as ``published``.
+
+    The merged table becomes visible all at once and is returned as read back.
+    """
+    table = SnapshotTable(published.sparkSession, folder)
+    if table.exists():
+        merged = merge_into_table(table.read(), offered, layout)
+    else:
+        merged = merge_into_record(published, offered, layout)
+    table.replace(merged, partition_by=["split"])
+    return table.read()
 
 
-def merge_jets(
+def merge_into_record(
     published: DataFrame, offered: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """One row per provenance key, with its split and its ``outcome``.
+    """Merge into a record's ``sound_rows``. Of several rows with one key, the first counts."""
+    old = _candidates(published, layout, True, "split", *ROW_KEY)
+    return _choose(old.unionByName(_offers(offered, layout)))
+
 
-    An offered jet's values replace the published ones but the split stays (``updated``); a new
-    key joins its archive's split (``inserted``); other jets are ``kept``. Of several published
-    rows with one key the first in the record counts, and of two offered ones the train archive's.
+def merge_into_table(
+    table: DataFrame, offered: DataFrame, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Merge into an earlier merge's result.
 
-    ``published`` has ``split`` and, if it comes from shards, ``shard_file`` and ``shard_row``;
-    ``offered`` has ``archive_dir``. One aggregation both picks among repeats and matches the sides.
+    Its keys are unique. So if the offered keys can be broadcast, the kept jets are not shuffled.
     """
-    stored = [sql.name(column) for column in layout.record_columns if column not in PROVENANCE]
-    content = f"struct({', '.join(stored)}) AS content"
-    file, row = ROW_KEY if "shard_file" in published.columns else ("''", "0L")
-    old = published.selectExpr(
-        *PROVENANCE,
-        "true AS published",
-        f"struct({file} AS name, {row} AS number) AS precedence",
-        "split",
-        content,
-    )
-    new = offered.selectExpr(
+    old, new = _candidates(table, layout, True, "split"), checkpoint(_offers(offered, layout))
+    keys = new.select(*PROVENANCE)
+    if not is_broadcastable(keys):
+        return _choose(old.unionByName(new))
+    replaced = old.drop("content").join(F.broadcast(keys), list(PROVENANCE), "left_semi")
+    kept = table.join(F.broadcast(keys), list(PROVENANCE), "left_anti")
+    changed = _choose(new.unionByName(replaced, allowMissingColumns=True))
+    return changed.unionByName(kept.withColumn("outcome", F.lit("kept")))
+
+
+def _offers(offered: DataFrame, layout: Layout) -> DataFrame:
+    """If both archives offer a key, the train archive's name sorts first and its jet wins."""
+    split = f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train')"
+    return _candidates(offered, layout, False, split, "archive_dir")
+
+
+def _candidates(
+    jets: DataFrame, layout: Layout, published: bool, split: str, name: str = "''", row: str = "0L"
+) -> DataFrame:
+    """One side in the common shape. ``name`` and ``row`` rank its rows that share a key."""
+    stored = (sql.name(column) for column in layout.record_columns if column not in PROVENANCE)
+    return jets.selectExpr(
         *PROVENANCE,
-        "false AS published",
-        "struct(archive_dir AS name, 0L AS number) AS precedence",
-        f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train') AS split",
-        content,
+        f"{published} AS published",
+        f"struct({name} AS name, {row} AS row) AS precedence",
+        f"{split} AS split",
+        f"struct({', '.join(stored)}) AS content",
     )
+
+
+def _choose(candidates: DataFrame) -> DataFrame:
+    """One aggregation both picks among repeats and matches the two sides."""
     outcomes = {"kept": "every(published)", "updated": "some(published)", "inserted": "true"}
-    merged = aggregate(
-        old.unionByName(new),
+    chosen = aggregate(
+        candidates,
         PROVENANCE,
         "min_by(split, struct(NOT published, precedence)) AS split",
         f"{sql.first_that_applies(outcomes)} AS outcome",
         "min_by(content, struct(published, precedence)) AS content",
     )
-    return merged.select("split", "outcome", "content.*", *PROVENANCE)
-
-
-def upsert_jets(
-    published: DataFrame, offered: DataFrame, folder: str, layout: Layout = STANDARD_LAYOUT
-) -> DataFrame:
-    """Merge ``offered`` into the table in ``folder``, which starts out as ``published``.
-
-    The merged table becomes visible all at once and is returned as read back.
-    """
-    table = SnapshotTable(published.sparkSession, folder)
-    current = table.read() if table.exists() else published
-    table.replace(merge_jets(current, offered, layout), partition_by=["split"])
-    return table.read()
+    return chosen.select("split", "outcome", "content.*", *PROVENANCE)

@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from jetloom import MissingDataError, finish_publication, read_record, write_card
+from jetloom.operators.record import sound_rows
 from jetloom.operators.sharding import ShardPlan
+from jetloom.operators.unpadding import exportable_jets
 from jetloom.plans.quarantine import separate_rows
 from jetloom.plans.reshard import reshard
+from jetloom.plans.upsert import upsert_jets
 from jetloom.queries import publishing
 from jetloom.schema import ROW_KEY, STANDARD_LAYOUT
 from jetloom.sources.shards import publish_splits, shard_inventory
@@ -18,7 +21,7 @@ from jetloom.sources.tables import read_table
 from jetloom.storage import tables
 from jetloom.storage.paths import SharedPath
 from tests import brute_force
-from tests.builders import small_record
+from tests.builders import raw_file, raw_jet, record_row, small_record, source_name
 from tests.comparing import assert_same_rows, folder_state, rows_of
 
 
@@ -169,3 +172,28 @@ def test_a_repeated_or_stopped_merge_changes_no_value(spark, awkward_tables, tmp
     publishing.upsert_reissued_jets(spark, awkward_tables, str(tmp_path))
     assert_same_rows(merged.read().drop("outcome"), first.drop_columns("outcome"))
     assert merged.read().where("outcome = 'inserted'").isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_later_merge_updates_and_inserts_without_moving_a_jet(
+    table, limits, tmp_path, broadcast_bytes
+):
+    limits(broadcast_bytes)
+    name, stem = source_name(1), source_name(1).removesuffix(".h5")
+    rows = [record_row("validation-0.parquet", row, source_file=stem) for row in range(3)]
+    published = sound_rows(table("record_jets", rows))
+    files = table("raw_files", [raw_file("train", name), raw_file("val", name)])
+
+    def merge(*jets: dict) -> list[tuple]:
+        offered = exportable_jets(table("raw_jets", list(jets)), files)
+        merged = rows_of(upsert_jets(published, offered, str(tmp_path)), "source_row")
+        return [(row["split"], row["outcome"], len(row["j1_px"])) for row in merged]
+
+    merge(raw_jet("train", name, 0, 5))
+    later = raw_jet("val", name, 1, 6), raw_jet("train", name, 1, 7), raw_jet("val", name, 9)
+    assert merge(*later) == [
+        ("validation", "kept", 5),
+        ("validation", "updated", 7),
+        ("validation", "kept", 3),
+        ("test", "inserted", 3),
+    ]
