@@ -2,5 +2,5 @@
 
 ``tables`` is the folder of the landing tables (see ``sources.tables``). A job that writes files
 also takes ``output``, the folder for them; by default that is a new one in the cluster's shared
-work folder. Pass the same ``output`` again to resume or reuse a run.
+work folder. Given the same ``output`` again, a job resumes, reuses or replaces what is there.
 """
