@@ -104,6 +104,7 @@ def _class_products(describers: Sequence[Describer], batches: Batches) -> Batche
 
 
 def _solve(sums: np.ndarray) -> Discriminant:
+    """The model from one matrix of ``_class_products`` per class, with a shared covariance."""
     size = sums.shape[1] // 2
     class_jets, jets = sums[:, 0, 0], sums[:, 0, 0].sum()
     totals, missing = np.split(sums[:, 0, 1:].sum(axis=0), 2)

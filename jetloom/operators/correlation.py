@@ -77,6 +77,7 @@ class _Moments(NamedTuple):
 
 
 def _complete_moments(points: np.ndarray) -> _Moments:
+    """For rows without missing values, which all pairs share: one matrix product."""
     mean = points.mean(axis=0)
     centred = points - mean
     products = centred.T @ centred
@@ -88,6 +89,7 @@ def _complete_moments(points: np.ndarray) -> _Moments:
 
 
 def _incomplete_moments(points: np.ndarray) -> _Moments:
+    """For rows with missing values, where every pair has its own rows and so its own means."""
     finite = np.isfinite(points)
     per_partner = []
     for partner in range(points.shape[1]):
@@ -110,6 +112,7 @@ def _incomplete_moments(points: np.ndarray) -> _Moments:
 
 
 def _pool(left: _Moments, right: _Moments) -> _Moments:
+    """Merge centred moments (Chan, Golub and LeVeque, 1979); raw sums would lose precision."""
     jets = left.jets + right.jets
     share = right.jets / np.maximum(jets, 1)
     gap = right.mean - left.mean

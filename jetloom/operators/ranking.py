@@ -51,7 +51,10 @@ def separation(jets: DataFrame, observables: Sequence[str] = OBSERVABLES) -> Dat
 def efficiency_thresholds(
     signal: DataFrame, observable: str, percentages: Sequence[int]
 ) -> dict[int, float]:
-    """For each percentage, the highest cut that at least so many of the signal jets pass."""
+    """For each percentage, the highest cut that at least so many of the signal jets pass.
+
+    All distinct values form one group, in falling order, which ``running_totals`` cuts into ranges.
+    """
     finite = signal.where(sql.is_finite(observable))
     keys = ["'all' AS whole", f"-{observable} AS key"]
     ties = checkpoint(aggregate(finite, keys, "count(*) AS n"))
