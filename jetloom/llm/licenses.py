@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from jetloom.functions import sql
 from jetloom.llm.license_notices import NOTICES, Notice
-from jetloom.llm.words import find_all, whole_text
+from jetloom.llm.words import BARE_WORD, find_all, whole_text
 from jetloom.llm.worksheet import Worksheet
 
-# A word of a lower-cased text: digits, a-z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _EVERY_DOCUMENT = ""
 
 
@@ -83,11 +81,11 @@ def scan_licenses(
 
 def _words() -> Column:
     """The text's words. Lower-casing more than A-Z is faster and moves no border between them."""
-    return find_all(F.lower(whole_text()), _WORD)
+    return find_all(F.lower(whole_text()), BARE_WORD)
 
 
 def _words_of(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.lower())
+    return re.findall(BARE_WORD, wording.lower())
 
 
 def _index_entry(notice: Notice, idf: Mapping[str, float]) -> tuple[str, str]:

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetloom.llm.words import WORD, find_all, whole_text
+from jetloom.llm.words import BARE_WORD, PUNCTUATION, WORD, find_all, whole_text
 from jetloom.llm.worksheet import Worksheet
 
 # Punctuation makes tokens of its own, so that markup shows whichever word it sticks to.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = f"{BARE_WORD}|{PUNCTUATION}"
 _SYMBOL = "[#*$%&|<>]"
 _UNITS_PER_NAT = 1000
 
@@ -37,7 +37,7 @@ class QualityRules:
     min_words: int = 10
     window: int = 5
     max_repeat_percent: int = 20
-    min_score: float = -0.5
+    min_score: float = -0.4
 
 
 def fit_log_ratios(
@@ -129,14 +129,16 @@ def _mean_log_ratio(tokens: Column, log_ratios: list[float]) -> Column:
 
 
 def _repeated_words(sheet: Worksheet, words: Column, window: int) -> Column:
-    """Count the words in windows that occur twice. Only texts that have any are sorted."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (window - 1), F.lit(0)))
-    windows = sheet.let(
-        F.transform(first_words, lambda _, at: F.array_join(F.slice(words, at + 1, window), " "))
-    )
-    placed = F.arrays_zip(windows.alias("words"), F.sequence(F.lit(1), F.size(windows)).alias("at"))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    ordered = sheet.let(F.when(has_repeats, F.sort_array(placed)))
+    """Count the words in windows that occur twice.
+
+    Hashes clear most texts. In the others, sorting brings equal windows together.
+    """
+    n_windows = F.greatest(F.size(words) - (window - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, 1 + skipped, n_windows) for skipped in range(window)))
+    hashes = sheet.let(F.transform(windows, lambda passage: F.xxhash64(passage)))
+    placed = F.arrays_zip(hashes, windows.alias("words"), F.sequence(F.lit(1), n_windows).alias("at"))
+    may_repeat = F.size(F.array_distinct(hashes)) < n_windows
+    ordered = sheet.let(F.when(may_repeat, F.sort_array(placed)))
 
     def equals_a_neighbour(entry: Column, place: Column) -> Column:
         before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))

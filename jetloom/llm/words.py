@@ -1,11 +1,25 @@
-"""Words, as most operators count them: runs of anything but ASCII white space."""
+"""The patterns by which the operators cut a text into words."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+
+def _listed(characters: str) -> str:
+    """The JVM looks listed characters up in a table; ranges of them are four times slower."""
+    return "".join(f"\\x{ord(character):02x}" for character in characters)
+
+
+_ASCII_SIGNS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+
+# Runs of anything but ASCII white space.
+WORD = f"[^{_listed(string.whitespace)}]+"
+# Runs of digits, letters and everything beyond ASCII.
+BARE_WORD = f"[^{_listed(_ASCII_SIGNS)}]+"
+PUNCTUATION = f"[{_listed(string.punctuation)}]+"
 
 
 def whole_text() -> Column:
