@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetloom.llm import bpe, language, licenses, line_dedup, mixing, quality, simhash, toxicity
-from jetloom.llm.sampling import is_held_out
+from jetloom.llm.sampling import is_held_out, sample_per_class
 from jetloom.llm.vector_search import top_inner_products
 from jetloom.llm.warc_reader import list_archives, read_archives, resolve_revisits
 from jetloom.llm.warc_writer import PAGE_ID_FIELD, write_archives
@@ -158,9 +158,14 @@ def tokenize(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
 
 
-def judge_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Apply the quality rules, trusting those of ``docs`` whose ``labels.quality`` is 1."""
-    good = Facts(labels.where("quality = 1").select("doc_id").dropna().distinct())
+def judge_by_labels(docs: DataFrame, labels: DataFrame, max_trusted: int = 500_000) -> DataFrame:
+    """Apply the quality rules, trusting those of ``docs`` whose ``labels.quality`` is 1.
+
+    At most ``max_trusted`` such ids are drawn, so they can be broadcast and no text is shuffled.
+    The raw corpus is counted whole.
+    """
+    good = labels.where("quality = 1").select("doc_id", "quality").dropna()
+    good = Facts(sample_per_class(good, "quality", max_trusted).select("doc_id"))
     sheet = Worksheet(docs.select("doc_id", "text"))
     trusted = sheet.finish(where=sheet.look_up(good, doc_id=F.col("doc_id")).isNotNull())
     return quality.judge_quality(docs, quality.fit_log_ratios(docs, trusted))
