@@ -23,8 +23,10 @@ _DIGIT_BITS = 12
 
 
 class Mixture(NamedTuple):
-    """Per ``source``: its ``source_size``, its ``target``, the whole ``epochs`` that fit into that,
-    and the ``cutoff`` below which a document's seeded draw earns it one more."""
+    """Per ``source``: its ``source_size``, its ``target`` and the whole ``epochs`` that fit into it.
+
+    A document is taken once more if its seeded draw is below ``cutoff`` or equal to ``filler``.
+    """
 
     sources: Facts
     seed: int
@@ -75,8 +77,8 @@ def plan_mixture(
 
     sheet = Worksheet(sources)
     cutoffs = Facts(_cutoffs(sizes, sources, most_docs or 0, seed))
-    cutoff = sheet.look_up(cutoffs, source=F.col("source"))["cutoff"]
-    return Mixture(Facts(sheet.finish(cutoff=F.coalesce(cutoff, F.lit(0)))), seed)
+    rest = sheet.look_up(Facts(_with_fillers(sizes, cutoffs, seed)), source=F.col("source"))
+    return Mixture(Facts(sheet.finish(cutoff=rest["cutoff"], filler=rest["filler"])), seed)
 
 
 def count_copies(rows: DataFrame, mixture: Mixture) -> DataFrame:
@@ -105,8 +107,8 @@ def _draw(seed: int) -> Column:
 def _planned_copies(sheet: Worksheet, mixture: Mixture) -> tuple[Column, Column]:
     draw = _draw(mixture.seed)
     plan = sheet.look_up(mixture.sources, spread_by=draw, source=F.col("source"))
-    copies = plan["epochs"] + (draw < plan["cutoff"]).cast("int")
-    return plan, F.coalesce(copies, F.lit(0)).cast("int")
+    once_more = F.when((draw < plan["cutoff"]) | (draw == plan["filler"]), 1).otherwise(0)
+    return plan, (F.coalesce(plan["epochs"], F.lit(0)) + once_more).cast("int")
 
 
 def _water_level(sources: DataFrame, capacity: Column, budget: float) -> float:
@@ -128,7 +130,7 @@ def _water_level(sources: DataFrame, capacity: Column, budget: float) -> float:
 
 
 def _cutoffs(sizes: DataFrame, sources: DataFrame, most_docs: int, seed: int) -> DataFrame:
-    """Per source, the draw at which the running total of sizes reaches what is left of the target.
+    """Per source, the first draw whose document would overfill the target, and the words ``left``.
 
     The draw is found digit by digit. Each step adds up the sizes under one more digit, so a source
     has some thousands of rows to sort however many documents it holds.
@@ -148,5 +150,14 @@ def _cutoffs(sizes: DataFrame, sources: DataFrame, most_docs: int, seed: int) ->
         earlier = F.sum(size).over(Window.partitionBy("source").orderBy("prefix")) - size
         digits = digits.agg(F.sum(size).alias("size")).withColumn("left", left - earlier)
         search = digits.where((left >= 0) & (left < size))
-    cutoff = F.col("prefix") + (2 * left >= size).cast("int")
-    return search.select("source", cutoff.alias("cutoff"))
+    return search.select("source", F.col("prefix").alias("cutoff"), left)
+
+
+def _with_fillers(sizes: DataFrame, cutoffs: Facts, seed: int) -> DataFrame:
+    """Add the draw of the one further document that comes nearest to the target, if any helps."""
+    draw, sheet = _draw(seed), Worksheet(sizes)
+    cut = sheet.look_up(cutoffs, spread_by=draw, source=F.col("source"))
+    miss = F.abs(F.col("size") - cut["left"])
+    nearest = F.min(F.when(miss < cut["left"], F.struct(miss, draw.alias("draw"))))
+    rest = sheet.frame.where(draw >= cut["cutoff"]).groupBy("source", cut["cutoff"].alias("cutoff"))
+    return rest.agg(nearest["draw"].alias("filler"))
