@@ -58,11 +58,11 @@ _WORD = re.compile(r"[^\W_]+")
 # A short text counts as this many words longer, so that one stray hit cannot condemn it.
 _EXTRA_WORDS = 100
 _STEM_LENGTHS = (5, 7)
-# One term in a thousand is taken to be toxic, and then 50 times as common in toxic documents.
-_PRIOR_ODDS = 0.001
+# One term in two hundred is taken to be toxic, and then 50 times as common in toxic documents.
+_PRIOR_ODDS = 0.005
 _LIFT = 50
 _LEAST_ODDS = 0.25
-_TERMS_PER_DOCUMENT = 5
+_TERMS_PER_DOCUMENT = 3
 _THRESHOLDS = [2 ** (step / 4) for step in range(-16, 13)]
 
 
