@@ -8,8 +8,9 @@ from jetloom.plans.export import ExportSettings, export_record
 from jetloom.plans.feature_cache import FeatureCache
 from jetloom.schema import Layout, LoaderConfig
 from jetloom.session import build_session
-from jetloom.sources.block_files import read_source_folder
+from jetloom.sources.block_files import read_source_folder, source_version
 from jetloom.sources.shards import finish_publication, read_record
+from jetloom.sources.tables import stream_record
 
 __all__ = [
     "ExportSettings",
@@ -26,5 +27,7 @@ __all__ = [
     "infer_layout",
     "read_record",
     "read_source_folder",
+    "source_version",
+    "stream_record",
     "write_card",
 ]

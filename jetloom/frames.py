@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jetloom.storage.paths import input_files
-
 MAX_SETTINGS_ROWS = 10_000
 
-_ROW_GROUP_BYTES = 128 * 1024**2
-_LEAST_TASK_BYTES = 1024**2
-
 
 def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group and aggregate, with keys and aggregates given as SQL expressions."""
@@ -46,21 +41,6 @@ def evaluate_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     return wrapped.withColumn(name, F.expr(f"explode_outer({name})"))
 
 
-def spread_small_input(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out a small input in few files before costly work, so that all cores take part.
-
-    Spark cannot split a Parquet row group. An input larger than one is returned unchanged.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_files = len(frame.inputFiles())
-    if 2 * n_files > cores:
-        return frame
-    size = sum(file.size for _, file in input_files(frame))
-    tasks = min(cores, size // _LEAST_TASK_BYTES + 1)
-    worthwhile = size < _ROW_GROUP_BYTES and tasks >= 2 * n_files > 0
-    return frame.repartition(tasks, *keys) if worthwhile else frame
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few result rows into a DataFrame that needs no task to be read."""
     struct = StructType.fromDDL(schema)

@@ -25,7 +25,8 @@ def in_splits(splits: Sequence[str] = SPLITS) -> str:
 
 
 HAS_SOURCE_NAME = matches_glob("file_name", SOURCE_FILE_GLOB)
-IS_SOURCE_FILE = f"(archive_dir IN ({', '.join(map(sql.string, ARCHIVES))}) AND {HAS_SOURCE_NAME})"
+IS_IN_ARCHIVE = f"archive_dir IN ({', '.join(map(sql.string, ARCHIVES))})"
+IS_SOURCE_FILE = f"({IS_IN_ARCHIVE} AND {HAS_SOURCE_NAME})"
 
 # A source file's name without its final ".h5", as the record's provenance gives it.
 SOURCE_FILE = "left(file_name, length(file_name) - 3)"

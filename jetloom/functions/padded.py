@@ -23,7 +23,7 @@ def real_slots(layout: Layout) -> str:
 def real_places(layout: Layout) -> str:
     """The places of the real slots in the block."""
     is_real = f"get(constituents, place) <> {zero_slot(layout)}"
-    return f"filter(sequence(0, {layout.width - 1}), place -> {is_real})"
+    return f"filter(sequence(0, block_width), place -> {is_real})"
 
 
 # True if padding comes before some constituent, which therefore moves up when padding is dropped.
@@ -32,8 +32,9 @@ IS_SHIFTED = "(slice(constituents, 1, array_size(slots)) <> slots)"
 
 def block_is_shaped(layout: Layout) -> str:
     """True if the block has all its slots and every slot all its values."""
+    has_width = "IS NOT NULL" if layout.width is None else f"<=> {layout.width}"
     return (
-        f"(block_width <=> {layout.width} AND {sql.has_no_nulls('flatten(slots)')}"
+        f"(block_width {has_width} AND {sql.has_no_nulls('flatten(slots)')}"
         f" AND forall(slots, slot -> size(slot) = {len(layout.features)}))"
     )
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from jetloom.functions import labels, sql
-from jetloom.schema import DEFAULT_CONFIG, PT, LoaderConfig
+from jetloom.schema import DEFAULT_CONFIG, PT, LoaderConfig, RowRules
 
 MULTIPLICITY = f"array_size({PT})"
 
+Rules = RowRules | LoaderConfig
+
+_LONGEST_ARRAY = 2**31 - 1
+
 
 def lengths(features: Sequence[str]) -> str:
     """The length of each list, which is null for a null list."""
@@ -26,7 +30,7 @@ def flattened(features: Sequence[str]) -> str:
     return f"struct({lengths(features)} AS lengths, {entries} AS entries)"
 
 
-def is_sound(config: LoaderConfig = DEFAULT_CONFIG, lists: str | None = None) -> str:
+def is_sound(config: Rules = DEFAULT_CONFIG, lists: str | None = None) -> str:
     """True if the row has none of the ``defects``. ``lists`` may name a ``flattened`` column.
 
     Almost every job runs this on every row. Spark interprets lambdas, so there is one per list and
@@ -36,7 +40,7 @@ def is_sound(config: LoaderConfig = DEFAULT_CONFIG, lists: str | None = None) ->
     lists = lists or flattened(config.columns)
     conditions = (
         labels.is_class(config.n_classes),
-        f"{MULTIPLICITY} <= {config.max_constituents}",
+        f"{MULTIPLICITY} <= {config.max_constituents or _LONGEST_ARRAY}",
         f"forall({lists}.lengths, length -> length = {MULTIPLICITY})",
         f"coalesce(array_min({PT}) > 0, true)",
         sql.all_finite(f"{lists}.entries"),
@@ -44,20 +48,20 @@ def is_sound(config: LoaderConfig = DEFAULT_CONFIG, lists: str | None = None) ->
     return f"(({' AND '.join(conditions)}) IS TRUE)"
 
 
-def defects(config: LoaderConfig = DEFAULT_CONFIG) -> dict[str, str]:
+def defects(config: Rules = DEFAULT_CONFIG) -> dict[str, str]:
     """What makes a row unusable for the loader, gravest first; each is judged by itself."""
     lists = sql.columns(config.columns)
     return {
         "null_value": f"exists({lists}, list -> NOT {sql.has_no_nulls('list')})",
         "uneven": f"array_min({lengths(config.columns)}) < {longest(config.columns)}",
-        "too_wide": f"{longest(config.columns)} > {config.max_constituents}",
+        "too_wide": f"{longest(config.columns)} > {config.max_constituents or _LONGEST_ARRAY}",
         "not_finite": f"exists({lists}, list -> arrays_overlap(list, {sql.NOT_FINITE}))",
         "bad_pt": f"array_min({PT}) <= 0",
         "bad_label": f"NOT {labels.is_class(config.n_classes)}",
     }
 
 
-def first_defect(config: LoaderConfig = DEFAULT_CONFIG, sound: str | None = None) -> str:
+def first_defect(config: Rules = DEFAULT_CONFIG, sound: str | None = None) -> str:
     """The name of the row's gravest defect; null for a sound row.
 
     If an earlier pass has judged the rows, ``sound`` can stand in for ``is_sound``.

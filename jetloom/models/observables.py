@@ -19,7 +19,8 @@ from jetloom.errors import JetDataError, MissingDataError
 from jetloom.frames import aggregate, small_frame
 from jetloom.functions import sql
 from jetloom.operators.correlation import pair_correlations
-from jetloom.schema import OBSERVABLES, ROW_KEY
+from jetloom.operators.record import observables_of
+from jetloom.schema import ROW_KEY
 from jetloom.storage.workspace import checkpoint
 
 _CLUSTERED = "shard_file string, shard_row bigint, label tinyint, cluster_id int, distance double"
@@ -47,7 +48,8 @@ def one_versus_rest(jets: DataFrame, signal: int, penalty: float = 0.005) -> Dat
         model = LogisticRegression(
             labelCol="target", regParam=2 * penalty, standardization=False, maxIter=500
         ).fit(examples)
-    terms = zip(OBSERVABLES, data.centers, data.spreads, model.coefficients.toArray().tolist())
+    weights = model.coefficients.toArray().tolist()
+    terms = zip(observables_of(jets), data.centers, data.spreads, weights)
     return small_frame(
         jets.sparkSession,
         [*terms, ("intercept", None, None, model.intercept)],
@@ -75,7 +77,7 @@ def principal_axes(jets: DataFrame, components: int = 5) -> DataFrame:
 
     That covariance is their correlation matrix, with zeros for any constant observable.
     """
-    place = {observable: at for at, observable in enumerate(OBSERVABLES)}
+    place = {observable: at for at, observable in enumerate(observables_of(jets))}
     matrix = np.zeros((len(place), len(place)))
     for a, b, _, correlation in pair_correlations(_complete(jets), diagonal=True).collect():
         matrix[place[a], place[b]] = matrix[place[b], place[a]] = correlation or 0.0
@@ -104,13 +106,13 @@ def _fit_kmeans(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
 
 
 def _complete(jets: DataFrame) -> DataFrame:
-    return jets.where(sql.all_finite(sql.columns(OBSERVABLES)))
+    return jets.where(sql.all_finite(sql.columns(observables_of(jets))))
 
 
 @contextmanager
 def _standardised(jets: DataFrame) -> Iterator[_Standardised | None]:
     """Standardise by mean and population deviation, reading the record once; None without jets."""
-    values = f"{sql.columns(OBSERVABLES)} AS values"
+    values = f"{sql.columns(observables_of(jets))} AS values"
     kept = _complete(jets).selectExpr(*ROW_KEY, "label", values).persist(StorageLevel.DISK_ONLY)
     try:
         entries = kept.selectExpr("posexplode(values) AS (place, value)")

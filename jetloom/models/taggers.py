@@ -13,7 +13,8 @@ from jetloom.functions import ragged, sql
 from jetloom.models.discriminant import Describer, Discriminant, fit_discriminants, score
 from jetloom.operators import scales as scaling
 from jetloom.operators.constituents import with_leading
-from jetloom.schema import DEFAULT_CONFIG, FEATURES, N_CLASSES, OBSERVABLES, ROW_KEY, LoaderConfig
+from jetloom.operators.record import observables_of
+from jetloom.schema import DEFAULT_CONFIG, FEATURES, N_CLASSES, ROW_KEY, LoaderConfig
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import load_document, save_document
 
@@ -22,7 +23,7 @@ _HARDEST = 4
 
 def train_on_observables(train: DataFrame, folder: str) -> None:
     """Train a tagger on the jet-level observables of sound jets and save it in ``folder``."""
-    _train(train, {"observables": list(OBSERVABLES)}, folder)
+    _train(train, {"observables": observables_of(train)}, folder)
 
 
 def train_on_constituents(train: DataFrame, folder: str, nconstituents: int = 32) -> None:

@@ -35,7 +35,7 @@ def transform_split(
     """
     rows = split_rows(record, [split]).select(*ROW_ADDRESS, "label", *map(sql.name, config.columns))
     index = RowIndex(rows, ROW_ADDRESS, keep=ragged.is_sound(config))
-    jets = index.number(rows).where("pos IS NOT NULL").drop(*ROW_ADDRESS)
+    jets = index.numbered().where("pos IS NOT NULL").drop(*ROW_ADDRESS)
     task = partial(_transform_batches, transform, config.features, config.max_constituents)
     transformed = map_batches(jets, task, f"pos bigint, label int, x {x_type}")
     return transformed.selectExpr("pos", "x", f"{labels.one_hot(config.n_classes)} AS y")

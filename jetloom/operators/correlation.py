@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame
 from jetloom.batches import Batches, map_batches, to_ndarray
 from jetloom.frames import aggregate, small_frame
 from jetloom.functions import sql
-from jetloom.schema import OBSERVABLES
+from jetloom.operators.record import observables_of
 
 _PER_SIDE = ("mean", "squares", "low", "high")
 
 
 def pair_correlations(
-    jets: DataFrame, observables: Sequence[str] = OBSERVABLES, diagonal: bool = False
+    jets: DataFrame, observables: Sequence[str] = (), diagonal: bool = False
 ) -> DataFrame:
     """Each pair's number of jets and correlation, which is null if either side is constant.
 
-    With ``diagonal``, each observable is also paired with itself.
+    By default all observables are paired. With ``diagonal``, each is also paired with itself.
     """
+    observables = observables or observables_of(jets)
     sided = ", ".join(f"{name}_{side} double" for name in _PER_SIDE for side in "ab")
     parts = map_batches(
         jets.selectExpr(f"{sql.columns(observables)} AS point"),

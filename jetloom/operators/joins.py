@@ -15,7 +15,7 @@ _PIECE_BITS = 16
 
 def is_broadcastable(frame: DataFrame) -> bool:
     """Measure a table of names and numbers, and tell whether it may go to every executor."""
-    text_bytes = f"octet_length(concat_ws('', {', '.join(frame.columns)}))"
+    text_bytes = "octet_length(string(struct(*)))"
     size = frame.selectExpr(f"sum({text_bytes} + {_ROW_OVERHEAD_BYTES})").first()[0]
     return fits_broadcast(frame.sparkSession, size or 0)
 

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from jetloom.batches import Batches, map_batches, to_ndarray
 from jetloom.frames import aggregate
 from jetloom.functions import ragged, sql
 from jetloom.operators.constituents import with_leading
@@ -87,36 +83,25 @@ def extreme_constituents(
 ) -> DataFrame:
     """The most extreme kept values on each side that sets a scale, traced to their source.
 
-    Such a value lies in one of the ``places`` jets that reach furthest in its batch. Tasks pass on
-    only those jets, and Spark ranks their constituents.
+    Such a value lies in one of the ``places`` jets that reach furthest on its side. Each task passes
+    on only that many per side, and only the constituents of the best of these are ranked.
     """
     sides = [(feature, "high", 1) for feature in config.columns]
     sides += [(name, "low", -1) for name in config.columns if scale_kind(name) == "centered"]
-    reach = sql.array(
-        f"{'array_max' if sign > 0 else '-array_min'}(leading.{sql.name(feature)})"
-        for feature, _, sign in sides
-    )
-    filled = with_leading(jets, config).where(f"{ragged.MULTIPLICITY} > 0")
-    filled = filled.selectExpr(*ROW_KEY, *PROVENANCE, "leading", f"{reach} AS reach")
-    contenders = map_batches(filled, partial(_furthest_reaching, places), filled.schema)
-
     lists = sql.array(
         f"struct({sql.string(feature)} AS feature, '{side}' AS side, {sign} AS sign,"
         f" leading.{sql.name(feature)} AS list)"
         for feature, side, sign in sides
     )
-    ranking = f"PARTITION BY feature, side ORDER BY sign * feature_value DESC, {', '.join(ROW_KEY)}"
+    ranking = f"PARTITION BY feature, side ORDER BY {{}} DESC, {', '.join(ROW_KEY)}".format
     return (
-        contenders.selectExpr(*ROW_KEY, *PROVENANCE, f"inline({lists})")
+        with_leading(jets.where(f"{ragged.MULTIPLICITY} > 0"), config)
+        .selectExpr(*ROW_KEY, *PROVENANCE, f"inline({lists})")
+        .selectExpr("*", "if(sign > 0, array_max(list), -array_min(list)) AS reach")
+        .selectExpr("*", f"row_number() OVER ({ranking('reach')}) AS jet_place")
+        .where(f"jet_place <= {places}")
         .selectExpr("*", "posexplode(list) AS (slot, feature_value)")
-        .selectExpr("*", f"row_number() OVER ({ranking}, slot) AS place")
+        .selectExpr("*", f"row_number() OVER ({ranking('sign * feature_value')}, slot) AS place")
         .where(f"place <= {places}")
         .select("feature", "side", "place", "feature_value", *PROVENANCE, "slot")
     )
-
-
-def _furthest_reaching(places: int, batches: Batches) -> Batches:
-    for batch in batches:
-        by_key = pc.sort_indices(batch, [(column, "ascending") for column in ROW_KEY]).to_numpy()
-        ranked = np.argsort(-to_ndarray(batch["reach"])[by_key], axis=0, kind="stable")
-        yield batch.take(by_key[np.unique(ranked[:places])])

@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetloom.frames import Measure, aggregate, measured
-from jetloom.functions import runs
+from jetloom.functions import runs, sql
 from jetloom.operators.joins import look_up
 from jetloom.session import fits_broadcast, fits_one_task, tasks_for
+from jetloom.storage.stamps import scan_recipe
 from jetloom.storage.workspace import checkpoint
 
 _ENTRY_BYTES = 80
+_STRETCH_BYTES = 64
+# So many stretches take 1 MiB, which is broadcast whatever the limit.
+_FEW_STRETCHES = 16_384
+_ENDS = (
+    f"min({runs.row_at('_run', runs.first_set('_mask'))}) AS _first",
+    f"max({runs.row_at('_run', runs.last_set('_mask'))}) AS _last",
+)
+_PLACE_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}"
+_DEALT_ANEW = "the files were dealt to tasks anew; set spark.sql.files.minPartitionNum and rerun"
 
 
 def running_totals(
@@ -102,21 +112,27 @@ class RowIndex:
         self._spark = rows.sparkSession
         self._group, self._file, self._row = address
         measures = measures or {}
-        self._runs = checkpoint(
+        merged = measured({name: each._replace(value=name) for name, each in measures.items()})
+        self._rows, self._keep = rows, keep
+        self._runs_by_task = checkpoint(
             aggregate(
-                rows,
-                [self._group, self._file, f"{runs.run_of(self._row)} AS _run"],
+                rows.withColumn("_task", F.spark_partition_id()),
+                ["_task", self._group, self._file, f"{runs.run_of(self._row)} AS _run"],
                 f"{runs.mask_of(self._row, keep)} AS _mask",
+                f"count_if({keep}) AS _kept",
                 *measured(measures),
             )
         )
+        self._runs = aggregate(
+            self._runs_by_task, [self._group, self._file, "_run"], "bit_or(_mask) AS _mask", *merged
+        )
         totals = aggregate(
             self._runs,
             [self._group],
             "sum(bit_count(_mask)) AS rows",
             "count(*) AS entries",
             f"sum({self._entry_bytes}) AS index_bytes",
-            *measured({name: measure._replace(value=name) for name, measure in measures.items()}),
+            *merged,
         )
         self.totals = {row[self._group]: row for row in totals.collect()}
 
@@ -145,6 +161,17 @@ class RowIndex:
             )
         )
 
+    def numbered(self, name: str = "pos") -> DataFrame:
+        """The rows that the index was built from, with their positions; null if they have none.
+
+        If the index is too large to broadcast but each task reads unbroken stretches of the files,
+        as from a record's shards, the tasks count their own rows and nothing is shuffled.
+        """
+        if not fits_broadcast(self._spark, self.grand_total("index_bytes")):
+            if self._stretches is not None:
+                return self._counted_in_tasks(name)
+        return self.number(self._rows, name)
+
     def number(self, rows: DataFrame, name: str = "pos") -> DataFrame:
         """Add each row's position, which is null if the index does not hold the row.
 
@@ -187,14 +214,63 @@ class RowIndex:
             rows=self.grand_total("entries"),
         )
 
+    @cached_property
+    def _stretches(self) -> DataFrame | None:
+        """For each task and file: its ``_first`` and ``_last`` kept row, their number, the first's
+        position, and the task's kept rows ``_before`` it. None unless that settles all positions."""
+        if scan_recipe(self._rows) is None:
+            return None
+        file_key = [self._group, self._file]
+        stretches = aggregate(
+            self._runs_by_task.where("_mask <> 0"),
+            ["_task", *file_key],
+            *_ENDS,
+            "sum(_kept) AS _rows",
+        )
+        earlier = f"lag(_last) OVER (PARTITION BY {', '.join(file_key)} ORDER BY _first)"
+        stretches = checkpoint(stretches.selectExpr("*", f"{earlier} >= _first AS _overlaps"))
+        summary = stretches.selectExpr("count(*)", "sum(_rows)", "some(_overlaps)")
+        count, rows, overlaps = summary.first()
+        is_small = count <= _FEW_STRETCHES or fits_broadcast(self._spark, count * _STRETCH_BYTES)
+        if overlaps or rows != self.grand_total("rows") or not is_small:
+            return None
+        starts = running_totals(
+            stretches, [self._group], [self._file, "_first"], {"_start": "_rows"}, rows=count
+        )
+        starts = starts.withColumns(_earlier_sums(["_task"], file_key, {"_before": "_rows"}))
+        return checkpoint(
+            starts.selectExpr("_task", self._file_id, "_first", "_last", "_rows", "_start", "_before")
+        )
+
+    def _counted_in_tasks(self, name: str) -> DataFrame:
+        """Number the rows within their tasks, failing if a task has other rows than it had before."""
+        counted = (
+            self._rows.selectExpr("*", f"({self._keep}) IS NOT TRUE AS _left_out", self._file_id)
+            .sortWithinPartitions("_left_out", self._group, self._file, self._row)
+            .selectExpr("*", "spark_partition_id() AS _task", f"{_PLACE_IN_TASK} AS _place")
+            .join(F.broadcast(self._stretches), ["_task", "_file_id"], "left")
+        )
+        as_before = (
+            f"{self._row} BETWEEN _first AND _last AND ({self._row} = _first) = (_place = _before)"
+            f" AND ({self._row} = _last) = (_place = _before + _rows - 1)"
+        )
+        position = (
+            f"CASE WHEN _left_out THEN NULL WHEN {as_before} THEN _start + _place - _before"
+            f" ELSE raise_error({sql.string(_DEALT_ANEW)}) END"
+        )
+        return counted.selectExpr(*map(sql.name, self._rows.columns), f"{position} AS {name}")
+
+    @property
+    def _file_id(self) -> str:
+        return f"xxhash64({self._group}, {self._file}) AS _file_id"
+
     def _gapless_files(self) -> DataFrame | None:
         """One entry per file, if no file skips a row number and the entries can be broadcast."""
         files = aggregate(
             self._entries.where("_mask <> 0"),
             [self._group, self._file],
             "min(_start) AS _start",
-            f"min({runs.row_at('_run', runs.first_set('_mask'))}) AS _first",
-            f"max({runs.row_at('_run', runs.last_set('_mask'))}) AS _last",
+            *_ENDS,
             "sum(bit_count(_mask)) AS _rows",
         )
         gapless, size = files.selectExpr(

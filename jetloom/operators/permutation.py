@@ -9,71 +9,74 @@ Contraction and Tree Contraction are Highly Parallel", SODA 2015):
   had put there, or which was there from the start;
 * what a swap takes from its own place was put there by the last swap that had that place as its
   partner, and so on back to a place that nothing had touched.
+
+No two chains share a link, so a link is used up when a chain has passed it.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.batches import Batches, map_batches
-from jetloom.frames import aggregate
 from jetloom.session import fits_one_task, tasks_for
 from jetloom.storage.workspace import checkpoint
 
-# NumPy shuffles about this many numbers in the time that Spark takes to sort one narrow row.
-_SHUFFLED_PER_SORTED = 40
 _SEGMENT = "first_step bigint, steps bigint, words binary, next_word bigint"
 
+# A chain for the place ``other`` has got to ``at`` or has ended there; a link leads from ``at`` to
+# ``other``.
+_OPEN, _ENDED, _LINK = range(3)
+_PIECE = "kind int, at bigint, other bigint"
+
 
 def seeded_permutation(spark: SparkSession, n: int, seed: int) -> DataFrame:
     """Rows ``(place, row_id)`` with ``RandomState(seed).permutation(n)[place] == row_id``.
 
+    Each pass brings the open chains together with the unused links. Both dwindle faster than by
+    half, so all passes together shuffle about ``3 * n`` narrow rows.
+
     The rows grow out of a single one, so Catalyst takes them for tiny. Every join with them needs
     a hint, or it would broadcast them however many there are.
     """
-    size = spark.range(n, n + 1, numPartitions=1)
-    if fits_one_task(spark, -(-n // _SHUFFLED_PER_SORTED)):
-        return map_batches(size, partial(_shuffle, seed), "place bigint, row_id bigint")
-
-    tasks = tasks_for(spark, n)
-    segments = map_batches(size, partial(_segment_states, seed, -(-n // tasks)), _SEGMENT)
+    size, tasks = spark.range(n, n + 1, numPartitions=1), tasks_for(spark, n)
+    segments = map_batches(size, partial(_segment_states, seed, n // tasks + 1), _SEGMENT)
     swaps = map_batches(segments.repartition(tasks), _swaps, "step bigint, partner bigint")
-    same_partner = "PARTITION BY partner ORDER BY step DESC"
-    swaps = checkpoint(swaps.selectExpr("*", f"lag(step) OVER ({same_partner}) AS previous"))
-    fillers = aggregate(swaps.where("partner < step"), ["partner AS place"], "min(step) AS origin")
-    origins = _follow_to_end(fillers).withColumnRenamed("place", "previous")
-    refilled = swaps.where("previous IS NOT NULL").join(origins.hint("merge"), "previous", "left")
-    return refilled.selectExpr("step AS place", "coalesce(origin, previous) AS row_id").union(
-        swaps.where("previous IS NULL").select("step", "partner")
+    same_partner = "OVER (PARTITION BY partner ORDER BY step DESC)"
+    swaps = swaps.selectExpr(
+        "*", f"lag(step) {same_partner} AS previous", f"lead(step) {same_partner} AS following"
     )
-
-
-def _follow_to_end(links: DataFrame) -> DataFrame:
-    """Point each ``place`` at the end of its chain of ``origin`` links, by pointer doubling."""
-    while True:
-        onward = links.selectExpr("place AS origin", "origin AS onward").hint("merge")
-        links = checkpoint(
-            links.join(onward, "origin", "left").selectExpr(
-                "place", "coalesce(onward, origin) AS origin", "onward IS NOT NULL AS moved"
-            )
-        )
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
-
-
-def _only_value(batches: Batches) -> int:
-    (batch,) = batches
-    return batch[0][0].as_py()
-
-
-def _shuffle(seed: int, size: Batches) -> Batches:
-    n = _only_value(size)
-    row_ids = np.random.RandomState(seed).permutation(n)
-    yield pa.record_batch({"place": np.arange(n), "row_id": row_ids})
+    chain = f"if(previous IS NULL, {_ENDED}, {_OPEN}), coalesce(previous, partner), step"
+    link = f"if(following IS NULL AND partner < step, {_LINK}, NULL), partner, step"
+    pieces = swaps.selectExpr(f"stack(2, {chain}, {link}) AS (kind, at, other)").dropna()
+
+    ended, count, has_links = [], 2 * n, True
+    while has_links:
+        tasks = 1 if fits_one_task(spark, count) else tasks_for(spark, count)
+        pieces = checkpoint(map_batches(pieces.repartition(tasks, "at"), _advance, _PIECE))
+        ended.append(pieces.where(f"kind = {_ENDED}"))
+        pieces = pieces.where(f"kind <> {_ENDED}")
+        count, has_links = pieces.selectExpr("count(*)", f"some(kind = {_LINK})").first()
+    return reduce(DataFrame.union, ended, pieces).selectExpr("other AS place", "at AS row_id")
+
+
+def _advance(batches: Batches) -> Batches:
+    """Move each open chain along the links in this task, which has any link from where it is."""
+    if not (held := list(batches)):
+        return
+    kind, at, other = (column.to_numpy().copy() for column in pa.Table.from_batches(held).columns)
+    links, moving = np.flatnonzero(kind == _LINK), np.flatnonzero(kind == _OPEN)
+    unused, has_moved = np.ones(len(kind), bool), np.zeros(len(kind), bool)
+    while len(moving):
+        found = pc.index_in(at[moving], pa.array(at[links])).fill_null(-1).to_numpy()
+        moving, taken = moving[found >= 0], links[found[found >= 0]]
+        at[moving], unused[taken], has_moved[moving] = other[taken], False, True
+    kind[(kind == _OPEN) & ~has_moved] = _ENDED
+    yield pa.record_batch({"kind": kind, "at": at, "other": other}).filter(unused)
 
 
 def _draw(generator: np.random.RandomState, first_step: int, steps: int) -> pa.RecordBatch:
@@ -83,8 +86,8 @@ def _draw(generator: np.random.RandomState, first_step: int, steps: int) -> pa.R
 
 def _segment_states(seed: int, length: int, size: Batches) -> Batches:
     """Run the generator through all draws, keeping only its state at the start of each segment."""
-    generator = np.random.RandomState(seed)
-    for first_step in range(_only_value(size) - 1, -1, -length):
+    generator, (batch,) = np.random.RandomState(seed), size
+    for first_step in range(batch[0][0].as_py() - 1, -1, -length):
         steps = min(length, first_step + 1)
         words, next_word = generator.get_state()[1:3]
         segment = dict(first_step=first_step, steps=steps, words=bytes(words), next_word=next_word)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 
 from jetloom.frames import aggregate
 from jetloom.functions import sql
-from jetloom.schema import N_CLASSES, ROW_KEY, SPLITS, STANDARD_LAYOUT, Layout
+from jetloom.operators.record import observables_of
+from jetloom.schema import N_CLASSES, ROW_KEY, SPLITS, Layout
 
 
-def feature_profile(jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def feature_profile(jets: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Count, range, mean and spread of every observable and feature, per split and label.
 
     ``jets`` are ``flat_sound_rows``.
     """
+    layout = layout or Layout(observables=observables_of(jets))
     names, scalars = [*layout.observables, *layout.features], len(layout.observables)
     # The group is looked up once per value, which is twice as fast by one number as by three keys.
     group = f"int(array_position({sql.strings(SPLITS)}, split) - 1) * {N_CLASSES} + label"

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from jetloom.frames import aggregate
 from jetloom.functions import sql
 from jetloom.operators.ordering import running_totals
-from jetloom.schema import N_CLASSES, OBSERVABLES
+from jetloom.operators.record import observables_of
+from jetloom.schema import N_CLASSES
 from jetloom.storage.workspace import checkpoint
 
 
-def separation(jets: DataFrame, observables: Sequence[str] = OBSERVABLES) -> DataFrame:
+def separation(jets: DataFrame, observables: Sequence[str] = ()) -> DataFrame:
     """The area under the ROC curve of each observable for each class against the rest.
 
     This is the rank-sum form, which needs no pairs. A jet scores 2 for every jet below it and 1
     for every equal one; the ``n`` jets of a class score ``n * n`` among themselves.
     """
-    labels = range(N_CLASSES)
+    observables, labels = observables or observables_of(jets), range(N_CLASSES)
     values = jets.selectExpr("label", f"posexplode({sql.columns(observables)}) AS (place, value)")
     ties = aggregate(
         values.where(sql.is_finite("value")),

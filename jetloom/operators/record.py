@@ -17,13 +17,16 @@ from jetloom.frames import aggregate, evaluate_once
 from jetloom.functions import file_names, labels, ragged, runs, sql
 from jetloom.operators.ordering import RowIndex, running_totals
 from jetloom.schema import (
-    DEFAULT_CONFIG,
     EXTRA_COLUMNS,
+    FEATURES,
     N_CLASSES,
+    PROVENANCE,
+    PT,
     ROW_KEY,
     SPLITS,
+    WIDTH,
     Layout,
-    LoaderConfig,
+    RowRules,
 )
 from jetloom.storage.workspace import checkpoint
 
@@ -36,20 +39,31 @@ def split_rows(record: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
     return rows.withColumn("split", F.expr(file_names.SHARD_PREFIX))
 
 
+def rules_of(record: DataFrame) -> RowRules:
+    """Soundness by the record's own lists and saved width; the usual width if it has none."""
+    layout = stored_layout(record.schema)
+    return RowRules(layout.features, layout.width or WIDTH)
+
+
 def sound_rows(
-    record: DataFrame, splits: Sequence[str] = SPLITS, config: LoaderConfig = DEFAULT_CONFIG
+    record: DataFrame, splits: Sequence[str] = SPLITS, config: ragged.Rules | None = None
 ) -> DataFrame:
     """``split_rows`` that the loader can use: even, finite lists, positive pT, a known class."""
-    return split_rows(record, splits).where(ragged.is_sound(config))
+    return split_rows(record, splits).where(ragged.is_sound(config or rules_of(record)))
 
 
-def flat_sound_rows(
-    record: DataFrame, splits: Sequence[str] = SPLITS, config: LoaderConfig = DEFAULT_CONFIG
-) -> DataFrame:
+def addressed_jets(record: DataFrame) -> DataFrame:
+    """Where each row of the splits lies and came from, whether it is sound, and its pT."""
+    sound = f"{ragged.is_sound(rules_of(record))} AS sound"
+    return split_rows(record).selectExpr(*ROW_KEY, "split", sound, *PROVENANCE, "label", "j_pt", PT)
+
+
+def flat_sound_rows(record: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
     """``sound_rows`` with the lists laid end to end in the one column ``entries``.
 
     For jobs on many observables, whose scan is up to four times slower with separate lists.
     """
+    config = rules_of(record)._replace(columns=FEATURES)
     rows = evaluate_once(split_rows(record, splits), "_lists", ragged.flattened(config.columns))
     sound = rows.where(ragged.is_sound(config, "_lists"))
     return sound.selectExpr("*", "_lists.entries").drop("_lists", *config.columns)
@@ -60,7 +74,7 @@ def scan_splits(record: DataFrame, splits: Sequence[str], columns: Sequence[str]
     rows = split_rows(record, splits)
     index = RowIndex(rows, ROW_ADDRESS)
     require_present(splits, index.sizes, "shards of split")
-    return index.number(rows).select("split", "pos", *map(sql.name, columns))
+    return index.numbered().select("split", "pos", *map(sql.name, columns))
 
 
 def constituent_offsets(jets: DataFrame) -> DataFrame:
@@ -108,14 +122,20 @@ def column_role(field: StructField) -> str:
 
 
 def stored_layout(schema: StructType) -> Layout:
-    """The features and observables of a written record, from its schema alone."""
+    """The columns of a written record and its saved width, if any, from its schema alone."""
     roles = {field.name: column_role(field) for field in record_fields(schema)}
     return Layout(
         features=tuple(name for name, role in roles.items() if role == "constituent"),
         observables=tuple(name for name, role in roles.items() if role == "jet"),
+        width=schema[PT].metadata.get("width") if PT in roles else None,
     )
 
 
+def observables_of(jets: DataFrame) -> tuple[str, ...]:
+    """The jet-level columns of a record's rows, whatever they are called."""
+    return stored_layout(jets.schema).observables
+
+
 def column_catalog(record: DataFrame) -> DataFrame:
     """Each stored column with its place, role and type, and the rows in which it is null."""
     fields = record_fields(record.schema)

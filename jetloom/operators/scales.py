@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jetloom.errors import MissingDataError, QualityError
-from jetloom.frames import Measure, collect_settings, measured
+from jetloom.frames import Measure, aggregate, collect_settings, measured
 from jetloom.functions import labels, ragged, sql
 from jetloom.operators.constituents import with_leading
 from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, LoaderConfig, scale_kind
@@ -73,6 +73,27 @@ def fit_ranges(train: DataFrame, config: LoaderConfig = DEFAULT_CONFIG) -> dict[
     return ranges_from(totals, config.columns)
 
 
+def fit_all(train: DataFrame, configs: Sequence[LoaderConfig]) -> dict[LoaderConfig, Scales]:
+    """The scales of each configuration that admits any of these sound jets, in one pass."""
+    features = sorted({feature for config in configs for feature in config.columns})
+    cuts = {config: (config.max_constituents, config.n_classes, config.slots) for config in configs}
+    listed = sql.array(f"struct{cut}" for cut in sorted(set(cuts.values())))
+    leading = (
+        train.selectExpr("label", f"{ragged.in_pt_order(features)} AS ordered")
+        .selectExpr("*", f"inline({listed}) AS (width, n_classes, slots)")
+        .where("size(ordered) <= width AND label < n_classes")
+        .selectExpr("*", "slice(ordered, 1, slots) AS leading")
+    )
+    measures = measured(range_measures(features, "leading", "slots"))
+    totals = aggregate(leading, ["width", "n_classes", "slots"], *measures).collect()
+    by_cut = {total[:3]: total for total in totals}
+    return {
+        config: scales_from(ranges_from(by_cut[cut], config.columns))
+        for config, cut in cuts.items()
+        if cut in by_cut
+    }
+
+
 def scales_from(ranges: Mapping[str, Range]) -> dict[str, Scale]:
     scales = {}
     for feature, (low, high) in ranges.items():

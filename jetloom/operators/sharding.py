@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from jetloom.functions import ragged, sql
 from jetloom.functions.file_names import SHARD_NAME_FORMAT
 from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, split_rows
-from jetloom.schema import STANDARD_LAYOUT, Layout, LoaderConfig
+from jetloom.schema import STANDARD_LAYOUT, Layout, RowRules
 
 SHARD_BYTES = 500 * 1024**2
 
@@ -37,6 +38,16 @@ class ShardPlan(NamedTuple):
         return [SHARD_NAME_FORMAT % (self.split, at, self.shards) for at in range(self.shards)]
 
 
+def shard_number(plans: Sequence[ShardPlan]) -> str:
+    """An expression for the shard of ``split`` and ``pos``, counting through all the plans."""
+    firsts = accumulate((plan.shards for plan in plans), initial=0)
+    cases = " ".join(
+        f"WHEN '{plan.split}' THEN {first} + pos DIV {plan.per_shard}"
+        for plan, first in zip(plans, firsts)
+    )
+    return f"int(CASE split {cases} END)"
+
+
 def jet_bytes(layout: Layout, multiplicity: str, source_file: str) -> str:
     """An expression for a jet's uncompressed size.
 
@@ -47,11 +58,10 @@ def jet_bytes(layout: Layout, multiplicity: str, source_file: str) -> str:
     return f"({fixed}L + {per_constituent}L * {multiplicity} + octet_length({source_file}))"
 
 
-def index_with_sizes(record: DataFrame, layout: Layout = STANDARD_LAYOUT) -> RowIndex:
-    """Index the sound rows, adding up their ``size_bytes`` and counting the ``unsound`` ones."""
-    config = LoaderConfig(layout.features, max_constituents=layout.width)
-    rows = split_rows(record).selectExpr("*", f"{ragged.is_sound(config)} AS sound")
-    size = jet_bytes(layout, ragged.MULTIPLICITY, "source_file")
+def index_with_sizes(record: DataFrame, layout: Layout, sound: str) -> RowIndex:
+    """Index the ``sound`` rows, adding up their ``size_bytes`` and counting the ``unsound``."""
+    rows = split_rows(record).selectExpr("*", f"{sound} AS sound")
+    size = jet_bytes(layout, f"coalesce({ragged.MULTIPLICITY}, 0)", "source_file")
     measures = {
         "size_bytes": Measure("sum", f"if(sound, {size}, 0)"),
         "unsound": Measure("sum", "int(NOT sound)"),
@@ -71,7 +81,8 @@ def describe_shards(
     record: DataFrame, targets: Sequence[int], layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
     """The shards that each byte target would make of the sound rows: name, rows and size."""
-    index = index_with_sizes(record, layout)
+    sound = ragged.is_sound(RowRules(layout.features, layout.width))
+    index = index_with_sizes(record, layout, sound)
     plans = sql.array(
         f"struct({target}L, '{plan.split}', {plan.per_shard}L, {plan.shards})"
         for target in targets

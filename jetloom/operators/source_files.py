@@ -16,7 +16,6 @@ from jetloom.schema import (
     PT,
     STANDARD_LAYOUT,
     VALUELESS_FEATURE,
-    WIDTH,
     Layout,
 )
 from jetloom.storage.workspace import checkpoint
@@ -25,9 +24,10 @@ from jetloom.storage.workspace import checkpoint
 FILE_REFUSALS = {"unlisted": "layout IS NULL", "names": "layout <> 'standard'"}
 
 
-def _column_names(raw_files: DataFrame) -> DataFrame:
+def column_names(raw_files: DataFrame, chosen: str = file_names.IS_SOURCE_FILE) -> DataFrame:
+    """The ``constituent_columns`` and ``jet_columns`` that each chosen file's name lists give."""
     decoded = "transform({}, name -> try_validate_utf8(string(name)))".format
-    return raw_files.where(file_names.IS_SOURCE_FILE).selectExpr(
+    return raw_files.where(chosen).selectExpr(
         *FILE_KEY,
         f"array_remove({decoded('constituent_names')}, {sql.string(VALUELESS_FEATURE)})"
         " AS constituent_columns",
@@ -53,7 +53,7 @@ def resolve_names(raw_files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Dat
         ),
         "foreign": "true",
     }
-    return _column_names(raw_files).selectExpr(
+    return column_names(raw_files).selectExpr(
         "*",
         f"int(nullif(array_position(constituent_columns, {sql.string(PT)}), 0) - 1) AS pt_index",
         f"{sql.first_that_applies(verdicts)} AS layout",
@@ -65,10 +65,10 @@ def standard_files(raw_files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
     return resolve_names(raw_files, layout).where("layout = 'standard'").select(*FILE_KEY)
 
 
-def infer_layout(raw_files: DataFrame, width: int = WIDTH) -> Layout:
-    """The layout that most source files have, to which an export then holds all of them."""
+def infer_layout(raw_files: DataFrame, width: int | None = None) -> Layout:
+    """The names that most source files have, to which an export then holds all of them."""
     names = ["constituent_columns", "jet_columns"]
-    layouts = aggregate(_column_names(raw_files), names, "count(*) AS files")
+    layouts = aggregate(column_names(raw_files), names, "count(*) AS files")
     usual = layouts.orderBy("files", *names, ascending=False).first()
     if usual is None:
         raise MissingDataError("no source files")

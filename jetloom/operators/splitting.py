@@ -47,7 +47,7 @@ def hashed_split(jets: DataFrame, train_jets: int, seed: int = SPLIT_SEED) -> Da
     bucket_bits = tasks_for(jets.sparkSession, train_jets).bit_length()
     hashed = (
         _archive(jets, TRAIN_ARCHIVE)
-        .withColumn("_hash", F.expr(f"xxhash64(bigint({seed}), file_name, bigint(source_row))"))
+        .withColumn("_hash", F.expr(draw_hash(seed)))
         .withColumn("_bucket", F.expr(f"shiftright(_hash, {64 - bucket_bits})"))
     )
     placed = bucketed_running_totals(
@@ -59,6 +59,11 @@ def hashed_split(jets: DataFrame, train_jets: int, seed: int = SPLIT_SEED) -> Da
 DRAWS = {"legacy": legacy_split, "hashed": hashed_split}
 
 
+def draw_hash(seed: int) -> str:
+    """The number by which the hashed draw orders a jet; its key decides between equal ones."""
+    return f"xxhash64(bigint({seed}), file_name, bigint(source_row))"
+
+
 def _archive(jets: DataFrame, archive: str) -> DataFrame:
     return jets.where(f"archive_dir = '{archive}'")
 

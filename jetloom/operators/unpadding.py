@@ -7,14 +7,15 @@ tenth of the bytes is shuffled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jetloom.frames import evaluate_once
 from jetloom.functions import file_names, labels, padded, sql
 from jetloom.operators.joins import join_by_file
-from jetloom.operators.source_files import standard_files
+from jetloom.operators.source_files import FILE_REFUSALS, resolve_names, standard_files
 from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT, Layout
 
-_FLOAT_SLOTS = "CAST(slots AS array<array<float>>) AS slots"
+FLOAT_SLOTS = "CAST(slots AS array<array<float>>) AS slots"
 
 
 def source_jets(raw_jets: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def list_constituents(raw_jets: DataFrame, layout: Layout = STANDARD_LAYOUT) ->
         .where(padded.block_is_shaped(layout))
         .selectExpr(
             *JET_KEY,
-            _FLOAT_SLOTS,
+            FLOAT_SLOTS,
             f"if({padded.IS_SHIFTED}, {padded.real_places(layout)}, NULL) AS shifted_from",
         )
         .dropDuplicates(list(JET_KEY))
@@ -68,8 +69,9 @@ def compact_jets(raw_jets: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
     return evaluate_once(compact, "reason", reason).selectExpr(
         *JET_KEY,
         "reason",
+        "block_width",
         "array_size(slots) AS multiplicity",
-        _FLOAT_SLOTS,
+        FLOAT_SLOTS,
         f"CAST(slice(jets, 1, {len(layout.observables)}) AS array<float>) AS observables",
         f"{labels.folded_label(layout)} AS label",
     )
@@ -89,16 +91,27 @@ def record_columns(layout: Layout = STANDARD_LAYOUT) -> list[str]:
     ]
 
 
-def exportable_jets(
+def with_file_refusals(jets: DataFrame, raw_files: DataFrame, layout: Layout) -> DataFrame:
+    """Let an unlisted file, or one with other names, be the ``reason`` to refuse its jets."""
+    files = resolve_names(raw_files, layout).select(*FILE_KEY, "layout")
+    reason = F.expr(f"coalesce({sql.first_that_applies(FILE_REFUSALS)}, reason)")
+    judged = join_by_file(jets, files, FILE_KEY, "source_row", "left")
+    return judged.withColumn("reason", reason).drop("layout")
+
+
+def judged_jets(
     raw_jets: DataFrame, raw_files: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Each valid jet of a listed file with standard names, once: its archive and record columns.
+    """``compact_jets``, each jet once, with a ``reason`` unless it is exportable."""
+    judged = with_file_refusals(compact_jets(raw_jets, layout), raw_files, layout)
+    return judged.dropDuplicates(list(JET_KEY))
 
-    Files are matched to the jets' keys alone, so the values are shuffled only to drop repeats.
-    """
-    keys = source_jets(raw_jets).select(*JET_KEY).distinct()
+
+def exportable_jets(
+    raw_jets: DataFrame, raw_files: DataFrame, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Each valid jet of a listed file with standard names, once: its archive and record columns."""
+    valid = compact_jets(raw_jets, layout).where("reason IS NULL")
     files = standard_files(raw_files, layout)
-    admitted = join_by_file(keys, files, FILE_KEY, "source_row", "left_semi")
-    valid = compact_jets(raw_jets, layout).where("reason IS NULL").dropDuplicates(list(JET_KEY))
-    exportable = valid.join(admitted.hint("merge"), list(JET_KEY), "left_semi")
-    return exportable.selectExpr("archive_dir", *record_columns(layout))
+    admitted = join_by_file(valid, files, FILE_KEY, "source_row", "left_semi")
+    return admitted.dropDuplicates(list(JET_KEY)).selectExpr("archive_dir", *record_columns(layout))

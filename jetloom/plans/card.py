@@ -35,7 +35,7 @@ def write_card(record: DataFrame, record_dir: str) -> DataFrame:
     text = render_card(lines, stored_layout(record.schema), about)
     card = folder / CARD
     if card.exists() and card.read_text() != text:
-        card.move_to(folder / SUPERSEDED / f"card-{unique_token()}" / CARD)
+        card.move_to(folder.beside(SUPERSEDED) / f"card-{unique_token()}" / CARD)
     if not card.exists():
         card.write_text(text)
     return small_frame(record.sparkSession, lines, table.schema.toDDL())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from jetloom.operators.record import stored_layout
 from jetloom.plans.card import write_card
 from jetloom.plans.export import ExportSettings, export_record
 from jetloom.plans.feature_cache import FeatureCache
-from jetloom.schema import PROVENANCE, SPLITS, LoaderConfig
+from jetloom.schema import PROVENANCE, SPLITS, WIDTH, LoaderConfig
 from jetloom.sources.shards import read_record
 
 
@@ -18,17 +19,19 @@ def export_and_prepare(
     cache_root: str,
     settings: ExportSettings = ExportSettings(),
     nconstituents: int | None = 32,
+    input_version: str | None = None,
 ) -> FeatureCache:
     """Export a record with its card, then prepare its feature cache from the written shards.
 
-    Each stage keeps its own quarantine, and a rerun skips a stage that is already complete. The
-    cache carries each jet's provenance.
+    Each stage keeps its own quarantine, and a rerun skips a stage that is already complete for
+    this input; see ``export_record``. The cache carries each jet's provenance.
     """
-    spark, layout = raw_jets.sparkSession, settings.layout
-    config = LoaderConfig(layout.features, nconstituents, layout.width)
-    export_record(raw_jets, raw_files, record_dir, settings, resume=True)
+    spark = raw_jets.sparkSession
+    export_record(raw_jets, raw_files, record_dir, settings, True, input_version)
     record = read_record(spark, record_dir, SPLITS)
     write_card(record, record_dir)
+    layout = stored_layout(record.schema)
+    config = LoaderConfig(layout.features, nconstituents, layout.width or WIDTH)
     cache = FeatureCache(spark, cache_root, config)
     cache.prepare(record, strict=settings.strict, carry=PROVENANCE)
     return cache

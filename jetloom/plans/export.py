@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +11,25 @@ from pyspark.sql import functions as F
 from jetloom.errors import QualityError, require_present
 from jetloom.frames import Measure, aggregate
 from jetloom.functions import file_names, sql
-from jetloom.operators.joins import join_by_file, look_up
+from jetloom.operators.joins import is_broadcastable, look_up
 from jetloom.operators.ordering import RowIndex
-from jetloom.operators.sharding import SHARD_BYTES, ShardPlan, jet_bytes
-from jetloom.operators.source_files import FILE_REFUSALS, resolve_names
-from jetloom.operators.splitting import DRAWS, SPLIT_SEED
-from jetloom.operators.unpadding import compact_jets, record_columns
+from jetloom.operators.sharding import SHARD_BYTES, ShardPlan, jet_bytes, shard_number
+from jetloom.operators.source_files import infer_layout, standard_files
+from jetloom.operators.splitting import DRAWS, SPLIT_SEED, draw_hash
+from jetloom.operators.unpadding import compact_jets, record_columns, with_file_refusals
 from jetloom.schema import (
     FILE_KEY,
     HELD_OUT_ARCHIVE,
     JET_KEY,
     SPLITS,
-    STANDARD_LAYOUT,
     TRAIN_ARCHIVE,
     Layout,
     check_splits,
 )
+from jetloom.session import fits_broadcast
 from jetloom.sources.shards import DATA, publish_splits
-from jetloom.storage.paths import SharedPath, input_stamp
+from jetloom.storage.paths import SharedPath
+from jetloom.storage.stamps import folder_stamp, input_stamp
 from jetloom.storage.versions import (
     commit_version,
     current_version,
@@ -40,6 +41,7 @@ from jetloom.storage.workspace import checkpoint, shared_folder, stage
 EXPORTS = "_exports"
 
 _PLACE_BYTES = 64
+_KEY = "struct(rank, file_name, source_row)"
 _QUARANTINE_SCHEMA = "archive_dir string, file_name string, source_row bigint, reason string"
 
 
@@ -48,7 +50,8 @@ class ExportSettings:
     """How to export.
 
     Attributes:
-        layout: the columns that every source file must have.
+        layout: the columns and width that every source file must have. By default, these are the
+            names that most files have, and blocks of any width.
         splits: the splits to publish; a record's other splits stay untouched.
         draw: ``legacy`` for the published draw, or ``hashed`` for one without a sequential step.
         seed: the seed of the draw.
@@ -56,7 +59,7 @@ class ExportSettings:
         strict: whether a refused jet stops the export, rather than going to the quarantine.
     """
 
-    layout: Layout = STANDARD_LAYOUT
+    layout: Layout | None = None
     splits: Sequence[str] = SPLITS
     draw: str = "legacy"
     seed: int = SPLIT_SEED
@@ -75,6 +78,7 @@ def export_record(
     record_dir: str,
     settings: ExportSettings = ExportSettings(),
     resume: bool = False,
+    input_version: str | None = None,
 ) -> list[ShardPlan]:
     """Publish the exportable jets in ``record_dir`` and return the plan of each split.
 
@@ -82,27 +86,32 @@ def export_record(
     draw are worked out on its keys alone, and the values then go to their shards.
 
     With ``resume``, nothing is done if the last export finished with the same settings and
-    neither its input files nor the record's files have changed since.
+    neither its input nor the record's files have changed since. Input that does not come straight
+    from files is recognised only by an ``input_version``, such as a ``source_version``.
     """
     spark = raw_jets.sparkSession
     record = SharedPath(spark, record_dir)
     previous = latest_version(record / EXPORTS)
-    request = {"input": input_stamp(raw_jets, raw_files), "settings": repr(settings)}
-    if resume and previous and previous.manifest["receipt"] == _receipt(request, record):
+    stamp = input_version or input_stamp(raw_jets, raw_files)
+    request = {"input": stamp, "settings": repr(settings)}
+    if resume and stamp and previous and previous.manifest["receipt"] == receipt(request, record):
         return [ShardPlan(*plan) for plan in previous.manifest["plans"]]
 
+    layout = settings.layout or infer_layout(raw_files)
     version = new_version_folder(record / EXPORTS, previous)
     with shared_folder(spark).temporary_folder() as staging:
-        deliveries = stage(_deliveries(raw_jets, settings), staging / "deliveries")
-        verdicts = _verdicts(deliveries, raw_files, settings.layout)
+        deliveries = stage(_deliveries(raw_jets, settings.splits, layout), staging / "deliveries")
+        verdicts = _verdicts(deliveries, raw_files, layout)
         places = _places(verdicts, settings)
-        plans = _plans(places, settings)
+        plans, width = _plans_and_width(places, settings)
 
         refused = verdicts.where("reason IS NOT NULL").select(*JET_KEY, "reason")
         refused.write.parquet(str(version / "quarantine"))
-        placed = _with_places(deliveries, places, sum(plan.jets for plan in plans))
-        publish_splits(placed, record_columns(settings.layout), plans, record_dir)
-    commit_version(version, {"receipt": _receipt(request, record), "plans": plans})
+        placed = _place(deliveries, places, standard_files(raw_files, layout), plans, settings)
+        key = "key" if "key" in placed.columns else None
+        layout = replace(layout, width=width)
+        publish_splits(placed, record_columns(layout), plans, record_dir, layout=layout, key=key)
+    commit_version(version, {"receipt": receipt(request, record), "plans": plans})
     return plans
 
 
@@ -112,29 +121,25 @@ def refused_jets(spark: SparkSession, record_dir: str) -> DataFrame:
     return spark.read.schema(_QUARANTINE_SCHEMA).parquet(str(version.folder / "quarantine"))
 
 
-def _receipt(request: dict, record: SharedPath) -> dict:
-    return {**request, "files": [list(file) for file in (record / DATA).files()]}
+def receipt(request: dict, record: SharedPath) -> dict:
+    """What was asked for, with the state of the record's files; equal if nothing has changed."""
+    return {**request, "files": folder_stamp(record / DATA)}
 
 
-def _deliveries(raw_jets: DataFrame, settings: ExportSettings) -> DataFrame:
+def _deliveries(raw_jets: DataFrame, splits: Sequence[str], layout: Layout) -> DataFrame:
     """The compact rows of the archives that the splits come from, each with a unique number."""
-    archives = {HELD_OUT_ARCHIVE if split == "test" else TRAIN_ARCHIVE for split in settings.splits}
-    compact = compact_jets(raw_jets.where(F.col("archive_dir").isin(archives)), settings.layout)
+    archives = {HELD_OUT_ARCHIVE if split == "test" else TRAIN_ARCHIVE for split in splits}
+    compact = compact_jets(raw_jets.where(F.col("archive_dir").isin(archives)), layout)
     return compact.withColumn("delivery", F.monotonically_increasing_id())
 
 
 def _verdicts(deliveries: DataFrame, raw_files: DataFrame, layout: Layout) -> DataFrame:
     """One narrow row per jet: the delivery to use, its size, and any reason to refuse it."""
-    jets = aggregate(deliveries, [*JET_KEY, "reason", "multiplicity"], "min(delivery) AS delivery")
-    files = resolve_names(raw_files, layout).select(*FILE_KEY, "layout")
-    return checkpoint(
-        join_by_file(jets, files, FILE_KEY, "source_row", "left").selectExpr(
-            *JET_KEY,
-            "delivery",
-            f"coalesce({sql.first_that_applies(FILE_REFUSALS)}, reason) AS reason",
-            f"{jet_bytes(layout, 'multiplicity', file_names.SOURCE_FILE)} AS size_bytes",
-        )
-    )
+    facts = ["reason", "multiplicity", "block_width"]
+    jets = aggregate(deliveries, [*JET_KEY, *facts], "min(delivery) AS delivery")
+    size = jet_bytes(layout, "multiplicity", file_names.SOURCE_FILE)
+    judged = with_file_refusals(jets, raw_files, layout)
+    return checkpoint(judged.selectExpr("* EXCEPT (multiplicity)", f"{size} AS size_bytes"))
 
 
 def _places(verdicts: DataFrame, settings: ExportSettings) -> DataFrame:
@@ -150,24 +155,81 @@ def _places(verdicts: DataFrame, settings: ExportSettings) -> DataFrame:
     accepted = index.number(verdicts.where("reason IS NULL").drop("reason"), "row_id")
     drawn = DRAWS[settings.draw](accepted, index.sizes.get(TRAIN_ARCHIVE, 0), settings.seed)
     wanted = drawn.where(F.col("split").isin(*settings.splits))
-    return checkpoint(wanted.select("delivery", "split", "pos", "size_bytes"))
-
-
-def _plans(places: DataFrame, settings: ExportSettings) -> list[ShardPlan]:
-    totals = aggregate(places, ["split"], "count(*)", "sum(size_bytes)").collect()
-    plans = {total.split: ShardPlan.for_target(*total, settings.shard_bytes) for total in totals}
-    require_present(settings.splits, plans, "exportable jets for split")
-    return [plans[split] for split in SPLITS if split in plans]
-
-
-def _with_places(deliveries: DataFrame, places: DataFrame, jets: int) -> DataFrame:
-    """The accepted deliveries, each with its split and position."""
-    return look_up(
-        deliveries,
-        places,
-        ["delivery"],
-        "inner",
-        lookup_bytes=jets * _PLACE_BYTES,
-        n_rows=jets,
-        stretch=["delivery DIV 8192"],
+    return checkpoint(wanted.drop("row_id"))
+
+
+def _plans_and_width(places: DataFrame, settings: ExportSettings) -> tuple[list[ShardPlan], int]:
+    totals = aggregate(places, ["split"], "count(*)", "sum(size_bytes)", "max(block_width)")
+    totals = {split: rest for split, *rest in totals.collect()}
+    require_present(settings.splits, totals, "exportable jets for split")
+    plans = [
+        ShardPlan.for_target(split, *totals[split][:2], settings.shard_bytes)
+        for split in SPLITS
+        if split in totals
+    ]
+    return plans, max(width for _, _, width in totals.values())
+
+
+def _place(
+    deliveries: DataFrame,
+    places: DataFrame,
+    files: DataFrame,
+    plans: Sequence[ShardPlan],
+    settings: ExportSettings,
+) -> DataFrame:
+    """The accepted deliveries with what ``publish_splits`` needs, shuffled only if they must be.
+
+    If the places are too many to broadcast, a jet whose order follows from its key finds its shard
+    by the shards' key ranges. Only the legacy draw then needs a join.
+    """
+    jets = sum(plan.jets for plan in plans)
+
+    def looked_up(chosen: str) -> DataFrame:
+        return look_up(
+            deliveries.where(chosen),
+            places.where(chosen).select("delivery", "split", "pos"),
+            ["delivery"],
+            "inner",
+            lookup_bytes=jets * _PLACE_BYTES,
+            n_rows=jets,
+            stretch=["delivery DIV 8192"],
+        )
+
+    if fits_broadcast(deliveries.sparkSession, jets * _PLACE_BYTES):
+        return looked_up("true")
+    by_key = "true" if settings.draw == "hashed" else f"archive_dir = '{HELD_OUT_ARCHIVE}'"
+    guide = _shard_guide(places.where(by_key), plans, settings.seed)
+    if not (is_broadcastable(files) and is_broadcastable(guide)):
+        return looked_up("true")
+    valid = deliveries.where(f"reason IS NULL AND {by_key}")
+    accepted = valid.join(F.broadcast(files), list(FILE_KEY), "left_semi")
+    guided = _with_order(accepted, plans, settings.seed).join(F.broadcast(guide), "bucket")
+    guided = guided.where("key >= first AND key <= last").drop("bucket", "first", "last")
+    if settings.draw == "hashed" or set(settings.splits) == {"test"}:
+        return guided
+    drawn = looked_up(f"NOT {by_key}").selectExpr("*", "pos AS rank")
+    return guided.unionByName(drawn.selectExpr("*", f"{_KEY} AS key"))
+
+
+def _with_order(jets: DataFrame, plans: Sequence[ShardPlan], seed: int) -> DataFrame:
+    """Add the ``key`` that orders a jet in its split, and a ``bucket`` of neighbouring keys.
+
+    A bucket is a held-out file, or a range of hashes that about one shard begins in.
+    """
+    bucket_bits = sum(plan.shards for plan in plans).bit_length()
+    is_drawn = f"archive_dir = '{TRAIN_ARCHIVE}'"
+    bucket = f"if({is_drawn}, string(shiftright(rank, {64 - bucket_bits})), file_name)"
+    ranked = jets.selectExpr("*", f"if({is_drawn}, {draw_hash(seed)}, 0L) AS rank")
+    return ranked.selectExpr("*", f"{_KEY} AS key", f"{bucket} AS bucket")
+
+
+def _shard_guide(places: DataFrame, plans: Sequence[ShardPlan], seed: int) -> DataFrame:
+    """For each shard and bucket: the keys of the ``first`` and ``last`` jet, and one's ``pos``."""
+    stretches = aggregate(
+        _with_order(places, plans, seed),
+        ["bucket", "split", f"{shard_number(plans)} AS shard"],
+        "min(key) AS first",
+        "max(key) AS last",
+        "min(pos) AS pos",
     )
+    return checkpoint(stretches.drop("shard"))

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.errors import MissingDataError, QualityError, require_present
-from jetloom.frames import Measure, aggregate, spread_small_input
+from jetloom.frames import Measure, aggregate
 from jetloom.functions import ragged, sql
 from jetloom.operators import scales as scaling
 from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, split_rows
 from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, SPLITS, LoaderConfig, check_splits
-from jetloom.storage.paths import SharedPath, input_stamp
+from jetloom.storage.paths import SharedPath
+from jetloom.storage.stamps import input_stamp
 from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,9 @@ class FeatureCache:
 
     The cache lies in ``<root>/nconst_<count>`` or ``<root>/full``, one version folder per build.
     ``x`` and ``y`` are columns of one Parquet table partitioned by split, so that loading needs no
-    join. A build's manifest lists the size of every part. The cache is complete only if the
-    manifest is there, was written for this configuration, and every part still has that size.
+    join, and each of its files is in order of ``pos``. A build's manifest lists the size of every
+    part. The cache is complete only if the manifest is there, was written for this configuration,
+    and every part still has that size.
     """
 
     def __init__(self, spark: SparkSession, root: str, config: LoaderConfig = DEFAULT_CONFIG):
@@ -38,52 +40,44 @@ class FeatureCache:
         self.folder = SharedPath(spark, root) / config.cache_name
         self._spark = spark
 
-    def prepare(self, record: DataFrame, strict: bool = False, carry: Sequence[str] = ()) -> bool:
-        """Build the cache unless it is complete and the record's files are unchanged.
+    def prepare(
+        self,
+        record: DataFrame,
+        strict: bool = False,
+        carry: Sequence[str] = (),
+        input_version: str | None = None,
+    ) -> bool:
+        """Build the cache unless it is complete and was made from this very record.
 
         Unsound rows go to the ``quarantine``; with ``strict`` they raise ``QualityError`` before
         anything is written. ``carry`` names record columns to keep beside ``x`` and ``y``.
-        Returns whether the cache was built. A record is recognised by its files alone, so give
-        a filtered or altered DataFrame a cache root of its own.
+        Returns whether the cache was built.
+
+        A record is recognised by its files and by how it selects from them. Any other frame, such
+        as a persisted or joined one, is always built from, unless ``input_version`` names it.
         """
-        stamp = input_stamp(record)
+        stamp = input_version or input_stamp(record)
         if self.is_current(stamp, carry) and not (strict and self.left_out):
             log.info("reusing the cache in %s", self.folder)
             return False
-        self.build(record, stamp, strict=strict, carry=carry)
+        index, scales = index_and_fit(record, self.config, strict, carry)
+        self.write(index, scales, stamp, carry)
         return True
 
-    def is_current(self, stamp: str, carry: Sequence[str] = ()) -> bool:
+    def is_current(self, stamp: str | None, carry: Sequence[str] = ()) -> bool:
         """Tell whether the cache is complete and made from the input with this ``input_stamp``."""
         version = self._complete_version()
-        manifest = version.manifest if version else {}
-        return manifest.get("input") == stamp and set(carry) <= set(manifest["carry"])
+        if stamp is None or version is None:
+            return False
+        return version.manifest["input"] == stamp and set(carry) <= set(version.manifest["carry"])
 
-    def build(
-        self,
-        record: DataFrame,
-        stamp: str,
-        strict: bool = False,
-        carry: Sequence[str] = (),
-        required: Sequence[str] = SPLITS,
+    def write(
+        self, index: RowIndex, scales: scaling.Scales, stamp: str | None, carry: Sequence[str] = ()
     ) -> None:
-        """Write a whole new version in two passes: one to check, number and fit, one to write."""
-        config = self.config
-        columns = dict.fromkeys([*ROW_ADDRESS, *config.columns, "label", *carry])
-        rows = split_rows(record).selectExpr(*map(sql.name, columns))
-        index = self._index_and_measure(rows)
-        left_out = index.grand_total("unsound")
-        if strict and left_out:
-            widest = max(total.widest or 0 for total in index.totals.values())
-            raise QualityError(f"{left_out} unsound rows; the widest has {widest} constituents")
-        require_present(required, index.sizes, "usable jets in split")
-        scales = scaling.scales_from(scaling.ranges_from(index.totals["train"], config.columns))
-
+        """Write a whole new version from an index that has counted the ``unsound`` rows."""
+        config, left_out = self.config, index.grand_total("unsound")
         folder = new_version_folder(self.folder, latest_version(self.folder))
-        numbered = index.number(spread_small_input(rows, ROW_KEY))
-        cached = scaling.model_input(
-            numbered, scales, config, keep=["pos", *ROW_KEY, *carry], sound="pos IS NOT NULL"
-        )
+        cached = cache_rows(index, scales, config, carry)
         cached.write.partitionBy("split").parquet(str(folder / _ROWS))
         (folder / _SCALES).write_json(scaling.saved_form(scales))
         manifest = {
@@ -153,19 +147,6 @@ class FeatureCache:
         """The number of rows in the quarantine."""
         return self.version.manifest["left_out"]
 
-    def _index_and_measure(self, rows: DataFrame) -> RowIndex:
-        config = self.config
-        leading = ragged.in_pt_order(config.columns, config.slots)
-        judged = rows.selectExpr("*", f"{ragged.is_sound(config)} AS sound").selectExpr(
-            "*", f"if(sound AND split = 'train', {leading}, NULL) AS leading"
-        )
-        measures = {
-            "unsound": Measure("sum", "int(NOT sound)"),
-            "widest": Measure("max", ragged.MULTIPLICITY),
-            **scaling.range_measures(config.columns, "leading", config.slots),
-        }
-        return RowIndex(judged, ROW_ADDRESS, keep="sound", measures=measures)
-
     def _complete_version(self) -> Version | None:
         version = latest_version(self.folder)
         if version is None or version.manifest["config"] != repr(self.config):
@@ -178,5 +159,38 @@ class FeatureCache:
         return reader.parquet(str(version.folder / _ROWS)).where(f"split IN ({wanted})")
 
 
+def index_and_fit(
+    record: DataFrame, config: LoaderConfig, strict: bool = False, carry: Sequence[str] = ()
+) -> tuple[RowIndex, scaling.Scales]:
+    """Check and index the rows of all three splits and fit the scales on train, in one pass."""
+    columns = dict.fromkeys([*ROW_ADDRESS, *config.columns, "label", *carry])
+    leading = ragged.in_pt_order(config.columns, config.slots)
+    judged = (
+        split_rows(record)
+        .selectExpr(*map(sql.name, columns), f"{ragged.is_sound(config)} AS sound")
+        .selectExpr("*", f"if(sound AND split = 'train', {leading}, NULL) AS leading")
+    )
+    measures = {
+        "unsound": Measure("sum", "int(NOT sound)"),
+        "widest": Measure("max", ragged.MULTIPLICITY),
+        **scaling.range_measures(config.columns, "leading", config.slots),
+    }
+    index = RowIndex(judged, ROW_ADDRESS, keep="sound", measures=measures)
+    if strict and (unsound := index.grand_total("unsound")):
+        widest = max(total.widest or 0 for total in index.totals.values())
+        raise QualityError(f"{unsound} unsound rows; the widest has {widest} constituents")
+    require_present(SPLITS, index.sizes, "usable jets in split")
+    return index, scaling.scales_from(scaling.ranges_from(index.totals["train"], config.columns))
+
+
+def cache_rows(
+    index: RowIndex, scales: scaling.Scales, config: LoaderConfig, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The indexed rows as model input, each task's in order of split and position."""
+    keep = ["pos", *ROW_KEY, *map(sql.name, carry)]
+    rows = scaling.model_input(index.numbered(), scales, config, keep, sound="pos IS NOT NULL")
+    return rows.sortWithinPartitions("split", "pos")
+
+
 def _footprints(folder: SharedPath) -> dict[str, list[int]]:
     return {part: (folder / part).footprint() for part in _PARTS}

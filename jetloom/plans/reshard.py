@@ -4,29 +4,68 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from jetloom.errors import require_present
-from jetloom.functions import sql
+from jetloom.errors import QualityError, require_present
+from jetloom.functions import ragged, sql
+from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import split_rows, stored_layout
 from jetloom.operators.sharding import SHARD_BYTES, ShardPlan, index_with_sizes, plans_for
-from jetloom.schema import SPLITS
+from jetloom.schema import N_CLASSES, SPLITS, Layout, RowRules
 from jetloom.sources.shards import publish_splits
+from jetloom.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+LEFT_OUT = "_left_out"
 
-def reshard(record: DataFrame, record_dir: str, shard_bytes: int = SHARD_BYTES) -> list[ShardPlan]:
+
+def reshard(
+    record: DataFrame,
+    record_dir: str,
+    shard_bytes: int = SHARD_BYTES,
+    *,
+    layout: Layout | None = None,
+    n_classes: int = N_CLASSES,
+    strict: bool = False,
+) -> list[ShardPlan]:
     """Write the sound rows as evenly sized shards, keeping each jet's split and order.
 
-    ``record_dir`` may be the record's own folder. Returns the jets and shards of each split.
+    ``layout`` is by default the record's own; if that has no saved width, no jet is too wide.
+    Unsound rows are first saved whole for ``left_out_rows``, or raise ``QualityError`` with
+    ``strict``. ``record_dir`` may be the record's own folder. Returns each split's jets and shards.
     """
-    layout = stored_layout(record.schema)
-    index = index_with_sizes(record, layout)
+    layout = layout or stored_layout(record.schema)
+    rules = RowRules(layout.features, layout.width, n_classes)
+    index = index_with_sizes(record, layout, ragged.is_sound(rules))
+    unsound = index.grand_total("unsound")
+    if strict and unsound:
+        raise QualityError(f"{unsound} unsound rows would be left out of the new shards")
     require_present(SPLITS, index.sizes, "sound rows in split")
-    if unsound := index.grand_total("unsound"):
-        log.warning("%d unsound rows are left out of the new shards", unsound)
-    plans = plans_for(index, shard_bytes)
-    rows = index.number(split_rows(record)).where("pos IS NOT NULL")
-    publish_splits(rows, [sql.name(column) for column in layout.record_columns], plans, record_dir)
+    if unsound:
+        refused = split_rows(record).where(f"NOT {ragged.is_sound(rules)}")
+        refused = refused.selectExpr("*", f"{ragged.first_defect(rules, 'false')} AS reason")
+        SnapshotTable(record.sparkSession, f"{record_dir}/{LEFT_OUT}").replace(refused)
+        log.warning("%d unsound rows are left out and kept in %s/%s", unsound, record_dir, LEFT_OUT)
+    return _publish(index, layout, record_dir, shard_bytes)
+
+
+def publish_rows(
+    record: DataFrame, record_dir: str, layout: Layout, shard_bytes: int = SHARD_BYTES
+) -> list[ShardPlan]:
+    """Write all rows of the three splits, sound or not, as shards; a merged table, for instance."""
+    index = index_with_sizes(record, layout, "true")
+    require_present(SPLITS, index.sizes, "rows in split")
+    return _publish(index, layout, record_dir, shard_bytes)
+
+
+def left_out_rows(spark: SparkSession, record_dir: str) -> DataFrame:
+    """The rows that resharding last took out of a record, with their old places and a reason."""
+    return SnapshotTable(spark, f"{record_dir}/{LEFT_OUT}").read()
+
+
+def _publish(index: RowIndex, layout: Layout, record_dir: str, shard_bytes: int) -> list[ShardPlan]:
+    plans, columns = plans_for(index, shard_bytes), list(map(sql.name, layout.record_columns))
+    rows = index.numbered().where("pos IS NOT NULL")
+    publish_splits(rows, columns, plans, record_dir, layout=layout)
     return plans

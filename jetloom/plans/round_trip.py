@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from jetloom.frames import aggregate
-from jetloom.functions import padded, ragged, sql
+from jetloom.functions import padded, sql
 from jetloom.operators.constituents import with_dense_block
+from jetloom.operators.joins import join_by_file
 from jetloom.operators.source_files import standard_files
-from jetloom.operators.unpadding import with_slots
+from jetloom.operators.unpadding import FLOAT_SLOTS, with_slots
 from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.tables import SnapshotTable
 
@@ -18,32 +19,32 @@ def check_round_trip(
 ) -> DataFrame:
     """Per source file, the exportable jets that come back identical, shifted or rounded.
 
-    The ragged rows are written to ``folder`` and the blocks rebuilt from there. Each row takes its
-    original doubles along, less any padding at the end, so that comparing needs no join.
+    Each such jet is written to ``folder`` once, as ragged lists, and its block is rebuilt from
+    there. It takes a digest of its source block along, so that comparing needs no join.
     """
     is_valid = f"{sql.first_that_applies(padded.refusal_rules(layout))} IS NULL"
-    table = SnapshotTable(raw_jets.sparkSession, folder)
-    table.replace(
-        with_slots(raw_jets, layout)
-        .where(is_valid)
-        .selectExpr(
-            *JET_KEY,
-            *padded.feature_lists(layout),
-            f"{padded.IS_SHIFTED} AS shifted",
-            f"if({padded.IS_SHIFTED}, constituents, slots) AS original",
-        )
-    )
-    source_block = ragged.pad_slots("original", layout.width, padded.zero_slot(layout))
-    compared = with_dense_block(table.read(), layout.features, layout.width).selectExpr(
+    valid = with_slots(raw_jets, layout).where(is_valid)
+    valid = valid.selectExpr(
         *JET_KEY,
-        f"x = {source_block} AS identical",
-        "shifted",
-        f"{padded.changes_as_float('flatten(original)')} AS rounded",
+        FLOAT_SLOTS,
+        f"{_digest('constituents')} AS digest",
+        f"{padded.IS_SHIFTED} AS shifted",
+        f"{padded.changes_as_float('flatten(slots)')} AS rounded",
     )
-    per_file = aggregate(
-        compared.distinct(),
+    jets = join_by_file(valid, standard_files(raw_files, layout), FILE_KEY, "source_row", "left_semi")
+    jets = jets.dropDuplicates(list(JET_KEY)).selectExpr("*", *padded.feature_lists(layout))
+    table = SnapshotTable(raw_jets.sparkSession, folder)
+    table.replace(jets.drop("slots"))
+    return aggregate(
+        with_dense_block(table.read(), layout.features, layout.width),
         FILE_KEY,
         "count(*) AS jets",
-        *(f"count_if({kind}) AS {kind}_jets" for kind in ("identical", "shifted", "rounded")),
+        f"count_if({_digest('x')} = digest) AS identical_jets",
+        "count_if(shifted) AS shifted_jets",
+        "count_if(rounded) AS rounded_jets",
     )
-    return per_file.join(standard_files(raw_files, layout), list(FILE_KEY))
+
+
+def _digest(block: str) -> str:
+    """128 bits that stand for a block of doubles. Spark hashes -0.0 as 0, and all NaNs alike."""
+    return f"array(xxhash64(1, {block}), xxhash64(2, {block}))"

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
-from jetloom.errors import MissingDataError
-from jetloom.frames import collect_settings, small_frame, spread_small_input
-from jetloom.functions import sql
-from jetloom.operators.record import sound_rows
+from jetloom.frames import Measure, collect_settings, small_frame
+from jetloom.functions import ragged, sql
+from jetloom.operators.ordering import RowIndex
+from jetloom.operators.record import ROW_ADDRESS, sound_rows
+from jetloom.operators.scales import fit_all
 from jetloom.plans.feature_cache import FeatureCache
-from jetloom.schema import FEATURES, ROW_KEY, LoaderConfig
-from jetloom.storage.paths import SharedPath, input_stamp
+from jetloom.schema import FEATURES, LoaderConfig
+from jetloom.session import side_by_side
+from jetloom.storage.paths import SharedPath
+from jetloom.storage.stamps import input_stamp
 from jetloom.storage.versions import save_document
-from jetloom.storage.workspace import shared_folder, stage
 
 log = logging.getLogger(__name__)
 
 REPORTS = "_reports"
 
-_CONCURRENT_BUILDS = 16
 _SUMMARY = (
     "config_name string, split string, feature_idx int, feature string, cache_folder string,"
     " slots int, jets bigint, scale double, x_abs_sum double"
@@ -96,31 +95,32 @@ def _folder_name(config_name: str) -> str:
     return quote(config_name, safe="").replace(".", "%2E") or "%"
 
 
-def _build_all(record: DataFrame, stamp: str, caches: dict[str, FeatureCache]) -> dict[str, str]:
+def _build_all(
+    record: DataFrame, stamp: str | None, caches: dict[str, FeatureCache]
+) -> dict[str, str]:
     """Build the caches side by side, and return why any could not be built.
 
-    Soundness depends on all 16 lists. Staging the sound rows once lets each build read only the
-    lists that it uses.
+    One pass fits the scales of all. Those with the same width and classes take the same jets, and
+    share one numbering of them.
     """
-    spark = record.sparkSession
-    used = {feature for cache in caches.values() for feature in cache.config.columns}
-    sound = sound_rows(record).select(*ROW_KEY, "label", *sorted(used))
-    with shared_folder(spark).temporary_folder() as staging:
-        staged = stage(spread_small_input(sound, ROW_KEY), staging / "rows")
-
-        def build(cache: FeatureCache) -> str | None:
-            try:
-                cache.build(staged, stamp, required=["train"])
-            except MissingDataError as problem:
-                return str(problem)
-            return None
-
-        with ThreadPoolExecutor(_CONCURRENT_BUILDS) as pool:
-            builds = {
-                name: pool.submit(inheritable_thread_target(spark)(build), cache)
-                for name, cache in caches.items()
-            }
-    return {name: problem for name, done in builds.items() if (problem := done.result())}
+    spark, jets = record.sparkSession, sound_rows(record)
+    scales = fit_all(sound_rows(record, ["train"]), [cache.config for cache in caches.values()])
+    ready = [cache for cache in caches.values() if cache.config in scales]
+
+    def admits(config: LoaderConfig) -> str:
+        return f"{ragged.MULTIPLICITY} <= {config.max_constituents} AND label < {config.n_classes}"
+
+    def number(keep: str) -> RowIndex:
+        return RowIndex(jets, ROW_ADDRESS, keep, {"unsound": Measure("sum", f"int(NOT ({keep}))")})
+
+    def write(cache: FeatureCache) -> None:
+        cache.write(indexes[admits(cache.config)], scales[cache.config], stamp)
+
+    conditions = sorted({admits(cache.config) for cache in ready})
+    indexes = dict(zip(conditions, side_by_side(spark, number, conditions)))
+    side_by_side(spark, write, ready)
+    unfitted = (name for name, cache in caches.items() if cache.config not in scales)
+    return dict.fromkeys(unfitted, "no usable jets in split train")
 
 
 def _summarise(name: str, cache: FeatureCache) -> DataFrame:

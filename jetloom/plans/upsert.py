@@ -1,8 +1,10 @@
 """Merge new and reissued source jets into a published record.
 
 The merged table has one row per provenance key, with its ``split`` and the last merge's
-``outcome``. An offered jet's values replace the published ones but the split stays (``updated``);
-a new key joins its archive's split (``inserted``); all other jets are ``kept``.
+``outcome``. An offered jet's values replace the published ones but its split and place stay
+(``updated``); a new key joins the end of its archive's split (``inserted``); all other jets are
+``kept``. The table's ``shard_file`` and ``shard_row`` give this order, so it can be published,
+audited and prepared like any record.
 """
 
 from __future__ import annotations
@@ -11,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetloom.frames import aggregate
-from jetloom.functions import sql
-from jetloom.operators.joins import is_broadcastable
+from jetloom.functions import runs, sql
+from jetloom.operators.joins import look_up
 from jetloom.schema import HELD_OUT_ARCHIVE, PROVENANCE, ROW_KEY, STANDARD_LAYOUT, Layout
 from jetloom.storage.tables import SnapshotTable
 from jetloom.storage.workspace import checkpoint
 
+_ROW_OVERHEAD_BYTES = 96
+
 
 def upsert_jets(
     published: DataFrame, offered: DataFrame, folder: str, layout: Layout = STANDARD_LAYOUT
@@ -26,67 +30,82 @@ def upsert_jets(
     The merged table becomes visible all at once and is returned as read back.
     """
     table = SnapshotTable(published.sparkSession, folder)
-    if table.exists():
-        merged = merge_into_table(table.read(), offered, layout)
-    else:
-        merged = merge_into_record(published, offered, layout)
+    merges = table.versions
+    merged = merge_jets(table.read() if merges else published, offered, layout, merges)
     table.replace(merged, partition_by=["split"])
     return table.read()
 
 
-def merge_into_record(
-    published: DataFrame, offered: DataFrame, layout: Layout = STANDARD_LAYOUT
-) -> DataFrame:
-    """Merge into a record's ``sound_rows``. Of several rows with one key, the first counts."""
-    old = _candidates(published, layout, True, "split", *ROW_KEY)
-    return _choose(old.unionByName(_offers(offered, layout)))
-
-
-def merge_into_table(
-    table: DataFrame, offered: DataFrame, layout: Layout = STANDARD_LAYOUT
+def merge_jets(
+    old: DataFrame, offered: DataFrame, layout: Layout = STANDARD_LAYOUT, earlier_merges: int = 0
 ) -> DataFrame:
-    """Merge into an earlier merge's result.
+    """Merge into a record's ``sound_rows``, or into the result of so many earlier merges.
 
-    Its keys are unique. So if the offered keys can be broadcast, the kept jets are not shuffled.
+    Of several old rows with one key the first counts, and of two offers that of the train archive.
+    All this is decided on keys alone. The old values are not shuffled if the places of the rows
+    that go can be broadcast, and otherwise once.
     """
-    old, new = _candidates(table, layout, True, "split"), checkpoint(_offers(offered, layout))
-    keys = new.select(*PROVENANCE)
-    if not is_broadcastable(keys):
-        return _choose(old.unionByName(new))
-    replaced = old.drop("content").join(F.broadcast(keys), list(PROVENANCE), "left_semi")
-    kept = table.join(F.broadcast(keys), list(PROVENANCE), "left_anti")
-    changed = _choose(new.unionByName(replaced, allowMissingColumns=True))
-    return changed.unionByName(kept.withColumn("outcome", F.lit("kept")))
-
-
-def _offers(offered: DataFrame, layout: Layout) -> DataFrame:
-    """If both archives offer a key, the train archive's name sorts first and its jet wins."""
-    split = f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train')"
-    return _candidates(offered, layout, False, split, "archive_dir")
-
-
-def _candidates(
-    jets: DataFrame, layout: Layout, published: bool, split: str, name: str = "''", row: str = "0L"
-) -> DataFrame:
-    """One side in the common shape. ``name`` and ``row`` rank its rows that share a key."""
-    stored = (sql.name(column) for column in layout.record_columns if column not in PROVENANCE)
-    return jets.selectExpr(
-        *PROVENANCE,
-        f"{published} AS published",
-        f"struct({name} AS name, {row} AS row) AS precedence",
-        f"{split} AS split",
-        f"struct({', '.join(stored)}) AS content",
+    if not earlier_merges:
+        old = old.withColumn("shard_file", F.expr(_shard_name(0, "shard_file")))
+    offered, columns = checkpoint(offered), list(map(sql.name, layout.record_columns))
+    known = old.selectExpr(*PROVENANCE, "struct(shard_file, shard_row, split) AS known")
+    offers = offered.select(*PROVENANCE, "archive_dir")
+    keys = checkpoint(known.unionByName(offers, allowMissingColumns=True))
+    chosen = checkpoint(
+        aggregate(keys, PROVENANCE, "min(known) AS known", "min(archive_dir) AS archive_dir")
     )
-
-
-def _choose(candidates: DataFrame) -> DataFrame:
-    """One aggregation both picks among repeats and matches the two sides."""
-    outcomes = {"kept": "every(published)", "updated": "some(published)", "inserted": "true"}
-    chosen = aggregate(
-        candidates,
-        PROVENANCE,
-        "min_by(split, struct(NOT published, precedence)) AS split",
-        f"{sql.first_that_applies(outcomes)} AS outcome",
-        "min_by(content, struct(published, precedence)) AS content",
+    kept = _without_losers(old, keys, chosen.where("archive_dir IS NULL"))
+    kept = kept.selectExpr(*ROW_KEY, "split", "'kept' AS outcome", *columns)
+
+    winners = chosen.where("archive_dir IS NOT NULL")
+    count, size = _measure(winners, "source_file", "coalesce(known.shard_file, '')")
+    changed = look_up(
+        offered,
+        winners,
+        ["archive_dir", *PROVENANCE],
+        "inner",
+        lookup_bytes=size,
+        n_rows=count,
+        stretch=["source_file", "source_row DIV 8192"],
+    )
+    new_split = f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train')"
+    # In hex, file names keep their order when the ending is added.
+    new_shard = _shard_name(earlier_merges + 1, "hex(source_file || '.h5') || '.parquet'")
+    changed = changed.selectExpr("*", f"coalesce(known.split, {new_split}) AS split").selectExpr(
+        f"coalesce(known.shard_file, {new_shard}) AS shard_file",
+        "coalesce(known.shard_row, source_row) AS shard_row",
+        "split",
+        "if(known IS NULL, 'inserted', 'updated') AS outcome",
+        *columns,
+    )
+    return kept.unionByName(changed)
+
+
+def _shard_name(merge: int, ending: str) -> str:
+    """A name in the row's split that sorts after those given by earlier merges."""
+    return f"split || '-{merge:09d}-' || {ending}"
+
+
+def _measure(narrow: DataFrame, *texts: str) -> tuple[int, int]:
+    size = " + ".join([*(f"octet_length({text})" for text in texts), str(_ROW_OVERHEAD_BYTES)])
+    return narrow.selectExpr("count(*)", f"coalesce(sum({size}), 0)").first()
+
+
+def _without_losers(old: DataFrame, keys: DataFrame, staying: DataFrame) -> DataFrame:
+    """The old rows that are ``staying``. The others are marked in one bit mask per run of rows."""
+    marks = keys.where("known IS NOT NULL").selectExpr("known.*", "false AS stays")
+    marks = marks.union(staying.selectExpr("known.*", "true AS stays"))
+    run = f"{runs.run_of('shard_row')} AS _run"
+    going = f"{runs.mask_of('shard_row')} & ~{runs.mask_of('shard_row', 'stays')} AS _going"
+    masks = checkpoint(aggregate(marks, ["shard_file", run], going))
+    losers = masks.where("_going <> 0")
+    marked = look_up(
+        old.selectExpr("*", run),
+        losers,
+        ["shard_file", "_run"],
+        "left",
+        lookup_bytes=_measure(losers, "shard_file")[1],
+        n_rows=masks.count() * runs.LENGTH,
+        stretch=["shard_file", "_run DIV 128"],
     )
-    return chosen.select("split", "outcome", "content.*", *PROVENANCE)
+    return marked.where(f"{runs.is_set('_going', runs.bit_of('shard_row'))} IS NOT TRUE")

@@ -8,16 +8,16 @@ from jetloom.functions import file_names
 from jetloom.operators import raw_quality, source_files, splitting, unpadding
 from jetloom.schema import TRAIN_ARCHIVE
 from jetloom.sources import downloads
-from jetloom.sources.tables import read_table
+from jetloom.sources.tables import Tables, read_table
 
 
-def verify_downloads(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def verify_downloads(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """Hash every downloaded volume and hold it against the published checksum."""
     digests = downloads.block_digests(read_table(spark, tables, "download_blocks"))
     return downloads.verify_volumes(digests, read_table(spark, tables, "archive_checksums"), strict)
 
 
-def fetch_resume_plan(spark: SparkSession, tables: str) -> DataFrame:
+def fetch_resume_plan(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell after a stop which volumes are done, need unpacking, or must be downloaded again."""
     return downloads.resume_plan(
         read_table(spark, tables, "archive_checksums"),
@@ -26,53 +26,53 @@ def fetch_resume_plan(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def source_file_catalog(spark: SparkSession, tables: str) -> DataFrame:
+def source_file_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the source files in the order that defines the record, and where each one starts."""
     return source_files.file_catalog(
         read_table(spark, tables, "raw_files"), read_table(spark, tables, "raw_jets")
     )
 
 
-def resolve_feature_names(spark: SparkSession, tables: str) -> DataFrame:
+def resolve_feature_names(spark: SparkSession, tables: Tables) -> DataFrame:
     """Decode each source file's column names, to find the files with another layout."""
     return source_files.resolve_names(read_table(spark, tables, "raw_files"))
 
 
-def unpad_constituents(spark: SparkSession, tables: str) -> DataFrame:
+def unpad_constituents(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the real constituents of the padded blocks, with their old and new slots."""
     return unpadding.list_constituents(read_table(spark, tables, "raw_jets"))
 
 
-def fold_class_labels(spark: SparkSession, tables: str) -> DataFrame:
+def fold_class_labels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Turn each raw jet's class flags into a label, unless they don't add up."""
     return unpadding.fold_labels(read_table(spark, tables, "raw_jets"))
 
 
-def exportable_rows(spark: SparkSession, tables: str) -> DataFrame:
+def exportable_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show every exportable jet as the record would store it, before any split is drawn."""
     return unpadding.exportable_jets(
         read_table(spark, tables, "raw_jets"), read_table(spark, tables, "raw_files")
     )
 
 
-def raw_quality_report(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def raw_quality_report(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """Count per archive the jets that break each rule for source data."""
     return raw_quality.rule_report(read_table(spark, tables, "raw_jets"), strict=strict)
 
 
-def raw_file_gate(spark: SparkSession, tables: str) -> DataFrame:
+def raw_file_gate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell whether a strict export would take each source file, and if not, why."""
     return raw_quality.file_verdicts(
         read_table(spark, tables, "raw_jets"), read_table(spark, tables, "raw_files")
     )
 
 
-def narrowing_loss_audit(spark: SparkSession, tables: str) -> DataFrame:
+def narrowing_loss_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure per column what storing the source's doubles as floats loses."""
     return raw_quality.narrowing_loss(read_table(spark, tables, "raw_jets"))
 
 
-def archive_row_numbers(spark: SparkSession, tables: str) -> DataFrame:
+def archive_row_numbers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give every jet its provenance and its row number in its archive."""
     index = splitting.index_archives(read_table(spark, tables, "raw_jets"))
     return index.addresses("row_id").selectExpr(
@@ -80,13 +80,13 @@ def archive_row_numbers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def legacy_split(spark: SparkSession, tables: str) -> DataFrame:
+def legacy_split(spark: SparkSession, tables: Tables) -> DataFrame:
     """Reproduce the published 80/20 draw: each jet's split and its place there."""
     index = splitting.index_archives(read_table(spark, tables, "raw_jets"))
     return splitting.legacy_split(index.addresses("row_id"), index.sizes.get(TRAIN_ARCHIVE, 0))
 
 
-def seeded_split_at_scale(spark: SparkSession, tables: str) -> DataFrame:
+def seeded_split_at_scale(spark: SparkSession, tables: Tables) -> DataFrame:
     """Draw an exact, ordered 80/20 split from hashes of the jets' keys, all in parallel."""
     index = splitting.index_archives(read_table(spark, tables, "raw_jets"))
     drawn = splitting.hashed_split(index.addresses("row_id"), index.sizes.get(TRAIN_ARCHIVE, 0))

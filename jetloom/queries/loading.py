@@ -10,35 +10,37 @@ from jetloom.operators import constituents, record, record_quality, scales
 from jetloom.operators.block_transform import BlockTransform, transform_split
 from jetloom.operators.record import sound_rows, split_rows
 from jetloom.plans.feature_cache import FeatureCache
+from jetloom.plans.scale_sets import normalise_raw_jets, register_scales
 from jetloom.plans.sweep import prepare_caches
+from jetloom.plans.training_arrays import export_arrays, read_arrays
 from jetloom.schema import DEFAULT_CONFIG, LoaderConfig, check_splits
-from jetloom.sources.tables import read_table
+from jetloom.sources.tables import Tables, read_table
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import load_document, save_document
 from jetloom.storage.workspace import output_folder
 
 
-def _record(spark: SparkSession, tables: str) -> DataFrame:
+def _record(spark: SparkSession, tables: Tables) -> DataFrame:
     return read_table(spark, tables, "record_jets")
 
 
-def explode_constituents(spark: SparkSession, tables: str) -> DataFrame:
+def explode_constituents(spark: SparkSession, tables: Tables) -> DataFrame:
     """Turn the ragged record into one row per constituent."""
     return constituents.explode_constituents(sound_rows(_record(spark, tables)))
 
 
-def sort_constituents(spark: SparkSession, tables: str) -> DataFrame:
+def sort_constituents(spark: SparkSession, tables: Tables) -> DataFrame:
     """Put each jet's constituents in order of falling pT, ties as stored."""
     return constituents.sort_constituents(sound_rows(_record(spark, tables)))
 
 
-def leading_constituents(spark: SparkSession, tables: str, count: int | None = 32) -> DataFrame:
+def leading_constituents(spark: SparkSession, tables: Tables, count: int | None = 32) -> DataFrame:
     """Cut or pad each jet to its ``count`` hardest constituents; None, 0 or less keeps all."""
     config = LoaderConfig(nconstituents=count)
     return constituents.leading_constituents(sound_rows(_record(spark, tables)), config)
 
 
-def dense_rebuild(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def dense_rebuild(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """Rebuild each jet's padded block. With ``strict``, a jet too wide for it is an error."""
     rows = _record(spark, tables)
     if strict:
@@ -46,7 +48,7 @@ def dense_rebuild(spark: SparkSession, tables: str, strict: bool = False) -> Dat
     return constituents.dense_blocks(sound_rows(rows))
 
 
-def one_hot_labels(spark: SparkSession, tables: str) -> DataFrame:
+def one_hot_labels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Turn each label into the one-hot row that models train against."""
     return record.one_hot_labels(split_rows(_record(spark, tables)))
 
@@ -56,13 +58,13 @@ def first_two_slots(block: np.ndarray) -> np.ndarray:
 
 
 def custom_block_transform(
-    spark: SparkSession, tables: str, transform: BlockTransform = first_two_slots
+    spark: SparkSession, tables: Tables, transform: BlockTransform = first_two_slots
 ) -> DataFrame:
     """Run a NumPy function over the dense blocks of the training split."""
     return transform_split(_record(spark, tables), "train", transform)
 
 
-def fit_scales(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def fit_scales(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Fit and save the scales, and show each with its range and as it reads back."""
     ranges = scales.fit_ranges(sound_rows(_record(spark, tables), ["train"]))
     fitted = scales.scales_from(ranges)
@@ -80,13 +82,27 @@ def fit_scales(spark: SparkSession, tables: str, output: str | None = None) -> D
     )
 
 
-def apply_saved_scales(spark: SparkSession, tables: str) -> DataFrame:
+def apply_saved_scales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Normalise the test split with each usable set of saved scales, and log the refused sets."""
     sets = scales.read_scale_sets(read_table(spark, tables, "saved_scales"))
     return scales.apply_scale_sets(sound_rows(_record(spark, tables), ["test"]), sets.usable)
 
 
-def check_loader_configs(spark: SparkSession, tables: str) -> DataFrame:
+def register_and_apply_scales(
+    spark: SparkSession, tables: Tables, output: str | None = None, scale_set: str = "fitted"
+) -> DataFrame:
+    """Save the record's scales as a named set, and normalise the raw jets from that set alone."""
+    folder = output_folder(spark, output, "registered")
+    fitted = scales.scales_from(scales.fit_ranges(sound_rows(_record(spark, tables), ["train"])))
+    earlier = read_table(spark, tables, "saved_scales")
+    registry = register_scales(earlier, scale_set, fitted, f"{folder}/scales")
+
+    saved = scales.read_scale_sets(read_table(spark, registry, "saved_scales")).require(scale_set)
+    raw = (read_table(spark, tables, name) for name in ("raw_jets", "raw_files"))
+    return normalise_raw_jets(*raw, saved, f"{folder}/jets")
+
+
+def check_loader_configs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell which configurations the record would make fail, and how large their caches are."""
     return record_quality.check_configs(
         sound_rows(_record(spark, tables)), read_table(spark, tables, "loader_configs")
@@ -95,7 +111,7 @@ def check_loader_configs(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_features(
     spark: SparkSession,
-    tables: str,
+    tables: Tables,
     output: str | None = None,
     config: LoaderConfig = DEFAULT_CONFIG,
     strict: bool = False,
@@ -108,7 +124,7 @@ def prepare_features(
 
 def load_cached_split(
     spark: SparkSession,
-    tables: str,
+    tables: Tables,
     output: str | None = None,
     split: str = "validation",
     count: int | None = 8,
@@ -121,8 +137,17 @@ def load_cached_split(
     return cache.load(split)
 
 
-def prepare_config_sweep(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def prepare_config_sweep(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Prepare a cache for every usable configuration, and summarise what each one holds."""
     configs = read_table(spark, tables, "loader_configs")
     root = output_folder(spark, output, "caches")
     return prepare_caches(_record(spark, tables), configs, root).summary()
+
+
+def export_training_arrays(
+    spark: SparkSession, tables: Tables, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the model input as ``.npy`` files in record order, and return what they hold."""
+    folder = output_folder(spark, output, "arrays")
+    export_arrays(_record(spark, tables), folder, strict=strict)
+    return read_arrays(spark, folder)

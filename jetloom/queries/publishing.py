@@ -3,74 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.operators import sharding
-from jetloom.operators.record import sound_rows
+from jetloom.operators.record import sound_rows, stored_layout
 from jetloom.operators.unpadding import exportable_jets
 from jetloom.plans import export
 from jetloom.plans.card import write_card
 from jetloom.plans.end_to_end import export_and_prepare
+from jetloom.plans.feature_cache import FeatureCache
+from jetloom.plans.layouts import all_layouts, export_layouts
 from jetloom.plans.quarantine import separate_rows
+from jetloom.plans.release import publish_release
 from jetloom.plans.reshard import reshard
 from jetloom.plans.round_trip import check_round_trip
 from jetloom.plans.upsert import upsert_jets
-from jetloom.schema import PROVENANCE, PT, ROW_KEY, SPLITS
+from jetloom.schema import PROVENANCE, PT, ROW_KEY, SPLITS, STANDARD_LAYOUT, WIDTH
 from jetloom.sources.shards import read_record
-from jetloom.sources.tables import read_table, read_table_as_stored
+from jetloom.sources.tables import Tables, read_table, read_table_as_stored
 from jetloom.storage.workspace import output_folder
 
+_STANDARD = export.ExportSettings(STANDARD_LAYOUT)
 
-def _raw_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+
+def _raw_tables(spark: SparkSession, tables: Tables) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables, "raw_jets"), read_table(spark, tables, "raw_files")
 
 
-def export_record(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def export_record(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the raw jets as a record with its card, and return the rows of its shards."""
     record_dir = output_folder(spark, output, "record")
-    export.export_record(*_raw_tables(spark, tables), record_dir)
+    export.export_record(*_raw_tables(spark, tables), record_dir, _STANDARD)
     record = read_record(spark, record_dir, SPLITS)
     write_card(record, record_dir)
     return record
 
 
-def raw_to_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def raw_to_features(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the raw jets and return the model input that is then prepared from the shards."""
     folder = output_folder(spark, output, "record-and-cache")
-    cache = export_and_prepare(*_raw_tables(spark, tables), f"{folder}/record", f"{folder}/cache")
-    return cache.load_all()
+    folders = f"{folder}/record", f"{folder}/cache"
+    return export_and_prepare(*_raw_tables(spark, tables), *folders, _STANDARD).load_all()
 
 
-def round_trip_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def round_trip_check(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Count per source file the jets that survive publishing and reloading unchanged."""
     return check_round_trip(*_raw_tables(spark, tables), output_folder(spark, output, "ragged"))
 
 
-def recount_record(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def recount_record(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Write the record's card anew from its shards, and return the card's class table."""
     record = read_table_as_stored(spark, tables, "record_jets")
     return write_card(record, output_folder(spark, output, "card"))
 
 
 def shard_plan(
-    spark: SparkSession, tables: str, targets: Sequence[int] = (sharding.SHARD_BYTES, 256 * 1024)
+    spark: SparkSession, tables: Tables, targets: Sequence[int] = (sharding.SHARD_BYTES, 256 * 1024)
 ) -> DataFrame:
     """Show the shards that each size target would give, without writing any."""
     return sharding.describe_shards(read_table(spark, tables, "record_jets"), targets)
 
 
 def reshard_record(
-    spark: SparkSession, tables: str, output: str | None = None, shard_bytes: int = 1024**2
+    spark: SparkSession, tables: Tables, output: str | None = None, shard_bytes: int = 1024**2
 ) -> DataFrame:
     """Rewrite the sound rows as even shards, and return where each jet now is."""
     record_dir = output_folder(spark, output, "resharded")
-    reshard(read_table(spark, tables, "record_jets"), record_dir, shard_bytes)
+    record = read_table(spark, tables, "record_jets")
+    layout = stored_layout(record.schema)
+    reshard(record, record_dir, shard_bytes, layout=replace(layout, width=layout.width or WIDTH))
     return read_record(spark, record_dir, SPLITS).select(*ROW_KEY, *PROVENANCE, "label", PT)
 
 
 def quarantine_record_rows(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Separate the usable rows from the rest, and trace each refused row to its source."""
     record = read_table(spark, tables, "record_jets")
@@ -78,7 +86,7 @@ def quarantine_record_rows(
     return rows.refused.select(*ROW_KEY, *PROVENANCE, "reason")
 
 
-def upsert_reissued_jets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def upsert_reissued_jets(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge the exportable raw jets into the record; no published jet changes its split."""
     merged = upsert_jets(
         sound_rows(read_table(spark, tables, "record_jets")),
@@ -86,3 +94,27 @@ def upsert_reissued_jets(spark: SparkSession, tables: str, output: str | None =
         output_folder(spark, output, "merged"),
     )
     return merged.select(*PROVENANCE, "split", "outcome", "label", "j_pt", PT)
+
+
+def publish_next_release(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Publish the record with the raw jets merged in, and return its refreshed model input.
+
+    Until the release is out, the cache serves the record as it was.
+    """
+    folder = output_folder(spark, output, "release")
+    record, cache = read_table(spark, tables, "record_jets"), FeatureCache(spark, f"{folder}/cache")
+    if cache.saved_scales is None:
+        cache.prepare(record, carry=PROVENANCE)
+    publish_release(record, *_raw_tables(spark, tables), f"{folder}/record", cache)
+    return cache.load_all()
+
+
+def export_each_layout(
+    spark: SparkSession, tables: Tables, output: str | None = None, pattern: str = "jetImage_*.h5"
+) -> DataFrame:
+    """Export source files with whatever names and width they have, one table per layout."""
+    folder = output_folder(spark, output, "layouts")
+    export_layouts(*_raw_tables(spark, tables), folder, pattern)
+    return all_layouts(spark, folder)

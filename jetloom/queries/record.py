@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.operators import counts, record, record_quality
-from jetloom.sources.tables import read_table, read_table_as_stored
+from jetloom.sources.tables import Tables, read_table, read_table_as_stored
 
 
 def scan_split(
     spark: SparkSession,
-    tables: str,
+    tables: Tables,
     splits: Sequence[str] = ("validation", "test"),
     columns: Sequence[str] = ("j1_pt", "j1_etarel", "j1_phirel", "label"),
 ) -> DataFrame:
@@ -20,53 +20,53 @@ def scan_split(
     return record.scan_splits(read_table(spark, tables, "record_jets"), splits, columns)
 
 
-def discover_splits(spark: SparkSession, tables: str) -> DataFrame:
+def discover_splits(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the splits in the data folder, and the shards that belong to none."""
     return counts.discover_splits(read_table(spark, tables, "record_jets"))
 
 
-def column_catalog(spark: SparkSession, tables: str) -> DataFrame:
+def column_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the stored columns with their roles, types and null counts."""
     return record.column_catalog(read_table_as_stored(spark, tables, "record_jets"))
 
 
-def split_class_counts(spark: SparkSession, tables: str) -> DataFrame:
+def split_class_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare the class mix of the splits."""
     return counts.class_shares(read_table(spark, tables, "record_jets"))
 
 
-def multiplicity_histogram(spark: SparkSession, tables: str) -> DataFrame:
+def multiplicity_histogram(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count jets by number of constituents, to choose or check the width."""
     return counts.multiplicity_histogram(read_table(spark, tables, "record_jets"))
 
 
-def constituent_offsets(spark: SparkSession, tables: str) -> DataFrame:
+def constituent_offsets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Index each split's constituents as one flat sequence."""
     return record.constituent_offsets(record.sound_rows(read_table(spark, tables, "record_jets")))
 
 
-def record_quality_report(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def record_quality_report(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """Count per split the rows with each defect that would stop the loader."""
     return record_quality.defect_report(read_table(spark, tables, "record_jets"), strict=strict)
 
 
-def pt_order_audit(spark: SparkSession, tables: str) -> DataFrame:
+def pt_order_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Test per shard whether constituents are stored by falling pT."""
     jets = record.sound_rows(read_table(spark, tables, "record_jets"))
     return record_quality.pt_order_audit(jets)
 
 
-def split_partition_check(spark: SparkSession, tables: str) -> DataFrame:
+def split_partition_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find source jets that are repeated, shared between splits or skipped."""
     return record_quality.partition_check(read_table(spark, tables, "record_jets"))
 
 
-def shard_set_audit(spark: SparkSession, tables: str) -> DataFrame:
+def shard_set_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find missing shards, and stale ones that a reader would take for more rows."""
     return record_quality.shard_set_audit(read_table(spark, tables, "record_jets"))
 
 
-def reconcile_record_with_sources(spark: SparkSession, tables: str) -> DataFrame:
+def reconcile_record_with_sources(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare the record with the source files as they are now, jet by jet."""
     return record_quality.reconcile(
         read_table(spark, tables, "record_jets"), read_table(spark, tables, "raw_jets")

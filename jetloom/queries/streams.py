@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.operators.scales import read_scale_sets
-from jetloom.sources.tables import read_table, stream_table
+from jetloom.sources.tables import Tables, read_table, stream_table
 from jetloom.storage.workspace import output_folder
 from jetloom.streaming import intake, shards
 from jetloom.streaming.sinks import current_rows
 
 
-def stream_hourly_intake(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_hourly_intake(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Count what lands in each hour, however late it is delivered."""
     folder = output_folder(spark, output, "hourly-intake")
     intake.track_hourly_intake(stream_table(spark, tables, "raw_jets"), folder).awaitTermination()
@@ -21,7 +21,7 @@ def stream_hourly_intake(spark: SparkSession, tables: str, output: str | None =
 
 
 def stream_file_completion(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Track which source files are whole, so that no export starts on half a file."""
     folder = output_folder(spark, output, "file-completion")
@@ -29,7 +29,7 @@ def stream_file_completion(
     return current_rows(spark, folder)
 
 
-def stream_split_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_split_counts(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep the class counts and the largest jet of each split current."""
     folder = output_folder(spark, output, "split-counts")
     shards.track_split_counts(stream_table(spark, tables, "record_jets"), folder).awaitTermination()
@@ -38,7 +38,7 @@ def stream_split_counts(spark: SparkSession, tables: str, output: str | None = N
 
 def stream_fit_scales(
     spark: SparkSession,
-    tables: str,
+    tables: Tables,
     output: str | None = None,
     counts: Sequence[int] = (8, 32, 150),
 ) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_fit_scales(
 
 
 def stream_normalise(
-    spark: SparkSession, tables: str, output: str | None = None, scale_set: str = "frozen"
+    spark: SparkSession, tables: Tables, output: str | None = None, scale_set: str = "frozen"
 ) -> DataFrame:
     """Turn arriving record rows into model input with a saved set of scales."""
     scales = read_scale_sets(read_table(spark, tables, "saved_scales")).require(scale_set)

@@ -10,86 +10,97 @@ from jetloom.models import observables, taggers
 from jetloom.operators import correlation, loader_diagnostics, profiles, ranking, sketches
 from jetloom.operators.record import flat_sound_rows, sound_rows, split_rows
 from jetloom.operators.scales import fit_ranges
+from jetloom.operators.substructure import energy_correlations, mean_images
 from jetloom.schema import SPLITS, TOP_QUARK
-from jetloom.sources.tables import read_table
+from jetloom.sources.tables import Tables, read_table
 from jetloom.storage.workspace import output_folder
 
 
-def _jets(spark: SparkSession, tables: str, *splits: str) -> DataFrame:
+def _jets(spark: SparkSession, tables: Tables, *splits: str) -> DataFrame:
     return sound_rows(read_table(spark, tables, "record_jets"), splits or SPLITS)
 
 
-def _flat_jets(spark: SparkSession, tables: str, *splits: str) -> DataFrame:
+def _flat_jets(spark: SparkSession, tables: Tables, *splits: str) -> DataFrame:
     return flat_sound_rows(read_table(spark, tables, "record_jets"), splits or SPLITS)
 
 
 def truncation_loss(
-    spark: SparkSession, tables: str, counts: Sequence[int] = (8, 16, 32, 64, 150)
+    spark: SparkSession, tables: Tables, counts: Sequence[int] = (8, 16, 32, 64, 150)
 ) -> DataFrame:
     """Weigh constituent counts: what each cuts from a class against how much it pads."""
     return loader_diagnostics.truncation_loss(_jets(spark, tables, "train"), counts)
 
 
-def slot_profile(spark: SparkSession, tables: str) -> DataFrame:
+def slot_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show per class what each slot of the sorted array holds."""
     return loader_diagnostics.slot_profile(_jets(spark, tables, "train"))
 
 
-def scale_setting_jets(spark: SparkSession, tables: str) -> DataFrame:
+def scale_setting_jets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trace the extreme values that set the scales, since one outlier can shrink a feature."""
     return loader_diagnostics.extreme_constituents(_jets(spark, tables, "train"))
 
 
-def heldout_range_check(spark: SparkSession, tables: str) -> DataFrame:
+def heldout_range_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure how far validation and test leave the range that the scales were fitted on."""
     fitted = fit_ranges(_jets(spark, tables, "train"))
     return loader_diagnostics.range_check(_jets(spark, tables, "validation", "test"), fitted)
 
 
-def feature_profile(spark: SparkSession, tables: str) -> DataFrame:
+def feature_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Profile every feature and observable by split and class."""
     return profiles.feature_profile(_flat_jets(spark, tables))
 
 
-def class_mass_spectrum(spark: SparkSession, tables: str) -> DataFrame:
+def class_mass_spectrum(spark: SparkSession, tables: Tables) -> DataFrame:
     """Histogram jet mass per split and class; misplaced labels would wash out the peaks."""
     return profiles.mass_spectrum(_flat_jets(spark, tables))
 
 
-def momentum_closure(spark: SparkSession, tables: str) -> DataFrame:
+def momentum_closure(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check that each jet's constituents add up to its own pT and mass."""
     return profiles.momentum_closure(_jets(spark, tables))
 
 
+def class_mean_images(spark: SparkSession, tables: Tables, reach: float = 0.8) -> DataFrame:
+    """Draw each class's mean image from the constituents, since the record has no images."""
+    return mean_images(_jets(spark, tables), reach=reach)
+
+
+def jet_substructure(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Derive the energy correlations that tell one-pronged jets from boson and top decays."""
+    return energy_correlations(_jets(spark, tables))
+
+
 def approx_feature_quantiles(
-    spark: SparkSession, tables: str, permilles: Sequence[int] = (1, 10, 250, 500, 750, 990, 999)
+    spark: SparkSession, tables: Tables, permilles: Sequence[int] = (1, 10, 250, 500, 750, 990, 999)
 ) -> DataFrame:
     """Estimate each feature's quantiles, to see how far its extremes lie from its bulk."""
     return sketches.feature_quantiles(_jets(spark, tables, "train"), permilles)
 
 
-def approx_column_cardinality(spark: SparkSession, tables: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate each column's distinct values, to see where a dictionary would pay."""
     return sketches.column_cardinality(split_rows(read_table(spark, tables, "record_jets")))
 
 
-def observable_correlations(spark: SparkSession, tables: str) -> DataFrame:
+def observable_correlations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Correlate every pair of observables, to find the redundant ones."""
     return correlation.pair_correlations(_flat_jets(spark, tables, "train"))
 
 
-def observable_principal_axes(spark: SparkSession, tables: str) -> DataFrame:
+def observable_principal_axes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the five directions with most of the observables' variance."""
     return observables.principal_axes(_flat_jets(spark, tables, "train"))
 
 
-def observable_separation(spark: SparkSession, tables: str) -> DataFrame:
+def observable_separation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure how well each observable alone tells each class from the rest."""
     return ranking.separation(_flat_jets(spark, tables, "train"))
 
 
 def mass_cut_working_points(
-    spark: SparkSession, tables: str, percentages: Sequence[int] = (30, 50, 80)
+    spark: SparkSession, tables: Tables, percentages: Sequence[int] = (30, 50, 80)
 ) -> DataFrame:
     """Set mass cuts on train for given top-quark efficiencies, and try them on test."""
     tops = _flat_jets(spark, tables, "train").where(f"label = {TOP_QUARK}")
@@ -97,18 +108,18 @@ def mass_cut_working_points(
     return ranking.pass_rates(_flat_jets(spark, tables, "test"), "j_mass", thresholds)
 
 
-def top_logistic_fit(spark: SparkSession, tables: str) -> DataFrame:
+def top_logistic_fit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Fit a readable model of top quarks against the rest, one weight per observable."""
     return observables.one_versus_rest(_flat_jets(spark, tables, "train"), TOP_QUARK)
 
 
-def cluster_jets(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_jets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Group the training jets without their labels, to see which classes stand apart."""
     return observables.cluster(_flat_jets(spark, tables, "train"))
 
 
 def classify_by_observables(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Train and save a tagger on the observables, and score the test split with it."""
     folder = output_folder(spark, output, "tagger")
@@ -117,7 +128,7 @@ def classify_by_observables(
 
 
 def classify_by_constituents(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Train and save a tagger on the leading constituents, and score the test split with it."""
     folder = output_folder(spark, output, "tagger")
@@ -126,7 +137,7 @@ def classify_by_constituents(
 
 
 def accuracy_by_constituent_count(
-    spark: SparkSession, tables: str, counts: Sequence[int] = (8, 16, 32)
+    spark: SparkSession, tables: Tables, counts: Sequence[int] = (8, 16, 32)
 ) -> DataFrame:
     """Compare taggers on several constituent counts by their confusion on validation."""
     return taggers.confusion_by_count(

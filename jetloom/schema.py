@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # The constituent features, in the order of the values in a slot.
 FEATURES = (
@@ -60,17 +61,28 @@ EXTRA_COLUMNS = ("label", *PROVENANCE)
 
 @dataclass(frozen=True)
 class Layout:
-    """What the two blocks of a source file hold, and thereby which columns a record has."""
+    """What the two blocks of a source file hold, and thereby which columns a record has.
+
+    ``width`` is the number of slots in a block; None stands for any number.
+    """
 
     features: tuple[str, ...] = FEATURES
     observables: tuple[str, ...] = OBSERVABLES
-    width: int = WIDTH
+    width: int | None = WIDTH
 
     @property
     def record_columns(self) -> tuple[str, ...]:
         return (*self.features, *self.observables, *EXTRA_COLUMNS)
 
 
+class RowRules(NamedTuple):
+    """What makes a record row sound. A ``LoaderConfig`` can stand in for this."""
+
+    columns: tuple[str, ...]
+    max_constituents: int | None
+    n_classes: int = N_CLASSES
+
+
 @dataclass(frozen=True)
 class LoaderConfig:
     """How record rows become model input.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 BROADCAST_BYTES = "spark.jetloom.broadcastBytes"
 SINGLE_TASK_ROWS = "spark.jetloom.singleTaskRows"
@@ -13,6 +15,8 @@ SINGLE_TASK_ROWS = "spark.jetloom.singleTaskRows"
 JETS_PER_TASK = 100_000
 NARROW_ROWS_PER_TASK = 4_000_000
 
+_CONCURRENT_JOBS = 16
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -28,7 +32,7 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Whole record rows generate methods longer than this, which the JVM optimises badly or never.
     "spark.sql.codegen.hugeMethodLimit": "6000",
-    # The intake streams remember every jet's key, which would outgrow a store on the heap.
+    # The intake streams remember every jet, in one bit, which could outgrow a store on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -67,3 +71,10 @@ def fits_one_task(spark: SparkSession, rows: int) -> bool:
 def tasks_for(spark: SparkSession, rows: int, per_task: int = NARROW_ROWS_PER_TASK) -> int:
     """Enough tasks to use all cores and to give none more than ``per_task`` rows."""
     return max(spark.sparkContext.defaultParallelism, -(-rows // per_task))
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run a function that starts Spark jobs on several items at once, and return its results."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [each.result() for each in started]

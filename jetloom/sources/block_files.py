@@ -15,6 +15,7 @@ from jetloom.frames import aggregate
 from jetloom.schema import ARCHIVES, FILE_KEY, SOURCE_FILE_GLOB
 from jetloom.sources import containers
 from jetloom.storage.paths import SharedPath, task_filesystem
+from jetloom.storage.stamps import folder_stamp
 
 PART_BYTES = 128 * 1024**2
 
@@ -29,6 +30,11 @@ class SourceFolder(NamedTuple):
     raw_files: DataFrame
 
 
+def source_version(spark: SparkSession, raw_dir: str) -> str:
+    """A text that changes whenever a file of either archive does, for resuming an export."""
+    return repr([folder_stamp(SharedPath(spark, raw_dir) / archive) for archive in ARCHIVES])
+
+
 def read_source_folder(
     spark: SparkSession, raw_dir: str, part_bytes: int = PART_BYTES
 ) -> SourceFolder:

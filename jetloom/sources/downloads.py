@@ -22,10 +22,10 @@ from jetloom.frames import aggregate
 from jetloom.functions import file_names, sql
 from jetloom.operators.joins import join_by_file
 from jetloom.storage.paths import SharedPath, task_filesystem
-from jetloom.storage.workspace import checkpoint
+from jetloom.storage.workspace import checkpoint, output_folder, stage
 
 _DIGESTS = "archive_file string, blocks bigint, size_bytes bigint, actual_md5 string"
-_MISMATCHES_NAMED = 10
+_MISMATCHES_IN_MESSAGE = 100
 
 
 def block_digests(blocks: DataFrame, segment_bits: int = 12) -> DataFrame:
@@ -59,7 +59,8 @@ def read_checksum_list(spark: SparkSession, path: str) -> DataFrame:
 def verify_volumes(digests: DataFrame, checksums: DataFrame, strict: bool = False) -> DataFrame:
     """Each volume's status: ``missing``, ``unlisted``, ``ok`` or ``mismatch``.
 
-    With ``strict``, a mismatch raises ``QualityError`` naming the volume and both checksums.
+    With ``strict``, a mismatch raises ``QualityError``. The error counts the mismatches, names the
+    first hundred with both checksums, and says where in the shared folder all of them are listed.
     """
     statuses = {
         "missing": "actual_md5 IS NULL",
@@ -70,13 +71,7 @@ def verify_volumes(digests: DataFrame, checksums: DataFrame, strict: bool = Fals
     volumes = digests.join(checksums, "archive_file", "full")
     if strict:
         volumes = checkpoint(volumes)
-        mismatches = volumes.where("actual_md5 <> published_md5").orderBy("archive_file")
-        problems = [
-            f"{volume.archive_file} has MD5 {volume.actual_md5}, not {volume.published_md5}"
-            for volume in mismatches.take(_MISMATCHES_NAMED)
-        ]
-        if problems:
-            raise QualityError("; ".join(problems))
+        _refuse_mismatches(volumes.where("actual_md5 <> published_md5"))
     return volumes.selectExpr(
         "archive_file",
         "coalesce(blocks, 0) AS blocks",
@@ -114,6 +109,17 @@ def resume_plan(checksums: DataFrame, blocks: DataFrame, raw_files: DataFrame) -
     )
 
 
+def _refuse_mismatches(mismatches: DataFrame) -> None:
+    if not (count := mismatches.count()):
+        return
+    spark = mismatches.sparkSession
+    report = SharedPath(spark, output_folder(spark, None, "mismatches"))
+    listed = stage(mismatches.select("archive_file", "actual_md5", "published_md5"), report)
+    first = listed.orderBy("archive_file").take(_MISMATCHES_IN_MESSAGE)
+    named = "; ".join("{} has MD5 {}, not {}".format(*volume) for volume in first)
+    raise QualityError(f"{count} volumes differ from their checksums, all listed in {report}: {named}")
+
+
 def _segments(batches: Batches) -> Iterator[tuple[str, int, bytes]]:
     for batch in batches:
         payloads = batch["payloads"]

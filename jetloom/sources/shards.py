@@ -1,8 +1,9 @@
 """A record on disk: ``<record>/data/<split>-<index>-of-<count>.parquet``.
 
 Many files cannot be exchanged at once. New shards are therefore written under ``_publications``,
-together with a list of the moves to make. From then on the exchange can always be completed, and
-until it is, ``read_record`` refuses the record rather than return a part of it.
+together with the plan of their names. From then on the exchange can always be completed, and
+until it is, ``read_record`` refuses the record rather than return a part of it. Replaced shards
+are kept beside the record, in ``<record>.superseded``, so that they are never uploaded with it.
 """
 
 from __future__ import annotations
@@ -11,20 +12,22 @@ import logging
 import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple, replace
 from fnmatch import fnmatchcase
 from functools import partial
-from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jetloom.batches import Batches, map_batches
 from jetloom.errors import MissingDataError, require_present
 from jetloom.frames import small_frame
 from jetloom.functions.file_names import shard_glob
-from jetloom.operators.sharding import ShardPlan
-from jetloom.schema import PROVENANCE, SPLITS, check_splits
+from jetloom.operators.sharding import ShardPlan, shard_number
+from jetloom.schema import PROVENANCE, PT, SPLITS, Layout, check_splits
+from jetloom.session import tasks_for
 from jetloom.storage.paths import SharedPath, task_filesystem
 from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
 
@@ -32,7 +35,7 @@ log = logging.getLogger(__name__)
 
 DATA = "data"
 PUBLICATIONS = "_publications"
-SUPERSEDED = "_superseded"
+SUPERSEDED = ".superseded"
 
 # Small row groups let a reader fetch a few rows cheaply, helped by the page index that Spark
 # always writes. Only the file name repeats enough to gain from a dictionary.
@@ -43,6 +46,13 @@ SHARD_FORMAT = {
     "parquet.enable.dictionary#source_file": "true",
 }
 
+# Where a row lies, in a scan of the shards themselves.
+ADDRESS = (
+    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS shard_file",
+    "_metadata.row_index AS shard_row",
+)
+
+_FILES_PER_TASK = 1000
 _FINISHED = "_finished"
 _PART_FILE = re.compile(r"part-(\d+)-.*\.parquet")
 _PARALLEL_MOVES = 16
@@ -51,7 +61,8 @@ _PARALLEL_MOVES = 16
 def read_record(spark: SparkSession, record_dir: str, splits: Sequence[str] = ()) -> DataFrame:
     """Read shards, adding each row's ``shard_file`` and ``shard_row``.
 
-    Each of ``splits`` must have shards. Without ``splits``, those that are there are read.
+    Each of ``splits`` must have shards. Without ``splits``, those that are there are read. The
+    width that the record was published with is noted in the schema, for ``stored_layout``.
     """
     record = SharedPath(spark, record_dir)
     if _unfinished_publication(record):
@@ -66,32 +77,51 @@ def read_record(spark: SparkSession, record_dir: str, splits: Sequence[str] = ()
     check_splits(*splits)
     require_present(splits, found, f"shards in {data} of split")
     shards = spark.read.option("pathGlobFilter", shard_glob("{" + ",".join(splits) + "}"))
-    return shards.parquet(str(data)).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS shard_file",
-        "_metadata.row_index AS shard_row",
-        "*",
-    )
+    rows = shards.parquet(str(data)).selectExpr(*ADDRESS, "*")
+    layout = saved_layout(spark, record_dir)
+    return rows.withMetadata(PT, {"width": layout.width}) if layout and layout.width else rows
+
+
+def saved_layout(spark: SparkSession, record_dir: str) -> Layout | None:
+    """The layout that a record was last published with; None if it came from elsewhere."""
+    latest = latest_version(SharedPath(spark, record_dir) / PUBLICATIONS)
+    if latest is None or latest.manifest.get("layout") is None:
+        return None
+    features, observables, width = latest.manifest["layout"]
+    return Layout(tuple(features), tuple(observables), width)
 
 
 def publish_splits(
-    rows: DataFrame, columns: Sequence[str], plans: Sequence[ShardPlan], record_dir: str
+    rows: DataFrame,
+    columns: Sequence[str],
+    plans: Sequence[ShardPlan],
+    record_dir: str,
+    *,
+    layout: Layout | None = None,
+    key: str | None = None,
 ) -> None:
     """Write the planned splits as ordered shards, in place of the shards that they had before.
 
-    ``rows`` has ``split`` and ``pos``; ``columns`` are the expressions to store. One task writes
-    each shard. The record is touched only once all are written, so ``rows`` may be read from it.
-    Earlier shards leave ``data`` but are kept under ``_superseded``; other splits stay as they are.
+    ``rows`` has ``split`` and ``pos``; ``columns`` are the expressions to store. If ``key`` names a
+    column that orders each shard, ``pos`` need only lie in the right shard, and rows with the same
+    key are written once. ``layout`` is saved, with the largest width that any split has.
+
+    One task writes each shard. The record is touched only once all are written, so ``rows`` may be
+    read from it. Other splits stay as they are.
     """
     record = SharedPath(rows.sparkSession, record_dir)
     finish_publication(record.spark, record_dir)
+    others = [split for split in SPLITS if split not in {plan.split for plan in plans}]
+    if layout and layout.width and _shards_of(others, (record / DATA).names()):
+        earlier = saved_layout(record.spark, record_dir)
+        width = max(earlier.width, layout.width) if earlier and earlier.width else None
+        layout = replace(layout, width=width)
     folder = new_version_folder(record / PUBLICATIONS, latest_version(record / PUBLICATIONS))
-    parts = _write_shards(rows, columns, plans, folder / DATA)
-    names = (name for plan in plans for name in plan.names)
-    exchange = {
-        "leaving": _files_of([plan.split for plan in plans], record),
-        "arriving": dict(zip(parts, names, strict=True)),
-    }
-    _exchange(record, commit_version(folder, exchange))
+    ordered = order_into_shards(rows, columns, plans, key)
+    ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder / DATA))
+    if len(_parts(folder / DATA)) != sum(plan.shards for plan in plans):
+        raise MissingDataError("some planned shards got no rows; the input changed meanwhile")
+    _exchange(record, commit_version(folder, {"plans": plans, "layout": layout and astuple(layout)}))
     for plan in plans:
         log.info("split %s: %d jets in %d shards", plan.split, plan.jets, plan.shards)
 
@@ -111,46 +141,70 @@ def _unfinished_publication(record: SharedPath) -> Version | None:
 def _exchange(record: SharedPath, publication: Version) -> None:
     """Make the moves that are still open. All old shards leave before any new one arrives."""
     data, incoming = record / DATA, publication.folder / DATA
-    kept = record / SUPERSEDED / publication.folder.name / DATA
-    arriving, leaving = publication.manifest["arriving"], set(publication.manifest["leaving"])
-    waiting = arriving.keys() & incoming.names()
+    kept = record.beside(SUPERSEDED) / publication.folder.name / DATA
+    plans = [ShardPlan(*plan) for plan in publication.manifest["plans"]]
+    names, waiting = [name for plan in plans for name in plan.names], _parts(incoming)
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        if len(waiting) == len(arriving):
-            leaving &= set(data.names())
+        if len(waiting) == len(names):
+            leaving = _files_of([plan.split for plan in plans], data.names())
             list(pool.map(lambda name: (data / name).move_to(kept / name), leaving))
-        list(pool.map(lambda part: (incoming / part).move_to(data / arriving[part]), waiting))
+        list(pool.map(lambda at: (incoming / waiting[at]).move_to(data / names[at]), waiting))
     (publication.folder / _FINISHED).write_text("")
 
 
-def _write_shards(
-    rows: DataFrame, columns: Sequence[str], plans: Sequence[ShardPlan], folder: SharedPath
-) -> list[str]:
-    """Write one file per planned shard, and return their names in the order of the plans."""
-    *firsts, count = accumulate((plan.shards for plan in plans), initial=0)
-    cases = " ".join(
-        f"WHEN '{plan.split}' THEN {first} + pos DIV {plan.per_shard}"
-        for plan, first in zip(plans, firsts)
-    )
-    ordered = (
-        rows.selectExpr(f"int(CASE split {cases} END) AS _shard", "pos AS _pos", *columns)
-        .repartitionById(count, "_shard")
-        .sortWithinPartitions("_pos")
-        .drop("_shard", "_pos")
-    )
-    ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder))
-    parts = filter(None, map(_PART_FILE.fullmatch, folder.names()))
-    return [part[0] for part in sorted(parts, key=lambda part: int(part[1]))]
+def _parts(folder: SharedPath) -> dict[int, str]:
+    """The files that Spark wrote into a folder, by the number of the task."""
+    return {int(part[1]): part[0] for part in map(_PART_FILE.fullmatch, folder.names()) if part}
+
+
+def order_into_shards(
+    rows: DataFrame, columns: Sequence[str], plans: Sequence[ShardPlan], key: str | None = None
+) -> DataFrame:
+    """One sorted partition per planned shard, in the order of the plans; one shuffle."""
+    shard = f"{shard_number(plans)} AS _shard"
+    dealt = rows.selectExpr(shard, f"{key or 'pos'} AS _key", *columns)
+    dealt = dealt.repartitionById(sum(plan.shards for plan in plans), "_shard")
+    if key:
+        is_copy = F.expr("_key <=> lag(_key) OVER (PARTITION BY _shard ORDER BY _key)")
+        dealt = dealt.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+    return dealt.sortWithinPartitions("_shard", "_key").drop("_shard", "_key", "_is_copy")
+
+
+def data_files(spark: SparkSession, record_dir: str) -> DataFrame:
+    """The name of everything in a record's data folder, hidden files too, spread over tasks."""
+    names = (SharedPath(spark, record_dir) / DATA).names()
+    files = small_frame(spark, zip(names), "shard_file string")
+    return files.repartition(tasks_for(spark, len(names), _FILES_PER_TASK), "shard_file")
+
+
+def open_parquet(filesystem: pa.fs.FileSystem, path: str) -> pq.ParquetFile | None:
+    """Read a file's footer inside a task; None if it is a folder or no Parquet file."""
+    if not filesystem.get_file_info(path).is_file:
+        return None
+    try:
+        return pq.ParquetFile(filesystem.open_input_file(path))
+    except pa.ArrowInvalid:
+        return None
+    except OSError as error:
+        if "deserialize thrift" not in str(error):
+            raise
+        return None
+
+
+def missing_columns(shard: pq.ParquetFile, wanted: Iterable[str]) -> list[str]:
+    """The columns that a file lacks. Like Spark, this ignores case."""
+    stored = {name.lower() for name in shard.schema_arrow.names}
+    return [name for name in wanted if name.lower() not in stored]
 
 
 def shard_inventory(spark: SparkSession, record_dir: str) -> DataFrame:
     """Every file in a record's data folder, with its number of jets and its first jet's source.
 
-    Tasks read only the footer and the first page of two columns.
+    Tasks read only the footer and the first page of two columns. What a file lacks is null.
     """
-    data = SharedPath(spark, record_dir) / DATA
     return map_batches(
-        small_frame(spark, [(file.name,) for file in data.files()], "shard_file string"),
-        partial(_peek_into_files, data.uri),
+        data_files(spark, record_dir),
+        partial(_peek_into_files, (SharedPath(spark, record_dir) / DATA).uri),
         "shard_file string, jets bigint, first_source_file string, first_source_row bigint",
     )
 
@@ -159,14 +213,13 @@ def _peek_into_files(folder_uri: str, batches: Batches) -> Batches:
     filesystem, folder = task_filesystem(folder_uri)
     for batch in batches:
         for name in batch["shard_file"].to_pylist():
-            with pq.ParquetFile(f"{folder}/{name}", filesystem=filesystem) as shard:
-                head = next(shard.iter_batches(1, columns=list(PROVENANCE)), None)
-                first = head.to_pylist()[0] if head else {}
-                jets = shard.metadata.num_rows
+            shard = open_parquet(filesystem, f"{folder}/{name}")
+            head = shard and next(shard.iter_batches(1, columns=list(PROVENANCE)), None)
+            first = head.to_pylist()[0] if head and head.num_columns else {}
             yield pa.record_batch(
                 {
                     "shard_file": [name],
-                    "jets": [jets],
+                    "jets": pa.array([shard and shard.metadata.num_rows], pa.int64()),
                     "first_source_file": pa.array([first.get("source_file")], pa.string()),
                     "first_source_row": pa.array([first.get("source_row")], pa.int64()),
                 }
@@ -177,7 +230,7 @@ def _shards_of(splits: Sequence[str], names: Iterable[str]) -> list[str]:
     return [name for name in names if any(fnmatchcase(name, shard_glob(split)) for split in splits)]
 
 
-def _files_of(splits: Sequence[str], record: SharedPath) -> list[str]:
+def _files_of(splits: Sequence[str], names: Sequence[str]) -> set[str]:
     """The splits' shards, with the checksum files that Hadoop tools may have left beside them."""
-    shards = _shards_of(splits, (record / DATA).names())
-    return shards + [f".{name}.crc" for name in shards]
+    shards = _shards_of(splits, names)
+    return {*shards, *(f".{name}.crc" for name in shards)}.intersection(names)

@@ -1,10 +1,36 @@
-"""The landing tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
+"""The landing tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
+
+A record's own folder can stand in for the folder of ``record_jets``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from jetloom.errors import MissingDataError, require_present
+from jetloom.functions import sql
+from jetloom.functions.file_names import shard_glob
+from jetloom.schema import EXTRA_COLUMNS, PT, SPLITS, STANDARD_LAYOUT, Layout
+from jetloom.sources.shards import ADDRESS, DATA, read_record
+from jetloom.storage.paths import SharedPath
+
+# One folder for all tables, or a folder for each table by its name.
+Tables = str | Mapping[str, str]
+
+
+def record_schema(layout: Layout) -> str:
+    """The columns that a shard stores, with their types."""
+    return ", ".join(
+        [
+            *(f"{sql.name(feature)} array<float>" for feature in layout.features),
+            *(f"{sql.name(observable)} float" for observable in layout.observables),
+            "label tinyint, source_file string, source_row bigint",
+        ]
+    )
 
-from jetloom.schema import FEATURES, OBSERVABLES
 
 SCHEMAS = {
     "raw_jets": (
@@ -15,14 +41,7 @@ SCHEMAS = {
         "file_name string, archive_dir string, archive_file string,"
         " constituent_names array<binary>, jet_names array<binary>"
     ),
-    "record_jets": ", ".join(
-        [
-            "shard_file string, shard_row bigint",
-            *(f"{feature} array<float>" for feature in FEATURES),
-            *(f"{observable} float" for observable in OBSERVABLES),
-            "label tinyint, source_file string, source_row bigint",
-        ]
-    ),
+    "record_jets": f"shard_file string, shard_row bigint, {record_schema(STANDARD_LAYOUT)}",
     "download_blocks": "archive_file string, block_no bigint, payload binary",
     "archive_checksums": "archive_file string, archive_dir string, published_md5 string",
     "loader_configs": (
@@ -35,21 +54,78 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table by its declared schema, which leaves out what no job needs, such as images."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """Read a table by its declared schema, which leaves out what no job needs, such as images.
 
+    A declared column that the files lack is an error. A record folder is read as it is stored.
+    """
+    folder = _folder_of(spark, tables, name)
+    if _is_record(folder, name):
+        return _read_shards(folder)
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if any(not file.startswith(("_", ".")) for file in (folder / f"{name}.parquet").names()):
+        stored = spark.read.parquet(f"{folder}/{name}.parquet")
+        _require_columns(table.columns, stored, folder / f"{name}.parquet")
+    return table
 
-def read_table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def read_table_as_stored(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """Read a table with whatever columns its files have."""
+    folder = _folder_of(spark, tables, name)
+    if _is_record(folder, name):
+        return _read_shards(folder)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, tables: Tables, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read a table as a stream of the files that arrive in it."""
+    folder, schema = _folder_of(spark, tables, name), read_table(spark, tables, name).schema
+    if _is_record(folder, name):
+        return stream_record(spark, str(folder), schema[len(ADDRESS) :], files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if (folder / f"{name}.parquet" / "_spark_metadata").exists():
+        return reader.parquet(f"{folder}/{name}.parquet")
     # The stream source takes folders and patterns only; this pattern also matches a single file.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def stream_record(
+    spark: SparkSession,
+    record_dir: str,
+    columns: StructType | None = None,
+    files_per_batch: int = 10_000,
+) -> DataFrame:
+    """``read_record`` as a stream of the shards that arrive; other files are ignored.
+
+    ``columns`` are those of the shards that are there already, unless they are given.
+    """
+    columns = columns or read_record(spark, record_dir).schema[len(ADDRESS) :]
+    reader = spark.readStream.schema(columns).options(
+        maxFilesPerTrigger=files_per_batch, pathGlobFilter=shard_glob("{" + ",".join(SPLITS) + "}")
+    )
+    return reader.parquet(f"{record_dir}/{DATA}").selectExpr(*ADDRESS, "*")
+
+
+def _folder_of(spark: SparkSession, tables: Tables, name: str) -> SharedPath:
+    folder = tables.get(name) if isinstance(tables, Mapping) else tables
+    if folder is None:
+        raise MissingDataError(f"no folder was given for the table {name}")
+    return SharedPath(spark, folder)
+
+
+def _is_record(folder: SharedPath, name: str) -> bool:
+    is_table = name != "record_jets" or (folder / f"{name}.parquet").exists()
+    return not is_table and (folder / DATA).exists()
+
+
+def _read_shards(folder: SharedPath) -> DataFrame:
+    record = read_record(folder.spark, str(folder))
+    _require_columns([PT, *EXTRA_COLUMNS], record, folder / DATA)
+    return record
+
+
+def _require_columns(wanted: Iterable[str], stored: DataFrame, path: SharedPath) -> None:
+    """Spark would read a missing column as nulls, and a filter on it would then drop every row."""
+    require_present(wanted, {name.lower() for name in stored.columns}, f"column in {path} named")

@@ -6,26 +6,17 @@ Nothing here overwrites a file, and the only folder ever deleted is one that
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from typing import Any
 
 import pyarrow.fs
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import DataFrame, SparkSession
-
-
-class FileInfo(NamedTuple):
-    name: str
-    size: int
-    modified: int
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -48,6 +39,10 @@ class SharedPath:
     def with_name(self, name: str) -> SharedPath:
         return SharedPath(self.spark, self._text.removesuffix(self.name) + name)
 
+    def beside(self, ending: str) -> SharedPath:
+        """The path next to this one whose name has this ending added."""
+        return SharedPath(self.spark, self._filesystem.makeQualified(self._path).toString() + ending)
+
     @property
     def uri(self) -> str:
         """The absolute form with its scheme, which ``task_filesystem`` can open."""
@@ -73,16 +68,13 @@ class SharedPath:
         return self._filesystem.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it is absent."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
-    def files(self) -> list[FileInfo]:
-        """The files directly in this folder, sorted by name."""
-        return sorted(
-            FileInfo(entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
-            for entry in self._entries()
-            if entry.isFile()
-        )
+        """The names in this folder, sorted; none if it is absent. They leave the JVM as one text."""
+        if not self.exists():
+            return []
+        jvm, entries = self.spark._jvm, self._filesystem.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def footprint(self) -> list[int]:
         """The number of files and of bytes at or under this path."""
@@ -132,9 +124,6 @@ class SharedPath:
         finally:
             self._filesystem.delete(folder._path, True)
 
-    def _entries(self) -> list:
-        return list(self._filesystem.listStatus(self._path)) if self.exists() else []
-
 
 def unique_token() -> str:
     return uuid.uuid4().hex
@@ -143,21 +132,3 @@ def unique_token() -> str:
 def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a ``SharedPath.uri``, for use inside Python tasks."""
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
-def input_files(frame: DataFrame) -> Iterator[tuple[str, FileInfo]]:
-    """The folder and the details of each file that a frame reads, in order."""
-    names_by_folder = defaultdict(set)
-    for uri in frame.inputFiles():
-        folder, _, name = unquote(uri).rpartition("/")
-        names_by_folder[folder].add(name)
-    for folder, names in sorted(names_by_folder.items()):
-        for file in SharedPath(frame.sparkSession, folder).files():
-            if file.name in names:
-                yield folder, file
-
-
-def input_stamp(*frames: DataFrame) -> str:
-    """A digest of the names, sizes and times of the files behind some frames; reads no data."""
-    listing = json.dumps([list(input_files(frame)) for frame in frames])
-    return hashlib.sha256(listing.encode()).hexdigest()

@@ -15,6 +15,7 @@ from jetloom.storage.versions import (
     current_version,
     latest_version,
     new_version_folder,
+    version_folder,
 )
 
 _ROWS = "rows"
@@ -26,8 +27,11 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._root = SharedPath(spark, folder)
 
-    def exists(self) -> bool:
-        return latest_version(self._root) is not None
+    @property
+    def versions(self) -> int:
+        """How often the table has been written."""
+        latest = latest_version(self._root)
+        return latest.number if latest else 0
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         folder = new_version_folder(self._root, latest_version(self._root))
@@ -78,7 +82,8 @@ class KeyedTable:
         return rows.drop("_part")
 
     def _read_parts(self, version: Version) -> DataFrame:
-        folders = [str(self._root / part / _ROWS) for part in version.manifest["parts"]]
+        parts = version.manifest["parts"]
+        folders = [str(version_folder(self._root, part) / _ROWS) for part in parts]
         return self._root.spark.read.schema(version.manifest["schema"]).parquet(*folders)
 
 

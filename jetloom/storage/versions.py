@@ -1,7 +1,8 @@
 """Outputs that are replaced all at once.
 
 Each run writes into a new folder and adds a manifest as its last step. Readers take the newest
-folder that has one, so they never see half a run, and earlier versions stay intact.
+folder that has one, so they never see half a run, and earlier versions stay intact. From the
+thousandth on, versions lie in one folder per thousand, so finding the newest never lists them all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from jetloom.storage.paths import SharedPath, unique_token
 
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d{9})-[0-9a-f]+")
+_GROUP_NAME = re.compile(r"versions-from-\d{9}")
+_GROUP_SIZE = 1000
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,11 @@ class Version:
 
 def latest_version(root: SharedPath) -> Version | None:
     """The newest committed version under ``root``, if there is one."""
-    for name in filter(_VERSION_NAME.fullmatch, reversed(root.names())):
+    names = root.names()[::-1]
+    for name in filter(_GROUP_NAME.fullmatch, names):
+        if version := latest_version(root / name):
+            return version
+    for name in filter(_VERSION_NAME.fullmatch, names):
         manifest = root / name / MANIFEST
         if manifest.exists():
             return Version(root / name, manifest.read_json())
@@ -47,7 +54,13 @@ def current_version(root: SharedPath) -> Version:
 def new_version_folder(root: SharedPath, previous: Version | None) -> SharedPath:
     """Name the folder of the version after ``previous``; no other run can get the same name."""
     number = previous.number + 1 if previous else 1
-    return root / f"v{number:09d}-{unique_token()[:12]}"
+    return version_folder(root, f"v{number:09d}-{unique_token()[:12]}")
+
+
+def version_folder(root: SharedPath, name: str) -> SharedPath:
+    """Where under ``root`` the version of this name lies."""
+    first = int(_VERSION_NAME.fullmatch(name)[1]) // _GROUP_SIZE * _GROUP_SIZE
+    return root / f"versions-from-{first:09d}" / name if first else root / name
 
 
 def commit_version(folder: SharedPath, manifest: dict[str, Any]) -> Version:

@@ -1,14 +1,19 @@
 """Watch raw jets land.
 
-A jet can be delivered again after any length of time, so no watermark applies and the state keeps
-every jet's key. The recommended session settings put that state in RocksDB.
+A jet can be delivered again after any length of time, so no watermark applies. The state has one
+bit per jet, in one mask per run of a file's rows. The recommended settings put it in RocksDB.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jetloom.batches import Batches, map_batches
 from jetloom.frames import aggregate
@@ -20,6 +25,9 @@ from jetloom.streaming.sinks import keep_current
 # A source file's full name: its run, its first jet and the jet after its last.
 _NUMBERED_FILE = sql.string(r"\AjetImage_[0-9]{1,18}_150p_([0-9]{1,18})_([0-9]{1,18})\.h5\z")
 _HOUR_MICROS = 3600 * 10**6
+_RUN_BITS = 13
+# Stands for null on the way through pandas, which would turn a column with nulls into floats.
+_NONE = f"{-(2**63) + 1}L"
 
 
 def track_hourly_intake(
@@ -31,14 +39,14 @@ def track_hourly_intake(
     jets = with_slots(raw_jets.where("landed_at IS NOT NULL"), layout).selectExpr(
         *JET_KEY,
         f"{landed} - pmod({landed}, {_HOUR_MICROS}) AS hour",
-        f"if({reason} IS NULL, size(slots), NULL) AS valid_slots",
+        f"if({reason} IS NULL, size(slots), {_NONE}) AS valid_slots",
     )
     hours = aggregate(
         _first_deliveries(jets),
         ["archive_dir", "timestamp_micros(hour) AS hour_start"],
         "count(*) AS jets",
-        "count_if(valid_slots IS NULL) AS invalid_jets",
-        "coalesce(sum(valid_slots), 0) AS n_constituents",
+        "count_if(valid_slots < 0) AS invalid_jets",
+        "sum(greatest(valid_slots, 0)) AS n_constituents",
     )
     return keep_current(hours, ["archive_dir", "hour_start"], folder, every)
 
@@ -47,11 +55,12 @@ def track_file_completion(
     raw_jets: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep, per source file, the jets that have arrived against those that its name announces."""
+    landed = f"coalesce(unix_micros(landed_at), {_NONE}) AS landed"
     files = aggregate(
-        _first_deliveries(source_jets(raw_jets).select(*JET_KEY, "landed_at")),
+        _first_deliveries(source_jets(raw_jets).selectExpr(*JET_KEY, landed)),
         FILE_KEY,
         "count(*) AS jets",
-        "max(landed_at) AS last_landed_at",
+        f"timestamp_micros(max(nullif(landed, {_NONE}))) AS last_landed_at",
     )
     first, end = (
         f"try_cast(regexp_extract(file_name, {_NUMBERED_FILE}, {at}) AS bigint)" for at in (1, 2)
@@ -75,10 +84,28 @@ def track_file_completion(
 def _first_deliveries(jets: DataFrame) -> DataFrame:
     """Each jet once.
 
-    A streaming ``dropDuplicates`` has no map-side step, so a flood of copies of one jet would all
-    go to one task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    A stateful step has no map-side part, so a flood of copies of one jet would all go to one task.
+    Copies within an Arrow batch are therefore dropped before the shuffle.
     """
-    return map_batches(jets, _distinct_rows, jets.schema).dropDuplicates(list(JET_KEY))
+    jets = map_batches(jets, _distinct_rows, jets.schema)
+    jets = jets.selectExpr("*", f"shiftright(source_row, {_RUN_BITS}) AS run")
+    return jets.groupBy(*FILE_KEY, "run").applyInPandasWithState(
+        _unseen_jets, jets.schema, "mask binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _unseen_jets(
+    run: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    seen = np.zeros(2**_RUN_BITS, bool)
+    if state.exists:
+        saved = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+        seen[: len(saved)] = saved
+    for jets in deliveries:
+        places, firsts = np.unique(jets["source_row"].to_numpy() % len(seen), return_index=True)
+        yield jets.iloc[firsts[~seen[places]]]
+        seen[places] = True
+    state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
 
 
 def _distinct_rows(batches: Batches) -> Batches:

@@ -12,7 +12,7 @@ from jetloom.functions import labels, ragged, sql
 from jetloom.operators.record import sound_rows, split_rows
 from jetloom.operators.scales import Scales, model_input, range_measures
 from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, LoaderConfig, scale_kind
-from jetloom.streaming.sinks import append_by_split, keep_current, table_folder
+from jetloom.streaming.sinks import append_rows, keep_current, table_folder
 
 _MODEL_INPUT = (
     "shard_file string, shard_row bigint, x array<array<float>>, y array<float>, reason string,"
@@ -74,7 +74,8 @@ def normalise_arrivals(
     config: LoaderConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     """Append ``x`` and ``y`` of each sound row under frozen scales, and quarantine the others."""
-    return append_by_split(model_input(split_rows(record), scales, config), folder, every)
+    rows = model_input(split_rows(record), scales, config)
+    return append_rows(rows, table_folder(folder), folder, every, partition_by=["split"])
 
 
 def normalised_rows(spark: SparkSession, folder: str) -> DataFrame:

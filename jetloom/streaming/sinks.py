@@ -9,15 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jetloom.storage.tables import KeyedTable
 
+_WATERMARK_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+
 
 def keep_current(
     aggregates: DataFrame, keys: Sequence[str], folder: str, every: str | None
 ) -> StreamingQuery:
-    """Keep one current row per key of a streaming aggregation; each batch writes what changed."""
+    """Keep one current row per key of a streaming aggregation; each batch writes what changed.
+
+    Spark refuses an aggregation after a stateful step lest a watermark drop that step's output.
+    These streams have no watermark, so that check is off while they start.
+    """
     table = KeyedTable(aggregates.sparkSession, table_folder(folder))
     table.open(aggregates.schema, keys)
     writer = aggregates.writeStream.outputMode("update")
-    return _start(writer.foreachBatch(lambda rows, _: table.upsert(rows)), folder, every)
+    settings = aggregates.sparkSession.conf
+    before = settings.get(_WATERMARK_CHECK)
+    settings.set(_WATERMARK_CHECK, False)
+    try:
+        return _start(writer.foreachBatch(lambda rows, _: table.upsert(rows)), folder, every)
+    finally:
+        settings.set(_WATERMARK_CHECK, before)
 
 
 def current_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +37,12 @@ def current_rows(spark: SparkSession, folder: str) -> DataFrame:
     return KeyedTable(spark, table_folder(folder)).read()
 
 
-def append_by_split(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Append rows to a Parquet table partitioned by split, each exactly once."""
-    writer = rows.writeStream.format("parquet").partitionBy("split")
-    return _start(writer.option("path", table_folder(folder)), folder, every)
+def append_rows(
+    rows: DataFrame, table: str, folder: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append rows to the Parquet table at the path ``table``, each exactly once."""
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    return _start(writer.option("path", table), folder, every)
 
 
 def table_folder(folder: str) -> str:

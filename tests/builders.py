@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from jetloom.schema import FEATURES, OBSERVABLES, POSITIVE_FEATURES, PT, WIDTH
+from jetloom.schema import FEATURES, OBSERVABLES, POSITIVE_FEATURES, PT, ROW_KEY, WIDTH
 from jetloom.sources import containers
 
 NAN, INF = float("nan"), float("inf")
@@ -151,6 +151,16 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_shards(folder: Path, rows: list[dict], rows_per_group: int | None = None) -> str:
+    """Lay record rows out as a record folder from elsewhere: one file per ``shard_file``."""
+    (folder / "data").mkdir(parents=True, exist_ok=True)
+    for name in {row["shard_file"] for row in rows}:
+        own = [row for row in rows if row["shard_file"] == name]
+        shard = pa.Table.from_pylist(own, pa.schema(_COLUMNS["record_jets"])).sort_by("shard_row")
+        pq.write_table(shard.drop_columns(ROW_KEY), folder / "data" / name, rows_per_group)
+    return str(folder)
+
+
 def source_datasets(jets: list[dict], names: dict) -> dict[str, np.ndarray]:
     """The datasets of the source file that holds these raw jets."""
     blocks, values = ([jet[column] for jet in jets] for column in ("constituents", "jets"))

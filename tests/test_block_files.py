@@ -6,13 +6,14 @@ from contextlib import nullcontext
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jetloom import MissingDataError, QualityError, read_source_folder
 from jetloom.operators.source_files import describe_files, infer_layout
-from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT
-from jetloom.sources import containers
+from jetloom.schema import FILE_KEY, JET_KEY, STANDARD_LAYOUT, WIDTH
+from jetloom.sources import block_files, containers
 from tests.builders import (
     NAN,
     raw_file,
@@ -44,7 +45,7 @@ def test_every_jet_is_read_once_with_its_place_in_its_file(spark, tmp_path, part
     source = read_source_folder(spark, folder, part_bytes)
 
     np.testing.assert_equal(rows_of(source.raw_jets, *JET_KEY), blocks(jets))
-    assert infer_layout(source.raw_files) == STANDARD_LAYOUT
+    assert infer_layout(source.raw_files, WIDTH) == STANDARD_LAYOUT
     described = rows_of(describe_files(*source), *FILE_KEY)
     assert [file["jets"] for file in described] == [7, 7, 0, 7, 1]
     assert (described[0]["n_constituents"], described[0]["class_jets"]) == (206, [2, 2, 1, 1, 1])
@@ -60,7 +61,7 @@ def test_one_odd_file_does_not_decide_the_layout(table):
     odd = raw_file("train", source_name(0), constituent_names=[b"j1_px"])
     usual = [raw_file("val", source_name(run)) for run in (1, 2)]
 
-    assert infer_layout(table("raw_files", [odd, *usual])) == STANDARD_LAYOUT
+    assert infer_layout(table("raw_files", [odd, *usual]), WIDTH) == STANDARD_LAYOUT
     with pytest.raises(QualityError, match="lack j1_pt"):
         infer_layout(table("raw_files", [odd]))
 
@@ -104,6 +105,45 @@ def test_hdf5_files_are_handed_to_h5py(monkeypatch):
         assert datasets == (HDF5_SIGNATURE, "r")
 
 
+@pytest.mark.parametrize("name_type", [bytes, str])
+def test_tasks_take_row_ranges_and_names_from_h5py_but_never_an_image(
+    monkeypatch, tmp_path, name_type
+):
+    key = dict(archive_dir="train", file_name=source_name(1))
+    jets, names = [raw_jet(*key.values(), row) for row in range(5)], raw_file(*key.values())
+    stored = source_datasets(jets, names)
+    for dataset in (containers.CONSTITUENT_NAMES, containers.JET_NAMES):
+        stored[dataset] = stored[dataset].astype(name_type).astype(object)
+
+    class Dataset:
+        """Like h5py's, it has a shape and gives values only when it is sliced."""
+
+        def __init__(self, values: np.ndarray):
+            self.shape, self._values = values.shape, values
+
+        def __getitem__(self, rows: slice) -> np.ndarray:
+            return self._values[rows]
+
+    class Datasets(dict):
+        def __getitem__(self, name: str) -> Dataset:
+            assert "Image" not in name
+            return Dataset(super().__getitem__(name))
+
+    stand_in = SimpleNamespace(File=lambda opened, mode: nullcontext(Datasets(stored)))
+    monkeypatch.setitem(sys.modules, "h5py", stand_in)
+    (tmp_path / "train").mkdir()
+    tmp_path.joinpath(*key.values()).write_bytes(HDF5_SIGNATURE)
+
+    def read(task, rows: list[dict]) -> list[dict]:
+        batches = task(tmp_path.as_uri(), [pa.RecordBatch.from_pylist(rows)])
+        return pa.Table.from_batches(batches).to_pylist()
+
+    halves = [{**key, "part": part, "parts": 2} for part in range(2)]
+    assert read(block_files._read_parts, halves) == blocks(jets)
+    (found,) = read(block_files._read_names, [key])
+    assert len(found) == 4 and found.items() <= names.items()
+
+
 def test_hdf5_files_read_like_npz_files(spark, tmp_path):
     h5py = pytest.importorskip("h5py")
     jets = []
@@ -115,4 +155,4 @@ def test_hdf5_files_read_like_npz_files(spark, tmp_path):
 
     source = read_source_folder(spark, str(tmp_path))
     assert rows_of(source.raw_jets, *JET_KEY) == blocks(jets)
-    assert infer_layout(source.raw_files) == STANDARD_LAYOUT
+    assert infer_layout(source.raw_files, WIDTH) == STANDARD_LAYOUT

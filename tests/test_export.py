@@ -107,9 +107,10 @@ def test_a_rerun_with_fewer_shards_sets_the_old_ones_aside(source, tmp_path):
 
     assert stored(tmp_path) == first == brute_force.export(small_archives()["raw_jets"])
     assert len(list(tmp_path.glob("data/*.parquet"))) == 3
-    (kept,) = tmp_path.glob("_superseded/*/data")
+    (kept,) = Path(f"{tmp_path}.superseded").glob("*/data")
     assert folder_state(kept) == earlier
     assert not list(tmp_path.glob("_publications/**/*.parquet"))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_exports", "_publications", "data"]
 
 
 def test_republishing_one_split_leaves_all_other_files_alone(source, table, tmp_path):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jetloom import MissingDataError, finish_publication, read_record, write_card
-from jetloom.operators.record import sound_rows
+from jetloom.operators.record import ROW_ADDRESS, sound_rows
 from jetloom.operators.sharding import ShardPlan
 from jetloom.operators.unpadding import exportable_jets
 from jetloom.plans.quarantine import separate_rows
@@ -66,7 +66,7 @@ def test_resharding_in_place_keeps_every_row_and_the_order(spark, table, tmp_pat
     assert sum(plan.shards for plan in large) < sum(plan.shards for plan in small)
 
 
-@pytest.mark.parametrize("stopped_at", ["_superseded", "record/data"], ids=["leaving", "arriving"])
+@pytest.mark.parametrize("stopped_at", [".superseded", "record/data"], ids=["leaving", "arriving"])
 def test_a_stopped_exchange_is_never_read_and_can_be_finished(
     spark, table, tmp_path, monkeypatch, stopped_at
 ):
@@ -130,7 +130,8 @@ def test_a_rerun_replaces_the_card_and_no_data(spark, table, tmp_path):
         "| `test` | 5 | 1 | 1 | 1 | 1 | 1 |\n"
     ) in card
     assert folder_state(tmp_path / "data") == shards
-    assert [kept.read_text() for kept in tmp_path.glob("_superseded/*/*.md")] == ["an earlier card"]
+    (kept,) = tmp_path.with_suffix(".superseded").glob("*/*.md")
+    assert kept.read_text() == "an earlier card"
 
 
 def test_the_card_takes_title_and_metadata_from_the_record_folder(table, tmp_path):
@@ -162,7 +163,7 @@ def test_a_repeated_or_stopped_merge_changes_no_value(spark, awkward_tables, tmp
     merged = tables.SnapshotTable(spark, str(tmp_path))
     publishing.upsert_reissued_jets(spark, awkward_tables, str(tmp_path))
     first = merged.read().toArrow()
-    assert set(first.column_names) == {"split", "outcome", *STANDARD_LAYOUT.record_columns}
+    assert set(first.column_names) == {*ROW_ADDRESS, "outcome", *STANDARD_LAYOUT.record_columns}
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "commit_version", stop)

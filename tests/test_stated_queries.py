@@ -14,6 +14,8 @@ NEED_ROWS = {
     "heldout_range_check",
     "load_cached_split",
     "prepare_features",
+    "publish_next_release",
+    "register_and_apply_scales",
     "reshard_record",
     "scan_split",
     "source_file_catalog",

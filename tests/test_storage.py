@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from jetloom import MissingDataError
-from jetloom.frames import MAX_SETTINGS_ROWS, collect_settings, small_frame, spread_small_input
-from jetloom.storage import workspace
+from jetloom.frames import MAX_SETTINGS_ROWS, collect_settings, small_frame
+from jetloom.storage import versions, workspace
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.tables import KeyedTable
 
@@ -37,7 +37,19 @@ def test_existing_files_are_never_overwritten_or_removed(spark, tmp_path):
     assert folder.names() == ["note"] and (folder / "note").read_text() == "first é"
 
 
-def test_a_keyed_table_keeps_each_keys_newest_row_across_compactions(spark, tmp_path):
+def test_finding_the_latest_version_lists_only_some_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_GROUP_SIZE", 10)
+    root = SharedPath(spark, tmp_path)
+    for number in range(1, 60):
+        versions.save_document(root, {"number": number})
+    (versions.new_version_folder(root, versions.latest_version(root)) / "half").write_text("")
+
+    assert versions.load_document(root) == {"number": 59}
+    assert len(root.names()) == 9 + 6
+
+
+def test_a_keyed_table_keeps_each_keys_newest_row_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_GROUP_SIZE", 3)
     with pytest.raises(MissingDataError):
         KeyedTable(spark, str(tmp_path)).read()
     expected = {}
@@ -56,12 +68,3 @@ def test_a_keyed_table_keeps_each_keys_newest_row_across_compactions(spark, tmp_
 def test_a_table_too_large_for_settings_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         collect_settings(spark.range(MAX_SETTINGS_ROWS + 1))
-
-
-def test_only_an_input_in_too_few_files_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for files in (1, cores):
-        path = str(tmp_path / f"{files}-files")
-        spark.range(300_000, numPartitions=files).selectExpr("xxhash64(id) AS id").write.save(path)
-        frame = spark.read.parquet(path)
-        assert (spread_small_input(frame, ["id"]) is frame) == (files == cores)

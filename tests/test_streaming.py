@@ -55,8 +55,10 @@ def test_a_table_is_empty_at_first_and_right_after_many_batches(spark, tmp_path)
     for delivery in range(18):
         add_rows(tmp_path, "raw_jets", [raw_jet(*file, delivery // 2)])
     raw_jets = stream_table(spark, str(tmp_path), "raw_jets", files_per_batch=1)
-    intake.track_file_completion(raw_jets, folder).awaitTermination()
+    job = intake.track_file_completion(raw_jets, folder)
+    job.awaitTermination()
     assert current_rows(spark, folder).collect() == [(*file, 9, 9, "complete", None)]
+    assert [state.numRowsTotal for state in job.lastProgress.stateOperators] == [1, 1]
 
 
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):

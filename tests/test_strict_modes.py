@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 
@@ -42,3 +43,16 @@ def test_bad_data_is_an_error(spark, awkward_tables, name):
 def test_clean_data_passes(spark, clean_tables, name):
     result = QUERIES[name](spark, clean_tables, strict=True)
     assert_same_rows(result, run_sql(clean_tables, statement(name)))
+
+
+def test_every_mismatch_is_accounted_for(spark, tmp_path):
+    names = [f"{number}.tar.gz" for number in range(130)]
+    tables = write_tables(
+        tmp_path,
+        download_blocks=[dict(archive_file=name, block_no=0, payload=b"x") for name in names],
+        archive_checksums=[dict(archive_file=name, published_md5="0" * 32) for name in names],
+    )
+    with pytest.raises(QualityError, match="^130 volumes") as raised:
+        QUERIES["verify_downloads"](spark, tables, strict=True)
+    listed = spark.read.parquet(re.search("listed in (.*?): ", str(raised.value))[1])
+    assert sorted(row.archive_file for row in listed.dropna().collect()) == sorted(names)
