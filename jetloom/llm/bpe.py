@@ -12,7 +12,7 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Hashable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 
 import ahocorasick
@@ -122,19 +122,33 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    tokens = pa.array(vocabulary.tokens, pa.binary())
-
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
-        joined = pc.binary_join(as_lists(tokens.take(known), list_lengths(lists)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
-
+    join = partial(_join_tokens, pa.array(vocabulary.tokens, pa.binary()))
     sheet = Worksheet(rows)
-    decoded = batch_function(rows.sparkSession, join_tokens, "binary")(F.col("token_ids"))
+    decoded = batch_function(rows.sparkSession, join, "binary")(F.col("token_ids"))
     return sheet.finish(decoded=sheet.let(decoded))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task rather than two."""
+    encoder, tokens = _Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary())
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return as_structs(token_ids=ids, decoded=_join_tokens(tokens, ids))
+
+    both = batch_function(docs.sparkSession, there_and_back, "token_ids array<int>, decoded binary")
+    sheet = Worksheet(docs)
+    result = sheet.let(both(whole_text()))
+    return sheet.finish(token_ids=result["token_ids"], decoded=result["decoded"])
+
+
+def _join_tokens(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+    joined = pc.binary_join(as_lists(tokens.take(known), list_lengths(lists)), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 class _Memo(dict):
     """The results of a function, forgotten whenever they outgrow their share of memory."""
 

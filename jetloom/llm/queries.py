@@ -155,7 +155,7 @@ def tokenize(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
         "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return bpe.encode_and_decode(docs, vocabulary).withColumns(digests).drop("decoded")
 
 
 def judge_by_labels(docs: DataFrame, labels: DataFrame, max_trusted: int = 500_000) -> DataFrame:
