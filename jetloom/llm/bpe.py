@@ -98,7 +98,7 @@ def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode texts that get appended to or edited, working only near what has changed.
 
     Adds ``token_ids`` as ``encode`` does, ``prefix_table`` (the text with the last token of each of
-    its byte prefixes) and ``n_computed`` (the entries that could not be taken over). Change ``text``
+    its byte prefixes) and ``n_computed`` (the entries that were not taken over). Change ``text``
     in the result and pass it in again. A row with no ``prefix_table`` is encoded from its start.
     """
     kind = "struct<text: string, last_tokens: array<int>>"

@@ -58,7 +58,7 @@ class LanguageModel:
 def fit_language_model(
     examples: DataFrame, docs_per_language: int = 500, lexicon_words: int = 1000
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a sample of ``docs_per_language`` whole documents each.
+    """Learn from the ``text`` and ``lang`` of about ``docs_per_language`` whole documents each.
 
     Rows without a language or without a letter are ignored, and copies count once. With no row
     left, the model knows no language. Its lexicon has each language's ``lexicon_words`` commonest

@@ -23,7 +23,7 @@ _DIGIT_BITS = 12
 
 
 class Mixture(NamedTuple):
-    """Per ``source``: its ``source_size``, its ``target`` and the whole ``epochs`` that fit into it.
+    """Per ``source``: its ``source_size``, its ``target`` and the whole ``epochs`` in that.
 
     A document is taken once more if its seeded draw is below ``cutoff`` or equal to ``filler``.
     """
@@ -73,7 +73,7 @@ def plan_mixture(
     level = _water_level(sources, capacity, budget_share * (total or 0))
     target = F.least(capacity.cast("double"), F.col("weight") * level)
     epochs = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
-    sources = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
+    sources = sources.withColumns({"target": target, "epochs": epochs}).drop("weight", "n_docs")
 
     sheet = Worksheet(sources)
     cutoffs = Facts(_cutoffs(sizes, sources, most_docs or 0, seed))

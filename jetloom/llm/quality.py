@@ -136,7 +136,8 @@ def _repeated_words(sheet: Worksheet, words: Column, window: int) -> Column:
     n_windows = F.greatest(F.size(words) - (window - 1), F.lit(0))
     windows = F.arrays_zip(*(F.slice(words, 1 + skipped, n_windows) for skipped in range(window)))
     hashes = sheet.let(F.transform(windows, lambda passage: F.xxhash64(passage)))
-    placed = F.arrays_zip(hashes, windows.alias("words"), F.sequence(F.lit(1), n_windows).alias("at"))
+    places = F.sequence(F.lit(1), n_windows)
+    placed = F.arrays_zip(hashes, windows.alias("words"), places.alias("at"))
     may_repeat = F.size(F.array_distinct(hashes)) < n_windows
     ordered = sheet.let(F.when(may_repeat, F.sort_array(placed)))
 

@@ -11,7 +11,7 @@ _DRAWS = 2**53
 
 
 def is_held_out(folds: int = 5) -> Column:
-    """Whether a row is kept from learning: the CRC-32 of its id falls in fold 0, or it has no id."""
+    """Whether a row is kept from learning: the CRC-32 of its id is in fold 0, or it has no id."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return F.coalesce(fold == 0, F.lit(True))
 

@@ -108,8 +108,8 @@ def learn_lexicon(
 
     It learns from a sample of ``docs_per_class`` toxic and as many other labelled ids, in which
     copies of a text count once. A term weighs the probability that it is a toxic one. It must be
-    among the heaviest of some toxic document, which keeps out the ordinary words of a text with many
-    near copies. The threshold is the one that misjudges the fewest of the sample.
+    among the heaviest of some toxic document, which keeps out the ordinary words of a text with
+    many near copies. The threshold is the one that misjudges the fewest of the sample.
 
     Null labels and ids are ignored. Without words of both classes, the result is ``start``.
     """
@@ -197,7 +197,7 @@ class _Matcher:
 
 
 def _likely_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The likeliest toxic terms, each with the margin of its log-odds over the least that counts."""
+    """The likeliest toxic terms, with the margins of their log-odds over the least allowed."""
     fold = batch_function(
         examples.sparkSession,
         lambda texts: pa.array(map(_terms_of, texts.to_pylist()), pa.list_(pa.string())),

@@ -41,12 +41,12 @@ def top_inner_products(
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. The result has
-    ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``. If both hold
-    integers, scores are exact bigints, which stop at that type's limits; else they are doubles.
+    ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``. If both
+    hold integers, scores are exact bigints, which stop at that type's limits; else doubles.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. A shorter vector
-    counts as padded with zeros. A repeated candidate takes a rank each time. Of queries with one id,
-    the smallest vector is searched. A task holds about ``values_per_task`` components of each side.
+    counts as padded with zeros. A repeated candidate takes a rank each time. Of queries with one
+    id, the smallest vector is searched. A task holds about ``values_per_task`` values of each side.
     """
     spark = candidates.sparkSession
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
@@ -86,7 +86,8 @@ def top_inner_products(
     no_score = F.lit(-_LARGEST if kind == "bigint" else -np.inf)
     unbounded = {"band": F.lit(first_band), "bar_score": no_score, "bar_id": F.lit(_LARGEST)}
     is_first = F.col("band") == first_band
-    leaders = checkpoint(_ranked(search(queries.withColumns(unbounded), bands.where(is_first), 1), k))
+    leaders = search(queries.withColumns(unbounded), bands.where(is_first), 1)
+    leaders = checkpoint(_ranked(leaders, k))
 
     bars = leaders.where(F.col("rank") == k).selectExpr(
         "query_id AS vec_id", "score AS bar_score", "vec_id AS bar_id"

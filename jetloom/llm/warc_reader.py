@@ -197,4 +197,5 @@ def _has_digest(content: bytes, stated: str | None) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     digest = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base32.rstrip("="))

@@ -40,7 +40,7 @@ def rank_file() -> str:
 def tokenizer() -> tiktoken.Encoding:
     lines = map(str.split, Path(rank_file()).read_text().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def quality_counts(text: str | None) -> dict:

@@ -24,7 +24,7 @@ def odd_corpus(spark, tmp_path_factory) -> str:
         spark,
         tmp_path_factory.mktemp("odd-corpus"),
         documents=rows,
-        labels=[(row[0], [1, 1, None][at % 3], [0, None, 1][at % 3]) for at, row in enumerate(rows)],
+        labels=[(row[0], *[(1, 0), (1, None), (None, 1)][at % 3]) for at, row in enumerate(rows)],
         embeddings=[(25 * at - 50, vector) for at, vector in enumerate(vectors)],
         pages=[(at - 2, [None, "http://é/a b\r\n"][at % 2], html) for at, html in enumerate(pages)],
     )

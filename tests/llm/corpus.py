@@ -37,17 +37,17 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12 345 ...",
-    "no\xa0break wide line\x1cfile\x85next",
+    "no\xa0break\u2003wide\u2028line\x1cfile\x85next",
     "ÉCOLE İstanbul K STRASSE ß ΟΔΟΣ",
     "it's they'll we'd  \n\n  x   y\t\tz   ",
-    "漢字かな交じり文 😀👩‍👩‍👧 \x00 nul",
+    "漢字かな交じり文 😀👩\u200d👩\u200d👧 \x00 nul",
     "<|endoftext|> #*$%&|<> a a a a a a a a a a a a",
     "x" * 30_000,
 ]
 
 # Names that the operators use for results or on the way to them.
 CLASHING = (
-    "_work0 _WORK1 _salt score kept words n_words fingerprint matches terms spans size copies"
+    "_work0 _WOR\u004b1 _salt score kept words n_words fingerprint matches terms spans size copies"
     " token_ids decoded n_lines count key mask root norm band page payload label toxic weight"
 ).split()
 

@@ -23,7 +23,7 @@ def vocabulary(spark):
 
 def random_texts(seed: int, count: int) -> list[str]:
     generator = random.Random(seed)
-    parts = [*"aaeethns  \n\t'019.-éя漢😀\xa0\x1ć", "'s", "'ll", "ing", "  ", "the", "==="]
+    parts = [*"aaeethns  \n\t'019.-éя漢😀\xa0\x1c\u0301", "'s", "'ll", "ing", "  ", "the", "==="]
     return ["".join(generator.choices(parts, k=generator.randrange(60))) for _ in range(count)]
 
 

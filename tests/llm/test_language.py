@@ -32,8 +32,9 @@ def test_forward_backward_equals_the_sum_over_all_paths():
             marginals[np.arange(start, stop), path] += probability
             for pair in pairwise(path):
                 pairs[pair] += probability
-    for found, expected in zip(crf.forward_backward(scores, lengths, transitions), (marginals, pairs)):
-        np.testing.assert_allclose(found, expected)
+    found_marginals, found_pairs = crf.forward_backward(scores, lengths, transitions)
+    np.testing.assert_allclose(found_marginals, marginals)
+    np.testing.assert_allclose(found_pairs, pairs)
 
 
 def test_the_gradient_is_the_slope_of_the_log_likelihood():
@@ -65,8 +66,8 @@ def test_held_out_documents_get_their_language(spark, corpus):
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
-    names = ["hidden" if zlib.crc32(str(at).encode()) % 5 == 0 else "aa" for at in range(40)]
-    rows = [(at, prose(at, 40, "aa" if n == "aa" else "cc"), n, "", 0) for at, n in enumerate(names)]
+    names = ["cc" if zlib.crc32(str(at).encode()) % 5 == 0 else "aa" for at in range(40)]
+    rows = [(at, prose(at, 40, name), name, "", 0) for at, name in enumerate(names)]
     result = queries.document_languages(spark, write_tables(spark, tmp_path, documents=rows))
     assert {row.lang_pred for row in result.collect()} == {"aa"}
 
@@ -89,4 +90,5 @@ def test_the_sample_is_bounded_and_keeps_rare_classes_whole(spark, either_size):
     counts = dict(sample.groupBy("kind").count().collect())
     assert counts.keys() == {"common", "rare"} and counts["rare"] == 30
     assert 70 < counts["common"] < 130
-    assert set(sample_per_class(rows.repartition(5), "kind", 100).collect()) == set(sample.collect())
+    again = sample_per_class(rows.repartition(5), "kind", 100)
+    assert set(again.collect()) == set(sample.collect())

@@ -32,9 +32,9 @@ def test_base_phrases_are_found_as_by_plain_search(spark, corpus):
 
 
 def test_base_phrases_at_edges_and_in_numbers(spark, tmp_path):
-    texts = ["CC-BY", "by cc", "cc cc_by by", "cc\xa0by", "public license", "license general public"]
+    texts = ["CC-BY", "by cc", "cc cc_by by", "cc\xa0by", "public license"]
     texts += ["All\nRights, reserved general public license", "all the rights reserved", "ÇC by"]
-    texts += ["cc by " * 3000, "reserved", "all rights"]
+    texts += ["cc by " * 3000, "reserved", "all rights", "license general public"]
     rows = [(at, text, None, None, None) for at, text in enumerate(texts)]
     assert_base_places(spark, write_tables(spark, tmp_path, documents=rows))
 

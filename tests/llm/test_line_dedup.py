@@ -30,7 +30,7 @@ def test_keys_ignore_ascii_case_and_outer_space_only(spark, either_size):
     lines = ["Ten chars.", " TEN CHARS.\r", "ten  chars.", "nine char", "ééééééééé", "éééééééééé"]
     lines += ["ÉÉÉÉÉÉÉÉÉÉ", "\xa0ten chars.", "", "😀" * 9, "😀" * 10, "a" + "😀" * 10]
     texts = {
-        40 - at: "\n".join([lines[at % 12], prose(at % 30, 5), "everywhere the same", lines[at % 5]])
+        40 - at: "\n".join([lines[at % 12], prose(at % 30, 5), "always the same", lines[at % 5]])
         for at in range(60)
     }
     docs = documents(spark, texts)

@@ -17,8 +17,8 @@ def labels_of(docs):
 
 
 def mixed(docs):
-    sizes = mixing.measure_sizes(docs)
-    return mixing.count_copies(docs, mixing.plan_mixture(sizes, mixing.cyclic_weights(docs, [2, 1])))
+    sizes, weights = mixing.measure_sizes(docs), mixing.cyclic_weights(docs, [2, 1])
+    return mixing.count_copies(docs, mixing.plan_mixture(sizes, weights))
 
 
 OPERATORS = {

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from jetloom.frames import aggregate
 from jetloom.llm import quality, queries
 from tests.comparing import plan_of, rows_of
 from tests.llm.brute_force import quality_counts
@@ -41,7 +42,7 @@ def test_documents_whose_labels_were_not_used_are_judged_rightly(spark, sample_t
     labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
     judged = queries.judge_by_labels(docs, labels.where("doc_id % 2 = 0"))
     unseen = judged.where("doc_id % 2 = 1 AND NOT base_failed").join(labels, "doc_id")
-    kept = dict(unseen.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    kept = dict(aggregate(unseen, ["quality"], "avg(int(kept))").collect())
     assert kept[1] == 1 and kept[0] < 0.1
     assert "Exchange" not in plan_of(judged) and "Python" not in plan_of(judged)
 

@@ -64,6 +64,7 @@ def test_one_row_of_each_group_stays(spark, either_size):
     text, other, third = (prose(seed, 3000) for seed in range(3))
     rows = [(5, text), (3, text.upper() + " more"), (None, text), (9, other), (9, other)]
     rows += [(9, third), (None, "alone"), (None, "alone"), (2, None), (1, " ")]
-    kept = simhash.drop_near_copies(small_frame(spark, rows, "doc_id bigint, text string")).collect()
+    docs = small_frame(spark, rows, "doc_id bigint, text string")
+    kept = simhash.drop_near_copies(docs).collect()
     assert len(kept) == 5
     assert set(map(tuple, kept)) == {rows[1], (9, other), (9, third), (None, "alone"), (1, " ")}

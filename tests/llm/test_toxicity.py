@@ -21,7 +21,7 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
         "id!ot": ["idiot"],
         "іdіоt": ["idiot"],
         "ｉｄｉｏｔ": ["idiot"],
-        "id​iot": ["idiot"],
+        "id\u200biot": ["idiot"],
         "10$er$$$": ["loser"],
         "$tupidest, tr@sh": ["stupid*", "trash"],
         "shut\n  up": ["shut up"],

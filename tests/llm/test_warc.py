@@ -37,7 +37,8 @@ def test_pages_come_back_whole_and_each_record_can_be_read_alone(spark, tmp_path
     html = "<p>é</p>\r\n\r\n" * 100
     rows = [(1, "http://a/x y", html), (4, "http://b/", html), (None, None, html), (2, "", None)]
     pages = with_clashing_columns(small_frame(spark, [*rows, rows[1]], SCHEMAS["pages"]))
-    assert sum(file.n_records for file in write_archives(pages, str(tmp_path / "a b")).collect()) == 5
+    written = write_archives(pages, str(tmp_path / "a b")).collect()
+    assert sum(archive.n_records for archive in written) == 5
 
     records = read_archives(list_archives(spark, str(tmp_path / "a b")), strict=True)
     records = resolve_revisits(records, "payload", "target_uri").collect()
