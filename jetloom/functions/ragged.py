@@ -90,11 +90,6 @@ def moved_count(ordered: str) -> str:
     return f"size(filter({ordered}, (item, place) -> -item.`1` <> place))"
 
 
-def pad_slots(slots: str, count: int, zero_slot: str) -> str:
-    """Fill a column of at most ``count`` slots up to that count."""
-    return f"concat({slots}, array_repeat({zero_slot}, {count} - size({slots})))"
-
-
 def dense(constituents: str, values: Sequence[str], slots: int, value_type: str) -> str:
     """``x[slot][place]`` from a column of constituent structs, filled up with zero slots.
 

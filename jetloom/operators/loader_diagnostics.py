@@ -83,8 +83,8 @@ def extreme_constituents(
 ) -> DataFrame:
     """The most extreme kept values on each side that sets a scale, traced to their source.
 
-    Such a value lies in one of the ``places`` jets that reach furthest on its side. Each task passes
-    on only that many per side, and only the constituents of the best of these are ranked.
+    Such a value lies in one of the ``places`` jets that reach furthest on its side. Each task
+    passes on that many per side, and only the constituents of the best of these are ranked.
     """
     sides = [(feature, "high", 1) for feature in config.columns]
     sides += [(name, "low", -1) for name in config.columns if scale_kind(name) == "centered"]

@@ -217,7 +217,7 @@ class RowIndex:
     @cached_property
     def _stretches(self) -> DataFrame | None:
         """For each task and file: its ``_first`` and ``_last`` kept row, their number, the first's
-        position, and the task's kept rows ``_before`` it. None unless that settles all positions."""
+        position, and the task's kept rows ``_before`` it. None if stretches overlap or abound."""
         if scan_recipe(self._rows) is None:
             return None
         file_key = [self._group, self._file]
@@ -238,12 +238,10 @@ class RowIndex:
             stretches, [self._group], [self._file, "_first"], {"_start": "_rows"}, rows=count
         )
         starts = starts.withColumns(_earlier_sums(["_task"], file_key, {"_before": "_rows"}))
-        return checkpoint(
-            starts.selectExpr("_task", self._file_id, "_first", "_last", "_rows", "_start", "_before")
-        )
+        return checkpoint(starts.selectExpr("*", self._file_id).drop("_overlaps", *file_key))
 
     def _counted_in_tasks(self, name: str) -> DataFrame:
-        """Number the rows within their tasks, failing if a task has other rows than it had before."""
+        """Number the rows within their tasks, failing if a task has other rows than before."""
         counted = (
             self._rows.selectExpr("*", f"({self._keep}) IS NOT TRUE AS _left_out", self._file_id)
             .sortWithinPartitions("_left_out", self._group, self._file, self._row)

@@ -22,7 +22,8 @@ def mean_images(jets: DataFrame, pixels: int = 100, reach: float = 0.8) -> DataF
     angles; constituents beyond count for its edge. An extra pixel counts the jets in the same pass.
     """
     half, per_unit = pixels // 2, f"{pixels / (2 * reach)!r}D"
-    place = f"(int(floor(least(greatest({per_unit} * {{}}, {-half}), {pixels - half - 1}))) + {half})"
+    inside = f"least(greatest({per_unit} * {{}}, {-half}), {pixels - half - 1})"
+    place = f"(int(floor({inside})) + {half})"
     pixel = f"{place.format('eta')} * {pixels} + {place.format('phi')}"
     jets = evaluate_once(
         jets.select("split", "label", PT, "j1_etarot", "j1_phirot"),
@@ -81,4 +82,5 @@ def _correlate(pt: np.ndarray, eta: np.ndarray, phi: np.ndarray) -> tuple[np.nda
     shares = pt / pt.sum(axis=1, keepdims=True)
     distances = np.sqrt(sum((angle[:, :, None] - angle[:, None, :]) ** 2 for angle in (eta, phi)))
     steps = distances * shares[:, None, :]
-    return np.einsum("ja,jab->j", shares, steps) / 2, np.einsum("jab,jba->j", steps @ steps, steps) / 6
+    pairs = np.einsum("ja,jab->j", shares, steps) / 2
+    return pairs, np.einsum("jab,jba->j", steps @ steps, steps) / 6

@@ -119,7 +119,8 @@ def _judged_jets(raw_jets: DataFrame, files: DataFrame) -> DataFrame:
         "array_size(constituents) AS block_width",
         "coalesce(array_size(get(constituents, 0)), 0) AS slot_size",
     )
-    unpadded = evaluate_once(sized, "slots", "array_remove(constituents, array_repeat(0D, slot_size))")
+    real_slots = "array_remove(constituents, array_repeat(0D, slot_size))"
+    unpadded = evaluate_once(sized, "slots", real_slots)
     shapes = files.selectExpr(
         *FILE_KEY,
         "layout",

@@ -59,7 +59,8 @@ def preflight(spark: SparkSession, record_dir: str, layout: Layout | None = None
     unsound = aggregate(
         rows.where("NOT sound"), ["shard_file"], "count(*) AS unsound", "min(shard_row) AS first"
     )
-    firsts = aggregate(rows.where(file_names.in_splits()), PROVENANCE, "min(shard_file) AS shard_file")
+    in_shards = rows.where(file_names.in_splits())
+    firsts = aggregate(in_shards, PROVENANCE, "min(shard_file) AS shard_file")
     new = aggregate(firsts, ["shard_file"], "count(*) AS new")
     return (
         files.join(unsound, "shard_file", "left")

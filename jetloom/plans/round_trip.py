@@ -31,7 +31,8 @@ def check_round_trip(
         f"{padded.IS_SHIFTED} AS shifted",
         f"{padded.changes_as_float('flatten(slots)')} AS rounded",
     )
-    jets = join_by_file(valid, standard_files(raw_files, layout), FILE_KEY, "source_row", "left_semi")
+    files = standard_files(raw_files, layout)
+    jets = join_by_file(valid, files, FILE_KEY, "source_row", "left_semi")
     jets = jets.dropDuplicates(list(JET_KEY)).selectExpr("*", *padded.feature_lists(layout))
     table = SnapshotTable(raw_jets.sparkSession, folder)
     table.replace(jets.drop("slots"))

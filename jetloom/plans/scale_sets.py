@@ -29,7 +29,8 @@ def register_scales(saved_scales: DataFrame, name: str, scales: scaling.Scales,
     Returns the new version of ``folder``, in which every query can find the table ``saved_scales``.
     """
     spark, root = saved_scales.sparkSession, SharedPath(saved_scales.sparkSession, folder)
-    own = small_frame(spark, [(name, *scaling.saved_form(scales).values())], SCHEMAS["saved_scales"])
+    lists = scaling.saved_form(scales).values()
+    own = small_frame(spark, [(name, *lists)], SCHEMAS["saved_scales"])
     table = saved_scales.where(F.col("scale_set") != name).unionByName(own)
     version = new_version_folder(root, latest_version(root))
     table.write.parquet(str(version / "saved_scales.parquet"))

@@ -33,6 +33,7 @@ FILE_BYTES = 64 * 1024**2
 
 _NAME = "%s-%09d-%s.npy"
 _REFUSED = "shard_file string, shard_row bigint, reason string"
+_SIZED = "split string, file_no int, jets bigint"
 _JETS_PER_BATCH = 2048
 
 
@@ -75,9 +76,7 @@ def read_arrays(spark: SparkSession, folder: str) -> DataFrame:
     pairs = spark.sql(f"SELECT inline({splits}) AS (split, count)")
     pairs = pairs.selectExpr("split", "explode(sequence(0, count - 1)) AS file_no")
     tasks = tasks_for(spark, sum(counts.values()), per_task=2)
-    sized = map_batches(
-        pairs.repartition(tasks), partial(_count_jets, uri), "split string, file_no int, jets bigint"
-    )
+    sized = map_batches(pairs.repartition(tasks), partial(_count_jets, uri), _SIZED)
     return map_batches(
         running_totals(sized, ["split"], ["file_no"], {"start": "jets"}).repartition(tasks),
         partial(_read_pairs, uri),
@@ -93,7 +92,7 @@ def refused_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_pair(folder_uri: str, per_file: int, batches: Batches) -> Batches:
-    """Store the task's jets and pass on its refused rows. A repeated task replaces its own files."""
+    """Store the task's jets and pass on its refused rows. A repeated task replaces its files."""
     filesystem, folder = task_filesystem(folder_uri)
     parts = []
     for batch in batches:

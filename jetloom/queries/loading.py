@@ -137,7 +137,9 @@ def load_cached_split(
     return cache.load(split)
 
 
-def prepare_config_sweep(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def prepare_config_sweep(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Prepare a cache for every usable configuration, and summarise what each one holds."""
     configs = read_table(spark, tables, "loader_configs")
     root = output_folder(spark, output, "caches")

@@ -86,7 +86,9 @@ def quarantine_record_rows(
     return rows.refused.select(*ROW_KEY, *PROVENANCE, "reason")
 
 
-def upsert_reissued_jets(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def upsert_reissued_jets(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Merge the exportable raw jets into the record; no published jet changes its split."""
     merged = upsert_jets(
         sound_rows(read_table(spark, tables, "record_jets")),

@@ -15,7 +15,8 @@ cached AS (
             PARTITION BY split ORDER BY shard_file NULLS LAST, shard_row, file_name, source_row
         ) - 1 AS pos,
         list_resize(
-            [slots[e.i] FOR e IN list_sort([{k: -slots[i][6], i: i} FOR i IN range(1, len(slots) + 1)])],
+            [slots[e.i] FOR e IN list_sort([{k: -slots[i][6], i: i}
+                                            FOR i IN range(1, len(slots) + 1)])],
             32, list_resize([]::FLOAT[], 16, 0)
         )::DOUBLE[][] AS block
     FROM merged

@@ -7,5 +7,6 @@ FROM (
         [e.i FOR e IN list_sort([{k: -float_slots[i][6], i: i}
                                  FOR i IN range(1, len(float_slots) + 1)])] AS pt_order
     FROM exportable
-    WHERE len([s FOR s IN float_slots IF s[6] <= 0 OR len([v FOR v IN s IF NOT isfinite(v)]) > 0]) = 0
+    WHERE len([s FOR s IN float_slots
+               IF s[6] <= 0 OR len([v FOR v IN s IF NOT isfinite(v)]) > 0]) = 0
 ), (SELECT list(scale::FLOAT::DOUBLE ORDER BY f) AS scales FROM fitted WHERE k = 32)

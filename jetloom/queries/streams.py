@@ -13,7 +13,9 @@ from jetloom.streaming import intake, shards
 from jetloom.streaming.sinks import current_rows
 
 
-def stream_hourly_intake(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def stream_hourly_intake(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Count what lands in each hour, however late it is delivered."""
     folder = output_folder(spark, output, "hourly-intake")
     intake.track_hourly_intake(stream_table(spark, tables, "raw_jets"), folder).awaitTermination()
@@ -29,7 +31,9 @@ def stream_file_completion(
     return current_rows(spark, folder)
 
 
-def stream_split_counts(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def stream_split_counts(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Keep the class counts and the largest jet of each split current."""
     folder = output_folder(spark, output, "split-counts")
     shards.track_split_counts(stream_table(spark, tables, "record_jets"), folder).awaitTermination()

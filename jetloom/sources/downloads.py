@@ -117,7 +117,7 @@ def _refuse_mismatches(mismatches: DataFrame) -> None:
     listed = stage(mismatches.select("archive_file", "actual_md5", "published_md5"), report)
     first = listed.orderBy("archive_file").take(_MISMATCHES_IN_MESSAGE)
     named = "; ".join("{} has MD5 {}, not {}".format(*volume) for volume in first)
-    raise QualityError(f"{count} volumes differ from their checksums, all listed in {report}: {named}")
+    raise QualityError(f"{count} volumes fail their checksums, all listed in {report}: {named}")
 
 
 def _segments(batches: Batches) -> Iterator[tuple[str, int, bytes]]:

@@ -121,7 +121,8 @@ def publish_splits(
     ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder / DATA))
     if len(_parts(folder / DATA)) != sum(plan.shards for plan in plans):
         raise MissingDataError("some planned shards got no rows; the input changed meanwhile")
-    _exchange(record, commit_version(folder, {"plans": plans, "layout": layout and astuple(layout)}))
+    manifest = {"plans": plans, "layout": layout and astuple(layout)}
+    _exchange(record, commit_version(folder, manifest))
     for plan in plans:
         log.info("split %s: %d jets in %d shards", plan.split, plan.jets, plan.shards)
 

@@ -41,7 +41,8 @@ class SharedPath:
 
     def beside(self, ending: str) -> SharedPath:
         """The path next to this one whose name has this ending added."""
-        return SharedPath(self.spark, self._filesystem.makeQualified(self._path).toString() + ending)
+        absolute = self._filesystem.makeQualified(self._path).toString()
+        return SharedPath(self.spark, absolute + ending)
 
     @property
     def uri(self) -> str:
@@ -68,7 +69,7 @@ class SharedPath:
         return self._filesystem.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it is absent. They leave the JVM as one text."""
+        """The names in this folder, sorted; none if it is absent. They are fetched in one call."""
         if not self.exists():
             return []
         jvm, entries = self.spark._jvm, self._filesystem.listStatus(self._path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from jetloom.storage.paths import SharedPath
 
-_NODE = re.compile(r'"class":"org\.apache\.spark\.sql\.(?:catalyst\.plans|execution)\.[\w.]*?(\w+)"')
+_NODE = re.compile(r'"class":"[\w.]*\.(?:plans|execution)\.[\w.]*?(\w+)"')
 _PLAIN_NODES = {"LogicalRelation", "Project", "Filter", "SubqueryAlias"}
 # Expressions whose values the plan does not fix: user code, subqueries and the clock.
 _OPAQUE = re.compile(

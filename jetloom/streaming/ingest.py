@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from jetloom.batches import Batches, map_batches
-from jetloom.errors import require_present
+from jetloom.errors import MissingDataError
 from jetloom.schema import STANDARD_LAYOUT, Layout
 from jetloom.sources.shards import DATA, missing_columns, open_parquet, saved_layout
 from jetloom.sources.tables import record_schema, stream_record
@@ -24,7 +24,7 @@ def ingest_shards(
     every: str | None = None,
     layout: Layout | None = None,
 ) -> StreamingQuery:
-    """Append the rows of each arriving shard, with their places, to ``<folder>/record_jets.parquet``.
+    """Append each arriving shard's rows, with their places, to ``<folder>/record_jets.parquet``.
 
     Spark would read a column that a shard lacks as nulls. So each shard's footer is also looked at,
     in the same batch, and such a shard stops the stream before any of that batch is committed.
@@ -40,5 +40,6 @@ def _check_footers(folder_uri: str, layout: Layout, batches: Batches) -> Batches
     filesystem, folder = task_filesystem(folder_uri)
     for name in (name for batch in batches for name in batch["shard_file"].to_pylist()):
         shard = open_parquet(filesystem, f"{folder}/{name}")
-        require_present(missing_columns(shard, layout.record_columns), (), f"column in {name} named")
+        if missing := missing_columns(shard, layout.record_columns):
+            raise MissingDataError(f"no column in {name} named {', '.join(missing)}")
     return iter(())

@@ -11,14 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jetloom.sources.tables import SCHEMAS
-
 
 def run_sql(tables: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(tables) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            files = path / "*" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -77,7 +77,8 @@ def test_each_layout_gets_a_table_with_its_own_names_and_width(spark, tmp_path):
     names = dict(constituent_names=[b"a b.C`", b"j1_pt"], jet_names=[b"Archive_Dir", *[b"f"] * 6])
     bare = dict(constituent_names=[b"j1_pt"], jet_names=[])
     clashing = dict(constituent_names=[b"j1_pt", b"LABEL"])
-    files = [raw_file("val", f"jetImage_{at}.h5", **n) for at, n in enumerate((names, bare, clashing))]
+    lists = enumerate([names, bare, clashing])
+    files = [raw_file("val", f"jetImage_{number}.h5", **own) for number, own in lists]
     blocks = [[], [[0, 0], [1e39, 2], [0, 0]], [[1, 0]], [[0, 0], [0]], [[0, 0, 0]] * 9]
     jets = [
         raw_jet("val", "jetImage_0.h5", row, constituents=block, jets=[7, 0, 0, 1, 0, 0, 0])
@@ -90,7 +91,8 @@ def test_each_layout_gets_a_table_with_its_own_names_and_width(spark, tmp_path):
     for _ in range(2):
         result = publishing.export_each_layout(spark, tables, folder)
     assert_same_rows(result, run_sql(tables, statement("export_each_layout")))
-    assert {layout: rows.count() for layout, rows in layouts.layout_tables(spark, folder).items()} == {
+    written = layouts.layout_tables(spark, folder)
+    assert {layout: rows.count() for layout, rows in written.items()} == {
         Layout(("a b.C`", PT), ("Archive_Dir",), 3): 2,
         Layout((PT,), (), 1): 1,
     }
