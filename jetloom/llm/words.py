@@ -23,8 +23,8 @@ PUNCTUATION = f"[{_listed(string.punctuation)}]+"
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The ``text`` column, with null as the empty text and U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
 def find_all(text: Column, pattern: str = WORD) -> Column:

@@ -41,11 +41,13 @@ def test_every_row_comes_back_and_other_columns_change_nothing(spark, name):
     rows = odd_rows()
     rows += [rows[-1], rows[-1], (None,) * 5, (None,) * 5, (None, prose(3), "aa", "a", 1)]
     docs = small_frame(spark, rows, SCHEMAS["documents"])
+    # One more text, with bytes that are deliberately not UTF-8.
+    docs = docs.union(spark.sql("SELECT 999L, string(unhex('61FF2062C3')), 'aa', 'a', 5L"))
     wide = with_clashing_columns(docs)
     plain, crowded = OPERATORS[name](docs), OPERATORS[name](wide)
 
     expected, found = plain.collect(), crowded.collect()
-    assert Counter(row.doc_id for row in expected) == Counter(row[0] for row in rows)
+    assert Counter(row.doc_id for row in expected) == Counter([999, *(row[0] for row in rows)])
     assert Counter(str([row[column] for column in plain.columns]) for row in found) == Counter(
         str(list(row)) for row in expected
     )
