@@ -16,10 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jetloom.batches import Batches, map_batches
-from jetloom.frames import small_frame
 from jetloom.llm.tasks import prepare_tasks
 from jetloom.llm.worksheet import Facts, Worksheet
-from jetloom.storage.paths import SharedPath, task_filesystem
+from jetloom.storage.paths import task_filesystem
 from jetloom.storage.workspace import checkpoint
 
 SUFFIX = ".warc.gz"
@@ -41,8 +40,6 @@ _ROW_BYTES = 1024
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each archive under a folder, dealt to tasks by size. No content is read."""
-    if not SharedPath(spark, folder).exists():
-        return small_frame(spark, [], "path string")
     files = spark.read.load(
         folder, format="binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )

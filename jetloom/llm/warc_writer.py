@@ -45,7 +45,8 @@ def write_archives(
     with the same record id. Null html is an empty payload, and a null URL is ``about:blank``.
 
     Each task writes one archive, which gets its name only when it is whole, so a repeated task
-    replaces its own file. Returns each archive's ``path`` and ``n_records``; no pages give none.
+    replaces its own file. ``_SUCCESS`` marks a complete folder. Returns each archive's ``path``
+    and ``n_records``; no pages give no archive.
     """
     spark = pages.sparkSession
     target = SharedPath(spark, folder)
@@ -70,7 +71,9 @@ def write_archives(
 
     prepare_tasks(spark)
     planned = _with_originals(pages, min_revisit_bytes)
-    return checkpoint(map_batches(planned, write, "path string, n_records bigint"))
+    archives = checkpoint(map_batches(planned, write, "path string, n_records bigint"))
+    (target / "_SUCCESS").write_text("")
+    return archives
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
