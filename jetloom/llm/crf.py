@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -90,21 +89,22 @@ def forward_backward(
     steps = np.arange(len(scores)) - np.repeat(offsets_of(lengths)[:-1], lengths)
     bounds = offsets_of(np.bincount(steps))
     places = bounds[steps] + np.repeat(ranks, lengths)
-    moves = [
-        (slice(before, before + stop - start), slice(start, stop))
-        for before, (start, stop) in zip(bounds.tolist(), pairwise(bounds[1:].tolist()))
-    ]
     evidence = np.empty_like(scores)
     evidence[places] = np.exp(scores)
     follows, ones = np.exp(transitions - transitions.max()), np.ones_like(transitions)
 
-    forward = evidence / (evidence @ ones)
-    for earlier, later in moves:
+    def move_to(step: int) -> tuple[slice, slice]:
+        """Where the words before this step's are, and where those themselves."""
+        before, start, stop = bounds[step - 1 : step + 2].tolist()
+        return slice(before, before + stop - start), slice(start, stop)
+
+    forward, later_steps = evidence / (evidence @ ones), range(1, len(bounds) - 1)
+    for earlier, later in map(move_to, later_steps):
         reached = (forward[earlier] @ follows) * evidence[later]
         np.divide(reached, reached @ ones, out=forward[later])
 
     marginals, expected, ratios = forward.copy(), forward @ follows, np.zeros_like(forward)
-    for earlier, later in reversed(moves):
+    for earlier, later in map(move_to, reversed(later_steps)):
         ratios[earlier] = ratio = marginals[later] / expected[earlier]
         marginals[earlier] *= ratio @ follows.T
     marginals /= marginals @ ones
