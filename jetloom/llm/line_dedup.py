@@ -23,11 +23,12 @@ from jetloom.llm.perfect_hash import PerfectHash
 from jetloom.llm.tasks import as_lists, batch_function, prepare_tasks, utf8_texts
 from jetloom.llm.words import whole_text
 from jetloom.llm.worksheet import Facts, Worksheet
-from jetloom.session import fits_broadcast, tasks_for
+from jetloom.session import fits_broadcast
 from jetloom.storage.workspace import checkpoint
 
 _NO_ID = 2**63 - 1
 _LONGEST_CHARACTER = 4
+_LEAST_SHARDS = 8
 _ARRAYS = {
     "words": "<u8",
     "level_words": "<i8",
@@ -49,7 +50,7 @@ class LineIndex:
 
 
 def build_line_index(
-    docs: DataFrame, min_chars: int = 10, min_documents: int = 2, lines_per_task: int = 1_000_000
+    docs: DataFrame, min_chars: int = 10, min_documents: int = 2, lines_per_task: int = 500_000
 ) -> LineIndex:
     """Count every key of at least ``min_chars`` code points, over all documents.
 
@@ -62,7 +63,7 @@ def build_line_index(
         F.count("*").alias("count"), F.min("doc_id").alias("owner")
     )
     keys = checkpoint(keys.where(F.col("count") >= min_documents))
-    n_shards = tasks_for(docs.sparkSession, keys.count(), lines_per_task)
+    n_shards = max(_LEAST_SHARDS, -(-keys.count() // lines_per_task))
     shards = checkpoint(
         keys.withColumn("shard", F.pmod("high", F.lit(n_shards)))
         .groupBy("shard")
