@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from jetloom.llm import line_dedup, mixing, queries, simhash
 from jetloom.sources.tables import read_table_as_stored
-from jetloom.storage.paths import SharedPath
-from jetloom.storage.workspace import output_folder, stage
+from jetloom.storage.workspace import output_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Texts are long and costly to work on. Small row groups keep the writer's and the reader's buffers
+# small, and let the next stage divide the files evenly.
+STAGE_FORMAT = {"parquet.block.row.count.limit": "1024"}
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, such as null and empty texts. Repeats share a verdict."""
@@ -67,8 +70,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The files go into ``output``, which must be new, or else into the cluster's shared folder.
     """
-    folder = SharedPath(spark, output_folder(spark, output, "corpus"))
+    folder = output_folder(spark, output, "corpus")
     docs = read_table_as_stored(spark, sf_dir, "documents")
     for number, (name, function) in enumerate(STAGES, 1):
-        docs = stage(function(spark, docs, sf_dir), folder / f"{number}-{name}")
+        result, path = function(spark, docs, sf_dir), f"{folder}/{number}-{name}"
+        result.write.options(**STAGE_FORMAT).parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
