@@ -24,6 +24,7 @@ def in_splits(splits: Sequence[str] = SPLITS) -> str:
     return f"({' OR '.join(matches_glob('shard_file', shard_glob(split)) for split in splits)})"
 
 
+ANY_SHARD_GLOB = shard_glob("{" + ",".join(SPLITS) + "}")
 HAS_SOURCE_NAME = matches_glob("file_name", SOURCE_FILE_GLOB)
 IS_IN_ARCHIVE = f"archive_dir IN ({', '.join(map(sql.string, ARCHIVES))})"
 IS_SOURCE_FILE = f"({IS_IN_ARCHIVE} AND {HAS_SOURCE_NAME})"

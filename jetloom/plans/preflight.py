@@ -6,10 +6,8 @@ themselves, a few row groups each, and Spark judges the rows that they hand over
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,14 +19,14 @@ from jetloom.frames import aggregate
 from jetloom.functions import file_names, ragged, sql
 from jetloom.schema import PROVENANCE, ROW_KEY, STANDARD_LAYOUT, Layout, RowRules
 from jetloom.session import JETS_PER_TASK, tasks_for
-from jetloom.sources.shards import DATA, data_files, missing_columns, open_parquet, saved_layout
-from jetloom.storage.paths import SharedPath, task_filesystem
+from jetloom.sources.shard_files import ShardFile
+from jetloom.sources.shards import DATA, data_files, saved_layout
+from jetloom.storage.paths import SharedPath
 from jetloom.storage.workspace import checkpoint
 
 # What file managers leave in the folders that they show.
 STRAY_FILES = (".DS_Store", ".AppleDouble", "Thumbs.db", "._*")
 
-_ROWS_PER_BATCH = 4096
 _FOOTER = "shard_file string, jets bigint, missing string"
 
 
@@ -82,13 +80,12 @@ def upload_list(report: DataFrame) -> DataFrame:
 
 
 def _footers(folder_uri: str, layout: Layout, batches: Batches) -> Batches:
-    filesystem, folder = task_filesystem(folder_uri)
     for batch in batches:
         jets, missing = [], []
         for name in batch["shard_file"].to_pylist():
-            file = open_parquet(filesystem, f"{folder}/{name}")
-            jets.append(file and file.metadata.num_rows)
-            missing.append(", ".join(missing_columns(file, layout.record_columns)) if file else "")
+            with ShardFile(folder_uri, name) as file:
+                jets.append(file.jets)
+                missing.append(", ".join(file.lacks(layout.record_columns)))
         yield pa.record_batch(
             {"shard_file": batch[0], "jets": pa.array(jets, pa.int64()), "missing": missing}
         )
@@ -108,24 +105,6 @@ def _rows_of(files: DataFrame, folder_uri: str, layout: Layout) -> DataFrame:
 
 
 def _read_parts(folder_uri: str, schema: pa.Schema, parts: Batches) -> Batches:
-    for batch in parts:
-        for part in batch.to_pylist():
-            yield from _read_part(folder_uri, schema, **part)
-
-
-def _read_part(
-    folder_uri: str, schema: pa.Schema, shard_file: str, part: int, parts: int
-) -> Iterator[pa.RecordBatch]:
-    """Every ``parts``-th row group of a file. A column that the file lacks is null."""
-    filesystem, folder = task_filesystem(folder_uri)
-    file = open_parquet(filesystem, f"{folder}/{shard_file}")
-    spelled = {name.lower(): name for name in file.schema_arrow.names}
-    stored = {field: spelled.get(field.name.lower()) for field in list(schema)[len(ROW_KEY) :]}
-    sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
-    for group in range(part, len(sizes), parts):
-        start = sum(sizes[:group])
-        for rows in file.iter_batches(_ROWS_PER_BATCH, [group], [*filter(None, stored.values())]):
-            address = [pa.repeat(shard_file, len(rows)), np.arange(start, start + len(rows))]
-            values = [rows[name] if name else pa.nulls(len(rows)) for name in stored.values()]
-            yield pa.record_batch(address + values, schema.names).cast(schema)
-            start += len(rows)
+    for part in (part for batch in parts for part in batch.to_pylist()):
+        with ShardFile(folder_uri, part["shard_file"]) as file:
+            yield from file.rows(schema, part["part"], part["parts"])

@@ -13,5 +13,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (archives, publishing, record, loading, studies, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and "tables" in inspect.signature(function).parameters
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and "tables" in inspect.signature(function).parameters
 }

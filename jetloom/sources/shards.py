@@ -17,7 +17,6 @@ from fnmatch import fnmatchcase
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +25,10 @@ from jetloom.errors import MissingDataError, require_present
 from jetloom.frames import small_frame
 from jetloom.functions.file_names import shard_glob
 from jetloom.operators.sharding import ShardPlan, shard_number
-from jetloom.schema import PROVENANCE, PT, SPLITS, Layout, check_splits
+from jetloom.schema import PROVENANCE, PT, ROW_KEY, SPLITS, Layout, check_splits
 from jetloom.session import tasks_for
-from jetloom.storage.paths import SharedPath, task_filesystem
+from jetloom.sources.shard_files import ShardFile
+from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
 
 log = logging.getLogger(__name__)
@@ -178,26 +178,6 @@ def data_files(spark: SparkSession, record_dir: str) -> DataFrame:
     return files.repartition(tasks_for(spark, len(names), _FILES_PER_TASK), "shard_file")
 
 
-def open_parquet(filesystem: pa.fs.FileSystem, path: str) -> pq.ParquetFile | None:
-    """Read a file's footer inside a task; None if it is a folder or no Parquet file."""
-    if not filesystem.get_file_info(path).is_file:
-        return None
-    try:
-        return pq.ParquetFile(filesystem.open_input_file(path))
-    except pa.ArrowInvalid:
-        return None
-    except OSError as error:
-        if "deserialize thrift" not in str(error):
-            raise
-        return None
-
-
-def missing_columns(shard: pq.ParquetFile, wanted: Iterable[str]) -> list[str]:
-    """The columns that a file lacks. Like Spark, this ignores case."""
-    stored = {name.lower() for name in shard.schema_arrow.names}
-    return [name for name in wanted if name.lower() not in stored]
-
-
 def shard_inventory(spark: SparkSession, record_dir: str) -> DataFrame:
     """Every file in a record's data folder, with its number of jets and its first jet's source.
 
@@ -211,20 +191,19 @@ def shard_inventory(spark: SparkSession, record_dir: str) -> DataFrame:
 
 
 def _peek_into_files(folder_uri: str, batches: Batches) -> Batches:
-    filesystem, folder = task_filesystem(folder_uri)
-    for batch in batches:
-        for name in batch["shard_file"].to_pylist():
-            shard = open_parquet(filesystem, f"{folder}/{name}")
-            head = shard and next(shard.iter_batches(1, columns=list(PROVENANCE)), None)
-            first = head.to_pylist()[0] if head and head.num_columns else {}
-            yield pa.record_batch(
-                {
-                    "shard_file": [name],
-                    "jets": pa.array([shard and shard.metadata.num_rows], pa.int64()),
-                    "first_source_file": pa.array([first.get("source_file")], pa.string()),
-                    "first_source_row": pa.array([first.get("source_row")], pa.int64()),
-                }
-            )
+    keys = pa.schema(zip((*ROW_KEY, *PROVENANCE), [pa.string(), pa.int64()] * 2))
+    for name in (name for batch in batches for name in batch["shard_file"].to_pylist()):
+        with ShardFile(folder_uri, name) as shard:
+            head = next(shard.rows(keys, size=1), None)
+        first = head.to_pylist()[0] if head else {}
+        yield pa.record_batch(
+            {
+                "shard_file": [name],
+                "jets": pa.array([shard.jets], pa.int64()),
+                "first_source_file": pa.array([first.get("source_file")], pa.string()),
+                "first_source_row": pa.array([first.get("source_row")], pa.int64()),
+            }
+        )
 
 
 def _shards_of(splits: Sequence[str], names: Iterable[str]) -> list[str]:

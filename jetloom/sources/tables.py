@@ -12,19 +12,22 @@ from pyspark.sql.types import StructType
 
 from jetloom.errors import MissingDataError, require_present
 from jetloom.functions import sql
-from jetloom.functions.file_names import shard_glob
-from jetloom.schema import EXTRA_COLUMNS, PT, SPLITS, STANDARD_LAYOUT, Layout
+from jetloom.functions.file_names import ANY_SHARD_GLOB
+from jetloom.schema import EXTRA_COLUMNS, PT, STANDARD_LAYOUT, Layout
 from jetloom.sources.shards import ADDRESS, DATA, read_record
 from jetloom.storage.paths import SharedPath
 
 # One folder for all tables, or a folder for each table by its name.
 Tables = str | Mapping[str, str]
 
+_WILDCARD = r"[{}\[\]*?\\]"
+
 
 def record_schema(layout: Layout) -> str:
-    """The columns that a shard stores, with their types."""
+    """A row's place and the columns that a shard stores, with their types."""
     return ", ".join(
         [
+            "shard_file string, shard_row bigint",
             *(f"{sql.name(feature)} array<float>" for feature in layout.features),
             *(f"{sql.name(observable)} float" for observable in layout.observables),
             "label tinyint, source_file string, source_row bigint",
@@ -41,7 +44,7 @@ SCHEMAS = {
         "file_name string, archive_dir string, archive_file string,"
         " constituent_names array<binary>, jet_names array<binary>"
     ),
-    "record_jets": f"shard_file string, shard_row bigint, {record_schema(STANDARD_LAYOUT)}",
+    "record_jets": record_schema(STANDARD_LAYOUT),
     "download_blocks": "archive_file string, block_no bigint, payload binary",
     "archive_checksums": "archive_file string, archive_dir string, published_md5 string",
     "loader_configs": (
@@ -99,13 +102,17 @@ def stream_record(
 ) -> DataFrame:
     """``read_record`` as a stream of the shards that arrive; other files are ignored.
 
-    ``columns`` are those of the shards that are there already, unless they are given.
+    ``columns`` are those of the shards that are there already, unless they are given. Spark reads
+    a batch's files twice if a name has a wildcard character, so such a shard stops the stream;
+    ``ingest_shards`` takes any name.
     """
     columns = columns or read_record(spark, record_dir).schema[len(ADDRESS) :]
     reader = spark.readStream.schema(columns).options(
-        maxFilesPerTrigger=files_per_batch, pathGlobFilter=shard_glob("{" + ",".join(SPLITS) + "}")
+        maxFilesPerTrigger=files_per_batch, pathGlobFilter=ANY_SHARD_GLOB
     )
-    return reader.parquet(f"{record_dir}/{DATA}").selectExpr(*ADDRESS, "*")
+    rows = reader.parquet(f"{record_dir}/{DATA}").selectExpr(*ADDRESS, "*")
+    is_plain = f"shard_row > 0 OR NOT shard_file RLIKE {sql.string(_WILDCARD)}"
+    return rows.where(f"assert_true({is_plain}, shard_file || ' has a wildcard character') IS NULL")
 
 
 def _folder_of(spark: SparkSession, tables: Tables, name: str) -> SharedPath:

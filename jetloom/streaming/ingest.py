@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from jetloom.batches import Batches, map_batches
 from jetloom.errors import MissingDataError
-from jetloom.schema import STANDARD_LAYOUT, Layout
-from jetloom.sources.shards import DATA, missing_columns, open_parquet, saved_layout
-from jetloom.sources.tables import record_schema, stream_record
-from jetloom.storage.paths import SharedPath, task_filesystem
+from jetloom.functions.file_names import ANY_SHARD_GLOB
+from jetloom.schema import ROW_KEY, STANDARD_LAYOUT, Layout
+from jetloom.sources.shard_files import ShardFile
+from jetloom.sources.shards import ADDRESS, DATA, saved_layout
+from jetloom.sources.tables import record_schema
+from jetloom.storage.paths import SharedPath
 from jetloom.streaming.sinks import append_rows
 
+_ANY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingest_shards(
     spark: SparkSession,
@@ -23,23 +29,25 @@ def ingest_shards(
     folder: str,
     every: str | None = None,
     layout: Layout | None = None,
+    files_per_batch: int = 10_000,
 ) -> StreamingQuery:
     """Append each arriving shard's rows, with their places, to ``<folder>/record_jets.parquet``.
 
-    Spark would read a column that a shard lacks as nulls. So each shard's footer is also looked at,
-    in the same batch, and such a shard stops the stream before any of that batch is committed.
+    The stream is one of names, each taken once, and tasks open the files. Spark's own reader would
+    take a missing column for nulls; here, such a shard stops the stream before its batch counts.
     """
     layout = layout or saved_layout(spark, record_dir) or STANDARD_LAYOUT
-    rows = stream_record(spark, record_dir, StructType.fromDDL(record_schema(layout)))
-    check = partial(_check_footers, (SharedPath(spark, record_dir) / DATA).uri, layout)
-    no_rows = map_batches(rows.where("shard_row = 0").select("shard_file"), check, rows.schema)
-    return append_rows(rows.union(no_rows), f"{folder}/record_jets.parquet", folder, every)
+    data, schema = SharedPath(spark, record_dir) / DATA, StructType.fromDDL(record_schema(layout))
+    options = dict(pathGlobFilter=ANY_SHARD_GLOB, maxFilesPerTrigger=files_per_batch)
+    files = spark.readStream.load(str(data), "binaryFile", _ANY_FILE, **options)
+    names = files.selectExpr(ADDRESS[0]).dropDuplicates()
+    rows = map_batches(names, partial(_read_shards, data.uri, to_arrow_schema(schema)), schema)
+    return append_rows(rows, f"{folder}/record_jets.parquet", folder, every)
 
 
-def _check_footers(folder_uri: str, layout: Layout, batches: Batches) -> Batches:
-    filesystem, folder = task_filesystem(folder_uri)
+def _read_shards(folder_uri: str, schema: pa.Schema, batches: Batches) -> Batches:
     for name in (name for batch in batches for name in batch["shard_file"].to_pylist()):
-        shard = open_parquet(filesystem, f"{folder}/{name}")
-        if missing := missing_columns(shard, layout.record_columns):
-            raise MissingDataError(f"no column in {name} named {', '.join(missing)}")
-    return iter(())
+        with ShardFile(folder_uri, name) as shard:
+            if missing := shard.lacks(schema.names[len(ROW_KEY) :]):
+                raise MissingDataError(f"no column in {name} named {', '.join(missing)}")
+            yield from shard.rows(schema)

@@ -149,7 +149,7 @@ def test_a_preflight_accounts_for_every_file_and_changes_none(spark, tmp_path, m
 
 
 def test_ingested_shards_form_a_table_for_the_queries(spark, tmp_path):
-    rows, tables = small_record(), str(tmp_path / "tables")
+    rows, tables = [*small_record(), record_row("test-[1].parquet", 0)], str(tmp_path / "tables")
     for arrived in (rows[:12], rows[12:], []):
         ingest_shards(spark, write_shards(tmp_path / "record", arrived), tables).awaitTermination()
 
@@ -158,6 +158,8 @@ def test_ingested_shards_form_a_table_for_the_queries(spark, tmp_path):
         sorted(rows, key=lambda row: row["shard_file"]),
     )
     assert streams.stream_split_counts(spark, tables).groupBy().sum("jets").first()[0] == len(rows)
+    with pytest.raises(StreamingQueryException, match="wildcard"):
+        streams.stream_split_counts(spark, str(tmp_path / "record"))
 
 
 def test_a_shard_that_lacks_a_column_is_an_error(spark, tmp_path):
