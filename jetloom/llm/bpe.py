@@ -87,7 +87,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text, without special tokens.
 
     Each match of the vocabulary's pattern is encoded by itself, in time linear in its length. A
-    null or empty text has no tokens. Nothing is shuffled.
+    null or empty text has no tokens. Rows are encoded one by one and not shuffled, so ids and
+    repeats do not matter, no rows give no rows, and an earlier ``token_ids`` is replaced.
     """
     encode_texts = batch_function(docs.sparkSession, _Encoder(vocabulary).encode, "array<int>")
     sheet = Worksheet(docs)
@@ -101,8 +102,9 @@ def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     its byte prefixes) and ``n_computed`` (the entries that were not taken over). Change ``text``
     in the result and pass it in again. A row with no ``prefix_table`` is encoded from its start.
     """
-    kind = "struct<text: string, last_tokens: array<int>>"
-    earlier = F.col("prefix_table") if "prefix_table" in docs.columns else F.lit(None).cast(kind)
+    kind = "struct<text:string,last_tokens:array<int>>"
+    has_tables = ("prefix_table", kind) in docs.dtypes
+    earlier = F.col("prefix_table") if has_tables else F.lit(None).cast(kind)
     revise = batch_function(
         docs.sparkSession,
         _Encoder(vocabulary).revise,

@@ -95,7 +95,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Adds ``spans`` (the stretches of one language, by white-space separated words from 0),
     ``lang_pred`` (the language expected for most of the words that have a letter; the first in the
     alphabet of equal ones) and ``score`` (its share of them). A text that is null or has no letter
-    is ``und``, with score 0 and no spans; so is every text if the model knows no language.
+    is ``und``, with score 0 and no spans; so is every text if the model knows no language. Ids and
+    repeats do not matter, no rows give no rows, and input columns with these names are replaced.
     """
     if not model.languages:
         nothing = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")

@@ -47,7 +47,8 @@ def scan_licenses(
     A match has a ``label``, the ``first_word`` of the notice (from 0), a ``score`` (the share of
     the notice's IDF that was found in place, at least ``min_score``) and ``exact`` (the notice has
     no slack). Case and punctuation do not matter, and matches may overlap. A null or empty text has
-    no words and no matches. The index is a constant of the plan, so nothing is shuffled.
+    no words and no matches. The index is a constant of the plan, so rows are scanned one by one:
+    ids and repeats do not matter, no rows give no rows, and columns with these names are replaced.
     """
     postings = defaultdict(list)
     for notice in notices:

@@ -79,6 +79,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, min_documents: int = 2)
     Replaces ``text`` with the other lines, and adds ``n_lines`` (before) and ``dropped_lines``
     (their numbers, from 0). A null or empty text is one empty line and stays as it is. The keeper
     of a line keeps its repeats too. Rows with the same id are keepers together; null ids come last.
+    Lines and texts may have any length, no rows give no rows, and all other columns pass through.
 
     An index that is small enough is broadcast, and nothing is shuffled. Otherwise the hashes go to
     the shards, and the numbers of the dropped lines come back to their documents.

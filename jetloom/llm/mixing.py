@@ -85,7 +85,8 @@ def count_copies(rows: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, the number of times the mix takes each row.
 
     Only ``doc_id`` and ``source`` are read. Rows of one source with the same id, or with none, are
-    taken equally often. A source that the mixture does not know gets no copies.
+    taken equally often. A source that the mixture does not know gets no copies. No rows give no
+    rows, and input columns with the results' names are replaced.
     """
     sheet = Worksheet(rows)
     plan, copies = _planned_copies(sheet, mixture)

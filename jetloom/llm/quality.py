@@ -74,7 +74,8 @@ def judge_quality(
     more than once), ``base_failed`` (too short or too repetitive), ``score`` and ``kept``.
 
     A null or empty text has zero for all numbers and is too short. A score equal to the threshold
-    passes. Ratios are added as whole thousandths, so equal texts always get the same verdict.
+    passes. Ratios are added as whole thousandths, so equal texts always get the same verdict,
+    whatever their ids. No rows give no rows, and input columns with these names are replaced.
     """
     text, sheet = whole_text(), Worksheet(docs)
     score = sheet.let(_mean_log_ratio(sheet.let(find_all(text, _TOKEN)), log_ratios))

@@ -53,7 +53,7 @@ def add_fingerprints(docs: DataFrame, settings: SimHashSettings = SimHashSetting
     """Add ``fingerprint``, a bigint whose bits are those set in over half of the shingles' hashes.
 
     A-Z are lower-cased. A text with fewer words than a shingle is one shingle. A null text, or one
-    without words, has the fingerprint 0.
+    without words, has the fingerprint 0, and so has a bit that exactly half of the hashes set.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -69,7 +69,8 @@ def group_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettin
 
     ``component_id`` is the smallest id that links lead to, the row's own included. Equal
     fingerprints are linked, so all texts without words form one group. Rows with a null or repeated
-    id are grouped by their texts like any other; a group with only null ids has a null id.
+    id are grouped by their texts like any other; a group with only null ids has a null id. Texts of
+    any length are hashed whole, and no rows give no rows.
     """
     return _group(docs, settings).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -80,7 +81,8 @@ def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
     """Keep one whole row of each group of ``group_near_copies``: that with the smallest id.
 
     Null ids come last, a hash of the text decides between equal ids, and of rows that repeat both
-    id and text, one stays. Texts are shuffled only if the dropped ids are too many to broadcast.
+    id and text, one stays. All columns pass through, and no rows give no rows. Texts are shuffled
+    only if the dropped ids are too many to broadcast.
     """
     grouped = _group(docs, settings).withColumn("stays", _precedence().eqNullSafe(F.col("first")))
     verdicts = grouped.groupBy("doc_id", "text_hash", "stays").count()

@@ -86,7 +86,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
     Adds ``terms`` (those found, heaviest first), ``density`` (their weight per hundred words) and
     ``score``, which rises from 0 towards 1 and is 0.5 at the threshold. Of the terms that begin at
-    one word, the heaviest counts. A null or empty text has no terms and scores 0.
+    one word, the heaviest counts. A null or empty text has no terms and scores 0. Ids and repeats
+    do not matter, no rows give no rows, and input columns with these names are replaced.
     """
     returns = "terms array<string>, density double"
     match = batch_function(docs.sparkSession, _Matcher(lexicon).match_all, returns)

@@ -46,7 +46,8 @@ def top_inner_products(
 
     Rows with a null id or vector, or a null or non-finite component, take no part. A shorter vector
     counts as padded with zeros. A repeated candidate takes a rank each time. Of queries with one
-    id, the smallest vector is searched. A task holds about ``values_per_task`` values of each side.
+    id, the smallest vector is searched. If either side has no rows, neither has the result. A task
+    holds about ``values_per_task`` values of each side.
     """
     spark = candidates.sparkSession
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]

@@ -43,6 +43,7 @@ def write_archives(
     a response and the others are revisits of it; all smaller pages are responses. A null id is the
     smallest, the URL decides between equal ids, and a repeat of the response's row is a response
     with the same record id. Null html is an empty payload, and a null URL is ``about:blank``.
+    Pages of any size are stored whole, and other columns are ignored.
 
     Each task writes one archive, which gets its name only when it is whole, so a repeated task
     replaces its own file. ``_SUCCESS`` marks a complete folder. Returns each archive's ``path``

@@ -54,7 +54,8 @@ def test_overlapping_merges_go_from_the_left(spark):
 
 
 def test_revised_texts_are_encoded_as_if_anew(spark, vocabulary):
-    first = bpe.encode_revisions(documents(spark, [None, *random_texts(1, 600)]), vocabulary)
+    docs = documents(spark, [None, *random_texts(1, 600)]).withColumn("prefix_table", F.lit("own"))
+    first = bpe.encode_revisions(docs, vocabulary)
     edit = F.expr("overlay(text, substr('e \\'s  é', doc_id % 7), doc_id % 70 + 1, doc_id % 4)")
     second = bpe.encode_revisions(first.withColumn("text", edit), vocabulary)
     for row in first.collect() + second.collect():
