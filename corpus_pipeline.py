@@ -23,7 +23,7 @@ STAGE_FORMAT = {"parquet.block.row.count.limit": "1024"}
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, such as null and empty texts. Repeats share a verdict."""
-    labels = read_table_as_stored(spark, sf_dir, "labels")
+    labels = queries.training_labels(spark, sf_dir)
     return queries.judge_by_labels(docs.select(COLUMNS), labels).where("kept").select(COLUMNS)
 
 

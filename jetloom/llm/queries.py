@@ -6,6 +6,7 @@ quality, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,11 @@ from jetloom.llm.warc_writer import PAGE_ID_FIELD, write_archives
 from jetloom.llm.words import whole_text
 from jetloom.llm.worksheet import Facts, Worksheet
 from jetloom.sources.tables import read_table_as_stored
+from jetloom.storage.paths import SharedPath
 from jetloom.storage.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -33,7 +37,7 @@ def token_round_trip(spark: SparkSession, tables: str, tokenizers: str | None =
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measure every document, and judge it against those that are labelled as good."""
-    judged = judge_by_labels(_texts(spark, tables), read_table_as_stored(spark, tables, "labels"))
+    judged = judge_by_labels(_texts(spark, tables), training_labels(spark, tables))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
@@ -131,8 +135,8 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Learn a lexicon from four fifths of the labels, and score every document with it."""
-    docs, labels = _texts(spark, tables), read_table_as_stored(spark, tables, "labels")
-    lexicon = toxicity.learn_lexicon(docs, labels.where(~is_held_out()))
+    docs = _texts(spark, tables)
+    lexicon = toxicity.learn_lexicon(docs, training_labels(spark, tables))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -158,6 +162,14 @@ def tokenize(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return bpe.encode_and_decode(docs, vocabulary).withColumns(digests).drop("decoded")
 
 
+def training_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The four fifths of ``labels`` that may be learned from; none if there is no such table."""
+    if not (SharedPath(spark, tables) / "labels.parquet").exists():
+        log.warning("%s has no labels, so nothing is learned from them", tables)
+        return spark.range(0).selectExpr("id AS doc_id", "0 AS quality", "0 AS toxic")
+    return read_table_as_stored(spark, tables, "labels").where(~is_held_out())
+
+
 def judge_by_labels(docs: DataFrame, labels: DataFrame, max_trusted: int = 500_000) -> DataFrame:
     """Apply the quality rules, trusting those of ``docs`` whose ``labels.quality`` is 1.
 

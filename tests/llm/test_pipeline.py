@@ -43,3 +43,10 @@ def test_a_stage_takes_odd_rows_and_foreign_columns(spark, odd_corpus, name):
     docs = small_frame(spark, [*rows, rows[-1], (None,) * 5, (None,) * 5], SCHEMAS["documents"])
     plain, crowded = (stage(spark, d, odd_corpus) for d in (docs, with_clashing_columns(docs)))
     assert Counter(map(str, crowded.collect())) == Counter(map(str, plain.collect())) != Counter()
+
+
+def test_a_corpus_without_labels_is_judged_by_the_counting_rules(spark, tmp_path):
+    docs = small_frame(spark, odd_rows(), SCHEMAS["documents"])
+    kept = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    passed = {row[0] for row in odd_rows() if not brute_force.quality_counts(row[1])["base_failed"]}
+    assert by_id(kept, "text").keys() == passed
