@@ -26,6 +26,7 @@ from jetloom.schema import (
     SPLITS,
     WIDTH,
     Layout,
+    LoaderConfig,
     RowRules,
 )
 from jetloom.storage.workspace import checkpoint
@@ -45,6 +46,12 @@ def rules_of(record: DataFrame) -> RowRules:
     return RowRules(layout.features, layout.width or WIDTH)
 
 
+def config_for(record: DataFrame, nconstituents: int | None = 32) -> LoaderConfig:
+    """The loader configuration that takes all of a record's features, at the record's width."""
+    rules = rules_of(record)
+    return LoaderConfig(rules.columns, nconstituents, rules.max_constituents)
+
+
 def sound_rows(
     record: DataFrame, splits: Sequence[str] = SPLITS, config: ragged.Rules | None = None
 ) -> DataFrame:

@@ -18,7 +18,6 @@ from jetloom.schema import (
     SPLITS,
     STANDARD_LAYOUT,
     Layout,
-    LoaderConfig,
 )
 from jetloom.storage.workspace import checkpoint
 
@@ -26,7 +25,7 @@ _NUMBERED_SHARD = sql.string(rf"\A({'|'.join(SPLITS)})-([0-9]{{5,9}})-of-([0-9]{
 
 
 def defect_report(
-    record: DataFrame, config: LoaderConfig = DEFAULT_CONFIG, strict: bool = False
+    record: DataFrame, config: ragged.Rules = DEFAULT_CONFIG, strict: bool = False
 ) -> DataFrame:
     """Per split, the rows with each defect. With ``strict``, any unsound row is an error."""
     defects = ragged.defects(config)

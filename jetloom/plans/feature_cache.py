@@ -91,7 +91,8 @@ class FeatureCache:
             "parts": _footprints(folder),
         }
         commit_version(folder, manifest)
-        log.info("cached %s in %s and left out %d rows", index.sizes, folder, left_out)
+        level = logging.WARNING if left_out else logging.INFO
+        log.log(level, "cached %s in %s and left out %d rows", index.sizes, folder, left_out)
 
     def load(self, split: str) -> DataFrame:
         """``pos``, ``x`` and ``y`` of one split, where ``pos`` gives the record's order."""

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from jetloom.functions import file_names, ragged
-from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, LoaderConfig
+from jetloom.schema import DEFAULT_CONFIG, QUARANTINE
 from jetloom.storage.tables import SnapshotTable
 
 
@@ -17,7 +17,7 @@ class SortedRows(NamedTuple):
 
 
 def separate_rows(
-    record: DataFrame, folder: str, config: LoaderConfig = DEFAULT_CONFIG
+    record: DataFrame, folder: str, config: ragged.Rules = DEFAULT_CONFIG
 ) -> SortedRows:
     """Write every row, unchanged, either under its split or with a reason under the quarantine.
 

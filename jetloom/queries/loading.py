@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from jetloom.frames import small_frame
 from jetloom.operators import constituents, record, record_quality, scales
 from jetloom.operators.block_transform import BlockTransform, transform_split
-from jetloom.operators.record import sound_rows, split_rows
+from jetloom.operators.record import config_for, sound_rows, split_rows
 from jetloom.plans.feature_cache import FeatureCache
 from jetloom.plans.scale_sets import normalise_raw_jets, register_scales
 from jetloom.plans.sweep import prepare_caches
 from jetloom.plans.training_arrays import export_arrays, read_arrays
-from jetloom.schema import DEFAULT_CONFIG, LoaderConfig, check_splits
+from jetloom.schema import LoaderConfig, check_splits
 from jetloom.sources.tables import Tables, read_table
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import load_document, save_document
@@ -36,16 +36,16 @@ def sort_constituents(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def leading_constituents(spark: SparkSession, tables: Tables, count: int | None = 32) -> DataFrame:
     """Cut or pad each jet to its ``count`` hardest constituents; None, 0 or less keeps all."""
-    config = LoaderConfig(nconstituents=count)
-    return constituents.leading_constituents(sound_rows(_record(spark, tables)), config)
+    rows = _record(spark, tables)
+    return constituents.leading_constituents(sound_rows(rows), config_for(rows, count))
 
 
 def dense_rebuild(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """Rebuild each jet's padded block. With ``strict``, a jet too wide for it is an error."""
     rows = _record(spark, tables)
     if strict:
-        constituents.require_width(split_rows(rows))
-    return constituents.dense_blocks(sound_rows(rows))
+        constituents.require_width(split_rows(rows), config_for(rows))
+    return constituents.dense_blocks(sound_rows(rows), config_for(rows))
 
 
 def one_hot_labels(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -61,7 +61,8 @@ def custom_block_transform(
     spark: SparkSession, tables: Tables, transform: BlockTransform = first_two_slots
 ) -> DataFrame:
     """Run a NumPy function over the dense blocks of the training split."""
-    return transform_split(_record(spark, tables), "train", transform)
+    rows = _record(spark, tables)
+    return transform_split(rows, "train", transform, config_for(rows))
 
 
 def fit_scales(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -113,12 +114,13 @@ def prepare_features(
     spark: SparkSession,
     tables: Tables,
     output: str | None = None,
-    config: LoaderConfig = DEFAULT_CONFIG,
+    config: LoaderConfig | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Prepare the feature cache and return all its splits."""
-    cache = FeatureCache(spark, output_folder(spark, output, "cache"), config)
-    cache.prepare(_record(spark, tables), strict)
+    rows = _record(spark, tables)
+    cache = FeatureCache(spark, output_folder(spark, output, "cache"), config or config_for(rows))
+    cache.prepare(rows, strict)
     return cache.load_all()
 
 
@@ -131,9 +133,9 @@ def load_cached_split(
 ) -> DataFrame:
     """Load one split from the cache for ``count`` constituents, preparing that if need be."""
     check_splits(split)
-    config = LoaderConfig(nconstituents=count)
-    cache = FeatureCache(spark, output_folder(spark, output, "cache"), config)
-    cache.prepare(_record(spark, tables))
+    rows = _record(spark, tables)
+    cache = FeatureCache(spark, output_folder(spark, output, "cache"), config_for(rows, count))
+    cache.prepare(rows)
     return cache.load(split)
 
 
@@ -150,6 +152,6 @@ def export_training_arrays(
     spark: SparkSession, tables: Tables, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the model input as ``.npy`` files in record order, and return what they hold."""
-    folder = output_folder(spark, output, "arrays")
-    export_arrays(_record(spark, tables), folder, strict=strict)
+    rows, folder = _record(spark, tables), output_folder(spark, output, "arrays")
+    export_arrays(rows, folder, config_for(rows), strict=strict)
     return read_arrays(spark, folder)

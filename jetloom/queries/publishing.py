@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from jetloom.operators import sharding
-from jetloom.operators.record import sound_rows, stored_layout
+from jetloom.operators.record import config_for, rules_of, sound_rows, stored_layout
 from jetloom.operators.unpadding import exportable_jets
 from jetloom.plans import export
 from jetloom.plans.card import write_card
@@ -20,7 +20,7 @@ from jetloom.plans.release import publish_release
 from jetloom.plans.reshard import reshard
 from jetloom.plans.round_trip import check_round_trip
 from jetloom.plans.upsert import upsert_jets
-from jetloom.schema import PROVENANCE, PT, ROW_KEY, SPLITS, STANDARD_LAYOUT, WIDTH
+from jetloom.schema import PROVENANCE, PT, ROW_KEY, SPLITS, STANDARD_LAYOUT, Layout
 from jetloom.sources.shards import read_record
 from jetloom.sources.tables import Tables, read_table, read_table_as_stored
 from jetloom.storage.workspace import output_folder
@@ -32,6 +32,10 @@ def _raw_tables(spark: SparkSession, tables: Tables) -> tuple[DataFrame, DataFra
     return read_table(spark, tables, "raw_jets"), read_table(spark, tables, "raw_files")
 
 
+def _layout_of(record: DataFrame) -> Layout:
+    return replace(stored_layout(record.schema), width=rules_of(record).max_constituents)
+
+
 def export_record(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the raw jets as a record with its card, and return the rows of its shards."""
     record_dir = output_folder(spark, output, "record")
@@ -63,7 +67,8 @@ def shard_plan(
     spark: SparkSession, tables: Tables, targets: Sequence[int] = (sharding.SHARD_BYTES, 256 * 1024)
 ) -> DataFrame:
     """Show the shards that each size target would give, without writing any."""
-    return sharding.describe_shards(read_table(spark, tables, "record_jets"), targets)
+    record = read_table(spark, tables, "record_jets")
+    return sharding.describe_shards(record, targets, _layout_of(record))
 
 
 def reshard_record(
@@ -72,8 +77,7 @@ def reshard_record(
     """Rewrite the sound rows as even shards, and return where each jet now is."""
     record_dir = output_folder(spark, output, "resharded")
     record = read_table(spark, tables, "record_jets")
-    layout = stored_layout(record.schema)
-    reshard(record, record_dir, shard_bytes, layout=replace(layout, width=layout.width or WIDTH))
+    reshard(record, record_dir, shard_bytes, layout=_layout_of(record))
     return read_record(spark, record_dir, SPLITS).select(*ROW_KEY, *PROVENANCE, "label", PT)
 
 
@@ -82,7 +86,7 @@ def quarantine_record_rows(
 ) -> DataFrame:
     """Separate the usable rows from the rest, and trace each refused row to its source."""
     record = read_table(spark, tables, "record_jets")
-    rows = separate_rows(record, output_folder(spark, output, "separated"))
+    rows = separate_rows(record, output_folder(spark, output, "separated"), rules_of(record))
     return rows.refused.select(*ROW_KEY, *PROVENANCE, "reason")
 
 
@@ -90,11 +94,10 @@ def upsert_reissued_jets(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Merge the exportable raw jets into the record; no published jet changes its split."""
-    merged = upsert_jets(
-        sound_rows(read_table(spark, tables, "record_jets")),
-        exportable_jets(*_raw_tables(spark, tables)),
-        output_folder(spark, output, "merged"),
-    )
+    record = read_table(spark, tables, "record_jets")
+    layout, folder = _layout_of(record), output_folder(spark, output, "merged")
+    offered = exportable_jets(*_raw_tables(spark, tables), layout)
+    merged = upsert_jets(sound_rows(record), offered, folder, layout)
     return merged.select(*PROVENANCE, "split", "outcome", "label", "j_pt", PT)
 
 
@@ -106,10 +109,12 @@ def publish_next_release(
     Until the release is out, the cache serves the record as it was.
     """
     folder = output_folder(spark, output, "release")
-    record, cache = read_table(spark, tables, "record_jets"), FeatureCache(spark, f"{folder}/cache")
+    record = read_table(spark, tables, "record_jets")
+    cache = FeatureCache(spark, f"{folder}/cache", config_for(record))
     if cache.saved_scales is None:
         cache.prepare(record, carry=PROVENANCE)
-    publish_release(record, *_raw_tables(spark, tables), f"{folder}/record", cache)
+    raw = _raw_tables(spark, tables)
+    publish_release(record, *raw, f"{folder}/record", cache, _layout_of(record))
     return cache.load_all()
 
 

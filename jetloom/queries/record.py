@@ -47,7 +47,8 @@ def constituent_offsets(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def record_quality_report(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """Count per split the rows with each defect that would stop the loader."""
-    return record_quality.defect_report(read_table(spark, tables, "record_jets"), strict=strict)
+    rows = read_table(spark, tables, "record_jets")
+    return record_quality.defect_report(rows, record.rules_of(rows), strict)
 
 
 def pt_order_audit(spark: SparkSession, tables: Tables) -> DataFrame:

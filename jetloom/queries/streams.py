@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jetloom.operators.record import config_for
 from jetloom.operators.scales import read_scale_sets
 from jetloom.sources.tables import Tables, read_table, stream_table
 from jetloom.storage.workspace import output_folder
@@ -49,7 +50,7 @@ def stream_fit_scales(
     """Keep the scales for several constituent counts current."""
     folder = output_folder(spark, output, "current-scales")
     record = stream_table(spark, tables, "record_jets")
-    shards.track_scales(record, counts, folder).awaitTermination()
+    shards.track_scales(record, counts, folder, config=config_for(record)).awaitTermination()
     return current_rows(spark, folder)
 
 
@@ -60,5 +61,5 @@ def stream_normalise(
     scales = read_scale_sets(read_table(spark, tables, "saved_scales")).require(scale_set)
     folder = output_folder(spark, output, "normalised")
     record = stream_table(spark, tables, "record_jets")
-    shards.normalise_arrivals(record, scales, folder).awaitTermination()
+    shards.normalise_arrivals(record, scales, folder, config=config_for(record)).awaitTermination()
     return shards.normalised_rows(spark, folder)

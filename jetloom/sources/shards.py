@@ -79,7 +79,7 @@ def read_record(spark: SparkSession, record_dir: str, splits: Sequence[str] = ()
     shards = spark.read.option("pathGlobFilter", shard_glob("{" + ",".join(splits) + "}"))
     rows = shards.parquet(str(data)).selectExpr(*ADDRESS, "*")
     layout = saved_layout(spark, record_dir)
-    return rows.withMetadata(PT, {"width": layout.width}) if layout and layout.width else rows
+    return rows.withMetadata(PT, {"width": layout.width}) if layout else rows
 
 
 def saved_layout(spark: SparkSession, record_dir: str) -> Layout | None:

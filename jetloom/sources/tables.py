@@ -15,7 +15,7 @@ from jetloom.functions import sql
 from jetloom.functions.file_names import ANY_SHARD_GLOB
 from jetloom.schema import EXTRA_COLUMNS, PT, STANDARD_LAYOUT, Layout
 from jetloom.sources.shards import ADDRESS, DATA, read_record
-from jetloom.storage.paths import SharedPath
+from jetloom.storage.paths import SharedPath, first_file_columns
 
 # One folder for all tables, or a folder for each table by its name.
 Tables = str | Mapping[str, str]
@@ -65,10 +65,11 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     folder = _folder_of(spark, tables, name)
     if _is_record(folder, name):
         return _read_shards(folder)
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    if any(not file.startswith(("_", ".")) for file in (folder / f"{name}.parquet").names()):
-        stored = spark.read.parquet(f"{folder}/{name}.parquet")
-        _require_columns(table.columns, stored, folder / f"{name}.parquet")
+    path = folder / f"{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(str(path))
+    stored = first_file_columns(table)
+    if stored is not None and not stored.issuperset(table.columns):
+        _require_columns(table.columns, spark.read.parquet(str(path)), path)
     return table
 
 

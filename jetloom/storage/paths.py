@@ -16,7 +16,7 @@ from typing import Any
 
 import pyarrow.fs
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -133,3 +133,15 @@ def unique_token() -> str:
 def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a ``SharedPath.uri``, for use inside Python tasks."""
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def first_file_columns(table: DataFrame) -> set[str] | None:
+    """The columns in the footer of a Parquet table's first file, if it has one. Starts no job."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return None
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return set(re.findall(r"^  \w+ \S+ (\w+)", schema.toString(), re.MULTILINE))

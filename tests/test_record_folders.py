@@ -24,7 +24,7 @@ from jetloom.cli import main
 from jetloom.operators.record import stored_layout
 from jetloom.plans.preflight import preflight, upload_list
 from jetloom.plans.reshard import left_out_rows, reshard
-from jetloom.queries import record, streams, studies
+from jetloom.queries import loading, record, streams, studies
 from jetloom.schema import PT, ROW_KEY
 from jetloom.sources.shards import shard_inventory
 from jetloom.sources.tables import read_table
@@ -80,6 +80,9 @@ def test_a_wide_record_keeps_every_jet_when_it_is_resharded_in_place(spark, tabl
     after = read_record(spark, str(tmp_path))
     assert stored_layout(after.schema).width == 200 == max(map(len, before[PT].to_pylist()))
     assert_same_rows(after.drop(*ROW_KEY), before)
+    record.record_quality_report(spark, str(tmp_path), strict=True)
+    assert loading.prepare_features(spark, str(tmp_path), strict=True).count() == len(jets)
+    assert {len(row.x) for row in loading.dense_rebuild(spark, str(tmp_path)).collect()} == {200}
 
 
 def test_resharding_needs_no_known_features_and_keeps_what_it_leaves_out(spark, table, tmp_path):
