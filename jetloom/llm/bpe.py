@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable, Hashable, Sequence
 from functools import cached_property, partial
@@ -31,6 +32,23 @@ from jetloom.storage.paths import SharedPath
 # The pattern that cuts a text into the pieces on which the public 50k vocabularies were learned.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16.0. To the public tokenizers they are unassigned,
+# and so belong with the signs. The first class passes quickly over most alphabets.
+_NEWER_LETTER = re.compile(
+    r"[^\x00-\u0557](?<=["
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    r"\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    r"\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    r"\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f"
+    r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    r"])"
+)
+
 _BYTES = 256
 _MEMO_BYTES = 96 * 1024**2
 _MEMO_ENTRY_BYTES = 160
@@ -177,7 +195,7 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids_of = self._piece_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._pattern.findall(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(ids_of, self._pieces(text))) for text in texts.to_pylist()]
         return as_lists(np.frombuffer(b"".join(packed), np.int32), [len(p) // 4 for p in packed])
 
     def revise(self, texts: pa.Array, old_texts: pa.Array, old_tables: pa.Array) -> pa.Array:
@@ -190,6 +208,13 @@ class _Encoder:
             n_computed=pa.array([computed for _, computed in revised], pa.int64()),
         )
 
+    def _pieces(self, text: str) -> list[str]:
+        """The matches of the pattern, with letters and digits as Unicode 16.0 has them."""
+        if text.isascii() or not _NEWER_LETTER.search(text):
+            return self._pattern.findall(text)
+        masked = _NEWER_LETTER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _extend(self, last: list[int], piece: bytes) -> list[int]:
         """Complete the table of a piece, given its entries for some first bytes."""
         may_adjoin, done = self._may_adjoin, len(last)
@@ -221,7 +246,7 @@ class _Encoder:
         return table, computed
 
     def _piece_bounds(self, text: str) -> pairwise:
-        sizes = (len(piece.encode()) for piece in self._pattern.findall(text))
+        sizes = (len(piece.encode()) for piece in self._pieces(text))
         return pairwise(accumulate(sizes, initial=0))
 
     @cached_property

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def test_random_texts_are_encoded_as_by_tiktoken(spark, vocabulary):
     assert encoded == dict(enumerate(map(tokenizer().encode_ordinary, texts)))
 
 
+def test_every_character_is_cut_as_by_tiktoken(spark):
+    # These merges take place only if a character is in one piece with the sign before it.
+    tokens = [*SINGLE_BYTES, *(sign + byte for sign in (b"a", b"1") for byte in SINGLE_BYTES)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    plain = tiktoken.Encoding(
+        "few", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    texts = ["".join(f"a{sign} 1{sign} " for sign in some) for some in batched(assigned, 500)]
+    encoded = by_id(bpe.encode(documents(spark, texts), bpe.Vocabulary(tokens)), "token_ids")
+    assert [at for at, text in enumerate(texts) if encoded[at] != plain.encode_ordinary(text)] == []
+
+
 def test_overlapping_merges_go_from_the_left(spark):
     tokens = [*SINGLE_BYTES, b"aa", b"ab", b"aaa", b"ba", b"aaaa", b"abab", b"baa"]
     ranks = {token: rank for rank, token in enumerate(tokens)}
