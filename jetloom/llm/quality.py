@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from jetloom.llm.words import BARE_WORD, PUNCTUATION, WORD, find_all, whole_text
 from jetloom.llm.worksheet import Worksheet
+from jetloom.storage.workspace import checkpoint
 
 # Punctuation makes tokens of its own, so that markup shows whichever word it sticks to.
 _TOKEN = f"{BARE_WORD}|{PUNCTUATION}"
 _SYMBOL = "[#*$%&|<>]"
 _UNITS_PER_NAT = 1000
+_UNITS_PER_ROW = 100_000
+_ROWS_PER_COPY = 1000
 
 
 @dataclass(frozen=True)
@@ -48,10 +51,14 @@ def fit_log_ratios(
     Both frames need only ``text``, and all their rows count. Tasks add up their own counts, so at
     most ``2 * n_buckets`` rows leave each. Both multinomials get the same share of the uniform one,
     worth ``smoothing`` trusted n-grams per bucket. With no trusted or no raw text all ratios are 0.
+
+    The copies of one text together weigh no more than two rows and a thousandth of the raw corpus.
+    A flood of them would otherwise condemn that text, or, if they are trusted, all the others.
     """
     counts = {"raw": [0] * n_buckets, "trusted": [0] * n_buckets}
-    both = _bucket_counts(raw, "raw", n_buckets).union(
-        _bucket_counts(trusted, "trusted", n_buckets)
+    floods = _flood_weights(raw)
+    both = _bucket_counts(raw, floods, "raw", n_buckets).union(
+        _bucket_counts(trusted, floods, "trusted", n_buckets)
     )
     for corpus, bucket, count in both.collect():
         counts[corpus][bucket] = count
@@ -98,12 +105,27 @@ def judge_quality(
     )
 
 
-def _bucket_counts(texts: DataFrame, corpus: str, n_buckets: int) -> DataFrame:
-    sheet = Worksheet(texts.select("text"))
+def _flood_weights(raw: DataFrame) -> DataFrame:
+    """The ``weight`` of one row of each text with too many copies, by ``text_hash``.
+
+    Fewer than ``_ROWS_PER_COPY`` texts can have so many, so the result can always be broadcast.
+    Weights are whole numbers, whose sums do not depend on the order of adding.
+    """
+    allowed = 2 + raw.count() // _ROWS_PER_COPY
+    copies = raw.groupBy(F.xxhash64("text").alias("text_hash")).count()
+    weight = F.ceil(allowed * _UNITS_PER_ROW / F.col("count")).alias("weight")
+    return checkpoint(copies.where(F.col("count") > allowed).select("text_hash", weight))
+
+
+def _bucket_counts(texts: DataFrame, floods: DataFrame, corpus: str, n_buckets: int) -> DataFrame:
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    weighted = hashed.join(F.broadcast(floods), "text_hash", "left")
+    sheet = Worksheet(weighted.fillna({"weight": _UNITS_PER_ROW}))
     tokens = sheet.let(find_all(whole_text(), _TOKEN))
-    pairs = sheet.frame.select(F.explode(_with_successors(tokens)).alias("pair"))
-    buckets = pairs.select(F.explode(F.array(*_buckets(F.col("pair"), n_buckets))).alias("bucket"))
-    return buckets.groupBy("bucket").count().select(F.lit(corpus), "bucket", "count")
+    pairs = sheet.frame.select("weight", F.explode(_with_successors(tokens)).alias("pair"))
+    bucket = F.explode(F.array(*_buckets(F.col("pair"), n_buckets))).alias("bucket")
+    sums = pairs.select("weight", bucket).groupBy("bucket").agg(F.sum("weight").alias("weight"))
+    return sums.select(F.lit(corpus), "bucket", F.col("weight") / _UNITS_PER_ROW)
 
 
 def _with_successors(values: Column) -> Column:

@@ -51,3 +51,24 @@ def test_without_trusted_text_only_the_counting_rules_apply(spark):
     docs = documents(spark, [prose(1), prose(2).replace(" ", "### "), "short"])
     judged = quality.judge_quality(docs, quality.fit_log_ratios(docs, docs.limit(0)))
     assert by_id(judged, "kept") == {0: True, 1: True, 2: False}
+
+
+@pytest.mark.parametrize("copies_are_trusted", [False, True])
+def test_a_flood_of_copies_of_a_clean_text_changes_no_verdict(
+    spark, sample_tables, copies_are_trusted
+):
+    texts = read_column(sample_tables, "documents", "text")
+    labels = read_column(sample_tables, "labels", "quality")
+    good = [texts[doc_id] for doc_id, label in labels.items() if label == 1]
+
+    def verdicts(copies: list[str]) -> dict:
+        raw = documents(spark, [*texts.values(), *copies])
+        trusted = documents(spark, good + copies * copies_are_trusted)
+        ratios = quality.fit_log_ratios(raw, trusted)
+        return by_id(quality.judge_quality(documents(spark, texts), ratios), "kept")
+
+    before = verdicts([])
+    clean = min(doc_id for doc_id, kept in before.items() if kept and doc_id not in labels)
+    after = verdicts([texts[clean]] * (len(texts) // 2))
+    assert after[clean]
+    assert after == before
