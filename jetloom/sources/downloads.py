@@ -1,7 +1,7 @@
 """Check downloaded archive volumes against their published checksums.
 
 MD5 must see a volume's bytes in order, so one task hashes each volume. It only streams them; no
-volume is ever held in memory, and all other work is spread over the cluster.
+volume is ever held in memory, and the volumes are spread over the cluster.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,15 @@ _DIGESTS = "archive_file string, blocks bigint, size_bytes bigint, actual_md5 st
 _MISMATCHES_IN_MESSAGE = 100
 
 
-def block_digests(blocks: DataFrame, segment_bits: int = 12) -> DataFrame:
+def block_digests(blocks: DataFrame) -> DataFrame:
     """Blocks, bytes and MD5 of each volume, from a table of blocks in any order, with repeats.
 
-    Blocks are first ordered and freed of repeats in parallel, ``2 ** segment_bits`` numbers at a
-    time. Lower ``segment_bits`` if that many blocks are too large for one row.
+    The payloads are shuffled once. Spark's sort, which spills, puts them in order, and repeats are
+    skipped as they stream by.
     """
-    segments = aggregate(
-        blocks,
-        ["archive_file", f"shiftright(block_no, {segment_bits}) AS segment"],
-        "sort_array(collect_set(struct(block_no, payload))).payload AS payloads",
-    )
-    in_order = segments.repartition("archive_file").sortWithinPartitions("archive_file", "segment")
-    return map_batches(in_order.drop("segment"), _hash_segments, _DIGESTS)
+    together = blocks.select("archive_file", "block_no", "payload").repartition("archive_file")
+    in_order = together.sortWithinPartitions("archive_file", "block_no")
+    return map_batches(in_order, _hash_segments, _DIGESTS)
 
 
 def file_digests(spark: SparkSession, folder: str, pattern: str = "*.tar.gz") -> DataFrame:
@@ -121,14 +118,17 @@ def _refuse_mismatches(mismatches: DataFrame) -> None:
 
 
 def _segments(batches: Batches) -> Iterator[tuple[str, int, bytes]]:
+    """For each batch and volume in it: the name, and the number and bytes of its new blocks."""
+    last_block = None
     for batch in batches:
-        payloads = batch["payloads"]
-        filled = pa.ListArray.from_arrays(payloads.offsets, payloads.values.fill_null(b""))
-        yield from zip(
-            batch["archive_file"].to_pylist(),
-            payloads.value_lengths().to_pylist(),
-            pc.binary_join(filled, pa.scalar(b"", filled.type.value_type)).to_pylist(),
-        )
+        volumes = pc.run_end_encode(batch["archive_file"])
+        bounds = pairwise([0, *volumes.run_ends.to_pylist()])
+        for volume, (start, end) in zip(volumes.values.to_pylist(), bounds):
+            numbers = batch["block_no"][start:end].to_numpy()
+            is_new = np.append((volume, numbers[0]) != last_block, numbers[1:] != numbers[:-1])
+            last_block = volume, numbers[-1]
+            payloads = batch["payload"][start:end].filter(is_new)
+            yield volume, len(payloads), b"".join(payloads.drop_null().to_numpy(False))
 
 
 def _volumes(batches: Batches) -> Iterator[dict]:

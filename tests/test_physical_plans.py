@@ -58,3 +58,10 @@ def test_audits_shuffle_no_constituents(spark, sample_tables, name):
     shuffled = columns_shuffled(QUERIES[name](spark, sample_tables))
     wide = {"constituents", "slots", "original", "leading", "entries", "numbers", *FEATURES}
     assert shuffled and not shuffled & wide
+
+
+@pytest.mark.parametrize("name", ["verify_downloads", "fetch_resume_plan"])
+def test_downloaded_bytes_are_shuffled_once(spark, sample_tables, name):
+    plan = plan_of(QUERIES[name](spark, sample_tables))
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: .*payload", plan)) == 1
+    assert "collect_" not in plan
