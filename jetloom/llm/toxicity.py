@@ -9,15 +9,17 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from jetloom.frames import aggregate
 from jetloom.llm.sampling import sample_per_class
 from jetloom.llm.tasks import as_structs, batch_function
 from jetloom.llm.words import whole_text
@@ -62,6 +64,7 @@ _STEM_LENGTHS = (5, 7)
 _PRIOR_ODDS = 0.005
 _LIFT = 50
 _LEAST_ODDS = 0.25
+_LEAST_TOXIC_DOCUMENTS = 2
 _TERMS_PER_DOCUMENT = 3
 _THRESHOLDS = [2 ** (step / 4) for step in range(-16, 13)]
 
@@ -108,9 +111,11 @@ def learn_lexicon(
     """Add to ``start`` the words and stems that mark the documents with ``labels.toxic`` = 1.
 
     It learns from a sample of ``docs_per_class`` toxic and as many other labelled ids, in which
-    copies of a text count once. A term weighs the probability that it is a toxic one. It must be
-    among the heaviest of some toxic document, which keeps out the ordinary words of a text with
-    many near copies. The threshold is the one that misjudges the fewest of the sample.
+    copies of a text count once. A stem counts once for each of a text's distinct words that has it,
+    so a few examples suffice where insults take many forms. A term weighs the probability that it
+    is a toxic one. It must be in two toxic documents, and among the heaviest of one, which keeps
+    out the ordinary words of a text with many near copies. The threshold is the one that misjudges
+    the fewest of the sample.
 
     Null labels and ids are ignored. Without words of both classes, the result is ``start``.
     """
@@ -123,13 +128,14 @@ def learn_lexicon(
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     examples = checkpoint(examples.distinct().repartition(tasks))
 
-    margins = _likely_terms(examples, max_terms)
-    if not margins:
+    likely = {row.term: row for row in _likely_terms(examples, max_terms)}
+    if not likely:
         return start
-    matched = score_toxicity(examples.where("toxic"), replace(start, weights=margins))
+    standings = {term: row.standing for term, row in likely.items()}
+    matched = score_toxicity(examples.where("toxic"), replace(start, weights=standings))
     heaviest = matched.select(F.explode(F.slice("terms", 1, _TERMS_PER_DOCUMENT))).distinct()
     learned = {
-        term: 1 / (1 + math.exp(-margins[term]) / _LEAST_ODDS)
+        term: 1 / (1 + math.exp(-likely[term].margin) / _LEAST_ODDS)
         for (term,) in sorted(heaviest.collect())
     }
     lexicon = replace(start, weights={**learned, **start.weights})
@@ -197,34 +203,47 @@ class _Matcher:
         return automaton
 
 
-def _likely_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The likeliest toxic terms, with the margins of their log-odds over the least allowed."""
+def _likely_terms(examples: DataFrame, max_terms: int) -> list[Row]:
+    """The likeliest toxic terms, each with the ``margin`` of its log-odds over the least allowed.
+
+    They compete by ``standing``, the margin at one form per document. Else a stem with several
+    forms in a much copied text would outweigh the term that makes this text toxic.
+    """
+    counted = pa.map_(pa.string(), pa.int32())
     fold = batch_function(
         examples.sparkSession,
-        lambda texts: pa.array(map(_terms_of, texts.to_pylist()), pa.list_(pa.string())),
-        "array<string>",
+        lambda texts: pa.array(map(_terms_of, texts.to_pylist()), counted),
+        "map<string, int>",
     )
     sheet = Worksheet(examples)
     terms = sheet.let(fold(whole_text()))
-    counts = sheet.frame.select("toxic", F.explode(terms).alias("term")).groupBy("term")
     counts = checkpoint(
-        counts.agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_other"))
+        aggregate(
+            sheet.frame.select("toxic", F.explode(terms).alias("term", "forms")),
+            ["term"],
+            "sum(if(toxic, forms, 0)) AS n_toxic",
+            "sum(if(toxic, 0, forms)) AS n_other",
+            "count_if(toxic) AS toxic_documents",
+        )
     )
     in_toxic, in_other = counts.select(F.sum("n_toxic"), F.sum("n_other")).first()
     if not in_toxic or not in_other:
-        return {}
+        return []
     # An occurrence lies in a toxic document with odds in_toxic : in_other, or _LIFT times those.
     cost = math.log((_LIFT * in_toxic + in_other) / (in_toxic + in_other))
     evidence = F.col("n_toxic") * (math.log(_LIFT) - cost) - F.col("n_other") * cost
     margin = evidence + math.log(_PRIOR_ODDS / _LEAST_ODDS)
-    likely = counts.select("term", margin.alias("margin")).where("margin > 0")
-    return dict(likely.orderBy(F.desc("margin"), "term").take(max_terms))
+    attested = counts.where(F.col("toxic_documents") >= _LEAST_TOXIC_DOCUMENTS)
+    likely = attested.withColumn("margin", margin).where("margin > 0")
+    ranked = likely.selectExpr("term", "margin", "margin * toxic_documents / n_toxic AS standing")
+    return ranked.orderBy(F.desc("standing"), "term").take(max_terms)
 
 
-def _terms_of(text: str) -> list[str]:
+def _terms_of(text: str) -> list[tuple[str, int]]:
+    """A text's words and stems, each with the number of its distinct words that they match."""
     words = set(fold_words(text))
-    stems = {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}
-    return [*words, *stems]
+    stems = [f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size]
+    return list(Counter([*words, *stems]).items())
 
 
 def _best_threshold(scored: DataFrame) -> float:

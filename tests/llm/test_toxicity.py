@@ -74,3 +74,28 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, either_
     lexicon = learn_lexicon(documents(spark, texts), small_frame(spark, labels, SCHEMAS["labels"]))
     learned = lexicon.weights.keys() - INSULTS
     assert {"grokk", "grokk*"} & learned and len(learned) <= 3
+
+
+def test_a_stem_is_learned_from_its_forms_in_two_documents_but_not_in_one(spark):
+    toxic = [
+        f"{prose(0)} grokka grokke grokki grokko",
+        f"{prose(1)} grokku grokky grokkan grokken",
+        f"{prose(2)} zulpha zulphe zulphi zulpho zulphu zulphy zulphan zulphen",
+    ]
+    texts = toxic + [prose(at) for at in range(100, 200)]
+    labels = [(at, None, int(at < len(toxic))) for at in range(len(texts))]
+    lexicon = learn_lexicon(documents(spark, texts), small_frame(spark, labels, SCHEMAS["labels"]))
+    unseen = documents(spark, ["such grokkest", "such zulphest"])
+    assert by_id(score_toxicity(unseen, lexicon), "terms") == {0: ["grokk*"], 1: []}
+
+
+def test_a_few_hundred_labels_carry_over_to_a_larger_corpus(spark, sample_tables):
+    few = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    lexicon = learn_lexicon(few, queries.training_labels(spark, sample_tables))
+    tables = sample_tables.replace("sf0.01", "sf0.1")
+    labels = read_column(tables, "labels", "toxic")
+    unseen = spark.read.parquet(f"{tables}/documents.parquet").join(few, "text", "left_anti")
+    scores = by_id(score_toxicity(unseen, lexicon), "score")
+    outcomes = [(labels[doc_id], scores[doc_id] >= 0.5) for doc_id in labels.keys() & scores.keys()]
+    found, missed, accused = map(outcomes.count, [(1, True), (1, False), (0, True)])
+    assert found >= 0.8 * (found + missed) and found >= 0.9 * (found + accused)
