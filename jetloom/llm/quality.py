@@ -23,6 +23,7 @@ _SYMBOL = "[#*$%&|<>]"
 _UNITS_PER_NAT = 1000
 _UNITS_PER_ROW = 100_000
 _ROWS_PER_COPY = 1000
+_PLACE_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def judge_quality(
     whatever their ids. No rows give no rows, and input columns with these names are replaced.
     """
     text, sheet = whole_text(), Worksheet(docs)
-    score = sheet.let(_mean_log_ratio(sheet.let(find_all(text, _TOKEN)), log_ratios))
+    score = sheet.let(_mean_log_ratio(sheet, text, log_ratios))
     lines = sheet.let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
     n_dup_lines = sheet.let(F.size(lines) - F.size(F.array_distinct(lines)))
     words = sheet.let(find_all(text))
@@ -133,36 +134,61 @@ def _with_successors(values: Column) -> Column:
     return F.arrays_zip(values.alias("value"), F.slice(values, 2, F.size(values)).alias("next"))
 
 
+def _token_hash(token: Column) -> Column:
+    """32 bits without a sign. The empty token, which ends the last bigram, has the hash 0."""
+    return F.crc32(token.cast("binary"))
+
+
+def _bigram_hash(first: Column, second: Column) -> Column:
+    return F.shiftright(first, 14).bitwiseXOR(second)
+
+
 def _buckets(pair: Column, n_buckets: int) -> list[Column]:
     """The buckets of the unigram and the bigram that begin at a token."""
-    unigram, bigram = [pair["value"]], [pair["value"], F.coalesce(pair["next"], F.lit(""))]
-    return [F.pmod(F.hash(*ngram), F.lit(n_buckets)) for ngram in (unigram, bigram)]
+    first, second = _token_hash(pair["value"]), _token_hash(F.coalesce(pair["next"], F.lit("")))
+    return [first % n_buckets, _bigram_hash(first, second) % n_buckets]
 
 
-def _mean_log_ratio(tokens: Column, log_ratios: list[float]) -> Column:
+def _mean_log_ratio(sheet: Worksheet, text: Column, log_ratios: list[float]) -> Column:
+    """Score the n-grams of ``_buckets``. Lambdas are interpreted, so each token is hashed once."""
     # Catalyst folds this text into one array constant; a literal per entry would be slow to plan.
     listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
-    table = F.split(F.lit(listed), ",").cast("array<bigint>")
-    total = F.aggregate(
-        _with_successors(tokens),
-        F.lit(0).cast("bigint"),
-        lambda so_far, pair: sum((table[at] for at in _buckets(pair, len(log_ratios))), so_far),
-    )
-    return total / F.greatest(F.size(tokens), F.lit(1)) / (2 * _UNITS_PER_NAT)
+    table, zero = F.split(F.lit(listed), ",").cast("array<bigint>"), F.lit(0).cast("bigint")
+    unigrams = sheet.let(F.transform(find_all(text, _TOKEN), _token_hash))
+    successors = sheet.let(F.slice(F.array_append(unigrams, zero), 2, F.size(unigrams)))
+    ngrams = sheet.let(F.concat(unigrams, F.zip_with(unigrams, successors, _bigram_hash)))
+    total = F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + table[ngram % len(log_ratios)])
+    return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
 
 
-def _repeated_words(sheet: Worksheet, words: Column, window: int) -> Column:
-    """Count the words in windows that occur twice.
+def _suspect_windows(sheet: Worksheet, words: Column, window: int) -> Column:
+    """The windows that share their hash with another; null if there is none, as in most texts.
 
-    Hashes clear most texts. In the others, sorting brings equal windows together.
+    Each is one bigint, which sorts fast: its place in the lower half, and the hash in the upper.
     """
     n_windows = F.greatest(F.size(words) - (window - 1), F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, 1 + skipped, n_windows) for skipped in range(window)))
-    hashes = sheet.let(F.transform(windows, lambda passage: F.xxhash64(passage)))
-    places = F.sequence(F.lit(1), n_windows)
-    placed = F.arrays_zip(hashes, windows.alias("words"), places.alias("at"))
-    may_repeat = F.size(F.array_distinct(hashes)) < n_windows
-    ordered = sheet.let(F.when(may_repeat, F.sort_array(placed)))
+    shifted = (F.slice(words, 1 + skipped, n_windows) for skipped in range(window))
+    hashes = sheet.let(F.transform(F.arrays_zip(*shifted), lambda passage: F.xxhash64(passage)))
+    keys = F.transform(hashes, lambda hashed, at: F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(at))
+    ordered = sheet.let(F.when(F.size(F.array_distinct(hashes)) < n_windows, F.sort_array(keys)))
+
+    def shares_its_hash(key: Column, place: Column) -> Column:
+        before, after = (key.bitwiseXOR(F.get(ordered, place + step)) for step in (-1, 1))
+        return (F.shiftright(before, _PLACE_BITS) == 0) | (F.shiftright(after, _PLACE_BITS) == 0)
+
+    return F.filter(ordered, shares_its_hash)
+
+
+def _repeated_words(sheet: Worksheet, words: Column, window: int) -> Column:
+    """Count the words in windows that occur twice. Suspects are compared word for word."""
+
+    def spelled_out(key: Column) -> Column:
+        at = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        passage = F.array_join(F.slice(words, at + 1, window), " ")
+        return F.struct(F.shiftright(key, _PLACE_BITS), passage.alias("words"), at.alias("at"))
+
+    suspects = _suspect_windows(sheet, words, window)
+    ordered = sheet.let(F.sort_array(F.transform(suspects, spelled_out)))
 
     def equals_a_neighbour(entry: Column, place: Column) -> Column:
         before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
