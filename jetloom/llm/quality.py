@@ -45,30 +45,29 @@ class QualityRules:
 
 
 def fit_log_ratios(
-    raw: DataFrame, trusted: DataFrame, n_buckets: int = 2**14, smoothing: float = 2.0
+    raw: DataFrame, trusted: DataFrame | Column, n_buckets: int = 2**14, smoothing: float = 2.0
 ) -> list[float]:
     """For each bucket of n-grams, the log of how much likelier it is in trusted than in raw text.
 
-    Both frames need only ``text``, and all their rows count. Tasks add up their own counts, so at
-    most ``2 * n_buckets`` rows leave each. Both multinomials get the same share of the uniform one,
-    worth ``smoothing`` trusted n-grams per bucket. With no trusted or no raw text all ratios are 0.
+    ``trusted`` is a corpus of its own, or a condition on the raw rows (null: not trusted), which
+    saves cutting those texts twice. A corpus needs only ``text``, and all its rows count. Tasks add
+    up their own counts, so at most ``n_buckets`` rows leave each. Both multinomials get the same
+    share of the uniform one, worth ``smoothing`` trusted n-grams per bucket. With no trusted or no
+    raw text all ratios are 0.
 
     The copies of one text together weigh no more than two rows and a thousandth of the raw corpus.
     A flood of them would otherwise condemn that text, or, if they are trusted, all the others.
     """
-    counts = {"raw": [0] * n_buckets, "trusted": [0] * n_buckets}
-    floods = _flood_weights(raw)
-    both = _bucket_counts(raw, floods, "raw", n_buckets).union(
-        _bucket_counts(trusted, floods, "trusted", n_buckets)
-    )
-    for corpus, bucket, count in both.collect():
-        counts[corpus][bucket] = count
-    if not any(counts["raw"]):
+    in_raw, in_trusted = [0.0] * n_buckets, [0.0] * n_buckets
+    counts = _bucket_counts(_with_roles(raw, trusted), _flood_weights(raw), n_buckets)
+    for bucket, n_raw, n_trusted in counts.collect():
+        in_raw[bucket], in_trusted[bucket] = n_raw, n_trusted
+    if not any(in_raw):
         return [0.0] * n_buckets
-    scale = sum(counts["trusted"]) / sum(counts["raw"])
+    scale = sum(in_trusted) / sum(in_raw)
     return [
-        math.log((in_trusted + smoothing) / (in_raw * scale + smoothing))
-        for in_trusted, in_raw in zip(counts["trusted"], counts["raw"])
+        math.log((n_trusted + smoothing) / (n_raw * scale + smoothing))
+        for n_trusted, n_raw in zip(in_trusted, in_raw)
     ]
 
 
@@ -118,15 +117,33 @@ def _flood_weights(raw: DataFrame) -> DataFrame:
     return checkpoint(copies.where(F.col("count") > allowed).select("text_hash", weight))
 
 
-def _bucket_counts(texts: DataFrame, floods: DataFrame, corpus: str, n_buckets: int) -> DataFrame:
-    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+def _with_roles(raw: DataFrame, trusted: DataFrame | Column) -> DataFrame:
+    """Each ``text``, with 1 or 0 for whether it counts as ``raw`` and as ``trusted``."""
+    if isinstance(trusted, Column):
+        is_trusted = F.when(trusted, 1).otherwise(0)
+        return raw.select("text", F.lit(1).alias("raw"), is_trusted.alias("trusted"))
+    return raw.selectExpr("text", "1 AS raw", "0 AS trusted").union(
+        trusted.selectExpr("text", "0 AS raw", "1 AS trusted")
+    )
+
+
+def _bucket_counts(texts: DataFrame, floods: DataFrame, n_buckets: int) -> DataFrame:
+    """Per bucket, how many unigrams and bigrams the raw texts and the trusted ones have in it."""
+    roles = ["raw", "trusted"]
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    weight = F.coalesce("weight", F.lit(_UNITS_PER_ROW))
     weighted = hashed.join(F.broadcast(floods), "text_hash", "left")
-    sheet = Worksheet(weighted.fillna({"weight": _UNITS_PER_ROW}))
+    sheet = Worksheet(weighted.withColumns({role: F.col(role) * weight for role in roles}))
     tokens = sheet.let(find_all(whole_text(), _TOKEN))
-    pairs = sheet.frame.select("weight", F.explode(_with_successors(tokens)).alias("pair"))
-    bucket = F.explode(F.array(*_buckets(F.col("pair"), n_buckets))).alias("bucket")
-    sums = pairs.select("weight", bucket).groupBy("bucket").agg(F.sum("weight").alias("weight"))
-    return sums.select(F.lit(corpus), "bucket", F.col("weight") / _UNITS_PER_ROW)
+    pairs = sheet.frame.select(*roles, F.inline(_with_successors(tokens))).select(
+        *roles,
+        _token_hash(F.col("value")).alias("first"),
+        _token_hash(F.coalesce("next", F.lit(""))).alias("second"),
+    )
+    unigram, bigram = F.col("first"), _bigram_hash(F.col("first"), F.col("second"))
+    bucket = F.explode(F.array(unigram % n_buckets, bigram % n_buckets)).alias("bucket")
+    sums = (F.sum(role) / _UNITS_PER_ROW for role in roles)
+    return pairs.select(*roles, bucket).groupBy("bucket").agg(*sums)
 
 
 def _with_successors(values: Column) -> Column:
@@ -143,14 +160,8 @@ def _bigram_hash(first: Column, second: Column) -> Column:
     return F.shiftright(first, 14).bitwiseXOR(second)
 
 
-def _buckets(pair: Column, n_buckets: int) -> list[Column]:
-    """The buckets of the unigram and the bigram that begin at a token."""
-    first, second = _token_hash(pair["value"]), _token_hash(F.coalesce(pair["next"], F.lit("")))
-    return [first % n_buckets, _bigram_hash(first, second) % n_buckets]
-
-
 def _mean_log_ratio(sheet: Worksheet, text: Column, log_ratios: list[float]) -> Column:
-    """Score the n-grams of ``_buckets``. Lambdas are interpreted, so each token is hashed once."""
+    """Score unigrams and bigrams. Lambdas are interpreted, so each token is hashed once."""
     # Catalyst folds this text into one array constant; a literal per entry would be slow to plan.
     listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
     table, zero = F.split(F.lit(listed), ",").cast("array<bigint>"), F.lit(0).cast("bigint")

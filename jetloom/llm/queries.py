@@ -179,8 +179,8 @@ def judge_by_labels(docs: DataFrame, labels: DataFrame, max_trusted: int = 500_0
     good = labels.where("quality = 1").select("doc_id", "quality").dropna()
     good = Facts(sample_per_class(good, "quality", max_trusted).select("doc_id"))
     sheet = Worksheet(docs.select("doc_id", "text"))
-    trusted = sheet.finish(where=sheet.look_up(good, doc_id=F.col("doc_id")).isNotNull())
-    return quality.judge_quality(docs, quality.fit_log_ratios(docs, trusted))
+    is_trusted = sheet.look_up(good, doc_id=F.col("doc_id")).isNotNull()
+    return quality.judge_quality(docs, quality.fit_log_ratios(sheet.frame, is_trusted))
 
 
 def _texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from jetloom.frames import aggregate
 from jetloom.llm import quality, queries
@@ -37,6 +38,15 @@ def test_the_score_is_the_mean_log_ratio_of_the_ngrams(spark):
     assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-3)
 
 
+def test_trusting_some_raw_rows_equals_giving_them_as_a_corpus(spark):
+    texts = [prose(1), None, "", prose(2), prose(3), *[prose(4)] * 9]
+    raw = documents(spark, texts).withColumns({"raw": F.lit("x"), "weight": F.lit(0)})
+    # Null for some rows, and true for only some copies of the flooding text.
+    condition = F.nullif(F.col("doc_id") % 3, F.lit(2)) == 0
+    ratios = quality.fit_log_ratios(raw, condition)
+    assert ratios == quality.fit_log_ratios(raw, raw.where(condition)) and any(ratios)
+
+
 def test_documents_whose_labels_were_not_used_are_judged_rightly(spark, sample_tables):
     docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
     labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
