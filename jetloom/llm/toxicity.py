@@ -44,16 +44,21 @@ EXCEPTIONS = (
     "trash can",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and the signs that are typed for letters.
+# Cyrillic, Greek and rare Latin letters that look like plain ones, the Greek capitals that look
+# unlike their small forms, and the signs that are typed for letters.
 _HOMOGLYPHS = {
     **str.maketrans("авеікјмнорѕстух", "abeikjmhopsctyx"),
+    **str.maketrans("һӏԁԛԝ", "hidqw"),
     **str.maketrans("αβεικνορτυχ", "abeikvoptux"),
+    **str.maketrans("ıɑɡ", "iag"),
 }
+_CAPITALS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
-# Soft hyphens, combining accents, zero-width characters, and the Greek and Cyrillic blocks.
-_INVISIBLE = dict.fromkeys([0xAD, *range(0x300, 0x370), *range(0x200B, 0x2010), 0x2060, 0xFEFF])
-_UNUSUAL = re.compile(r"[\xad\u0300-\u04ff\u200b-\u200f\u2060\ufeff]+")
-_PLAIN = _HOMOGLYPHS | _INVISIBLE
+# Soft hyphens, combining accents and zero-width characters.
+_INVISIBLE = re.compile(r"[\xad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
+_LOOKALIKES = re.compile(r"[\u0131\u0250-\u052f]+")
+_GREEK = re.compile(r"[\u0370-\u03ff]+")
+_LATIN = re.compile("[A-Za-z]")
 _SIGNS = re.compile("[0-9@$!]+")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -143,11 +148,19 @@ def learn_lexicon(
 
 
 def fold_words(text: str) -> list[str]:
-    """A text's words in lower case, with disguised letters replaced by the plain ones."""
-    text = unicodedata.normalize("NFKC", text).lower()
+    """A text's words in lower case, without accents, and with plain letters for disguised ones."""
     if not text.isascii():
-        text = _UNUSUAL.sub(lambda run: run[0].translate(_PLAIN), text)
-    return _WORD.findall(_SIGNS.sub(_as_letters, text))
+        bare = _INVISIBLE.sub("", unicodedata.normalize("NFKD", text))
+        text = _GREEK.sub(_as_capitals, unicodedata.normalize("NFC", bare)).lower()
+        text = _LOOKALIKES.sub(lambda run: run[0].translate(_HOMOGLYPHS), text)
+    return _WORD.findall(_SIGNS.sub(_as_letters, text.lower()))
+
+
+def _as_capitals(greek: re.Match) -> str:
+    """Beside Latin letters, capitals go by their looks. A Greek word folds alike in any case."""
+    text, (start, end) = greek.string, greek.span()
+    is_mixed = _LATIN.search(text[start - 1 : start] + text[end : end + 1])
+    return greek[0].translate(_CAPITALS) if is_mixed else greek[0]
 
 
 def _as_letters(signs: re.Match) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from jetloom.frames import small_frame
 from jetloom.llm import queries
-from jetloom.llm.toxicity import INSULTS, Lexicon, learn_lexicon, score_toxicity
+from jetloom.llm.toxicity import INSULTS, Lexicon, fold_words, learn_lexicon, score_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpus import SCHEMAS, by_id, documents, prose, read_column, write_tables
 
@@ -22,6 +22,10 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
         "іdіоt": ["idiot"],
         "ｉｄｉｏｔ": ["idiot"],
         "id\u200biot": ["idiot"],
+        "ídiót": ["idiot"],
+        "i\u0301diot": ["idiot"],
+        "ıԁiot": ["idiot"],
+        "TRAS\N{GREEK CAPITAL LETTER ETA}": ["trash"],
         "10$er$$$": ["loser"],
         "$tupidest, tr@sh": ["stupid*", "trash"],
         "shut\n  up": ["shut up"],
@@ -33,6 +37,11 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_words_of_other_scripts_stay_whole_and_fold_alike_in_any_case():
+    assert fold_words("ΝΟΜΟΣ ДОМ") == fold_words("νόμος дом")
+    assert fold_words("がっこう 한국") == ["がっこう", "한국"]
+
+
 def test_weights_add_up_and_are_divided_by_length(spark):
     texts = [f"idiot idiot trash {prose(0, 97)}", f"idiot {prose(0, 899)}", None]
     scored = score_toxicity(documents(spark, texts), LEXICON)
