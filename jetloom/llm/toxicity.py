@@ -148,10 +148,13 @@ def learn_lexicon(
 
 
 def fold_words(text: str) -> list[str]:
-    """A text's words in lower case, without accents, and with plain letters for disguised ones."""
+    """A text's words in lower case, with disguised letters replaced by the plain ones.
+
+    Accented letters stay, since many languages tell words apart by them.
+    """
     if not text.isascii():
-        bare = _INVISIBLE.sub("", unicodedata.normalize("NFKD", text))
-        text = _GREEK.sub(_as_capitals, unicodedata.normalize("NFC", bare)).lower()
+        text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
+        text = _GREEK.sub(_as_capitals, text).replace("İ", "I").lower()
         text = _LOOKALIKES.sub(lambda run: run[0].translate(_HOMOGLYPHS), text)
     return _WORD.findall(_SIGNS.sub(_as_letters, text.lower()))
 

@@ -22,8 +22,8 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
         "іdіоt": ["idiot"],
         "ｉｄｉｏｔ": ["idiot"],
         "id\u200biot": ["idiot"],
-        "ídiót": ["idiot"],
-        "i\u0301diot": ["idiot"],
+        "İDIOT": ["idiot"],
+        "i\u0336diot": ["idiot"],
         "ıԁiot": ["idiot"],
         "TRAS\N{GREEK CAPITAL LETTER ETA}": ["trash"],
         "10$er$$$": ["loser"],
@@ -38,8 +38,8 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
 
 
 def test_words_of_other_scripts_stay_whole_and_fold_alike_in_any_case():
-    assert fold_words("ΝΟΜΟΣ ДОМ") == fold_words("νόμος дом")
-    assert fold_words("がっこう 한국") == ["がっこう", "한국"]
+    assert fold_words("ΝΌΜΟΣ ДОМ") == fold_words("νόμος дом")
+    assert fold_words("がっこう 한국 schön") == ["がっこう", "한국", "schön"]
 
 
 def test_weights_add_up_and_are_divided_by_length(spark):
