@@ -14,6 +14,7 @@ from jetloom.functions.file_names import SHARD_NAME_FORMAT
 from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, split_rows
 from jetloom.schema import STANDARD_LAYOUT, Layout, RowRules
+from jetloom.session import short_methods
 
 SHARD_BYTES = 500 * 1024**2
 
@@ -66,7 +67,8 @@ def index_with_sizes(record: DataFrame, layout: Layout, sound: str) -> RowIndex:
         "size_bytes": Measure("sum", f"if(sound, {size}, 0)"),
         "unsound": Measure("sum", "int(NOT sound)"),
     }
-    return RowIndex(rows, ROW_ADDRESS, keep="sound", measures=measures)
+    with short_methods(record.sparkSession):
+        return RowIndex(rows, ROW_ADDRESS, keep="sound", measures=measures)
 
 
 def plans_for(index: RowIndex, target_bytes: int) -> list[ShardPlan]:

@@ -14,6 +14,7 @@ from jetloom.operators import scales as scaling
 from jetloom.operators.ordering import RowIndex
 from jetloom.operators.record import ROW_ADDRESS, split_rows
 from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, SPLITS, LoaderConfig, check_splits
+from jetloom.session import short_methods
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.stamps import input_stamp
 from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 _ROWS = "rows"
 _SCALES = "scales.json"
 _PARTS = (*(f"{_ROWS}/split={split}" for split in SPLITS), _SCALES)
+# Normalised values seldom repeat, so a dictionary of them costs a look-up each and saves little.
+_FORMAT = {"parquet.enable.dictionary#x.list.element.list.element": "false"}
 
 
 class FeatureCache:
@@ -78,7 +81,8 @@ class FeatureCache:
         config, left_out = self.config, index.grand_total("unsound")
         folder = new_version_folder(self.folder, latest_version(self.folder))
         cached = cache_rows(index, scales, config, carry)
-        cached.write.partitionBy("split").parquet(str(folder / _ROWS))
+        with short_methods(self._spark):
+            cached.write.options(**_FORMAT).partitionBy("split").parquet(str(folder / _ROWS))
         (folder / _SCALES).write_json(scaling.saved_form(scales))
         manifest = {
             "config": repr(config),
@@ -176,7 +180,8 @@ def index_and_fit(
         "widest": Measure("max", ragged.MULTIPLICITY),
         **scaling.range_measures(config.columns, "leading", config.slots),
     }
-    index = RowIndex(judged, ROW_ADDRESS, keep="sound", measures=measures)
+    with short_methods(record.sparkSession):
+        index = RowIndex(judged, ROW_ADDRESS, keep="sound", measures=measures)
     if strict and (unsound := index.grand_total("unsound")):
         widest = max(total.widest or 0 for total in index.totals.values())
         raise QualityError(f"{unsound} unsound rows; the widest has {widest} constituents")

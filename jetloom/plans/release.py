@@ -14,6 +14,7 @@ from jetloom.plans.feature_cache import FeatureCache
 from jetloom.plans.reshard import publish_rows
 from jetloom.plans.upsert import merge_jets
 from jetloom.schema import PROVENANCE, SPLITS, STANDARD_LAYOUT, Layout, RowRules
+from jetloom.session import short_methods
 from jetloom.sources.shards import read_record
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.stamps import input_stamp
@@ -52,9 +53,10 @@ def publish_release(
         version = new_version_folder(folder / RELEASES, previous)
         rules = RowRules(layout.features, layout.width)
         judged = checkpoint(judged_jets(raw_jets, raw_files, layout))
-        _refusals(record, judged, rules).write.parquet(str(version / _QUARANTINE))
         offered = judged.where("reason IS NULL").selectExpr("archive_dir", *record_columns(layout))
-        merged = merge_jets(sound_rows(record, config=rules), offered, layout)
+        with short_methods(spark):
+            _refusals(record, judged, rules).write.parquet(str(version / _QUARANTINE))
+            merged = merge_jets(sound_rows(record, config=rules), offered, layout)
         publish_rows(merged, record_dir, layout, shard_bytes)
         commit_version(version, receipt(request, folder))
     release = read_record(spark, record_dir, SPLITS)

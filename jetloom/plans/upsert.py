@@ -16,6 +16,7 @@ from jetloom.frames import aggregate
 from jetloom.functions import runs, sql
 from jetloom.operators.joins import look_up
 from jetloom.schema import HELD_OUT_ARCHIVE, PROVENANCE, ROW_KEY, STANDARD_LAYOUT, Layout
+from jetloom.session import short_methods
 from jetloom.storage.tables import SnapshotTable
 from jetloom.storage.workspace import checkpoint
 
@@ -31,8 +32,9 @@ def upsert_jets(
     """
     table = SnapshotTable(published.sparkSession, folder)
     merges = table.versions
-    merged = merge_jets(table.read() if merges else published, offered, layout, merges)
-    table.replace(merged, partition_by=["split"])
+    with short_methods(published.sparkSession):
+        merged = merge_jets(table.read() if merges else published, offered, layout, merges)
+        table.replace(merged, partition_by=["split"])
     return table.read()
 
 

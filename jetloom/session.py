@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -16,6 +17,7 @@ JETS_PER_TASK = 100_000
 NARROW_ROWS_PER_TASK = 4_000_000
 
 _CONCURRENT_JOBS = 16
+_SHORT_METHOD_BYTES = 1500
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +60,32 @@ def build_session(
     return spark
 
 
+@contextmanager
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Hold one of the session's limits down while a block runs. 0 or less counts as no limit."""
+    if 0 < int(spark.conf.get(setting)) <= limit:
+        yield
+        return
+    chosen = spark.conf.get(setting, None)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, chosen)
+
+
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run a block's jobs on whole jets operator by operator, in code that the JVM compiles well.
+
+    Fused into one method, a stage has a loop for each list of a jet. The JVM takes so long to
+    optimise that method that the stage runs several times slower.
+    """
+    return at_most(spark, "spark.sql.codegen.hugeMethodLimit", _SHORT_METHOD_BYTES)
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Tell whether a table of this measured size may be sent to every executor."""
     return size_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))

@@ -26,7 +26,7 @@ from jetloom.frames import small_frame
 from jetloom.functions.file_names import shard_glob
 from jetloom.operators.sharding import ShardPlan, shard_number
 from jetloom.schema import PROVENANCE, PT, ROW_KEY, SPLITS, Layout, check_splits
-from jetloom.session import tasks_for
+from jetloom.session import short_methods, tasks_for
 from jetloom.sources.shard_files import ShardFile
 from jetloom.storage.paths import SharedPath
 from jetloom.storage.versions import Version, commit_version, latest_version, new_version_folder
@@ -118,7 +118,8 @@ def publish_splits(
         layout = replace(layout, width=width)
     folder = new_version_folder(record / PUBLICATIONS, latest_version(record / PUBLICATIONS))
     ordered = order_into_shards(rows, columns, plans, key)
-    ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder / DATA))
+    with short_methods(record.spark):
+        ordered.write.options(**SHARD_FORMAT, maxRecordsPerFile=0).parquet(str(folder / DATA))
     if len(_parts(folder / DATA)) != sum(plan.shards for plan in plans):
         raise MissingDataError("some planned shards got no rows; the input changed meanwhile")
     manifest = {"plans": plans, "layout": layout and astuple(layout)}
