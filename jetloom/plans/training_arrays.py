@@ -6,7 +6,12 @@ It counts only once its manifest is there, which says how many pairs each split
 
 from __future__ import annotations
 
+import math
+import shutil
+from collections.abc import Iterator
 from functools import partial
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from jetloom.operators.ordering import running_totals
 from jetloom.operators.sharding import ShardPlan, shard_number
 from jetloom.plans.feature_cache import index_and_fit
 from jetloom.schema import DEFAULT_CONFIG, QUARANTINE, ROW_KEY, SPLITS, LoaderConfig
-from jetloom.session import tasks_for
+from jetloom.session import at_most, short_methods, tasks_for
 from jetloom.storage.paths import SharedPath, task_filesystem, unique_token
 from jetloom.storage.versions import (
     commit_version,
@@ -34,7 +39,10 @@ FILE_BYTES = 64 * 1024**2
 _NAME = "%s-%09d-%s.npy"
 _REFUSED = "shard_file string, shard_row bigint, reason string"
 _SIZED = "split string, file_no int, jets bigint"
-_JETS_PER_BATCH = 2048
+_FLOAT = np.dtype(np.float32)
+# How much of ``x`` a task holds at a time, however large its files are.
+_BATCH_BYTES = 1024**2
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def export_arrays(
@@ -51,7 +59,8 @@ def export_arrays(
     """
     root = SharedPath(record.sparkSession, folder)
     index, scales = index_and_fit(record, config, strict)
-    per_file = max(1, file_bytes // (4 * config.slots * len(config.features)))
+    jet_shape = config.slots, len(config.features)
+    per_file, per_batch = _jets_in(file_bytes, jet_shape), _jets_in(_BATCH_BYTES, jet_shape)
     plans = [ShardPlan(split, index.sizes[split], per_file) for split in SPLITS]
     pairs = sum(plan.shards for plan in plans)
     task = f"coalesce({shard_number(plans)}, pmod(hash(shard_file, shard_row), {pairs})) AS _task"
@@ -63,7 +72,8 @@ def export_arrays(
     version = new_version_folder(root, latest_version(root))
     (version / "scales.json").write_json(scaling.saved_form(scales))
     refused = map_batches(rows, partial(_write_pair, version.uri, per_file), _REFUSED)
-    refused.write.parquet(str(version / QUARANTINE))
+    with short_methods(root.spark), at_most(root.spark, _BATCH_ROWS, per_batch):
+        refused.write.parquet(str(version / QUARANTINE))
     commit_version(version, {"pairs": {plan.split: plan.shards for plan in plans}})
     return version
 
@@ -91,20 +101,37 @@ def refused_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_REFUSED).parquet(str(version.folder / QUARANTINE))
 
 
+def _jets_in(size_bytes: int, jet_shape: tuple[int, ...]) -> int:
+    return max(1, size_bytes // (_FLOAT.itemsize * math.prod(jet_shape)))
+
+
 def _write_pair(folder_uri: str, per_file: int, batches: Batches) -> Batches:
-    """Store the task's jets and pass on its refused rows. A repeated task replaces its files."""
+    """Store the task's jets and pass on its refused rows. A repeated task replaces its files.
+
+    A file begins with its number of jets, so the values wait on the task's disk until all are in.
+    """
+    with TemporaryFile() as x_values, TemporaryFile() as y_values:
+        values, first, count = {"x": x_values, "y": y_values}, None, 0
+        for batch in batches:
+            yield batch.select([*ROW_KEY, "reason"]).filter(batch["pos"].is_null())
+            if len(jets := batch.filter(batch["pos"].is_valid())):
+                first, count = first or jets[:1].to_pylist()[0], count + len(jets)
+                for name in values:
+                    values[name].write(to_ndarray(jets[name]))
+        for name in values:
+            file_name = _NAME % (first["split"], first["pos"] // per_file, name)
+            _store(folder_uri, file_name, (count, *np.shape(first[name])), values[name])
+
+
+def _store(folder_uri: str, file_name: str, shape: tuple[int, ...], values: BinaryIO) -> None:
     filesystem, folder = task_filesystem(folder_uri)
-    parts = []
-    for batch in batches:
-        yield batch.filter(batch["pos"].is_null()).select([*ROW_KEY, "reason"])
-        if len(jets := batch.filter(batch["pos"].is_valid())):
-            parts.append(jets)
-    split, first = (parts[0][name][0].as_py() for name in ("split", "pos"))
-    for name in "xy":
-        draft = f"{folder}/_{unique_token()}"
-        with filesystem.open_output_stream(draft) as file:
-            npy.write_array(file, np.concatenate([to_ndarray(jets[name]) for jets in parts]))
-        filesystem.move(draft, f"{folder}/{_NAME % (split, first // per_file, name)}")
+    header = {"descr": _FLOAT.str, "fortran_order": False, "shape": shape}
+    draft = f"{folder}/_{unique_token()}"
+    with filesystem.open_output_stream(draft) as file:
+        npy.write_array_header_1_0(file, header)
+        values.seek(0)
+        shutil.copyfileobj(values, file, _BATCH_BYTES)
+    filesystem.move(draft, f"{folder}/{file_name}")
 
 
 def _open(folder_uri: str, pair: dict, name: str) -> pa.NativeFile:
@@ -112,28 +139,46 @@ def _open(folder_uri: str, pair: dict, name: str) -> pa.NativeFile:
     return filesystem.open_input_file(f"{folder}/{_NAME % (pair['split'], pair['file_no'], name)}")
 
 
+def _read_shape(file: pa.NativeFile) -> tuple[int, ...]:
+    npy.read_magic(file)
+    return npy.read_array_header_1_0(file)[0]
+
+
+def _read_jets(file: pa.NativeFile, shape: tuple[int, ...], per_batch: int) -> Iterator[np.ndarray]:
+    """The array that follows a file's header, ``per_batch`` jets at a time."""
+    for start in range(0, shape[0], per_batch):
+        part = min(per_batch, shape[0] - start), *shape[1:]
+        yield np.frombuffer(file.read(_FLOAT.itemsize * math.prod(part)), _FLOAT).reshape(part)
+
+
 def _count_jets(folder_uri: str, batches: Batches) -> Batches:
     for batch in batches:
         counts = []
         for pair in batch.to_pylist():
             with _open(folder_uri, pair, "y") as file:
-                npy.read_magic(file)
-                counts.append(npy.read_array_header_1_0(file)[0][0])
+                counts.append(_read_shape(file)[0])
         yield batch.append_column("jets", pa.array(counts))
 
 
 def _read_pairs(folder_uri: str, batches: Batches) -> Batches:
     for pair in (pair for batch in batches for pair in batch.to_pylist()):
         with _open(folder_uri, pair, "x") as x_file, _open(folder_uri, pair, "y") as y_file:
-            x, y = npy.read_array(x_file), npy.read_array(y_file)
-        for rows in np.split(np.arange(len(x)), range(_JETS_PER_BATCH, len(x), _JETS_PER_BATCH)):
-            yield pa.record_batch(
-                {
-                    "split": pa.repeat(pair["split"], len(rows)),
-                    "pos": pair["start"] + rows,
-                    "file_no": np.full(len(rows), pair["file_no"], np.int32),
-                    "file_row": rows,
-                    "x": to_list_column(x[rows]),
-                    "y": to_list_column(y[rows]),
-                }
-            )
+            yield from _read_pair(pair, x_file, y_file)
+
+
+def _read_pair(pair: dict, x_file: pa.NativeFile, y_file: pa.NativeFile) -> Batches:
+    x_shape, y_shape = _read_shape(x_file), _read_shape(y_file)
+    per_batch = _jets_in(_BATCH_BYTES, x_shape[1:])
+    parts = _read_jets(x_file, x_shape, per_batch), _read_jets(y_file, y_shape, per_batch)
+    for number, (x, y) in enumerate(zip(*parts, strict=True)):
+        rows = number * per_batch + np.arange(len(x))
+        yield pa.record_batch(
+            {
+                "split": pa.repeat(pair["split"], len(rows)),
+                "pos": pair["start"] + rows,
+                "file_no": np.full(len(rows), pair["file_no"], np.int32),
+                "file_row": rows,
+                "x": to_list_column(x),
+                "y": to_list_column(y),
+            }
+        )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jetloom import FeatureCache, Layout, MissingDataError, read_record
+from jetloom.batches import to_list_column, to_ndarray
 from jetloom.operators.record import sound_rows
 from jetloom.operators.unpadding import exportable_jets
 from jetloom.plans import layouts, training_arrays
@@ -152,3 +155,34 @@ def test_a_trainer_reads_the_pairs_in_name_order_and_only_complete_sets(
     assert all((jet.file_no, jet.file_row) == divmod(jet.pos, 5) for jet in places)
     refused = training_arrays.refused_rows(spark, str(tmp_path)).collect()
     assert len(places) == 21 and refused == [("test-1.parquet", 3, "bad_label")]
+
+
+def test_a_task_never_holds_a_whole_pair_of_array_files(tmp_path):
+    x = np.arange(16_000 * 32 * 16, dtype=np.float32).reshape(-1, 32, 16)
+    y, held, places = x[:, 0, :5].copy(), [], []
+
+    def jets():
+        for pos in np.split(np.arange(len(x)), 40):
+            names = dict(split="train", shard_file="train-0.parquet", reason=None)
+            columns = {name: pa.repeat(value, len(pos)) for name, value in names.items()}
+            arrays = dict(x=to_list_column(x[pos]), y=to_list_column(y[pos]))
+            yield pa.record_batch(dict(columns, pos=pos, shard_row=pos, **arrays))
+
+    pair = pa.record_batch({"split": ["train"], "file_no": [0], "start": [0]})
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for _ in training_arrays._write_pair(tmp_path.as_uri(), len(x), jets()):
+            held.append(pa.total_allocated_bytes() - before)
+        for batch in training_arrays._read_pairs(tmp_path.as_uri(), [pair]):
+            held.append(pa.total_allocated_bytes() - before)
+            places.append(pos := batch["pos"].to_numpy())
+            assert np.array_equal(to_ndarray(batch["x"]), x[pos])
+            assert np.array_equal(to_ndarray(batch["y"]), y[pos])
+        held.append(tracemalloc.get_traced_memory()[1])
+    finally:
+        tracemalloc.stop()
+
+    assert np.concatenate(places).tolist() == list(range(len(x)))
+    assert np.array_equal(np.load(tmp_path / "train-000000000-x.npy"), x)
+    assert max(held) < x.nbytes / 4
