Pad cached jets after sorting them in prepare_config_sweep

Symptom: prepare_config_sweep spilled to disk while writing caches with many slots.
Evidence: each writing task sorted its jets with x already padded and y expanded, so the sort held mostly zeros: up to 185 MB in a task at 10 times sf0.1, and 234 MB of spill with those rows in one file (two cores, 1,800 MB heap).
Fix: model_input can now sort each task's jets once they are cut and normalised, and adds the padding and y afterwards. Caches have the same rows in the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1798 -> 1734 s, shuffle 0.01 -> 0.01 GB, spill 1.59 -> 0.00 GB, read 13.83 -> 13.83 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 875 -> 304 MB; at 6 GB of input CPU 7203 -> 6709 s, shuffle 0.07 -> 0.07 GB, spill 6.38 -> 0.00 GB, read 82.98 -> 82.98 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 912 -> 377 MB; with hot keys, at 1 GB of input CPU 1707 -> 1429 s, shuffle 0.01 -> 0.01 GB, spill 1.60 -> 0.00 GB, read 13.83 -> 13.83 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 875 -> 304 MB.

@@ -90,15 +90,23 @@ def moved_count(ordered: str) -> str:
     return f"size(filter({ordered}, (item, place) -> -item.`1` <> place))"
 
 
-def dense(constituents: str, values: Sequence[str], slots: int, value_type: str) -> str:
+def dense(constituents: str, values: Sequence[str], slots: int | None, value_type: str) -> str:
     """``x[slot][place]`` from a column of constituent structs, filled up with zero slots.
 
-    Each of ``values`` is an expression on one constituent, which is called ``item``.
+    Each of ``values`` is an expression on one constituent, which is called ``item``. If ``slots``
+    is None, the ``padding`` is left to the caller.
     """
     slot = sql.array(f"{value_type}({value})" for value in values)
-    zero_slot = f"array_repeat({value_type}(0), {len(values)})"
-    padding = f"array_repeat({zero_slot}, {slots} - size({constituents}))"
-    return f"concat(transform({constituents}, item -> {slot}), {padding})"
+    filled = f"transform({constituents}, item -> {slot})"
+    if slots is None:
+        return filled
+    unfilled = f"{slots} - size({constituents})"
+    return f"concat({filled}, {padding(unfilled, len(values), value_type)})"
+
+
+def padding(count: str, places: int, value_type: str) -> str:
+    """``count`` slots of ``places`` zeros each."""
+    return f"array_repeat(array_repeat({value_type}(0), {places}), {count})"
 
 
 def item_values(features: Sequence[str]) -> list[str]:
@@ -107,7 +115,7 @@ def item_values(features: Sequence[str]) -> list[str]:
 
 
 def normalised(
-    constituents: str, features: Sequence[str], divisors: Sequence[str], slots: int
+    constituents: str, features: Sequence[str], divisors: Sequence[str], slots: int | None
 ) -> str:
     """``dense`` with each feature divided by its divisor in double, then rounded to float."""
     pairs = zip(item_values(features), divisors, strict=True)

@@ -113,25 +113,35 @@ def model_input(
     keep: Sequence[str] = ROW_KEY,
     sound: str | None = None,
     epsilon: float = EPSILON,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """``keep`` and ``split`` of every row, with normalised ``x`` and one-hot ``y``.
 
     An unsound row gets a ``reason`` in place of ``x`` and ``y``, and ``QUARANTINE`` as its split.
     One write partitioned by split thus puts every row in exactly one place. ``sound`` is an
     optional condition that already tells the sound rows, which saves testing them again.
+
+    With ``order``, each task's rows are sorted by these columns. A sort holds all of a task's rows,
+    so it comes after the jets are cut and before they get their padding and ``y``.
     """
     by = [sql.double(divisor) for divisor in divisors(scales, config.features, epsilon)]
     leading = ragged.in_pt_order(config.columns, config.slots)
-    return (
+    filled = ragged.normalised("leading", config.features, by, slots=None)
+    jets = (
         rows.withColumn("reason", F.expr(ragged.first_defect(config, sound)))
         .withColumn("leading", F.expr(f"if(reason IS NULL, {leading}, NULL)"))
-        .selectExpr(
-            *keep,
-            f"if(reason IS NULL, split, '{QUARANTINE}') AS split",
-            f"{ragged.normalised('leading', config.features, by, config.slots)} AS x",
-            f"if(reason IS NULL, {labels.one_hot(config.n_classes)}, NULL) AS y",
-            "reason",
-        )
+        .withColumn("split", F.expr(f"if(reason IS NULL, split, '{QUARANTINE}')"))
+        .selectExpr("*", f"{filled} AS _filled", f"{config.slots} - size(leading) AS _unfilled")
+    )
+    if order:
+        jets = jets.sortWithinPartitions(*order)
+    padding = ragged.padding("_unfilled", len(config.features), "float")
+    return jets.selectExpr(
+        *keep,
+        "split",
+        f"concat(_filled, {padding}) AS x",
+        f"if(reason IS NULL, {labels.one_hot(config.n_classes)}, NULL) AS y",
+        "reason",
     )
 
 

@@ -194,8 +194,9 @@ def cache_rows(
 ) -> DataFrame:
     """The indexed rows as model input, each task's in order of split and position."""
     keep = ["pos", *ROW_KEY, *map(sql.name, carry)]
-    rows = scaling.model_input(index.numbered(), scales, config, keep, sound="pos IS NOT NULL")
-    return rows.sortWithinPartitions("split", "pos")
+    return scaling.model_input(
+        index.numbered(), scales, config, keep, sound="pos IS NOT NULL", order=["split", "pos"]
+    )
 
 
 def _footprints(folder: SharedPath) -> dict[str, list[int]]:

@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from jetloom import FeatureCache, LoaderConfig, MissingDataError, QualityError
@@ -110,6 +111,26 @@ def test_a_split_without_rows_stops_the_build_before_it_writes(cache, table, tmp
     assert not folder_state(tmp_path)
 
 
+@pytest.mark.parametrize("slots", [2, 20])
+def test_a_sweep_writes_odd_rows_padded_and_in_order(table, tmp_path, slots):
+    # Made-up faults: a null list, a null label and a row that comes twice. Some jets are empty.
+    jets, shard = small_record(), "train-00000-of-00001.parquet"
+    odd = [record_row(shard, -1, j1_pt=None), record_row(shard, -2, label=None), jets[1]]
+    config = dict(nconstituents=slots, max_constituents=150, n_classes=4, features=CONFIG.features)
+    configs = table("loader_configs", [{**config, "config_name": "odd"}])
+    cache = prepare_caches(table("record_jets", jets + odd), configs, str(tmp_path)).caches["odd"]
+
+    taken = brute_force.by_split([row for row in jets if row["label"] < 4])
+    for split, x in brute_force.normalised(taken, slots, CONFIG.features).items():
+        (file,) = Path(str(cache.version.folder)).glob(f"rows/split={split}/*.parquet")
+        assert pq.read_table(file, columns=["pos", "x", "y"]).to_pylist() == [
+            {"pos": pos, "x": x[pos], "y": np.eye(4)[row["label"]].tolist()}
+            for pos, row in enumerate(taken[split])
+            for _ in range((jets + odd).count(row))
+        ]
+    assert [row.reason for row in cache.quarantine().collect()] == ["bad_label"] * 3
+
+
 def test_a_sweep_reports_what_it_refuses_and_rebuilds_only_what_is_incomplete(
     spark, table, tmp_path
 ):

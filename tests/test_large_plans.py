@@ -70,6 +70,15 @@ def test_a_record_with_unsound_rows_is_numbered_where_it_is_read(
     assert cache.quarantine().count() == 20
 
 
+@pytest.mark.parametrize("count", [1, None])
+def test_a_cache_sorts_its_jets_cut_but_not_yet_padded(table, count):
+    config = LoaderConfig(nconstituents=count)
+    cached = cache_rows(*index_and_fit(table("record_jets", small_record()), config), config)
+
+    (held,) = (columns for columns in inputs_of("Sort", cached) if "pos" in columns)
+    assert not held & {"x", "y", *config.features}
+
+
 def test_counting_in_tasks_fails_rather_than_errs_if_the_tasks_change(
     spark, limits, split_bytes, gappy_rows, tmp_path
 ):
