@@ -59,10 +59,12 @@ def jet_bytes(layout: Layout, multiplicity: str, source_file: str) -> str:
     return f"({fixed}L + {per_constituent}L * {multiplicity} + octet_length({source_file}))"
 
 
-def index_with_sizes(record: DataFrame, layout: Layout, sound: str) -> RowIndex:
+def index_with_sizes(
+    record: DataFrame, layout: Layout, sound: str, multiplicity: str = ragged.MULTIPLICITY
+) -> RowIndex:
     """Index the ``sound`` rows, adding up their ``size_bytes`` and counting the ``unsound``."""
     rows = split_rows(record).selectExpr("*", f"{sound} AS sound")
-    size = jet_bytes(layout, f"coalesce({ragged.MULTIPLICITY}, 0)", "source_file")
+    size = jet_bytes(layout, f"coalesce({multiplicity}, 0)", "source_file")
     measures = {
         "size_bytes": Measure("sum", f"if(sound, {size}, 0)"),
         "unsound": Measure("sum", "int(NOT sound)"),

@@ -47,16 +47,28 @@ def reshard(
         refused = refused.selectExpr("*", f"{ragged.first_defect(rules, 'false')} AS reason")
         SnapshotTable(record.sparkSession, f"{record_dir}/{LEFT_OUT}").replace(refused)
         log.warning("%d unsound rows are left out and kept in %s/%s", unsound, record_dir, LEFT_OUT)
-    return _publish(index, layout, record_dir, shard_bytes)
+    return _publish(index.numbered(), plans_for(index, shard_bytes), layout, record_dir)
 
 
 def publish_rows(
-    record: DataFrame, record_dir: str, layout: Layout, shard_bytes: int = SHARD_BYTES
+    record: DataFrame,
+    record_dir: str,
+    layout: Layout,
+    shard_bytes: int = SHARD_BYTES,
+    outline: DataFrame | None = None,
 ) -> list[ShardPlan]:
-    """Write all rows of the three splits, sound or not, as shards; a merged table, for instance."""
-    index = index_with_sizes(record, layout, "true")
+    """Write all rows of the three splits, sound or not, as shards; a merged table, for instance.
+
+    ``outline`` may give the same rows with only their places, ``source_file`` and ``multiplicity``.
+    The shards are then planned from that, and ``record`` is read only to write them.
+    """
+    if outline is None:
+        index = index_with_sizes(record, layout, "true")
+    else:
+        index = index_with_sizes(outline, layout, "true", "multiplicity")
     require_present(SPLITS, index.sizes, "rows in split")
-    return _publish(index, layout, record_dir, shard_bytes)
+    rows = index.numbered() if outline is None else index.number(split_rows(record))
+    return _publish(rows, plans_for(index, shard_bytes), layout, record_dir)
 
 
 def left_out_rows(spark: SparkSession, record_dir: str) -> DataFrame:
@@ -64,8 +76,9 @@ def left_out_rows(spark: SparkSession, record_dir: str) -> DataFrame:
     return SnapshotTable(spark, f"{record_dir}/{LEFT_OUT}").read()
 
 
-def _publish(index: RowIndex, layout: Layout, record_dir: str, shard_bytes: int) -> list[ShardPlan]:
-    plans, columns = plans_for(index, shard_bytes), list(map(sql.name, layout.record_columns))
-    rows = index.numbered().where("pos IS NOT NULL")
-    publish_splits(rows, columns, plans, record_dir, layout=layout)
+def _publish(
+    rows: DataFrame, plans: list[ShardPlan], layout: Layout, record_dir: str
+) -> list[ShardPlan]:
+    columns = list(map(sql.name, layout.record_columns))
+    publish_splits(rows.where("pos IS NOT NULL"), columns, plans, record_dir, layout=layout)
     return plans

@@ -9,6 +9,8 @@ audited and prepared like any record.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,22 @@ from jetloom.storage.tables import SnapshotTable
 from jetloom.storage.workspace import checkpoint
 
 _ROW_OVERHEAD_BYTES = 96
+_RUN = f"{runs.run_of('shard_row')} AS _run"
+
+
+class _Lookup(NamedTuple):
+    """A narrow table with its size, and about how many rows are to be looked up in it."""
+
+    table: DataFrame
+    size_bytes: int
+    n_rows: int
+
+
+class Choice(NamedTuple):
+    """What a merge has decided: the places of the old rows that go, and the offers that count."""
+
+    losers: _Lookup
+    winners: _Lookup
 
 
 def upsert_jets(
@@ -38,36 +56,49 @@ def upsert_jets(
     return table.read()
 
 
-def merge_jets(
-    old: DataFrame, offered: DataFrame, layout: Layout = STANDARD_LAYOUT, earlier_merges: int = 0
-) -> DataFrame:
-    """Merge into a record's ``sound_rows``, or into the result of so many earlier merges.
+def choose_jets(old: DataFrame, offered: DataFrame, earlier_merges: int = 0) -> Choice:
+    """Decide a merge on keys alone. ``old`` is read twice, so pass it narrow and checkpointed.
 
     Of several old rows with one key the first counts, and of two offers that of the train archive.
-    All this is decided on keys alone. The old values are not shuffled if the places of the rows
-    that go can be broadcast, and otherwise once.
     """
-    if not earlier_merges:
-        old = old.withColumn("shard_file", F.expr(_shard_name(0, "shard_file")))
-    offered, columns = checkpoint(offered), list(map(sql.name, layout.record_columns))
+    old = _with_merged_names(old, earlier_merges)
     known = old.selectExpr(*PROVENANCE, "struct(shard_file, shard_row, split) AS known")
-    offers = offered.select(*PROVENANCE, "archive_dir")
-    keys = checkpoint(known.unionByName(offers, allowMissingColumns=True))
+    keys = known.unionByName(offered.select(*PROVENANCE, "archive_dir"), allowMissingColumns=True)
     chosen = checkpoint(
         aggregate(keys, PROVENANCE, "min(known) AS known", "min(archive_dir) AS archive_dir")
     )
-    kept = _without_losers(old, keys, chosen.where("archive_dir IS NULL"))
-    kept = kept.selectExpr(*ROW_KEY, "split", "'kept' AS outcome", *columns)
-
+    losers = _losers(known, chosen.where("archive_dir IS NULL"))
     winners = chosen.where("archive_dir IS NOT NULL")
     count, size = _measure(winners, "source_file", "coalesce(known.shard_file, '')")
+    return Choice(losers, _Lookup(winners, size, count))
+
+
+def merge_jets(
+    old: DataFrame,
+    offered: DataFrame,
+    layout: Layout = STANDARD_LAYOUT,
+    earlier_merges: int = 0,
+    choice: Choice | None = None,
+) -> DataFrame:
+    """Merge into a record's ``sound_rows``, or into the result of so many earlier merges.
+
+    Pass ``choice`` if ``choose_jets`` has already decided on these jets. The old values are not
+    shuffled if the places of the rows that go can be broadcast, and otherwise once.
+    """
+    if choice is None:
+        offered, keys = checkpoint(offered), checkpoint(old.select(*ROW_KEY, "split", *PROVENANCE))
+        choice = choose_jets(keys, offered, earlier_merges)
+    columns = list(map(sql.name, layout.record_columns))
+    kept = _without_losers(_with_merged_names(old, earlier_merges), choice.losers)
+    kept = kept.selectExpr(*ROW_KEY, "split", "'kept' AS outcome", *columns)
+
     changed = look_up(
         offered,
-        winners,
+        choice.winners.table,
         ["archive_dir", *PROVENANCE],
         "inner",
-        lookup_bytes=size,
-        n_rows=count,
+        lookup_bytes=choice.winners.size_bytes,
+        n_rows=choice.winners.n_rows,
         stretch=["source_file", "source_row DIV 8192"],
     )
     new_split = f"if(archive_dir = '{HELD_OUT_ARCHIVE}', 'test', 'train')"
@@ -83,6 +114,13 @@ def merge_jets(
     return kept.unionByName(changed)
 
 
+def _with_merged_names(old: DataFrame, earlier_merges: int) -> DataFrame:
+    """Name a record's shards as in a merged table, unless an earlier merge has done so."""
+    if earlier_merges:
+        return old
+    return old.withColumn("shard_file", F.expr(_shard_name(0, "shard_file")))
+
+
 def _shard_name(merge: int, ending: str) -> str:
     """A name in the row's split that sorts after those given by earlier merges."""
     return f"split || '-{merge:09d}-' || {ending}"
@@ -93,21 +131,24 @@ def _measure(narrow: DataFrame, *texts: str) -> tuple[int, int]:
     return narrow.selectExpr("count(*)", f"coalesce(sum({size}), 0)").first()
 
 
-def _without_losers(old: DataFrame, keys: DataFrame, staying: DataFrame) -> DataFrame:
-    """The old rows that are ``staying``. The others are marked in one bit mask per run of rows."""
-    marks = keys.where("known IS NOT NULL").selectExpr("known.*", "false AS stays")
+def _losers(known: DataFrame, staying: DataFrame) -> _Lookup:
+    """The known rows that are not ``staying``, marked in one bit mask per run of rows."""
+    marks = known.selectExpr("known.*", "false AS stays")
     marks = marks.union(staying.selectExpr("known.*", "true AS stays"))
-    run = f"{runs.run_of('shard_row')} AS _run"
     going = f"{runs.mask_of('shard_row')} & ~{runs.mask_of('shard_row', 'stays')} AS _going"
-    masks = checkpoint(aggregate(marks, ["shard_file", run], going))
+    masks = checkpoint(aggregate(marks, ["shard_file", _RUN], going))
     losers = masks.where("_going <> 0")
+    return _Lookup(losers, _measure(losers, "shard_file")[1], masks.count() * runs.LENGTH)
+
+
+def _without_losers(old: DataFrame, losers: _Lookup) -> DataFrame:
     marked = look_up(
-        old.selectExpr("*", run),
-        losers,
+        old.selectExpr("*", _RUN),
+        losers.table,
         ["shard_file", "_run"],
         "left",
-        lookup_bytes=_measure(losers, "shard_file")[1],
-        n_rows=masks.count() * runs.LENGTH,
+        lookup_bytes=losers.size_bytes,
+        n_rows=losers.n_rows,
         stretch=["shard_file", "_run DIV 128"],
     )
     return marked.where(f"{runs.is_set('_going', runs.bit_of('shard_row'))} IS NOT TRUE")

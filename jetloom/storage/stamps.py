@@ -16,6 +16,7 @@ _OPAQUE = re.compile(
     r'"class":"[\w.]*\.(\w*(UDF|Subquery)\w*|Exists|Current\w+|Now|LocalTimestamp)"'
 )
 _COLUMN_ID = re.compile(r'"id":\d+,"jvmId":"[-\w]+"')
+_BINARY_FORMAT = "org.apache.spark.sql.execution.datasources.binaryfile.BinaryFileFormat"
 
 
 def scan_recipe(frame: DataFrame) -> str | None:
@@ -40,7 +41,12 @@ def input_stamp(*frames: DataFrame) -> str | None:
     recipes = [scan_recipe(frame) for frame in frames]
     if None in recipes:
         return None
-    return hashlib.sha256(repr([*recipes, *map(files_stamp, frames)]).encode()).hexdigest()
+    # Only the rows can tell which files get through a filter. Without one, every file counts.
+    scans = (
+        frame if "Filter" in _NODE.findall(recipe) else _listed_files(frame)
+        for frame, recipe in zip(frames, recipes)
+    )
+    return hashlib.sha256(repr([*recipes, *map(files_stamp, scans)]).encode()).hexdigest()
 
 
 def files_stamp(scan: DataFrame) -> str:
@@ -60,3 +66,16 @@ def folder_stamp(folder: SharedPath) -> str | None:
         return None
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return files_stamp(reader.load(str(folder)))
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """A scan's files in the format ``binaryFile``, which has one row per file.
+
+    This shares the scan's own listing. A new one could hold files that the scan does not read.
+    """
+    jvm, session = scan.sparkSession._jvm, scan.sparkSession._jsparkSession
+    table = scan._jdf.queryExecution().analyzed().collectLeaves().head().relation()
+    binary, no_buckets = getattr(jvm, _BINARY_FORMAT), getattr(jvm, "scala.Option").empty()
+    listing = table.location(), table.partitionSchema()
+    files = table.copy(*listing, binary.schema(), no_buckets, binary(), table.options(), session)
+    return DataFrame(session.baseRelationToDataFrame(files), scan.sparkSession)

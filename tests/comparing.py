@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(tables: str, statement: str) -> pa.Table:
@@ -63,6 +65,21 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def folder_state(folder: Path) -> dict[str, tuple[int, int]]:
     """The size and time of every file under a folder, to show that nothing was touched."""
     files = (path for path in folder.rglob("*") if path.is_file())

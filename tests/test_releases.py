@@ -18,7 +18,7 @@ from jetloom.plans import layouts, training_arrays
 from jetloom.plans.release import publish_release, refused_by_merge
 from jetloom.plans.reshard import publish_rows, reshard
 from jetloom.plans.scale_sets import refused_raw_jets
-from jetloom.plans.upsert import upsert_jets
+from jetloom.plans.upsert import merge_jets, upsert_jets
 from jetloom.queries import loading, publishing
 from jetloom.queries.sql import statement, with_definitions
 from jetloom.schema import FEATURES, PROVENANCE, PT, SPLITS, STANDARD_LAYOUT
@@ -33,7 +33,7 @@ from tests.builders import (
     source_name,
     write_tables,
 )
-from tests.comparing import assert_same_rows, folder_state, rows_of, run_sql
+from tests.comparing import assert_same_rows, folder_state, rows_of, rows_read, run_sql
 
 
 @pytest.fixture
@@ -76,6 +76,44 @@ def test_a_merged_table_can_be_prepared_and_published_like_a_release(
     assert_same_rows(read_record(spark, folders["copy"]), released)
 
 
+def test_a_release_reads_the_old_record_only_to_judge_and_to_write_it(
+    spark, table, source, tmp_path
+):
+    rows, cache = small_record(train=300), FeatureCache(spark, str(tmp_path / "cache"))
+    record, folder = table("record_jets", rows), str(tmp_path / "record")
+    read = rows_read(spark, lambda: publish_release(record, *source, folder, cache))
+
+    for_card_and_cache = 3 * read_record(spark, folder).count()
+    assert (read - for_card_and_cache) // len(rows) == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_a_release_of_odd_rows_has_the_shards_that_the_whole_rows_give(
+    spark, table, source, limits, tmp_path, broadcast_bytes
+):
+    # Made-up faults: null keys and lists, a reissued jet in two splits, and a row that comes twice.
+    reissued = dict(source_file=source_name(1).removesuffix(".h5"), source_row=2)
+    odd = [
+        *(record_row("train-1.parquet", row, source_file=None, source_row=None) for row in (0, 1)),
+        record_row("train-1.parquet", 2, j1_pt=None),
+        record_row("train-1.parquet", 3, **reissued),
+        record_row("test-1.parquet", 0, **reissued),
+        small_record()[3],
+    ]
+    limits(broadcast_bytes, single_task_rows=1000)
+    record = table("record_jets", small_record() + odd)
+    release, copy = str(tmp_path / "release"), str(tmp_path / "copy")
+    cache = FeatureCache(spark, str(tmp_path / "cache"))
+    publish_release(record, *source, release, cache, shard_bytes=8000)
+    merged = merge_jets(sound_rows(record), exportable_jets(*source))
+    plans = publish_rows(merged, copy, STANDARD_LAYOUT, shard_bytes=8000)
+
+    assert {plan.split: plan.jets for plan in plans} == {"train": 26, "validation": 4, "test": 13}
+    assert sum(plan.shards for plan in plans) > len(SPLITS)
+    assert_same_rows(read_record(spark, release), read_record(spark, copy).toArrow())
+    assert [row.reason for row in refused_by_merge(spark, release).collect()] == ["null_value"]
+
+
 def test_each_layout_gets_a_table_with_its_own_names_and_width(spark, tmp_path):
     names = dict(constituent_names=[b"a b.C`", b"j1_pt"], jet_names=[b"Archive_Dir", *[b"f"] * 6])
     bare = dict(constituent_names=[b"j1_pt"], jet_names=[])

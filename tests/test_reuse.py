@@ -10,7 +10,7 @@ from jetloom.schema import PT
 from jetloom.sources.tables import read_table
 from jetloom.storage.stamps import input_stamp
 from tests.builders import add_rows, small_archives, small_record
-from tests.comparing import folder_state
+from tests.comparing import folder_state, rows_read
 
 FORMS = {
     "persisted": lambda rows: rows.persist(),
@@ -74,3 +74,16 @@ def test_a_stamp_covers_the_whole_recipe_or_is_refused(spark, tmp_path):
         rows.where(F.udf(bool, "boolean")("label")),
     ]
     assert [input_stamp(frame) for frame in opaque] == [None] * len(opaque)
+
+
+def test_a_stamp_reads_no_jets_and_covers_only_the_files_that_its_frame_reads(spark, tmp_path):
+    add_rows(tmp_path, "record_jets", small_record())
+    rows = read_table(spark, str(tmp_path), "record_jets")
+    train = "startswith(shard_file, 'train')"
+    whole, filtered = input_stamp(rows), input_stamp(rows.where(train))
+    assert rows_read(spark, lambda: input_stamp(rows)) == 1
+
+    add_rows(tmp_path, "record_jets", small_record(train=0))
+    grown = read_table(spark, str(tmp_path), "record_jets")
+    assert input_stamp(rows) == whole != input_stamp(grown)
+    assert input_stamp(grown.where(train)) == filtered
